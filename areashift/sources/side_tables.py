@@ -1,0 +1,52 @@
+"""The CSV sources of the population, income, price and catalogue tables."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from areashift.functions.sql import quoted
+from areashift.operators.columns import require_columns
+from areashift.sources.tables import RAW_SCHEMAS, column_types
+
+
+@dataclass(frozen=True)
+class CsvSource:
+    """A UTF-8 CSV file, or a folder of such files with one header, named ``<table>.csv``.
+
+    With ``multi_line`` a quoted value may hold line breaks, but each file is then read by one task.
+    """
+
+    table: str
+    separator: str
+    multi_line: bool = False
+
+    def path(self, folder: str) -> str:
+        return f"{folder}/{self.table}.csv"
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table's declared columns and types, found by header name in any order and case.
+
+        Header names lose outer blanks and quotes. Empty text, and text that does not fit the declared
+        type, becomes null.
+        """
+        text = spark.read.csv(
+            self.path(folder),
+            sep=self.separator,
+            header=True,
+            escape='"',
+            enforceSchema=False,
+            multiLine=self.multi_line,
+        )
+        declared = column_types(RAW_SCHEMAS[self.table])
+        renamed = text.toDF(*(name.strip(" \t\"'").lower() for name in text.columns))
+        return require_columns(renamed, declared, self.path(folder)).selectExpr(
+            *(f"try_cast(nullif({quoted(name)}, '') AS {kind}) AS {quoted(name)}" for name, kind in declared.items())
+        )
+
+
+SIDE_SOURCES = (
+    CsvSource("population_register", ";"),
+    CsvSource("income_indicators", ";"),
+    CsvSource("district_prices", ","),
+    CsvSource("area_catalogue", ";"),
+)
