@@ -69,15 +69,18 @@ def with_trend_score(areas: DataFrame) -> DataFrame:
     return areas.withColumns(formulas(trend_score=f"try_divide({total}, {known})"))
 
 
-def add_enrichments(
-    gold: DataFrame, areas: DataFrame, coordinates: DataFrame, registry: DataFrame, stations: DataFrame
+def area_surroundings(
+    areas: DataFrame, coordinates: DataFrame, registry: DataFrame, stations: DataFrame
 ) -> DataFrame:
-    """Trimmed gold with all enrichments, their gaps not yet filled. ``areas`` gives the districts."""
-    located = with_coordinates(trim_gold(gold), coordinates).join(areas.drop("area_name"), "area_id", "left")
-    reached = with_station_access(with_district_registry_price(located, registry), stations)
-    return with_trend_score(reached.withColumns(formulas(walk_minutes="double(walk_minutes)"))).drop(
-        "district", "station"
-    )
+    """Each catalogued area's map point, district price and station access. None of it needs the census."""
+    located = with_district_registry_price(with_coordinates(areas, coordinates), registry)
+    reached = with_station_access(located, stations).drop("area_name", "district", "station")
+    return reached.withColumns(formulas(walk_minutes="double(walk_minutes)"))
+
+
+def add_enrichments(gold: DataFrame, surroundings: DataFrame) -> DataFrame:
+    """Trimmed gold with its ``area_surroundings`` and the trend score; the gaps are not yet filled."""
+    return with_trend_score(trim_gold(gold).join(surroundings, "area_id", "left"))
 
 
 def fill_gaps(enriched: DataFrame) -> DataFrame:

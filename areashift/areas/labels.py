@@ -25,7 +25,8 @@ def match_overrides(catalogue: DataFrame, overrides: DataFrame) -> DataFrame:
     """
     patterns = overrides.selectExpr("upper(pattern) AS piece", f"left(piece, {ANCHOR_LENGTH}) AS anchor", "label")
     anchors = f"""array_distinct(flatten(transform(
-        sequence(1, length(name) + 1), start -> transform(sequence(0, {ANCHOR_LENGTH}), n -> substr(name, start, n)))))"""
+        sequence(1, length(name) + 1),
+        start -> transform(sequence(0, {ANCHOR_LENGTH}), letters -> substr(name, start, letters)))))"""
     names = catalogue.selectExpr("cod_bar AS area_id", "upper(nombre) AS name").selectExpr(
         "*", f"explode({anchors}) AS anchor"
     )

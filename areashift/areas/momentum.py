@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areashift.functions.sql import formulas, literal, literals, named
+from areashift.operators.columns import union_all
 from areashift.operators.joins import attach_totals
 from areashift.operators.ordering import top_k
 from areashift.periods import STUDY_CALENDAR, Calendar
@@ -104,3 +105,15 @@ def fastest_growing(areas: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` areas with the highest ``annual_growth``, each beside the ``mean_growth`` of all areas."""
     leaders = top_k(areas, [F.desc(F.round("annual_growth", 9)), "area_id"], k)
     return attach_totals(leaders, areas.selectExpr("avg(annual_growth) AS mean_growth"))
+
+
+def growth_extremes(areas: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` areas with the highest and the ``k`` with the lowest growth, as two lists with positions."""
+    growth = F.round("annual_growth", 9)
+    orders = {"fastest": F.desc(growth), "slowest": growth}
+    return union_all(
+        top_k(areas, [order, "area_id"], k).selectExpr(
+            f"{literal(name)} AS list_name", "position", "area_id", "area_name", "annual_growth"
+        )
+        for name, order in orders.items()
+    )

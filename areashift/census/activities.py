@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import ColumnOrName, named
-from areashift.functions.text import any_of, contains_any, strip, tidy_text, unaccent
+from areashift.functions.sql import ColumnOrName, literal, named
+from areashift.functions.text import any_of, contains_any, contains_word, strip, tidy_text, unaccent
+from areashift.periods import STUDY_CALENDAR, Calendar
 
 # The words and the activity codes that mark hospitality.
 HOSPITALITY_KEYWORDS = (
@@ -44,8 +45,10 @@ class TradeRule:
 
     def matches(self, description: str, code: str, whole_word: bool = False) -> Column:
         """Never null. Unless ``whole_word`` is set keywords match inside words, as BAR does in BARBERIA."""
-        found = F.col(code).isin(*self.codes) | contains_any(description, self.keywords, whole_word)
-        return F.coalesce(found, F.lit(False))
+        described = contains_any(description, self.keywords)
+        if whole_word:
+            described &= contains_word(description, self.keywords)
+        return F.coalesce(F.col(code).isin(*self.codes) | described, F.lit(False))
 
 
 HOSPITALITY = TradeRule(HOSPITALITY_KEYWORDS, HOSPITALITY_CODES)
@@ -77,3 +80,15 @@ def count_by_standard_name(
     return cleaned.groupBy("fecha", standard_name("descripcion_actividad", names).alias("standard_name")).agg(
         *named(premises="count(DISTINCT local_id)", spellings="count(DISTINCT descripcion_actividad)")
     )
+
+
+def growth_by_kind(panel: DataFrame, calendar: Calendar = STUDY_CALENDAR) -> DataFrame:
+    """Per standard name of the venues in the calendar's first or last month: both counts and the change."""
+    first, last = f"month = {literal(calendar.first)}", f"month = {literal(calendar.last)}"
+    return (
+        panel.where(f"year IN ({calendar.first.year}, {calendar.last.year})")
+        .where(f"es_hosteleria AND ({first} OR {last})")
+        .groupBy(standard_name("descripcion_actividad").alias("standard_name"))
+        .agg(*named(venues_start=f"count_if({first})", venues_end=f"count_if({last})"))
+        .selectExpr("*", "try_divide(100 * (venues_end - venues_start), venues_start) AS change_pct")
+    )

@@ -47,7 +47,7 @@ def tally_panel(panel: DataFrame) -> DataFrame:
     ``month`` and ``desc_division``. Each row has the number of ``panel_rows`` and, for both coordinates,
     the sum and the count of the known values.
     """
-    venue_details = named(month="if(es_hosteleria, month, NULL)", desc_division="if(es_hosteleria, desc_division, NULL)")
+    venue_details = named(**{name: f"if(es_hosteleria, {name}, NULL)" for name in ("month", "desc_division")})
     return panel.groupBy("id_barrio_local", "desc_barrio_local", "es_hosteleria", *venue_details).agg(
         *named(
             panel_rows="count(*)",

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import ColumnOrName
+from areashift.functions.sql import ColumnOrName, literal, quoted
 
 # The characters with Unicode's White_Space property. Python also counts four ASCII separators as space.
 WHITE_SPACE = "".join(
@@ -22,8 +22,8 @@ PLAIN_CAPITALS = "AEIOUN"
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space at both ends; ``trim`` is quick but removes only blanks."""
+    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
 def unaccent(text: ColumnOrName) -> Column:
@@ -48,12 +48,14 @@ def any_of(words: Sequence[str]) -> str:
     return "(?:" + "|".join(map(re.escape, words)) + ")" if words else "(?!)"
 
 
-def contains_any(text: ColumnOrName, words: Sequence[str], whole_word: bool = False) -> Column:
-    """Whether ``text`` contains one of ``words``; a whole word touches no letter or digit."""
-    pattern = any_of(words)
-    if whole_word:
-        pattern = rf"(?<![\p{{L}}\p{{N}}]){pattern}(?![\p{{L}}\p{{N}}])"
-    return F.rlike(text, F.lit(pattern))
+def contains_any(column: str, pieces: Sequence[str]) -> Column:
+    """Whether the column contains one of ``pieces``. Plain searches beat a regular expression here."""
+    return F.expr(" OR ".join(f"contains({quoted(column)}, {literal(piece)})" for piece in pieces) or "false")
+
+
+def contains_word(column: str, words: Sequence[str]) -> Column:
+    """Whether the column contains one of ``words`` with no letter or digit directly before or after it."""
+    return F.rlike(column, F.lit(rf"(?<![\p{{L}}\p{{N}}]){any_of(words)}(?![\p{{L}}\p{{N}}])"))
 
 
 def title_label(name: ColumnOrName, aliases: Mapping[str, str]) -> Column:

@@ -4,7 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areashift.areas.catalogue import unreadable_surfaces
@@ -12,7 +12,7 @@ from areashift.areas.income import in_city
 from areashift.census import deliveries
 from areashift.errors import CheckFailed, InputError
 from areashift.functions.parsing import parse_number
-from areashift.functions.sql import named, quoted
+from areashift.functions.sql import quoted
 from areashift.periods import STUDY_CALENDAR, Calendar
 from areashift.runtime import collect_bounded, concurrently, map_concurrently, materialize, small_table
 from areashift.sources import files
@@ -46,7 +46,11 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
     lines = read_lines(spark, folder)
     months = materialize(deliveries.validate_snapshots(materialize(describe_files(lines)), calendar))
     verdicts = months.selectExpr(
-        "folder", "fecha", "status != 'missing_file' AS both_files", "status", "array_join(offending_columns, ' ') AS columns"
+        "folder",
+        "fecha",
+        "status != 'missing_file' AS both_files",
+        "status",
+        "array_join(offending_columns, ' ') AS offending_columns",
     )
     warehouse.report_rows("census_months", verdicts)
 
@@ -63,22 +67,16 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
         for index, (header, years) in enumerate(years_of.items())
     )
     rows = deliveries.join_deliveries(lines, accepted, list(years_of)).select(*ADDED_COLUMNS, *cells)
-
-    written = Observation()
-    sizes = {str(year): f"count_if(year = {year})" for year in years_of["local_id"]}
-    counted = rows.observe(written, *named(**sizes, first_month="min(fecha)", last_month="max(fecha)"))
-    replace_partitions(counted, warehouse.table_path(DELIVERED), "year")
-    figures = written.get
-    # A year of files without records makes no partition, but must still replace what was stored for it.
-    for year in (year for year in sizes if not figures.get(year)):
-        rows.drop("year").limit(0).write.parquet(_year_path(warehouse, year), "overwrite")
+    loaded_years = years_of["local_id"]
+    stored = _replace_years(rows, loaded_years, warehouse)
+    loaded = stored.where(F.col("year").isin(loaded_years)).groupBy("year", "fecha").count().collect()
     warehouse.report(
         "census_load",
-        rows_per_year={year: figures.get(year, 0) for year in sizes},
-        first_month=figures.get("first_month"),
-        last_month=figures.get("last_month"),
+        rows_per_year={year: sum(row["count"] for row in loaded if row.year == year) for year in loaded_years},
+        first_month=min((row.fecha for row in loaded), default=None),
+        last_month=max((row.fecha for row in loaded), default=None),
     )
-    return warehouse.seal(DELIVERED, spark.read.parquet(warehouse.table_path(DELIVERED), mergeSchema=True).schema)
+    return stored
 
 
 def storage_names(headers: Iterable[str]) -> dict[str, str]:
@@ -165,5 +163,17 @@ def load_side_tables(folder: str, warehouse: Warehouse, sources: Sequence[CsvSou
     )
 
 
-def _year_path(warehouse: Warehouse, year: int | str) -> str:
+def _replace_years(rows: DataFrame, years: Sequence[int], warehouse: Warehouse) -> DataFrame:
+    """Replace the stored ``years`` by ``rows``, and return all stored years with the columns of any."""
+    spark, path = warehouse.spark, warehouse.table_path(DELIVERED)
+    old_files = {year: files.list_names(spark, _year_path(warehouse, year)) for year in years}
+    replace_partitions(rows, path, "year")
+    # A year whose files had no records makes no partition, but must still replace what was stored for it.
+    for year in years:
+        if files.list_names(spark, _year_path(warehouse, year)) == old_files[year]:
+            rows.drop("year").limit(0).write.parquet(_year_path(warehouse, year), "overwrite")
+    return warehouse.seal(DELIVERED, spark.read.parquet(path, mergeSchema=True).schema)
+
+
+def _year_path(warehouse: Warehouse, year: int) -> str:
     return f"{warehouse.table_path(DELIVERED)}/year={year}"

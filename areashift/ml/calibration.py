@@ -1,8 +1,9 @@
 """Turning scores into probabilities that agree with how often the label is 1."""
 
 import math
-from typing import NamedTuple
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
@@ -13,12 +14,21 @@ from areashift.functions.sql import literal, quoted
 from areashift.runtime import materialize
 
 
-class Sigmoid(NamedTuple):
+def expit(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+@dataclass(frozen=True)
+class Sigmoid:
     """``1 / (1 + exp(-(slope * score + intercept)))``."""
 
     slope: float
     intercept: float
 
+    def apply(self, scores: np.ndarray) -> np.ndarray:
+        return expit(self.slope * scores + self.intercept)
+
     def of(self, score: str) -> Column:
         return F.expr(f"1 / (1 + exp(-({literal(self.slope)} * {quoted(score)} + {literal(self.intercept)})))")
 

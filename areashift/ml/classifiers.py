@@ -1,27 +1,24 @@
-"""The classifiers that Spark ML provides, set up for this task."""
+"""Classifiers that Spark ML fits across the cluster. A fitted one is plain data that scores Arrow batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
-
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from areashift.functions.text import sentence_label
-from areashift.ml.examples import Examples
+from areashift.ml.calibration import expit
+from areashift.ml.examples import Examples, as_matrix
 from areashift.ml.sampling import SEED, balanced_weight
+from areashift.ml.trees import Tree, export_trees, sum_of_leaves
 from areashift.operators.ordering import top_k
 from areashift.runtime import small_table
 
-_COLUMNS = {"featuresCol": "inputs", "probabilityCol": "_odds", "predictionCol": "", "rawPredictionCol": ""}
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -30,8 +27,8 @@ class Recipe:
     seed: int = SEED
     c: float = 1.0
     logistic_iterations: int = 1000
-    svm_iterations: int = 100
     svm_landmarks: int = 256
+    svm_tolerance: float = 1e-3
     forest_trees: int = 100
     forest_depth: int = 5
     boosting_trees: int = 100
@@ -43,64 +40,90 @@ class Recipe:
 STANDARD_RECIPE = Recipe()
 
 
-class Classifier(Protocol):
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability of label 1 to rows that have been through ``with_inputs``."""
+def per_batch(function: Callable[[np.ndarray], np.ndarray], z: Column | str = "z") -> Column:
+    """A column that applies a function of z-scores, such as a model's ``probabilities``, batch by batch."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.array(function(as_matrix(batch)))
+
+    return F.arrow_udf(apply, DoubleType())(z)
+
+
+@dataclass(frozen=True)
+class Logistic:
+    weights: np.ndarray
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Logistic":
+        """The baseline: a logistic regression with an L2 penalty that spares the intercept."""
+        negatives, positives = examples.sizes
+        if not (negatives and positives):
+            return cls(np.zeros(len(examples.rows.first().z)), np.inf if positives else -np.inf)
+        model = LogisticRegression(
+            featuresCol="inputs",
+            regParam=1 / (recipe.c * examples.size),
+            standardization=False,
+            maxIter=recipe.logistic_iterations,
+            tol=1e-10,
+        ).fit(examples.rows)
+        return cls(model.coefficients.toArray(), model.intercept)
+
+    def probabilities(self, z: np.ndarray) -> np.ndarray:
+        return expit(z @ self.weights + self.intercept)
+
+
+@dataclass(frozen=True)
+class Forest:
+    trees: list[Tree]
+    importances: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Forest":
+        """A random forest in which both labels weigh the same. Two areas per leaf mean four per split.
+
+        For a 0/1 label, variance is half the Gini impurity, so regression trees make the splits that
+        classification trees would, and their leaves hold the probability.
+        """
+        model = RandomForestRegressor(
+            featuresCol="inputs",
+            weightCol="weight",
+            numTrees=recipe.forest_trees,
+            maxDepth=recipe.forest_depth,
+            maxBins=recipe.split_candidates,
+            minInstancesPerNode=2,
+            featureSubsetStrategy="sqrt",
+            seed=recipe.seed,
+        ).fit(examples.rows.withColumn("weight", balanced_weight(examples.sizes)))
+        return cls(export_trees(model), model.featureImportances.toArray())
+
+    def probabilities(self, z: np.ndarray) -> np.ndarray:
+        return np.clip(sum_of_leaves(self.trees, z) / len(self.trees), 0, 1)
+
+    def top_features(self, spark: SparkSession, features: Sequence[str], k: int) -> DataFrame:
+        """The ``k`` features with the largest share of the impurity decrease."""
+        shares = small_table(spark, zip(features, self.importances.tolist()), "feature string, importance double")
+        ranked = top_k(shares, [F.desc("importance"), "feature"], k)
+        return ranked.select("position", "feature", sentence_label("feature").alias("feature_label"), "importance")
 
 
 @dataclass(frozen=True)
-class SparkClassifier:
-    """A fitted Spark ML model as a ``Classifier``."""
-
-    model: ProbabilisticClassificationModel
-
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return self.model.transform(rows).withColumn(output, F.get(vector_to_array("_odds"), 1)).drop("_odds")
-
-
-def fit_logistic(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> SparkClassifier:
-    """The baseline: a logistic regression with an L2 penalty that spares the intercept."""
-    learner = LogisticRegression(
-        regParam=1 / (recipe.c * examples.size),
-        standardization=False,
-        maxIter=recipe.logistic_iterations,
-        tol=1e-10,
-        **_COLUMNS,
-    )
-    return SparkClassifier(learner.fit(examples.rows))
-
-
-def fit_forest(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> SparkClassifier:
-    """A random forest in which both labels weigh the same. Two areas per leaf mean four per split."""
-    learner = RandomForestClassifier(
-        numTrees=recipe.forest_trees,
-        maxDepth=recipe.forest_depth,
-        maxBins=recipe.split_candidates,
-        minInstancesPerNode=2,
-        featureSubsetStrategy="sqrt",
-        weightCol="weight",
-        seed=recipe.seed,
-        **_COLUMNS,
-    )
-    return SparkClassifier(learner.fit(examples.rows.withColumn("weight", balanced_weight(examples.sizes))))
-
-
-def fit_boosting(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> SparkClassifier:
-    """Gradient-boosted trees with log loss."""
-    learner = GBTClassifier(
-        maxIter=recipe.boosting_trees,
-        maxDepth=recipe.boosting_depth,
-        maxBins=recipe.split_candidates,
-        stepSize=recipe.learning_rate,
-        seed=recipe.seed,
-    )
-    for name, column in _COLUMNS.items():
-        learner.set(learner.getParam(name), column)
-    return SparkClassifier(learner.fit(examples.rows))
-
-
-def top_importances(spark: SparkSession, forest: SparkClassifier, features: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` features with the largest share of a forest's impurity decrease."""
-    shares = zip(features, forest.model.featureImportances.toArray().tolist())
-    ranked = top_k(small_table(spark, shares, "feature string, importance double"), [F.desc("importance"), "feature"], k)
-    return ranked.select("position", "feature", sentence_label("feature").alias("feature_label"), "importance")
+class Boosting:
+    trees: list[Tree]
+
+    @classmethod
+    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Boosting":
+        """Gradient-boosted trees with log loss."""
+        model = GBTClassifier(
+            featuresCol="inputs",
+            maxIter=recipe.boosting_trees,
+            maxDepth=recipe.boosting_depth,
+            maxBins=recipe.split_candidates,
+            stepSize=recipe.learning_rate,
+            seed=recipe.seed,
+        ).fit(examples.rows)
+        return cls(export_trees(model))
+
+    def probabilities(self, z: np.ndarray) -> np.ndarray:
+        """Spark's boosted trees add up to half the log odds."""
+        return expit(2 * sum_of_leaves(self.trees, z))

@@ -3,8 +3,10 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from areashift.errors import InputError
 from areashift.ml.sampling import label_sizes
@@ -17,18 +19,22 @@ ROWS_PER_PARTITION = 25_000
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def with_inputs(table: DataFrame, scaler: Scaler) -> DataFrame:
-    """Add what classifiers read: the z-scores as the array ``z`` and as the ML vector ``inputs``.
+def model_input(scaler: Scaler) -> Column:
+    """The z-scores as classifiers see them.
 
     Single precision hides the last bits, which vary with the order in which Spark adds up sums.
     """
-    scaled = table.withColumn("z", scaler.z().cast("array<float>").cast("array<double>"))
-    return scaled.withColumn("inputs", array_to_vector("z"))
+    return scaler.z().cast("array<float>")
+
+
+def as_matrix(batch: pa.Array) -> np.ndarray:
+    """An Arrow batch of ``model_input`` arrays as one row of doubles per area."""
+    return batch.flatten().to_numpy().reshape(len(batch), -1).astype(float)
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled rows with classifier inputs, and the numbers of areas with label 0 and label 1."""
+    """Labelled rows with the array ``z`` and the same as the vector ``inputs``; ``sizes`` is per label."""
 
     rows: DataFrame
     sizes: tuple[int, int]
@@ -44,7 +50,8 @@ class Examples:
         if not sum(sizes):
             raise InputError("there are no areas to learn from")
         rows = (
-            with_inputs(table, scaler)
+            table.withColumn("z", model_input(scaler))
+            .withColumn("inputs", array_to_vector("z"))
             .drop(*scaler.features)
             .repartition(math.ceil(sum(sizes) / ROWS_PER_PARTITION), "area_id")
             .sortWithinPartitions("area_id")

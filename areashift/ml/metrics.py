@@ -71,10 +71,11 @@ def _roc_points(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
 
 
 def _roc_totals(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    wins = "sum(negatives * (true_positives - positives / 2))"
     return points.groupBy(*by).agg(
         *named(
             all_positives="sum(positives)",
             all_negatives="sum(negatives)",
-            auc="try_divide(sum(negatives * (true_positives - positives / 2)), double(sum(positives)) * sum(negatives))",
+            auc=f"try_divide({wins}, double(sum(positives)) * sum(negatives))",
         )
     )

@@ -1,47 +1,37 @@
 """The risk model: the mean of three calibrated soft votes of an SVM, a forest and boosted trees."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields, is_dataclass
+from typing import Any, get_args, get_origin
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from areashift.errors import InputError
 from areashift.ml.calibration import Sigmoid, fit_sigmoid
-from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, SparkClassifier, fit_boosting, fit_forest
-from areashift.ml.examples import Examples, with_inputs
+from areashift.ml.classifiers import STANDARD_RECIPE, Boosting, Forest, Recipe, per_batch
+from areashift.ml.examples import Examples, model_input
 from areashift.ml.sampling import FOLDS, with_folds
 from areashift.ml.scaling import Scaler, fill_features
-from areashift.ml.svm import KernelSvm, fit_kernel_svm
+from areashift.ml.svm import KernelSvm
 from areashift.runtime import map_concurrently
 from areashift.sources import files
 
-VOTERS = ("svm", "forest", "boosting")
-_TREE_MODELS = {"forest": RandomForestClassificationModel, "boosting": GBTClassificationModel}
-
 
 @dataclass(frozen=True)
 class Ensemble:
     """Three classifiers whose probabilities are averaged."""
 
     svm: KernelSvm
-    forest: SparkClassifier
-    boosting: SparkClassifier
+    forest: Forest
+    boosting: Boosting
 
     @classmethod
     def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Ensemble":
-        learners = (fit_kernel_svm, fit_forest, fit_boosting)
-        return cls(*map_concurrently(examples.rows.sparkSession, lambda fit: fit(examples, recipe), learners))
-
-    def votes(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add each of the ``VOTERS``' probability under its own name, and their mean as ``output``."""
-        for name in VOTERS:
-            rows = getattr(self, name).score(rows, name)
-        return _with_mean(rows, VOTERS, output)
+        kinds = (KernelSvm, Forest, Boosting)
+        return cls(*map_concurrently(examples.rows.sparkSession, lambda kind: kind.fit(examples, recipe), kinds))
 
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return self.votes(rows, output).drop(*VOTERS)
+    def probabilities(self, z: np.ndarray) -> np.ndarray:
+        return np.mean([voter.probabilities(z) for voter in (self.svm, self.forest, self.boosting)], axis=0)
 
 
 @dataclass(frozen=True)
@@ -67,54 +57,34 @@ class RiskModel:
 
         def fit_fold(fold: int) -> tuple[Ensemble, Sigmoid]:
             ensemble = Ensemble.fit(examples.without_fold(fold), recipe)
-            return ensemble, fit_sigmoid(ensemble.score(examples.rows.where(f"fold = {fold}"), "vote"), "vote")
+            votes = examples.rows.where(f"fold = {fold}").withColumn("vote", per_batch(ensemble.probabilities))
+            return ensemble, fit_sigmoid(votes, "vote")
 
         ensembles, sigmoids = zip(*map_concurrently(table.sparkSession, fit_fold, range(folds)))
         return cls(scaler, list(ensembles), list(sigmoids))
 
+    def probabilities(self, z: np.ndarray) -> np.ndarray:
+        pairs = zip(self.ensembles, self.sigmoids)
+        return np.mean([sigmoid.apply(ensemble.probabilities(z)) for ensemble, sigmoid in pairs], axis=0)
+
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability``. Features are picked by name and filled; nothing is refitted or shuffled."""
-        rows = with_inputs(fill_features(table, self.features), self.scaler)
-        parts = [f"_fold_{fold}" for fold in range(len(self.ensembles))]
-        for part, ensemble, sigmoid in zip(parts, self.ensembles, self.sigmoids):
-            rows = ensemble.score(rows, part).withColumn(part, sigmoid.of(part))
-        return _with_mean(rows, parts, "probability").drop("z", "inputs", *parts)
+        filled = fill_features(table, self.features)
+        return filled.withColumn("probability", per_batch(self.probabilities, model_input(self.scaler)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees in Spark ML's format and all else as JSON.
-
-        The JSON is blanked first and written last, so a save that breaks off cannot be loaded as a mix
-        of the old model and the new.
-        """
-        files.write_json(spark, f"{path}/model.json", None)
-        trees = {
-            f"{path}/fold_{fold}/{name}": getattr(ensemble, name).model
-            for fold, ensemble in enumerate(self.ensembles)
-            for name in _TREE_MODELS
-        }
-        map_concurrently(spark, lambda place: trees[place].write().overwrite().save(place), trees)
-        rest = {
-            "scaler": asdict(self.scaler),
-            "svms": [ensemble.svm.to_json() for ensemble in self.ensembles],
-            "sigmoids": self.sigmoids,
-        }
-        files.write_json(spark, f"{path}/model.json", rest)
+        """Write scaling, feature order and all classifiers as one JSON document, whose size is bounded."""
+        files.write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        saved = files.read_json(spark, f"{path}/model.json")
-        if saved is None:
-            raise InputError(f"the model in {path} was not saved completely")
-
-        def load_fold(fold: int) -> Ensemble:
-            trees = map_concurrently(
-                spark, lambda name: _TREE_MODELS[name].load(f"{path}/fold_{fold}/{name}"), _TREE_MODELS
-            )
-            return Ensemble(KernelSvm.from_json(saved["svms"][fold]), *map(SparkClassifier, trees))
-
-        ensembles = map_concurrently(spark, load_fold, range(len(saved["svms"])))
-        return cls(Scaler(**saved["scaler"]), ensembles, [Sigmoid(*pair) for pair in saved["sigmoids"]])
+        return _revive(cls, files.read_json(spark, path))
 
 
-def _with_mean(rows: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
-    return rows.withColumn(output, F.expr(f"({' + '.join(columns)}) / {len(columns)}"))
+def _revive(kind: type, saved: Any) -> Any:
+    """Undo ``asdict`` and the trip through JSON, following the declared types of the fields."""
+    if is_dataclass(kind):
+        return kind(**{field.name: _revive(field.type, saved[field.name]) for field in fields(kind)})
+    if get_origin(kind) is list:
+        return [_revive(get_args(kind)[0], item) for item in saved]
+    return np.array(saved) if kind is np.ndarray else saved

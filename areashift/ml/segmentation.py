@@ -49,6 +49,10 @@ def segment_areas(
 
 
 def _fit_means(rows: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Run until no centre moves. With ``k`` seeding steps, any ``k`` distinct points yield ``k`` centres."""
-    learner = KMeans(k=k, seed=seed, initSteps=k, maxIter=300, tol=1e-9, featuresCol="inputs", predictionCol="cluster")
-    return learner.fit(rows)
+    """Run until no centre moves.
+
+    With ``k`` seeding steps, any ``k`` distinct points yield ``k`` centres. The row solver, unlike the
+    block solver, also copes with fewer.
+    """
+    learner = KMeans(k=k, seed=seed, initSteps=k, solver="row", maxIter=300, tol=1e-9)
+    return learner.setFeaturesCol("inputs").setPredictionCol("cluster").fit(rows)

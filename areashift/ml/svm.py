@@ -5,25 +5,24 @@ Seeger, 2001) instead describes each area by its kernel values against a fixed n
 coordinates where Spark's linear SVM solves the same problem. With as many landmarks as areas it is exact.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from areashift.ml.calibration import Sigmoid, fit_sigmoid
-from areashift.ml.classifiers import STANDARD_RECIPE, Recipe
-from areashift.ml.examples import Examples
+from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, per_batch
+from areashift.ml.examples import Examples, as_matrix
 from areashift.ml.sampling import shuffled
 
 # Directions of the landmarks' kernel matrix that are this much weaker than the strongest are noise.
 RANK_TOLERANCE = 1e-10
+# The kernel values of this many rows fit the processor's cache.
+BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -33,9 +32,17 @@ class Kernel:
     gamma: float
     landmarks: np.ndarray
 
-    def values(self, points: np.ndarray) -> np.ndarray:
-        exponent = points @ (2 * self.gamma * self.landmarks.T)
-        exponent -= self.gamma * (points**2).sum(axis=1, keepdims=True)
+    @classmethod
+    def fit(cls, examples: Examples, recipe: Recipe) -> "Kernel":
+        """Draw the landmarks. ``gamma`` is 1 over the number of features times the variance of all z-scores."""
+        drawn = examples.rows.orderBy(*shuffled(recipe.seed)).limit(recipe.svm_landmarks).select("z")
+        landmarks = np.array([row.z for row in drawn.collect()])
+        variance = examples.rows.selectExpr("explode(z) AS value").selectExpr("float(var_pop(value))").first()[0]
+        return cls(1 / (landmarks.shape[1] * variance) if variance else 1.0, landmarks)
+
+    def values(self, z: np.ndarray) -> np.ndarray:
+        exponent = z @ (2 * self.gamma * self.landmarks.T)
+        exponent -= self.gamma * (z**2).sum(axis=1, keepdims=True)
         exponent -= self.gamma * (self.landmarks**2).sum(axis=1)
         return np.exp(exponent, out=exponent)
 
@@ -45,67 +52,36 @@ class Kernel:
         real = strengths > RANK_TOLERANCE * strengths.max()
         return (directions[:, real] / np.sqrt(strengths[real])) @ directions[:, real].T
 
-    def projection(self, matrix: np.ndarray) -> Callable[[str], Column]:
-        """A column function from z-scores to their kernel values times ``matrix``, as an array."""
-
-        def project(z: pa.Array) -> pa.Array:
-            points = z.flatten().to_numpy().reshape(len(z), self.landmarks.shape[1])
-            offsets = np.arange(len(z) + 1, dtype=np.int32) * matrix.shape[1]
-            return pa.ListArray.from_arrays(offsets, (self.values(points) @ matrix).ravel())
-
-        return F.arrow_udf(project, ArrayType(DoubleType()))
-
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """The decision value is ``intercept`` plus the kernel values weighted by ``weights``."""
-
     kernel: Kernel
     weights: np.ndarray
     intercept: float
-    sigmoid: Sigmoid
-
-    def margin(self) -> Column:
-        """The decision value, higher towards label 1."""
-        return _margin(self.kernel, self.weights, self.intercept)
-
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return rows.withColumn(output, self.margin()).withColumn(output, self.sigmoid.of(output))
-
-    def to_json(self) -> dict[str, Any]:
-        return {
-            "gamma": self.kernel.gamma,
-            "landmarks": self.kernel.landmarks.tolist(),
-            "weights": self.weights.tolist(),
-            "intercept": self.intercept,
-            "sigmoid": self.sigmoid,
-        }
+    sigmoid: Sigmoid = Sigmoid(slope=1.0, intercept=0.0)
 
     @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> "KernelSvm":
-        kernel = Kernel(saved["gamma"], np.array(saved["landmarks"]))
-        return cls(kernel, np.array(saved["weights"]), saved["intercept"], Sigmoid(*saved["sigmoid"]))
-
-
-def fit_kernel_svm(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> KernelSvm:
-    """Fit the classifier to all examples, and a sigmoid that turns its margins into probabilities.
-
-    ``gamma`` is 1 over the number of features times the variance of all z-scores together.
-    """
-    chosen = examples.rows.orderBy(*shuffled(recipe.seed)).limit(recipe.svm_landmarks).select("z")
-    landmarks = np.array([row.z for row in chosen.collect()])
-    variance = examples.rows.selectExpr("explode(z) AS value").selectExpr("float(var_pop(value))").first()[0]
-    kernel = Kernel(1 / (landmarks.shape[1] * variance) if variance else 1.0, landmarks)
-
-    whitening = kernel.whitening()
-    mapped = examples.rows.select("label", array_to_vector(kernel.projection(whitening)("z")).alias("features"))
-    learner = LinearSVC(regParam=1 / (recipe.c * examples.size), standardization=False, maxIter=recipe.svm_iterations)
-    linear = learner.fit(mapped)
-
-    weights = whitening @ linear.coefficients.toArray()
-    margins = examples.rows.withColumn("margin", _margin(kernel, weights, linear.intercept))
-    return KernelSvm(kernel, weights, linear.intercept, fit_sigmoid(margins, "margin"))
-
-
-def _margin(kernel: Kernel, weights: np.ndarray, intercept: float) -> Column:
-    return F.get(kernel.projection(weights[:, np.newaxis])("z"), 0) + intercept
+    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "KernelSvm":
+        """Fit the classifier to all examples, and a sigmoid that turns its margins into probabilities."""
+        kernel = Kernel.fit(examples, recipe)
+        whitening = kernel.whitening()
+
+        @F.arrow_udf(ArrayType(DoubleType()))
+        def coordinates(batch: pa.Array) -> pa.Array:
+            matrix = kernel.values(as_matrix(batch)) @ whitening
+            return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+        linear = LinearSVC(
+            regParam=1 / (recipe.c * examples.size), standardization=False, tol=recipe.svm_tolerance
+        ).fit(examples.rows.withColumn("features", array_to_vector(coordinates("z"))))
+        machine = cls(kernel, whitening @ linear.coefficients.toArray(), linear.intercept)
+        margins = examples.rows.withColumn("margin", per_batch(machine.margins))
+        return replace(machine, sigmoid=fit_sigmoid(margins, "margin"))
+
+    def margins(self, z: np.ndarray) -> np.ndarray:
+        """The decision values, higher towards label 1."""
+        blocks = np.array_split(z, 1 + len(z) // BLOCK_ROWS)
+        return np.concatenate([self.kernel.values(block) @ self.weights for block in blocks]) + self.intercept
+
+    def probabilities(self, z: np.ndarray) -> np.ndarray:
+        return self.sigmoid.apply(self.margins(z))

@@ -1,0 +1,43 @@
+"""Trees that Spark ML has grown, as nested lists.
+
+In this form a whole model is one small document, and a batch of rows goes down a tree at once, which is
+many times faster than Spark ML's row-by-row scoring.
+"""
+
+import re
+
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
+
+# A leaf's value, or a split: [feature, threshold, tree up to the threshold, tree above it].
+Tree = float | list
+
+# A split or a leaf in Spark's description of a model, which lists each tree depth first, lower side first.
+_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
+
+
+def export_trees(model: RandomForestRegressionModel | GBTClassificationModel) -> list[Tree]:
+    """The model's trees, with each tree's weight multiplied into its leaves."""
+    nodes = _NODE.finditer(model.toDebugString)
+
+    def read(weight: float) -> Tree:
+        node = next(nodes)
+        if node["value"] is not None:
+            return weight * float(node["value"])
+        return [int(node["feature"]), float(node["threshold"]), read(weight), read(weight)]
+
+    return [read(weight) for weight in model.treeWeights]
+
+
+def sum_of_leaves(trees: list[Tree], z: np.ndarray) -> np.ndarray:
+    """Per row of ``z``, the sum of the leaves that it reaches."""
+    columns = np.ascontiguousarray(z.T)
+
+    def descend(tree: Tree) -> np.ndarray | float:
+        if isinstance(tree, float):
+            return tree
+        feature, threshold, lower, upper = tree
+        return np.where(columns[feature] <= threshold, descend(lower), descend(upper))
+
+    return sum(map(descend, trees), np.zeros(len(z)))

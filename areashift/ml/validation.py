@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from areashift.functions.bands import outcome
 from areashift.functions.sql import formulas, literal, named
 from areashift.ml.calibration import fit_sigmoid
-from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, fit_logistic
-from areashift.ml.examples import Examples, with_inputs
+from areashift.ml.classifiers import STANDARD_RECIPE, Logistic, Recipe, per_batch
+from areashift.ml.examples import Examples, model_input
 from areashift.ml.metrics import area_under_roc, confusion
-from areashift.ml.risk_model import VOTERS, Ensemble, RiskModel
+from areashift.ml.risk_model import Ensemble, RiskModel
 from areashift.ml.sampling import FOLDS, TEST_SHARE, with_folds, with_split
 from areashift.ml.scaling import Scaler
 from areashift.operators.columns import to_long, union_all
 from areashift.operators.joins import attach_totals
 from areashift.runtime import concurrently, map_concurrently, materialize
 
-MODELS = ("logistic", *VOTERS, "ensemble")
+MODELS = ("logistic", "svm", "forest", "boosting", "ensemble")
 STABILITY_FOLDS = 5
 
 # What the held-out metrics must exceed for a model to be accepted.
@@ -38,10 +38,11 @@ def out_of_fold(
         scaler = Scaler.fit(rest, features)
         examples = Examples.of(rest, scaler)
         baseline, ensemble = concurrently(
-            spark, lambda: fit_logistic(examples, recipe), lambda: Ensemble.fit(examples, recipe)
+            spark, lambda: Logistic.fit(examples, recipe), lambda: Ensemble.fit(examples, recipe)
         )
-        unseen = with_inputs(table.where(f"fold = {fold}"), scaler)
-        scored = ensemble.votes(baseline.score(unseen, "logistic"), "ensemble")
+        fitted = zip(MODELS, (baseline, ensemble.svm, ensemble.forest, ensemble.boosting, ensemble))
+        unseen = table.where(f"fold = {fold}").withColumn("z", model_input(scaler))
+        scored = unseen.withColumns({name: per_batch(model.probabilities) for name, model in fitted})
         return materialize(scored.select("area_id", "label", "fold", *MODELS))
 
     return union_all(map_concurrently(spark, score_fold, range(folds)))
@@ -76,9 +77,10 @@ def holdout(
     table = materialize(with_split(table, test_share, recipe.seed))
     model = RiskModel.fit(table.where("split = 'train'"), features, recipe)
     scored = materialize(model.score(table).select("area_id", "label", "split", "probability"))
+    gates = (f"coalesce({metric}, 0) > {literal(bar)}" for metric, bar in ACCEPT_ABOVE.items())
     verdict = confusion(scored.where("split = 'test'")).select(
         *named(**{f"test_{metric}": f"coalesce({metric}, 0)" for metric in ACCEPT_ABOVE}),
-        *named(accepted=" AND ".join(f"coalesce({metric}, 0) > {literal(bar)}" for metric, bar in ACCEPT_ABOVE.items())),
+        *named(accepted=" AND ".join(gates)),
     )
     return attach_totals(scored.withColumn("outcome", outcome("probability", "label")), verdict)
 

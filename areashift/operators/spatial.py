@@ -4,14 +4,18 @@ Points have ``latitude`` and ``longitude``; facilities have a unique ``name``, `
 joins work on distinct positions, so any number of rows may share a spot.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areashift.functions.geo import earth_vector, haversine_km, is_located
 from areashift.functions.sql import literal, named
+from areashift.operators.columns import to_long
 from areashift.operators.joins import lookup
-from areashift.operators.neighbours import MAX_SHIPPED_TARGETS, neighbour_candidates
+from areashift.operators.neighbours import MAX_SHIPPED_TARGETS, nearest_neighbours, neighbour_candidates
 from areashift.operators.ordering import keep_first
+from areashift.runtime import materialize
 
 POSITION = ["latitude", "longitude"]
 
@@ -62,6 +66,27 @@ def count_within(points: DataFrame, facilities: DataFrame, radius_km: float, out
     return lookup(points, counts, POSITION).fillna({output: 0})
 
 
+def spatial_autocorrelation(points: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
+    """Per feature, Moran's I over each point's ``k`` nearest: above 0 where neighbours resemble each other.
+
+    Points without coordinates are left out, and so is a pair in which either value is null. ``morans_i``
+    is null for a constant feature.
+    """
+    located = materialize(points.where(is_located(*POSITION)).withColumnRenamed(key, "id"))
+    pairs = nearest_neighbours(located.withColumn("vector", earth_vector(*POSITION)), k).select("id", "neighbour_id")
+    values = to_long(located, ["id"], features).where("value IS NOT NULL")
+    moments = values.groupBy("feature").agg(
+        *named(mean="avg(value)", variance="if(min(value) < max(value), var_pop(value), NULL)")
+    )
+    neighbours = values.selectExpr("id AS neighbour_id", "feature", "value AS neighbour_value")
+    return (
+        lookup(pairs.join(values, "id"), neighbours, ["neighbour_id", "feature"], how="inner")
+        .join(F.broadcast(moments), "feature")
+        .groupBy("feature")
+        .agg(*named(pairs="count(*)", morans_i="avg(try_divide((value - mean) * (neighbour_value - mean), variance))"))
+    )
+
+
 def _positions(points: DataFrame) -> DataFrame:
     located = points.where(is_located(*POSITION)).select(*POSITION).distinct()
     return located.withColumn("vector", earth_vector(*POSITION))

@@ -1,4 +1,5 @@
 -- uses: listed_areas
-SELECT area_id, area_name, if(isnan(latitud), NULL, latitud) AS latitude, if(isnan(longitud), NULL, longitud) AS longitude,
+SELECT area_id, area_name, nullif(latitud::VARCHAR, 'nan')::DOUBLE AS latitude,
+       nullif(longitud::VARCHAR, 'nan')::DOUBLE AS longitude,
        count(seq) OVER (PARTITION BY area_id) AS matches, latitude IS NULL AS missing
 FROM listed_areas LEFT JOIN area_coordinates ON barrio_nombre = area_name

@@ -1,3 +1,4 @@
-SELECT seq, distrito, anio, if(isnan(precio_m2_eur), NULL, precio_m2_eur) AS precio_m2_eur,
-       if(isnan(pct_cambio_yoy), NULL, pct_cambio_yoy) AS pct_cambio_yoy
+-- NaN is recognised as text, since DuckDB would rule it out from Parquet statistics that omit it.
+SELECT seq, distrito, anio, nullif(precio_m2_eur::VARCHAR, 'nan')::DOUBLE AS precio_m2_eur,
+       nullif(pct_cambio_yoy::VARCHAR, 'nan')::DOUBLE AS pct_cambio_yoy
 FROM district_prices

@@ -5,8 +5,10 @@ WITH first_points AS (
 ),
 first_prices AS (SELECT * FROM registry_prices QUALIFY row_number() OVER (PARTITION BY distrito ORDER BY seq) = 1),
 gappy AS (
-    SELECT g.*, if(isnan(latitud), NULL, latitud) AS latitude, if(isnan(longitud), NULL, longitud) AS longitude,
-           if(isnan(precio_m2_registradores), NULL, precio_m2_registradores) AS price_m2, station_km, walk_minutes::DOUBLE AS walk_minutes,
+    SELECT g.*, nullif(latitud::VARCHAR, 'nan')::DOUBLE AS latitude,
+           nullif(longitud::VARCHAR, 'nan')::DOUBLE AS longitude,
+           nullif(precio_m2_registradores::VARCHAR, 'nan')::DOUBLE AS price_m2,
+           station_km, walk_minutes::DOUBLE AS walk_minutes,
            coalesce(access_band, 3) AS access_band, list_avg([slope, income_change]) AS trend_score
     FROM trimmed_gold AS g
     JOIN listed_areas USING (area_id)

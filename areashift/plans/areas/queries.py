@@ -95,6 +95,14 @@ def fastest_growing_areas(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
 
 
+def growth_extreme_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The monthly venues of the five fastest and the five slowest growing areas, to plot side by side."""
+    study = Study(spark, data_dir, warehouse_dir)
+    extremes = momentum.growth_extremes(materialize(study.with_momentum(study.areas)))
+    series = momentum.monthly_venue_counts(study.area_tallies).join(extremes, "area_id")
+    return series.select(*extremes.columns, "month", "venues")
+
+
 def demographic_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each area's population, age structure and diversity."""
     study = Study(spark, data_dir, warehouse_dir)
@@ -165,7 +173,8 @@ def documented_features(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Real figures for gold's placeholders: venues per head, density, diversity and nearby stations."""
     study = Study(spark, data_dir, warehouse_dir)
     areas = study.with_demography(study.with_momentum(study.areas))
-    return measures.measured_features(areas, study.catalogue, study.raw["area_coordinates"], study.raw["metro_stations"])
+    coordinates, stations = study.raw["area_coordinates"], study.raw["metro_stations"]
+    return measures.measured_features(areas, study.catalogue, coordinates, stations)
 
 
 def impute_from_district(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: enrich_gold
 WITH merged AS (
-    SELECT area_id, area_name, price_m2 AS old_price_m2, if(isnan(precio_m2_registradores), NULL, precio_m2_registradores) AS incoming
+    SELECT area_id, area_name, price_m2 AS old_price_m2,
+           nullif(precio_m2_registradores::VARCHAR, 'nan')::DOUBLE AS incoming
     FROM enrich_gold
     LEFT JOIN registry_prices
       ON regexp_replace(barrio_nombre, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')

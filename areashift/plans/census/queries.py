@@ -78,6 +78,11 @@ def recode_activities(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return activities.count_by_standard_name(Study(spark, data_dir, warehouse_dir).clean_census)
 
 
+def venue_kind_growth(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Which kinds of hospitality grow: venues per standard activity name in the first and the last month."""
+    return activities.growth_by_kind(Study(spark, data_dir, warehouse_dir).panel)
+
+
 def monthly_count_jumps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Months in which a district's premises jump by over a fifth, a sign of broken census coverage."""
     return panel.count_jumps(Study(spark, data_dir, warehouse_dir).panel)

@@ -1,16 +1,16 @@
 """Model inputs, single classifiers, the risk model and its checks, and models without labels."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from areashift.functions.sql import identifiers
 from areashift.jobs import modelling
-from areashift.ml import classifiers, sampling, segmentation, svm, validation
+from areashift.ml import sampling, segmentation, validation
 from areashift.ml.backtest import backtest
+from areashift.ml.classifiers import Boosting, Forest, Logistic, per_batch
 from areashift.ml.encoding import encode_gold
 from areashift.ml.examples import Examples
 from areashift.ml.scaling import Scaler
+from areashift.ml.svm import KernelSvm
 from areashift.operators import correlation
 from areashift.operators.neighbours import nearest_neighbours
 from areashift.plans.study import Study
@@ -18,8 +18,9 @@ from areashift.sources import files
 
 TOP_FEATURES = 12
 SIMILAR_AREAS = 5
-# In 26 dimensions a neighbour is seldom far along any one direction, so most cells can be skipped.
-SIMILARITY_SLACK = 3.0
+# In 26 dimensions a neighbour is seldom far along any one direction. On tables too large to search whole,
+# this slack skips about three quarters of the areas and still finds some 98% of the true neighbours.
+SIMILARITY_SLACK = 1.5
 
 
 def model_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,32 +61,31 @@ def oversample_minority(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def fit_logistic(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit the regularised logistic baseline to all areas and score them."""
-    return _fit_and_score(Study(spark, data_dir, warehouse_dir), classifiers.fit_logistic)
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), Logistic)
 
 
 def fit_kernel_svm(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a support vector classifier with a radial kernel; gives each area's margin and probability."""
     examples = _examples(Study(spark, data_dir, warehouse_dir))
-    model = svm.fit_kernel_svm(examples)
-    margins = examples.rows.select("area_id", "label", model.margin().alias("margin"))
+    model = KernelSvm.fit(examples)
+    margins = examples.rows.select("area_id", "label", per_batch(model.margins).alias("margin"))
     return margins.withColumn("probability", model.sigmoid.of("margin"))
 
 
 def fit_forest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a class-balanced random forest to all areas and score them."""
-    return _fit_and_score(Study(spark, data_dir, warehouse_dir), classifiers.fit_forest)
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), Forest)
 
 
 def fit_boosting(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit gradient-boosted trees to all areas and score them."""
-    return _fit_and_score(Study(spark, data_dir, warehouse_dir), classifiers.fit_boosting)
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), Boosting)
 
 
 def forest_importance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The twelve features that the random forest relies on most."""
     study = Study(spark, data_dir, warehouse_dir)
-    forest = classifiers.fit_forest(_examples(study))
-    return classifiers.top_importances(spark, forest, study.feature_names, TOP_FEATURES)
+    return Forest.fit(_examples(study)).top_features(spark, study.feature_names, TOP_FEATURES)
 
 
 def compare_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -145,9 +145,9 @@ def _examples(study: Study) -> Examples:
     return Examples.of(study.model_table, _scaler(study))
 
 
-def _fit_and_score(study: Study, fit: Callable[[Examples], classifiers.Classifier]) -> DataFrame:
+def _fit_and_score(study: Study, kind: type[Logistic | Forest | Boosting]) -> DataFrame:
     examples = _examples(study)
-    return fit(examples).score(examples.rows).select("area_id", "label", "probability")
+    return examples.rows.select("area_id", "label", per_batch(kind.fit(examples).probabilities).alias("probability"))
 
 
 def _train(study: Study) -> DataFrame:

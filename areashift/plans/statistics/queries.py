@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areashift.areas import catalogue, demography, prices
+from areashift.areas.enrichment import with_coordinates
 from areashift.areas.gold import feature_names
 from areashift.census.cleaning import COORDINATES
 from areashift.census.quality import top_lists
@@ -13,6 +14,7 @@ from areashift.operators import correlation, distributions
 from areashift.operators.columns import to_long, union_all
 from areashift.operators.ordering import top_k
 from areashift.operators.percentiles import approximate_quartiles
+from areashift.operators.spatial import spatial_autocorrelation
 from areashift.plans.study import Study
 
 CENSUS_DIMENSIONS = ("fecha", "desc_distrito_local", "desc_division", "es_hosteleria")
@@ -20,6 +22,8 @@ HISTOGRAM_BINS = {"count_end": 20, "income_mean": 15, "surface_m2": 50}
 BOX_FEATURES = ("income_mean", "count_end", "population", "pct_foreign", "slope", "centrality")
 BOX_GROUPINGS = ("label", "risk_band", "income_band")
 TOP_CORRELATIONS = 10
+MAPPED_FEATURES = ("annual_growth", "slope", "income_mean", "income_change", "pct_under_30", "label")
+MAP_NEIGHBOURS = 5
 
 
 def census_frequencies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,6 +86,19 @@ def label_correlations(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return ranked.select("position", "feature", "correlation")
 
 
+def label_contrast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How gentrifying areas differ from the others in each gold feature: both means and the effect size."""
+    gold = Study(spark, data_dir, warehouse_dir).trimmed_gold
+    return distributions.label_contrast(to_long(gold, ["label"], feature_names(gold)), "value", "label", ["feature"])
+
+
+def spatial_clustering(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Whether growth, income and the label cluster on the map: Moran's I over the five nearest areas."""
+    study = Study(spark, data_dir, warehouse_dir)
+    points = with_coordinates(study.trimmed_gold, study.raw["area_coordinates"])
+    return spatial_autocorrelation(points, "area_id", MAPPED_FEATURES, MAP_NEIGHBOURS)
+
+
 def bivariate_fits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Hospitality growth against each other feature: correlation, significance and the fitted line."""
     study = Study(spark, data_dir, warehouse_dir)

@@ -15,7 +15,8 @@ from areashift.census.snapshots import Census
 from areashift.functions.bands import risk_band
 from areashift.ml.linear_model import SUPPLIED_MODEL
 from areashift.ml.scaling import fill_features
-from areashift.runtime import map_concurrently, materialize
+from areashift.operators.joins import broadcast_if_small
+from areashift.runtime import concurrently, map_concurrently, materialize
 from areashift.sources.tables import RawTables
 from areashift.sources.warehouse import Warehouse
 
@@ -89,7 +90,7 @@ class Study:
     @layer
     def crosswalk(self) -> DataFrame:
         matches = match_area_names(list_spellings(self.panel_tallies), self.catalogue)
-        return materialize(build_crosswalk(matches, self.raw["manual_crosswalk"]))
+        return broadcast_if_small(materialize(build_crosswalk(matches, self.raw["manual_crosswalk"])))
 
     @cached_property
     def area_tallies(self) -> DataFrame:
@@ -112,14 +113,14 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The areas with all four blocks of features."""
-        return gold.build_features(
-            self.areas,
-            self.panel_tallies,
-            demography.tally_population(self.population),
-            income.district_income(self.income),
-            self.crosswalk,
+        """The areas with all four blocks. The side tables are reduced while the census is being read."""
+        crosswalk, residents, districts = concurrently(
+            self.spark,
+            lambda: self.crosswalk,
+            lambda: materialize(demography.tally_population(self.population)),
+            lambda: materialize(income.district_income(self.income)),
         )
+        return gold.build_features(self.areas, self.panel_tallies, residents, districts, crosswalk)
 
     @layer
     def gold(self) -> DataFrame:
@@ -131,8 +132,12 @@ class Study:
 
     @layer
     def enriched_gold(self) -> DataFrame:
-        sources = (self.raw[name] for name in ("area_coordinates", "registry_prices", "metro_stations"))
-        return enrichment.fill_gaps(materialize(enrichment.add_enrichments(self.gold, self.areas, *sources)))
+        def surroundings() -> DataFrame:
+            sources = (self.raw[name] for name in ("area_coordinates", "registry_prices", "metro_stations"))
+            return materialize(enrichment.area_surroundings(self.areas, *sources))
+
+        parts = concurrently(self.spark, lambda: self.gold, surroundings)
+        return enrichment.fill_gaps(materialize(enrichment.add_enrichments(*parts)))
 
     @cached_property
     def feature_names(self) -> list[str]:

@@ -3,6 +3,7 @@
 import json
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 from areashift.errors import InputError
@@ -26,9 +27,10 @@ def depth(spark: SparkSession, path: str) -> int:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what lies directly in a folder."""
+    """The sorted names of what lies directly in a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -36,7 +38,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, ensure_ascii=False, indent=1, default=str).encode())
+        stream.write(json.dumps(content, ensure_ascii=False, default=_plain).encode())
     finally:
         stream.close()
 
@@ -48,5 +50,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
+    except ValueError as error:
+        raise InputError(f"{path} was not written completely") from error
     finally:
         stream.close()
+
+
+def _plain(value: Any) -> Any:
+    """Arrays as lists, and anything else that JSON lacks, such as dates, as text."""
+    return value.tolist() if isinstance(value, np.ndarray) else str(value)

@@ -58,7 +58,9 @@ def stream_venue_counts(inbox: Inbox, warehouse: Warehouse, calendar: Calendar =
             .selectExpr(*PLACED, "is_venue", "fecha")
         )
         merged = sightings.merge(rows, sightings.touched(rows), batch_id)
-        counts = merged.groupBy("id_barrio_local", "fecha").agg(*named(premises="count(*)", venues="count_if(is_venue)"))
+        counts = merged.groupBy("id_barrio_local", "fecha").agg(
+            *named(premises="count(*)", venues="count_if(is_venue)")
+        )
         warehouse.replace_partitions(LIVE_VENUE_COUNTS, counts.hint("rebalance", "fecha"), "fecha")
 
     return sightings.follow(inbox, RAW_SCHEMAS["activities"], take_in)

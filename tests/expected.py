@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from areashift.plans.statements import Statements
 from areashift.sources.tables import RAW_SCHEMAS
+from areashift.sources.warehouse import Warehouse
 
 TOLERANCE = 1e-9
 
@@ -37,6 +40,18 @@ class SqlResults:
         return pa.table(self.connection.sql(text))
 
 
+def read_csv(warehouse: Warehouse, relative: str) -> DataFrame:
+    """An export or a report, as text."""
+    return warehouse.spark.read.csv(warehouse.path(relative), header=True, escape='"')
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; once ``df`` has been collected, with what adaptive execution made of it."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order."""
     found = actual.toArrow()
