@@ -8,7 +8,7 @@ from areashift.functions.parsing import nan_to_null
 from areashift.functions.sql import formulas, literal, named
 from areashift.operators.columns import numeric_columns
 from areashift.operators.imputation import impute_median
-from areashift.operators.joins import crowded_keys, lookup, salted_left_join
+from areashift.operators.joins import balanced_left_join, lookup
 from areashift.operators.ordering import keep_first
 from areashift.operators.spatial import nearest_facility
 
@@ -35,7 +35,7 @@ def all_coordinates(areas: DataFrame, coordinates: DataFrame) -> DataFrame:
     name = ["area_name"]
     points = map_points(coordinates).drop("seq")
     counted = lookup(areas, points.groupBy(*name).agg(*named(matches="count(*)")), name)
-    return salted_left_join(counted, points, name, crowded_keys(points, name)).selectExpr(
+    return balanced_left_join(counted, points, name).selectExpr(
         "area_id",
         "area_name",
         "latitude",

@@ -14,7 +14,7 @@ from areashift.functions.sql import formulas, literal, named
 from areashift.functions.text import tidy_text
 from areashift.operators.columns import drop_unfilled, select_or_null, union_all
 from areashift.operators.imputation import most_frequent
-from areashift.operators.joins import crowded_keys, salted_left_join
+from areashift.operators.joins import crowded_keys, probe, salted_left_join
 from areashift.operators.ordering import keep_first
 
 COORDINATES = ["coordenada_x_local", "coordenada_y_local"]
@@ -55,27 +55,27 @@ def clean_census(
     """The cleaned join of premises and activities; of duplicates, the first in load order stays.
 
     Joined rows are duplicates exactly if both of their halves are. Each side is therefore reduced to
-    its distinct rows before the join, and copies never multiply.
+    its distinct rows before the join, and copies never multiply. If no key is crowded, one shuffle by key
+    serves both steps. Otherwise the rows are thinned before they are shuffled, and the join is salted.
 
     ``delivered`` adds joined rows from census files, as ``jobs.loading.load_census`` stores them.
     """
     census = usable(census)
-    voters = census.weighted_premises()
+    crowded = crowded_keys(probe(census.premises), probe(census.activities), KEY)
+    if crowded is None:
+        census = Census(census.premises.repartition(*KEY), census.activities.repartition(*KEY))
+    voters = census.weighted_premises("cod_postal")
     if delivered is not None:
         delivered = _usable_deliveries(delivered)
-        voters = union_all([voters, delivered.withColumns(formulas(copies="1L"))])
+        voters = union_all([voters, delivered.selectExpr("year", "cod_postal", "1L AS copies")])
     postcodes = usual_postcodes(voters)
 
-    premises = fill_sign(fill_postcode(census.premises, postcodes))
-    rows = salted_left_join(
-        premises.groupBy(*KEY, *PREMISES_IDENTITY).agg(*named(premises_seq="min(premises_seq)")),
-        fill_activity(census.activities)
-        .groupBy(*KEY, *ACTIVITY_IDENTITY)
-        .agg(*named(activity_seq="min(activity_seq)"))
-        .hint("merge"),
-        KEY,
-        crowded_keys(census.activities, KEY),
-    )
+    premises = _first_of_equals(fill_sign(fill_postcode(census.premises, postcodes)), PREMISES_IDENTITY, "premises_seq")
+    activities = _first_of_equals(fill_activity(census.activities), ACTIVITY_IDENTITY, "activity_seq")
+    if crowded is None:
+        rows = premises.join(activities.hint("shuffle_hash"), KEY, "left")
+    else:
+        rows = salted_left_join(premises, activities, KEY, crowded)
     rows = fill_activity(rows).withColumns(formulas(folder="string(NULL)"))
     if delivered is not None:
         both = union_all([rows, fill_activity(fill_sign(fill_postcode(delivered, postcodes)))])
@@ -87,7 +87,7 @@ def impute_postcodes(census: Census) -> DataFrame:
     """The usable joined rows, repeats included, with filled postcodes and whether each was ``imputed``."""
     census = usable(census)
     rows = census.joined().withColumns(formulas(imputed="cod_postal IS NULL"))
-    return fill_postcode(rows, usual_postcodes(census.weighted_premises()))
+    return fill_postcode(rows, usual_postcodes(census.weighted_premises("cod_postal")))
 
 
 def usable(census: Census) -> Census:
@@ -138,6 +138,10 @@ def parse_and_flag(rows: DataFrame, rule: TradeRule = HOSPITALITY) -> DataFrame:
     return parsed.withColumn("es_hosteleria", rule.matches("descripcion_actividad", "id_epigrafe"))
 
 
+def _first_of_equals(side: DataFrame, identity: list[str], seq: str) -> DataFrame:
+    return side.groupBy(*KEY, *identity).agg(*named(**{seq: f"min({seq})"}))
+
+
 def _usable_deliveries(delivered: DataFrame) -> DataFrame:
     """File rows in the shape of the loaded tables: line numbers give the order, and ids are numbers."""
     renamed = delivered.withColumnsRenamed({"premises_line": "premises_seq", "activity_line": "activity_seq"})

@@ -1,12 +1,13 @@
 """The two sides of the census, and the join between them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from areashift.functions.sql import formulas, named
-from areashift.operators.columns import drop_unfilled, union_all
-from areashift.operators.joins import crowded_keys, lookup, salted_left_join
+from areashift.functions.sql import named
+from areashift.operators.columns import drop_unfilled
+from areashift.operators.joins import balanced_left_join
 from areashift.periods import STUDY_CALENDAR, Calendar
 
 # The source's column names and the ones that the loaded census uses instead.
@@ -68,16 +69,39 @@ class Census:
 
     def joined(self) -> DataFrame:
         """One row per premises row and activity of the same month; null activity columns if it has none."""
-        rows = salted_left_join(self.premises, self.activities, KEY, crowded_keys(self.activities, KEY))
+        rows = balanced_left_join(self.premises, self.activities, KEY)
         return rows.selectExpr("premises_seq", "activity_seq", *reversed(KEY), *PREMISES_COLUMNS, *ACTIVITY_COLUMNS)
 
-    def weighted_premises(self) -> DataFrame:
-        """The premises rows, each with the number of joined rows it makes as ``copies``."""
-        matches = self.activities.groupBy(*KEY).agg(*named(copies="count(*)"))
-        return lookup(self.premises, matches, KEY).withColumns(formulas(copies="coalesce(copies, 1)"))
+    def count_joined(self, of_premises: Mapping[str, str], of_activity: Mapping[str, str]) -> DataFrame:
+        """Per year: the ``total_rows`` of the join, and how many of them meet each named condition.
 
-    def weighted_activities(self) -> DataFrame:
-        """The activity side of the join in the same form: unmatched premises add a row of nulls."""
-        matches = self.premises.groupBy(*KEY).agg(*named(copies="count(*)"))
-        unmatched = matches.join(self.activities.select(*KEY).distinct(), KEY, "left_anti")
-        return union_all([lookup(self.activities, matches, KEY, how="inner"), unmatched])
+        Each side counts per key, so the join is one to one. Unmatched premises meet no condition
+        ``of_activity``.
+        """
+
+        def per_key(rows: DataFrame, size: str, conditions: Mapping[str, str]) -> DataFrame:
+            counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
+            return rows.groupBy(*KEY).agg(*named(**counts, **{size: "count(*)"}))
+
+        sums = {
+            "total_rows": "sum(_premises * coalesce(_activities, 1))",
+            **{name: f"sum({name} * coalesce(_activities, 1))" for name in of_premises},
+            **{name: f"sum(_premises * coalesce({name}, 0))" for name in of_activity},
+        }
+        activities = per_key(self.activities, "_activities", of_activity).hint("shuffle_hash")
+        pairs = per_key(self.premises, "_premises", of_premises).join(activities, KEY, "left")
+        return pairs.groupBy("year").agg(*named(**sums))
+
+    def weighted_premises(self, column: str) -> DataFrame:
+        """Each key's non-null values of a premises column, with the number of joined rows as ``copies``."""
+        return _weigh(self.premises, column, self.activities, "left")
+
+    def weighted_activities(self, column: str) -> DataFrame:
+        """Each key's non-null values of an activity column, with the number of joined rows as ``copies``."""
+        return _weigh(self.activities, column, self.premises, "inner")
+
+
+def _weigh(side: DataFrame, column: str, other_side: DataFrame, how: str) -> DataFrame:
+    values = drop_unfilled(side, [column]).groupBy(*KEY, column).count()
+    partners = other_side.groupBy(*KEY).agg(*named(partners="count(*)")).hint("shuffle_hash")
+    return values.join(partners, KEY, how).selectExpr("year", column, "count * coalesce(partners, 1) AS copies")

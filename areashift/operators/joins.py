@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import identifiers, quoted
-from areashift.operators.columns import drop_unfilled, union_all
+from areashift.functions.sql import identifiers, literal, named, quoted
+from areashift.operators.columns import all_filled, drop_unfilled, union_all
 from areashift.runtime import materialize
 
 MAX_BROADCAST_ROWS = 50_000
-MAX_MATCHES_PER_TASK = 2_000
+MAX_ROWS_PER_PART = 2_000
+PROBE_SHARE = 0.01
 
 
 def lookup(
@@ -45,28 +46,63 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def crowded_keys(df: DataFrame, on: Sequence[str], max_rows: int = MAX_MATCHES_PER_TASK) -> DataFrame:
-    """The keys with more than ``max_rows`` rows, and the number of ``_parts`` to cut each into."""
-    sizes = drop_unfilled(df, on).groupBy(*on).count().where(f"count > {max_rows}")
-    return sizes.selectExpr(*map(quoted, on), f"ceil(count / {max_rows}) AS _parts")
+def probe(df: DataFrame) -> DataFrame:
+    """The rows from which ``crowded_keys`` estimates. They steer how a join is spread, never its result."""
+    return df.sample(fraction=PROBE_SHARE, seed=0)
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame) -> DataFrame:
-    """A left join that spreads the ``crowded_keys`` of its right side over many tasks.
+def crowded_keys(
+    left_probe: DataFrame, right_probe: DataFrame, on: Sequence[str], max_rows: int = MAX_ROWS_PER_PART
+) -> DataFrame | None:
+    """The keys with more than about ``max_rows`` rows on a side, or None if there are none.
 
-    Adaptive execution can split only the left side of a left join. A crowded key is sure to match, so
-    its rows take an inner join instead, salted by their content; there Spark may also split the right
-    side, which takes care of identical copies. Every key in ``crowded`` must occur in ``right``.
+    Each comes with the number of parts into which to cut either side, at most one per task of a shuffle.
+    """
+    tasks = int(left_probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = {"_left_parts": left_probe, "_right_parts": right_probe}
+    seen = union_all(rows.selectExpr(*map(quoted, on), f"1 AS {side}") for side, rows in sides.items())
+    parts = {
+        side: f"least(greatest(ceil(count({side}) / {literal(PROBE_SHARE * max_rows)}), 1), {tasks})" for side in sides
+    }
+    cuts = drop_unfilled(seen, on).groupBy(*on).agg(*named(**parts))
+    crowded = materialize(cuts.where("_left_parts > 1 OR _right_parts > 1"))
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)
+
+
+def balanced_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Probe two large tables for crowded keys and left-join them."""
+    return salted_left_join(left, right, on, crowded_keys(probe(left), probe(right), on))
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame | None) -> DataFrame:
+    """A left join of two large tables that spreads their ``crowded_keys``, and null keys, over many tasks.
+
+    Adaptive execution splits only the left side, and only by compressed size, which copies hardly have.
+    Here both sides of a crowded key are cut into parts, and each pair of parts is joined on its own. The
+    number of a row's partition tells identical rows apart, and stays the same if a task runs again.
     """
     keys = list(on)
-    if crowded.isEmpty():
-        return left.join(right, keys, "left")
-    crowded = broadcast_if_small(materialize(crowded))
-    ordinary = left.join(crowded, keys, "left_anti").join(right.join(crowded, keys, "left_anti"), keys, "left")
-    repeated = left.join(crowded, keys).selectExpr(
-        "* EXCEPT (_parts)", "explode(sequence(0L, _parts - 1)) AS _part"
+    left = left.selectExpr("*", f"if({all_filled(keys)}, 0L, spark_partition_id()) AS _left_part")
+    if crowded is None:
+        # Always 0, but not a constant, which the optimiser would take out of the join keys.
+        right = right.selectExpr("*", f"0L * hash({identifiers(keys)}) AS _left_part")
+        return left.join(right.hint("merge"), [*keys, "_left_part"], "left").drop("_left_part")
+
+    left_draw, right_draw = (f"xxhash64({identifiers(side.columns)}, spark_partition_id())" for side in (left, right))
+    left = left.join(crowded, keys, "left").selectExpr(
+        "* EXCEPT (_left_part)",
+        f"coalesce(pmod({left_draw}, _left_parts), _left_part) AS _left_part",
+        "explode(sequence(0L, coalesce(_right_parts, 1) - 1)) AS _right_part",
+    )
+    right = right.join(crowded, keys, "left").selectExpr(
+        "* EXCEPT (_left_parts, _right_parts)",
+        f"coalesce(pmod({right_draw}, _right_parts), 0) AS _right_part",
+        "explode(sequence(0L, coalesce(_left_parts, 1) - 1)) AS _left_part",
+        "true AS _matched",
     )
-    salted = right.join(crowded, keys).selectExpr(
-        "* EXCEPT (_parts)", f"pmod(xxhash64({identifiers(right.columns)}), _parts) AS _part"
+    # A key whose right side was cut has a match in some part, so a miss in another part is not a miss.
+    return (
+        left.join(right.hint("merge"), [*keys, "_left_part", "_right_part"], "left")
+        .where("_matched OR coalesce(_right_parts, 1) = 1")
+        .drop("_left_part", "_right_part", "_left_parts", "_right_parts", "_matched")
     )
-    return union_all([ordinary, repeated.join(salted, [*keys, "_part"]).drop("_part")])

@@ -77,7 +77,7 @@ def candidate_pairs(
     names: DataFrame, catalogue: DataFrame, within: Sequence[str], threshold: float, width: int, salts: int
 ) -> DataFrame:
     """The pairs of a name and a catalogue entry that may be more similar than ``threshold``."""
-    exact = Fraction(str(threshold))
+    exact = Fraction(math.floor(threshold * 1000), 1000)
     budget = math.ceil(2 * (width - 1) * (1 - exact) / exact) - 1
     # A signature is tagged with the skips on the catalogue's side, so that both sides share one budget.
     listed = [(skips, offsets) for skips in range(budget + 1) for offsets in _shapes(width, skips)]
@@ -88,7 +88,9 @@ def candidate_pairs(
         "* EXCEPT (name)", "name AS matched_name", f"pmod(hash(name), {salts}) AS salt"
     )
     # Both the difference in length and the edit distance are at most the number of unmatched characters.
-    allowed = f"int({literal(1 - threshold)} * (length(name) + length(matched_name)))"
+    total = "bigint(length(name) + length(matched_name))"
+    fewest_matched = f"(({total} * {exact.numerator}) div {2 * exact.denominator} + 1)"
+    allowed = f"int(greatest({total} - 2 * {fewest_matched}, 0))"
     # Size estimates ignore the fan-out into signatures, so they must not decide on a broadcast.
     return (
         probes.join(index.hint("merge"), [*within, "signature", "salt"])

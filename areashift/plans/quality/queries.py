@@ -45,7 +45,7 @@ def approx_census_profile(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def null_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The nulls of every raw census column per year, counted and graded."""
-    return quality.profile_columns(Study(spark, data_dir, warehouse_dir).census, profiling.null_profile)
+    return profiling.grade_nulls(quality.count_joined_cells(Study(spark, data_dir, warehouse_dir).census))
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,8 @@ def duplicate_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def encoding_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The garbled values in every text column of the raw census per year."""
-    return quality.profile_columns(Study(spark, data_dir, warehouse_dir).census, profiling.encoding_profile)
+    census = Study(spark, data_dir, warehouse_dir).census
+    return quality.count_joined_cells(census, profiling.FILLED | profiling.GARBLED, text_only=True).drop("total_rows")
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

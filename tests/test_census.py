@@ -9,7 +9,7 @@ from areashift.census.activities import flag_activities
 from areashift.census.cleaning import clean_census, impute_postcodes
 from areashift.census.panel import build_panel, consolidate, tally_panel
 from areashift.census.snapshots import Census
-from areashift.operators.profiling import null_profile
+from areashift.operators.profiling import grade_nulls
 from areashift.plans.study import Study
 from tests.expected import assert_same_rows, plan_of
 from tests.made_up import ACTIVITY, PREMISES, raw_table
@@ -99,7 +99,7 @@ def test_copies_on_both_sides_are_never_multiplied_out(census):
     many = Census(*(side.selectExpr("*", repeat).drop("n") for side in (one.premises, one.activities)))
     assert clean_census(many).count() == build_panel(many).count() == 1
     assert_same_rows(quality.duplicate_profile(many), [(2023, 10**10, *[10**10 - 1] * 3)])
-    nulls = quality.profile_columns(many, null_profile).where("column_name IN ('rotulo', 'id_division')")
+    nulls = grade_nulls(quality.count_joined_cells(many)).where("column_name IN ('rotulo', 'id_division')")
     assert_same_rows(nulls.select("nulls", "band"), [(10**10, ">90")] * 2)
 
 

@@ -52,14 +52,24 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings, many_partitions):
     assert "skew=true" in plan_of(joined)
 
 
-def test_salted_left_join_equals_the_plain_one(table):
-    left = table([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "k int, l string")
-    right = table([(1, n % 40) for n in range(90)] + [(2, 0), (4, 0)] + [(None, 0)] * 30, "k int, r int")
-    crowded = joins.crowded_keys(right, ["k"], max_rows=10)
-    assert_same_rows(crowded, [(1, 9)])
+@pytest.mark.parametrize("cuts", [[], [(1, 3, 50), (2, 1, 4), (3, 5, 1), (4, 1, 2)]], ids=["none crowded", "crowded"])
+def test_salted_left_join_equals_the_plain_one(table, cuts):
+    left = table([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (3, "d"), (5, "e"), (None, "f")], "k int, l string")
+    right = table([(1, n % 40) for n in range(90)] + [(2, 0), (4, 0), (5, None), (None, 0)], "k int, r int")
+    crowded = table(cuts, "k int, _left_parts bigint, _right_parts bigint") if cuts else None
     assert_same_rows(joins.salted_left_join(left, right, ["k"], crowded), left.join(right, "k", "left").collect())
 
 
+@pytest.mark.parametrize(("left_hot", "right_hot"), [("-1", "id"), ("NULL", "id"), ("id", "1")])
+def test_salted_left_join_spreads_a_third_of_the_rows(spark, many_partitions, left_hot, right_hot):
+    rows = spark.range(0, 90_000, numPartitions=40)
+    left, right = (rows.selectExpr(f"if(id % 3 = 0, {hot}, id) AS k") for hot in (left_hot, right_hot))
+    joined = joins.balanced_left_join(left, right, ["k"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == left.join(right, "k", "left").count()
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
 def test_broadcast_only_after_a_check_of_the_size(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = spark.range(10)
