@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from areashift.functions.parsing import parse_number
 from areashift.functions.sql import literal, named
-from areashift.functions.text import normalize_name
+from areashift.functions.text import normalize_name, strip
 from areashift.operators.columns import require_columns, union_all
-from areashift.operators.ordering import number_rows, top_k
+from areashift.operators.joins import lookup
+from areashift.operators.ordering import keep_first, number_rows, top_k
 
 ESSENTIAL = ["seq", "coddis", "nomdis", "cod_bar", "nombre", "area"]
 
@@ -39,6 +40,15 @@ def list_areas(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def merge_by_name(areas: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Give each area the columns of the first ``incoming`` row, by ``seq``, under its stripped ``area_name``.
+
+    An incoming column replaces an existing one wholly, also in the areas that find no row.
+    """
+    first = keep_first(incoming.withColumn("_name", strip("area_name")), ["_name"], ["seq"]).drop("seq", "area_name")
+    return lookup(areas.drop(*first.columns).withColumn("_name", strip("area_name")), first, ["_name"]).drop("_name")
+
+
 def surface_extremes(cleaned: DataFrame, largest: int = 10, smallest: int = 5) -> DataFrame:
     """Three ranked lists: the largest and the smallest catalogue rows, and all districts by surface."""
     measured = cleaned.where("surface_m2 IS NOT NULL")

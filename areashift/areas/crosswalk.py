@@ -10,26 +10,22 @@ from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches
 from areashift.runtime import materialize
 
 
-def list_spellings(panel: DataFrame) -> DataFrame:
-    """The distinct pairs of census area id and name in the panel, or in its tallies, checkpointed."""
-    return materialize(panel.select("id_barrio_local", "desc_barrio_local").distinct())
-
-
-def match_area_names(
-    spellings: DataFrame, catalogue: DataFrame, threshold: float = SIMILARITY_THRESHOLD
-) -> DataFrame:
-    """Match each row of ``list_spellings`` to the most similar catalogue name; unmatched rows are left out."""
-    names = spellings.withColumn("name", normalize_name("desc_barrio_local"))
+def match_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Each distinct ``desc_barrio_local`` of ``rows`` beside the most similar catalogue name, if it has one."""
+    spellings = rows.select("desc_barrio_local").distinct()
+    names = materialize(spellings.withColumn("name", normalize_name("desc_barrio_local")))
     entries = catalogue.withColumn("name", normalize_name("nombre")).selectExpr("name", "cod_bar AS code")
     return lookup(names, best_matches(names, entries, threshold=threshold), ["name"], how="inner").selectExpr(
-        "id_barrio_local",
-        "desc_barrio_local",
-        "code AS cod_bar",
-        "matched_name",
-        "bround(similarity, 3) AS similarity",
+        "desc_barrio_local", "code AS cod_bar", "matched_name", "bround(similarity, 3) AS similarity"
     )
 
 
+def match_area_names(panel: DataFrame, matched_spellings: DataFrame) -> DataFrame:
+    """The distinct census area ids and names of the panel, or of its tallies, that ``match_spellings`` matched."""
+    pairs = panel.select("id_barrio_local", "desc_barrio_local").distinct()
+    return lookup(pairs, matched_spellings, ["desc_barrio_local"], how="inner")
+
+
 def build_crosswalk(matches: DataFrame, manual_pairs: DataFrame) -> DataFrame:
     """One code per census id: the highest that its names matched, else that of a hand-made pair."""
     proposals = union_all(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from areashift.areas import demography, geography, income, momentum
 from areashift.areas.crosswalk import to_areas
-from areashift.areas.labels import match_overrides, with_label
+from areashift.areas.labels import with_label
 from areashift.functions.sql import literal
 from areashift.operators.columns import numeric_columns, union_all
 from areashift.operators.profiling import block_check
@@ -38,27 +38,25 @@ COLLINEAR = ["cumulative_pct", "density_proxy", "trailing_mean", "population_gro
 NOT_FEATURES = ["area_id", "label", "latitude", "longitude"]
 
 
-def build_features(
+def with_mapped_blocks(
     areas: DataFrame,
     panel_tallies: DataFrame,
     population_tallies: DataFrame,
-    district_income: DataFrame,
     crosswalk: DataFrame,
     calendar: Calendar = STUDY_CALENDAR,
 ) -> DataFrame:
-    """Add all four blocks to the areas. The large tables come in already reduced to totals."""
+    """Add momentum, demography and geography: the blocks whose totals reach areas through the crosswalk."""
     area_tallies = to_areas(panel_tallies, crosswalk)
     return (
         areas.transform(momentum.with_momentum, area_tallies, calendar)
         .transform(demography.with_demography, population_tallies, crosswalk)
         .transform(geography.with_geography, area_tallies)
-        .transform(income.with_income, district_income)
     )
 
 
-def build_gold(features: DataFrame, catalogue: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Label the result of ``build_features`` and put its columns in their published order."""
-    return with_label(features, match_overrides(catalogue, overrides)).selectExpr(*GOLD_COLUMNS)
+def build_gold(features: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Label areas that have all four blocks, and put the columns in their published order."""
+    return with_label(features, overrides).selectExpr(*GOLD_COLUMNS)
 
 
 def check_blocks(features: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areashift.areas.catalogue import merge_by_name
 from areashift.functions.parsing import nan_to_null
 from areashift.functions.sql import formulas
-from areashift.functions.text import normalize_name, strip
+from areashift.functions.text import normalize_name
 from areashift.operators.columns import drop_unfilled
 from areashift.operators.imputation import impute_median
 from areashift.operators.joins import attach_totals, lookup
@@ -50,10 +51,8 @@ def refresh_prices(enriched: DataFrame, registry: DataFrame) -> DataFrame:
     An area without one takes the median of the incoming prices and is ``imputed``; it never keeps its
     ``old_price_m2``. So refreshing twice gives the same prices as refreshing once.
     """
-    entries = _registry_entries(registry).withColumn("name", strip("registry_name"))
-    incoming = keep_first(entries, ["name"], ["registry_seq"]).select("name", "price_m2")
-    areas = enriched.withColumnRenamed("price_m2", "old_price_m2").withColumn("name", strip("area_name"))
-    return _fill_prices(lookup(areas, incoming, ["name"]).drop("name"))
+    incoming = _registry_entries(registry).selectExpr("registry_seq AS seq", "registry_name AS area_name", "price_m2")
+    return _fill_prices(merge_by_name(enriched.withColumns(formulas(old_price_m2="price_m2")), incoming))
 
 
 def match_registry(areas: DataFrame, registry: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:

@@ -12,7 +12,7 @@ from areashift.census.snapshots import ACTIVITY_COLUMNS, KEY, PREMISES_COLUMNS,
 from areashift.functions.parsing import parse_id, parse_number
 from areashift.functions.sql import formulas, literal, named
 from areashift.functions.text import tidy_text
-from areashift.operators.columns import drop_unfilled, select_or_null, union_all
+from areashift.operators.columns import conform, drop_unfilled, union_all
 from areashift.operators.imputation import most_frequent
 from areashift.operators.joins import crowded_keys, probe, salted_left_join
 from areashift.operators.ordering import keep_first
@@ -145,6 +145,6 @@ def _first_of_equals(side: DataFrame, identity: list[str], seq: str) -> DataFram
 def _usable_deliveries(delivered: DataFrame) -> DataFrame:
     """File rows in the shape of the loaded tables: line numbers give the order, and ids are numbers."""
     renamed = delivered.withColumnsRenamed({"premises_line": "premises_seq", "activity_line": "activity_seq"})
-    rows = select_or_null(renamed, [*LOAD_ORDER, *KEY, *PREMISES_IDENTITY, *ACTIVITY_IDENTITY])
+    rows = conform(renamed, dict.fromkeys([*LOAD_ORDER, *KEY, *PREMISES_IDENTITY, *ACTIVITY_IDENTITY], "string"))
     ids = ("local_id", "id_distrito_local", "id_barrio_local")
     return drop_unfilled(rows, REQUIRED).withColumns({name: parse_id(name) for name in ids})

@@ -2,10 +2,11 @@
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from areashift.areas.catalogue import unreadable_surfaces
 from areashift.areas.income import in_city
@@ -13,6 +14,7 @@ from areashift.census import deliveries
 from areashift.errors import CheckFailed, InputError
 from areashift.functions.parsing import parse_number
 from areashift.functions.sql import quoted
+from areashift.operators.columns import conform
 from areashift.periods import STUDY_CALENDAR, Calendar
 from areashift.runtime import collect_bounded, concurrently, map_concurrently, materialize, small_table
 from areashift.sources import files
@@ -45,14 +47,7 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
         raise InputError(f"the census folder {folder} does not exist")
     lines = read_lines(spark, folder)
     months = materialize(deliveries.validate_snapshots(materialize(describe_files(lines)), calendar))
-    verdicts = months.selectExpr(
-        "folder",
-        "fecha",
-        "status != 'missing_file' AS both_files",
-        "status",
-        "array_join(offending_columns, ' ') AS offending_columns",
-    )
-    warehouse.report_rows("census_months", verdicts)
+    _report_months(months, warehouse)
 
     accepted = deliveries.accepted_files(months)
     years_of = defaultdict(list)
@@ -60,26 +55,21 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
         years_of[header].append(year)
     if not years_of:
         raise InputError(f"no month under {folder} has a valid pair of files")
+    years = sorted(set().union(*years_of.values()))
 
-    names = storage_names(years_of)
+    names = storage_names(list(years_of))
     cells = (
-        F.col(f"cell_{index}").alias(names[header], metadata={"header": header, "years": years})
-        for index, (header, years) in enumerate(years_of.items())
-    )
-    rows = deliveries.join_deliveries(lines, accepted, list(years_of)).select(*ADDED_COLUMNS, *cells)
-    loaded_years = years_of["local_id"]
-    stored = _replace_years(rows, loaded_years, warehouse)
-    loaded = stored.where(F.col("year").isin(loaded_years)).groupBy("year", "fecha").count().collect()
-    warehouse.report(
-        "census_load",
-        rows_per_year={year: sum(row["count"] for row in loaded if row.year == year) for year in loaded_years},
-        first_month=min((row.fecha for row in loaded), default=None),
-        last_month=max((row.fecha for row in loaded), default=None),
+        F.col(f"cell_{index}").alias(names[header], metadata={"header": header, "years": years_of[header]})
+        for index, header in enumerate(names)
     )
+    rows = deliveries.join_deliveries(lines, accepted, list(names)).select(*ADDED_COLUMNS, *cells)
+    _replace_years(rows, years, warehouse)
+    stored = warehouse.seal(DELIVERED, spark.read.parquet(warehouse.table_path(DELIVERED), mergeSchema=True).schema)
+    _report_load(stored, years, warehouse)
     return stored
 
 
-def storage_names(headers: Iterable[str]) -> dict[str, str]:
+def storage_names(headers: Sequence[str]) -> dict[str, str]:
     """A column name for each header. Spark ignores case, so a header that would clash gets a checksum."""
     uses = Counter(name.lower() for name in [*headers, *ADDED_COLUMNS])
 
@@ -98,29 +88,21 @@ def harmonize_years(warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     table = warehouse.read(DELIVERED)
-    fields = sorted(table.drop("year").schema, key=lambda field: field.name)
+    common = table.selectExpr(*map(quoted, sorted(table.drop("year").columns)))
     partitions = files.list_names(spark, warehouse.table_path(DELIVERED))
     years = [int(name.removeprefix("year=")) for name in partitions if name.startswith("year=")]
 
     def rewrite(year: int) -> tuple[set[str], int]:
         stored = spark.read.parquet(_year_path(warehouse, year))
-        aligned = stored.selectExpr(
-            *(
-                quoted(field.name)
-                if field.name in stored.columns
-                else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-                for field in fields
-            )
-        )
-        materialize(aligned).write.parquet(_year_path(warehouse, year), "overwrite")
+        _replace_years(conform(stored, dict(common.dtypes)).withColumn("year", F.lit(year)), [year], warehouse)
         rewritten = spark.read.parquet(_year_path(warehouse, year))
-        if rewritten.columns != [field.name for field in fields]:
+        if rewritten.dtypes != common.dtypes:
             raise CheckFailed(f"{year} does not have the common columns after it was rewritten")
         own = {field.metadata["header"] for field in stored.schema if year in field.metadata.get("years", ())}
         return own, rewritten.count()
 
     results = dict(zip(years, map_concurrently(spark, rewrite, years)))
-    warehouse.seal(DELIVERED, table.selectExpr(*(quoted(field.name) for field in fields), "year").schema)
+    warehouse.seal(DELIVERED, StructType([*common.schema, table.schema["year"]]))
     headers = sorted(set().union(*(own for own, _ in results.values())))
     grid = [
         (year, header, header in own, position, rows)
@@ -163,16 +145,36 @@ def load_side_tables(folder: str, warehouse: Warehouse, sources: Sequence[CsvSou
     )
 
 
-def _replace_years(rows: DataFrame, years: Sequence[int], warehouse: Warehouse) -> DataFrame:
-    """Replace the stored ``years`` by ``rows``, and return all stored years with the columns of any."""
-    spark, path = warehouse.spark, warehouse.table_path(DELIVERED)
+def _report_months(validated: DataFrame, warehouse: Warehouse) -> None:
+    verdicts = validated.selectExpr(
+        "folder",
+        "fecha",
+        "status != 'missing_file' AS both_files",
+        "status",
+        "array_join(offending_columns, ' ') AS offending_columns",
+    )
+    warehouse.report_rows("census_months", verdicts)
+
+
+def _report_load(stored: DataFrame, years: Sequence[int], warehouse: Warehouse) -> None:
+    months = stored.where(F.col("year").isin(years)).groupBy("year", "fecha").count().collect()
+    warehouse.report(
+        "census_load",
+        rows_per_year={year: sum(month["count"] for month in months if month.year == year) for year in years},
+        first_month=min((month.fecha for month in months), default=None),
+        last_month=max((month.fecha for month in months), default=None),
+    )
+
+
+def _replace_years(rows: DataFrame, years: Sequence[int], warehouse: Warehouse) -> None:
+    """Replace the stored ``years`` by ``rows``. The old files stay until the new ones are complete."""
+    spark = warehouse.spark
     old_files = {year: files.list_names(spark, _year_path(warehouse, year)) for year in years}
-    replace_partitions(rows, path, "year")
+    replace_partitions(rows, warehouse.table_path(DELIVERED), "year")
     # A year whose files had no records makes no partition, but must still replace what was stored for it.
     for year in years:
         if files.list_names(spark, _year_path(warehouse, year)) == old_files[year]:
             rows.drop("year").limit(0).write.parquet(_year_path(warehouse, year), "overwrite")
-    return warehouse.seal(DELIVERED, spark.read.parquet(path, mergeSchema=True).schema)
 
 
 def _year_path(warehouse: Warehouse, year: int) -> str:

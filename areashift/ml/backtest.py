@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from areashift.areas import momentum
 from areashift.areas.catalogue import list_areas
-from areashift.areas.crosswalk import build_crosswalk, list_spellings, match_area_names, to_areas
+from areashift.areas.crosswalk import build_crosswalk, match_area_names, match_spellings, to_areas
 from areashift.areas.enrichment import fill_gaps, with_coordinates, with_station_access, with_trend_score
 from areashift.areas.geography import UNKNOWN_ZONE, with_geography
 from areashift.areas.gold import COLLINEAR, feature_names
@@ -50,7 +50,7 @@ def backtest(raw: RawTables, cutoff: date = LATEST_CUTOFF, recipe: Recipe = STAN
     known = Calendar(STUDY_CALENDAR.first, cutoff)
     loaded = f"fx_carga IS NULL OR fx_carga < {literal(add_months(cutoff, 1))}"
     tallies = _tally(raw, known, loaded)
-    matches = match_area_names(list_spellings(tallies), raw["area_catalogue"])
+    matches = match_area_names(tallies, match_spellings(tallies, raw["area_catalogue"]))
     crosswalk = materialize(build_crosswalk(matches, raw["manual_crosswalk"]))
 
     def forecast() -> DataFrame:
@@ -86,7 +86,8 @@ def observed_change(raw: RawTables, areas: DataFrame, crosswalk: DataFrame, cuto
     """Per area, with hindsight: its venues at the cut-off and a year on, the price change, and the verdict."""
     end = add_months(cutoff, HORIZON_MONTHS)
     tallies = _tally(raw, Calendar(cutoff, end), f"fecha IN ('{cutoff:%Y%m}', '{end:%Y%m}')")
-    venues = momentum.monthly_venue_counts(to_areas(tallies, crosswalk)).groupBy("area_id").agg(
+    counts = momentum.monthly_venue_counts(to_areas(tallies, crosswalk))
+    venues = counts.groupBy("area_id").agg(
         *named(
             venues_before=f"sum(if(month = {literal(cutoff)}, venues, 0))",
             venues_after=f"sum(if(month = {literal(end)}, venues, 0))",

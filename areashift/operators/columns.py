@@ -1,6 +1,6 @@
 """Checking, aligning and reshaping columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,11 +58,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def select_or_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Exactly ``columns``, matched with their case; absent ones are null text."""
+def conform(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly ``columns``, matched with their case; an absent one is null, of the type given for it."""
     present = set(df.columns)
     return df.selectExpr(
-        *(quoted(name) if name in present else f"string(NULL) AS {quoted(name)}" for name in columns)
+        *(
+            quoted(name) if name in present else f"CAST(NULL AS {kind}) AS {quoted(name)}"
+            for name, kind in columns.items()
+        )
     )
 
 

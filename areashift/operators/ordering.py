@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import ColumnOrName, formulas, named, quoted
+from areashift.functions.sql import ColumnOrName, identifiers, named, quoted
 from areashift.operators.columns import drop_unfilled
 from areashift.operators.joins import lookup
 from areashift.runtime import materialize
@@ -37,22 +37,23 @@ def running_totals(
     The rows are cut into ordered ranges of even size. Each range is summed on its own and then shifted
     by the totals of the ranges before it, of which there is only one row per range.
     """
-    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    pieces = [*by, "_range"]
-    offsets = {name: f"_offset_{name}" for name in amounts}
-
-    totals = ranged.groupBy(*pieces).agg(*named(**{name: f"sum({text})" for name, text in amounts.items()}))
-    earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = totals.withColumns({offsets[name]: F.sum(name).over(earlier_ranges) for name in amounts})
-
-    so_far = Window.partitionBy(*pieces).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumns({name: F.sum(F.expr(text)).over(so_far) for name, text in amounts.items()})
-    shifted = {name: f"{quoted(name)} + coalesce({quoted(offsets[name])}, 0)" for name in amounts}
-    return (
-        lookup(summed, shifts.drop(*amounts), pieces, match_nulls=True)
-        .withColumns(formulas(**shifted))
-        .drop(*offsets.values(), "_range")
+    # As structs, groups and pieces are single keys in which nulls equal each other.
+    ranged = materialize(
+        df.repartitionByRange(*by, *order).selectExpr(
+            "*", f"struct(struct({identifiers(by) or 0}) AS group, spark_partition_id() AS range) AS _piece"
+        )
     )
+    earlier = "PARTITION BY _piece.group ORDER BY _piece.range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = ", ".join(f"coalesce(sum({name}) OVER ({earlier}), 0) AS {name}" for name in map(quoted, amounts))
+    shifts = (
+        ranged.groupBy("_piece")
+        .agg(*named(**{name: f"sum({text})" for name, text in amounts.items()}))
+        .selectExpr("_piece", f"struct({offsets}) AS _offsets")
+    )
+
+    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(F.expr(text)).over(so_far) + F.col("_offsets")[name] for name, text in amounts.items()}
+    return ranged.join(shifts, "_piece").withColumns(totals).drop("_piece", "_offsets")
 
 
 def number_rows(

@@ -37,7 +37,7 @@ def clean_catalogue(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def match_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each spelling of an area in the census beside the most similar name in the whole catalogue."""
     study = Study(spark, data_dir, warehouse_dir)
-    return crosswalk.match_area_names(crosswalk.list_spellings(study.panel), study.catalogue)
+    return crosswalk.match_area_names(study.panel, study.matched_spellings)
 
 
 def build_crosswalk(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

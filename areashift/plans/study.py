@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areashift.areas import demography, enrichment, gold, income, labels, momentum
 from areashift.areas.catalogue import clean_catalogue, list_areas
-from areashift.areas.crosswalk import build_crosswalk, list_spellings, match_area_names, to_areas
+from areashift.areas.crosswalk import build_crosswalk, match_area_names, match_spellings, to_areas
 from areashift.areas.prices import clean_prices
 from areashift.census.cleaning import clean_census
 from areashift.census.panel import build_panel, tally_panel
@@ -87,10 +87,18 @@ class Study:
         """The only pass over the panel that area-level work needs."""
         return materialize(tally_panel(self.panel))
 
+    @cached_property
+    def matched_spellings(self) -> DataFrame:
+        """The raw premises have all names of an unstored panel, so matching need not wait for that."""
+        rows = self.panel if self.warehouse.has("panel") else self.raw["premises"]
+        return broadcast_if_small(materialize(match_spellings(rows, self.catalogue)))
+
     @layer
     def crosswalk(self) -> DataFrame:
-        matches = match_area_names(list_spellings(self.panel_tallies), self.catalogue)
-        return broadcast_if_small(materialize(build_crosswalk(matches, self.raw["manual_crosswalk"])))
+        tallies, spellings, manual_pairs = concurrently(
+            self.spark, lambda: self.panel_tallies, lambda: self.matched_spellings, lambda: self.raw["manual_crosswalk"]
+        )
+        return broadcast_if_small(materialize(build_crosswalk(match_area_names(tallies, spellings), manual_pairs)))
 
     @cached_property
     def area_tallies(self) -> DataFrame:
@@ -105,26 +113,30 @@ class Study:
     def with_income(self, areas: DataFrame) -> DataFrame:
         return income.with_income(areas, income.district_income(self.income))
 
+    @cached_property
+    def overrides(self) -> DataFrame:
+        return labels.match_overrides(self.catalogue, self.raw["label_overrides"])
+
     @cached_property
     def labelled(self) -> DataFrame:
         """The areas with their label and only the two blocks that it needs."""
-        overrides = labels.match_overrides(self.catalogue, self.raw["label_overrides"])
-        return labels.with_label(self.with_income(self.with_momentum(self.areas)), overrides)
+        return labels.with_label(self.with_income(self.with_momentum(self.areas)), self.overrides)
 
     @cached_property
     def features(self) -> DataFrame:
         """The areas with all four blocks. The side tables are reduced while the census is being read."""
-        crosswalk, residents, districts = concurrently(
+        crosswalk, residents, areas = concurrently(
             self.spark,
             lambda: self.crosswalk,
             lambda: materialize(demography.tally_population(self.population)),
-            lambda: materialize(income.district_income(self.income)),
+            lambda: materialize(self.with_income(self.areas)),
         )
-        return gold.build_features(self.areas, self.panel_tallies, residents, districts, crosswalk)
+        return gold.with_mapped_blocks(areas, self.panel_tallies, residents, crosswalk)
 
     @layer
     def gold(self) -> DataFrame:
-        return materialize(gold.build_gold(self.features, self.catalogue, self.raw["label_overrides"]))
+        features, overrides = concurrently(self.spark, lambda: self.features, lambda: materialize(self.overrides))
+        return materialize(gold.build_gold(features, overrides))
 
     @cached_property
     def trimmed_gold(self) -> DataFrame:
