@@ -49,9 +49,7 @@ DETAILS = [
 ]
 
 
-def clean_census(
-    census: Census, delivered: DataFrame | None = None, rule: TradeRule = HOSPITALITY
-) -> DataFrame:
+def clean_census(census: Census, delivered: DataFrame | None = None, rule: TradeRule = HOSPITALITY) -> DataFrame:
     """The cleaned join of premises and activities; of duplicates, the first in load order stays.
 
     Joined rows are duplicates exactly if both of their halves are. Each side is therefore reduced to

@@ -82,16 +82,15 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], crowd
     number of a row's partition tells identical rows apart, and stays the same if a task runs again.
     """
     keys = list(on)
-    left = left.selectExpr("*", f"if({all_filled(keys)}, 0L, spark_partition_id()) AS _left_part")
     if crowded is None:
-        # Always 0, but not a constant, which the optimiser would take out of the join keys.
-        right = right.selectExpr("*", f"0L * hash({identifiers(keys)}) AS _left_part")
-        return left.join(right.hint("merge"), [*keys, "_left_part"], "left").drop("_left_part")
+        salt = f"if({all_filled(keys)}, hash({identifiers(keys)}), spark_partition_id()) AS _salt"
+        left, right = left.selectExpr("*", salt), right.selectExpr("*", salt)
+        return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
     left_draw, right_draw = (f"xxhash64({identifiers(side.columns)}, spark_partition_id())" for side in (left, right))
     left = left.join(crowded, keys, "left").selectExpr(
-        "* EXCEPT (_left_part)",
-        f"coalesce(pmod({left_draw}, _left_parts), _left_part) AS _left_part",
+        "*",
+        f"if({all_filled(keys)}, coalesce(pmod({left_draw}, _left_parts), 0), spark_partition_id()) AS _left_part",
         "explode(sequence(0L, coalesce(_right_parts, 1) - 1)) AS _right_part",
     )
     right = right.join(crowded, keys, "left").selectExpr(

@@ -30,7 +30,6 @@ SIGNATURE_WIDTH = 4
 SIGNATURE_SALTS = 8
 
 
-@F.pandas_udf(DoubleType())
 def similarity(names: pd.Series, candidates: pd.Series) -> pd.Series:
     """The Ratcliff/Obershelp ratio. It is not symmetric: the name that is looked up comes first."""
     ratios = [SequenceMatcher(None, a, b, autojunk=False).ratio() for a, b in zip(names, candidates)]
@@ -68,7 +67,7 @@ def best_matches(
 
     equal = wanted.join(known, keys).withColumns(formulas(matched_name="name", similarity="1D"))
     candidates = candidate_pairs(wanted.join(known, keys, "left_anti"), known, within, threshold, width, salts)
-    scored = candidates.withColumn("similarity", similarity("name", "matched_name"))
+    scored = candidates.withColumn("similarity", F.pandas_udf(similarity, DoubleType())("name", "matched_name"))
     best = keep_first(scored, keys, [F.desc("similarity"), F.desc("code"), F.desc("matched_name")])
     return equal.unionByName(best.where(f"similarity > {literal(threshold)}"))
 
