@@ -71,7 +71,7 @@ def clean_census(census: Census, delivered: DataFrame | None = None, rule: Trade
     premises = _first_of_equals(fill_sign(fill_postcode(census.premises, postcodes)), PREMISES_IDENTITY, "premises_seq")
     activities = _first_of_equals(fill_activity(census.activities), ACTIVITY_IDENTITY, "activity_seq")
     if crowded is None:
-        rows = premises.join(activities.hint("shuffle_hash"), KEY, "left")
+        rows = premises.join(activities.hint("merge"), KEY, "left")
     else:
         rows = salted_left_join(premises, activities, KEY, crowded)
     rows = fill_activity(rows).withColumns(formulas(folder="string(NULL)"))

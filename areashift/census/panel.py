@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 
 from areashift.census.activities import HOSPITALITY, TradeRule
-from areashift.census.cleaning import DETAILS, LOAD_ORDER, fill_activity, fill_sign, parse_and_flag, usable
+from areashift.census.cleaning import (
+    DETAILS,
+    LOAD_ORDER,
+    clean_census,
+    fill_activity,
+    fill_sign,
+    parse_and_flag,
+    usable,
+)
 from areashift.census.snapshots import KEY, Census
 from areashift.functions.parsing import parse_month
 from areashift.functions.sql import formulas, named
@@ -35,9 +43,11 @@ def first_rows(census: Census, rule: TradeRule = HOSPITALITY) -> DataFrame:
     return parse_and_flag(fill_activity(fill_sign(premises.join(activities.hint("merge"), KEY, "left"))), rule)
 
 
-def build_panel(census: Census, rule: TradeRule = HOSPITALITY) -> DataFrame:
-    """The panel straight from the raw census; equal to ``consolidate(clean_census(census))``."""
-    return _as_panel(first_rows(census, rule))
+def build_panel(census: Census, delivered: DataFrame | None = None, rule: TradeRule = HOSPITALITY) -> DataFrame:
+    """The panel of the raw census and any ``delivered`` file rows, by the shortest way that fits them."""
+    if delivered is None:
+        return _as_panel(first_rows(census, rule))
+    return consolidate(clean_census(census, delivered, rule))
 
 
 def tally_panel(panel: DataFrame) -> DataFrame:

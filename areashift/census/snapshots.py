@@ -88,7 +88,7 @@ class Census:
             **{name: f"sum({name} * coalesce(_activities, 1))" for name in of_premises},
             **{name: f"sum(_premises * coalesce({name}, 0))" for name in of_activity},
         }
-        activities = per_key(self.activities, "_activities", of_activity).hint("shuffle_hash")
+        activities = per_key(self.activities, "_activities", of_activity).hint("merge")
         pairs = per_key(self.premises, "_premises", of_premises).join(activities, KEY, "left")
         return pairs.groupBy("year").agg(*named(**sums))
 
@@ -103,5 +103,5 @@ class Census:
 
 def _weigh(side: DataFrame, column: str, other_side: DataFrame, how: str) -> DataFrame:
     values = drop_unfilled(side, [column]).groupBy(*KEY, column).count()
-    partners = other_side.groupBy(*KEY).agg(*named(partners="count(*)")).hint("shuffle_hash")
+    partners = other_side.groupBy(*KEY).agg(*named(partners="count(*)")).hint("merge")
     return values.join(partners, KEY, how).selectExpr("year", column, "count * coalesce(partners, 1) AS copies")

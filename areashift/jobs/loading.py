@@ -69,6 +69,11 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
     return stored
 
 
+def delivered_rows(warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> DataFrame | None:
+    """The loaded file rows of the calendar's months, or None if no files were ever loaded."""
+    return warehouse.read(DELIVERED).where(calendar.holds("fecha")) if warehouse.has(DELIVERED) else None
+
+
 def storage_names(headers: Sequence[str]) -> dict[str, str]:
     """A column name for each header. Spark ignores case, so a header that would clash gets a checksum."""
     uses = Counter(name.lower() for name in [*headers, *ADDED_COLUMNS])

@@ -28,6 +28,7 @@ from areashift.functions.sql import formulas, literal, named
 from areashift.ml.classifiers import STANDARD_RECIPE, Recipe
 from areashift.ml.metrics import area_under_roc, confusion
 from areashift.ml.risk_model import RiskModel
+from areashift.operators.columns import to_long
 from areashift.operators.joins import attach_totals, lookup
 from areashift.operators.percentiles import exact_percentile
 from areashift.periods import STUDY_CALENDAR, Calendar, add_months
@@ -44,7 +45,8 @@ def backtest(raw: RawTables, cutoff: date = LATEST_CUTOFF, recipe: Recipe = STAN
     """Per area: the forecast made at ``cutoff``, what then happened, and the forecast's overall merit.
 
     ``gentrified`` and ``outcome`` are null, and the area is left out of the metrics, if its district has
-    no price change for the following year. ``lift`` is precision over the share that gentrified.
+    no price change for the following year. ``lift`` is precision over the share that gentrified, and
+    ``baseline_auc`` is what ranking by past venue growth alone would have reached.
     """
     areas = materialize(list_areas(raw["area_catalogue"]))
     known = Calendar(STUDY_CALENDAR.first, cutoff)
@@ -56,7 +58,7 @@ def backtest(raw: RawTables, cutoff: date = LATEST_CUTOFF, recipe: Recipe = STAN
     def forecast() -> DataFrame:
         table = features_as_of(raw, areas, to_areas(tallies, crosswalk), known)
         scored = RiskModel.fit(table, feature_names(table), recipe).score(table)
-        return scored.select("area_id", "area_name", "probability")
+        return scored.select("area_id", "area_name", "probability", "annual_growth")
 
     scored, observed = concurrently(raw.spark, forecast, lambda: observed_change(raw, areas, crosswalk, cutoff))
     return _judge(materialize(scored.join(observed, "area_id")), cutoff)
@@ -118,11 +120,17 @@ def _tally(raw: RawTables, calendar: Calendar, condition: str) -> DataFrame:
 def _judge(rows: DataFrame, cutoff: date) -> DataFrame:
     rows = rows.withColumns(formulas(label="int(gentrified)"))
     decided = rows.where("label IS NOT NULL")
-    merit = attach_totals(confusion(decided), area_under_roc(decided, "probability")).selectExpr(
+    aucs = area_under_roc(to_long(decided, ["label"], ["probability", "annual_growth"]), "value", by=["feature"])
+    both_aucs = aucs.selectExpr(
+        "max(auc) FILTER (WHERE feature = 'probability') AS auc",
+        "max(auc) FILTER (WHERE feature = 'annual_growth') AS baseline_auc",
+    )
+    merit = attach_totals(confusion(decided), both_aucs).selectExpr(
         "precision",
         "recall",
         "f1",
         "auc",
+        "baseline_auc",
         "try_divide(tp + fn, tp + fp + fn + tn) AS base_rate",
         "try_divide(precision, base_rate) AS lift",
     )

@@ -6,6 +6,7 @@ area, so they form a small table. Spark fans the areas out over it, scores, and
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple, Protocol
@@ -19,6 +20,7 @@ from areashift.ml.sampling import SEED
 from areashift.runtime import materialize, small_table
 
 BACKGROUND_AREAS = 50
+ORDER_PAIRS = 50
 MAX_EXACT_FEATURES = 8
 MAX_TRIALS = 100_000
 TRIAL_ROWS_PER_TASK = 2_000_000
@@ -33,72 +35,91 @@ class Model(Protocol):
         """Add ``probability``, row by row."""
 
 
-class Trial(NamedTuple):
-    """Which features keep the area's own value, and what the trial's score adds to each contribution."""
+class Coalition(NamedTuple):
+    """Which features keep the area's own value, and what the resulting score adds to each contribution."""
 
     own: Sequence[bool]
-    weights: Sequence[float]
+    weights: np.ndarray
+
+
+# The weights of each trial, by the values that stand in for the area's own; None keeps the own value.
+Trials = dict[tuple[float | None, ...], np.ndarray]
 
 
 def shapley_values(
-    table: DataFrame, model: Model, background_areas: int = BACKGROUND_AREAS, order_pairs: int = 1, seed: int = SEED
+    table: DataFrame,
+    model: Model,
+    background_areas: int = BACKGROUND_AREAS,
+    order_pairs: int = ORDER_PAIRS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Split each area's probability, minus that of the background, into one contribution per feature.
 
     The background is the areas with the lowest ids. Up to ``MAX_EXACT_FEATURES`` the values are exact.
-    Beyond, each background area gets ``order_pairs`` random orders of the features together with their
-    reverses (Mitchell et al., 2022), which is exact for interactions of two features. Either way an
-    area's contributions add up exactly.
+    Beyond, the background areas evenly share at least ``order_pairs`` random orders of the features, each
+    with its reverse (Mitchell et al., 2022), which is exact for interactions of two features. Either way
+    an area's contributions add up exactly.
 
     Returns:
         ``area_id``, ``feature``, ``feature_value``, ``contribution``, ``probability`` and ``base_value``.
     """
-    spark, features = table.sparkSession, model.features
+    features = model.features
     values = table.selectExpr("area_id", *(f"double({quoted(name)}) AS {quoted(name)}" for name in features))
     areas = materialize(model.score(values))
     background = areas.orderBy("area_id").limit(background_areas).collect()
     base_value = float(np.mean([area.probability for area in background])) if background else None
 
+    trials = _plan_trials([[area[name] for name in features] for area in background], order_pairs, seed)
+    cells = ", ".join(f"{literal(name)}, {quoted(name)}, contributions[{slot}]" for slot, name in enumerate(features))
+    return areas.join(materialize(_run_trials(areas, model, trials)), "area_id").selectExpr(
+        "area_id",
+        f"stack({len(features)}, {cells}) AS (feature, feature_value, contribution)",
+        "probability",
+        f"double({literal(base_value)}) AS base_value",
+    )
+
+
+def _plan_trials(background: Sequence[Sequence[float]], order_pairs: int, seed: int) -> Trials:
     random = np.random.default_rng(seed)
-    design = []
-    for area in background:
-        exact = len(features) <= MAX_EXACT_FEATURES
-        for own, weights in _all_subsets(len(features)) if exact else _walks(len(features), order_pairs, random):
-            stand_ins = [None if kept else area[name] for name, kept in zip(features, own)]
-            design.append((len(design), stand_ins, [weight / len(background) for weight in weights]))
-    if len(design) > MAX_TRIALS:
-        raise ValueError(f"{len(design)} trials per area are too many; use a smaller background or fewer orders")
-    trials = small_table(spark, design, "trial int, stand_ins array<double>, weights array<double>")
-
-    tasks = max(spark.sparkContext.defaultParallelism, areas.count() * len(design) // TRIAL_ROWS_PER_TASK)
+    trials = defaultdict(float)
+    for values in background:
+        if len(values) <= MAX_EXACT_FEATURES:
+            coalitions = _all_subsets(len(values))
+        else:
+            coalitions = _walks(len(values), math.ceil(order_pairs / len(background)), random)
+        for own, weights in coalitions:
+            trials[tuple(None if kept else value for value, kept in zip(values, own))] += weights / len(background)
+    if len(trials) > MAX_TRIALS:
+        raise ValueError(f"{len(trials)} trials per area are too many; use a smaller background or fewer orders")
+    return trials
+
+
+def _run_trials(areas: DataFrame, model: Model, trials: Trials) -> DataFrame:
+    """Score every area in every trial and add the scores up to its array of ``contributions``."""
+    spark = areas.sparkSession
+    plan = small_table(
+        spark,
+        ((number, stand_ins, weights) for number, (stand_ins, weights) in enumerate(trials.items())),
+        "trial int, stand_ins array<double>, weights array<double>",
+    )
+    tasks = max(spark.sparkContext.defaultParallelism, areas.count() * len(trials) // TRIAL_ROWS_PER_TASK)
+    mixed = (f"coalesce(stand_ins[{slot}], {name}) AS {name}" for slot, name in enumerate(map(quoted, model.features)))
     hybrids = (
         areas.repartition(tasks, "area_id")
-        .selectExpr("*", f"explode(sequence(0, {len(design) - 1})) AS trial")
-        .join(F.broadcast(trials.drop("weights")), "trial")
-        .selectExpr(
-            "area_id",
-            "trial",
-            *(f"coalesce(stand_ins[{slot}], {quoted(name)}) AS {quoted(name)}" for slot, name in enumerate(features)),
-        )
+        .selectExpr("*", f"explode(sequence(0, {len(trials) - 1})) AS trial")
+        .join(F.broadcast(plan.drop("weights")), "trial")
+        .selectExpr("area_id", "trial", *mixed)
     )
-    sums = ", ".join(f"sum(probability * weights[{slot}])" for slot in range(len(features)))
-    contributions = (
+    sums = ", ".join(f"sum(probability * weights[{slot}])" for slot in range(len(model.features)))
+    return (
         model.score(hybrids)
-        .select("area_id", "trial", "probability")
-        .join(F.broadcast(trials.drop("stand_ins")), "trial")
+        .join(F.broadcast(plan.drop("stand_ins")), "trial")
         .groupBy("area_id")
         .agg(*named(contributions=f"array({sums})"))
     )
-    cells = ", ".join(f"{literal(name)}, {quoted(name)}, contributions[{slot}]" for slot, name in enumerate(features))
-    return areas.join(materialize(contributions), "area_id").selectExpr(
-        "area_id",
-        f"stack({len(features)}, {cells}) AS (feature, feature_value, contribution)",
-        "probability",
-        f"double({literal(base_value)}) AS base_value",
-    )
 
 
-def _all_subsets(count: int) -> Iterator[Trial]:
+def _all_subsets(count: int) -> Iterator[Coalition]:
     """Every subset of the features, weighted as in the definition of the Shapley value."""
 
     def share_of_orders(others_before: int) -> float:
@@ -106,14 +127,14 @@ def _all_subsets(count: int) -> Iterator[Trial]:
 
     for own in product((False, True), repeat=count):
         size = sum(own)
-        yield Trial(own, [share_of_orders(size - 1) if kept else -share_of_orders(size) for kept in own])
+        yield Coalition(own, np.array([share_of_orders(size - 1) if kept else -share_of_orders(size) for kept in own]))
 
 
-def _walks(count: int, order_pairs: int, random: np.random.Generator) -> Iterator[Trial]:
+def _walks(count: int, order_pairs: int, random: np.random.Generator) -> Iterator[Coalition]:
     """The features joining one by one. A step counts for the one that just joined and against the next."""
     for _ in range(order_pairs):
         forwards = random.permutation(count)
         for turns in (forwards, count - 1 - forwards):
             for joined in range(count + 1):
                 gain = (turns == joined - 1).astype(float) - (turns == joined)
-                yield Trial((turns < joined).tolist(), (gain / (2 * order_pairs)).tolist())
+                yield Coalition(turns < joined, gain / (2 * order_pairs))

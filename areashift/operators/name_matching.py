@@ -28,6 +28,8 @@ from areashift.operators.ordering import keep_first
 SIMILARITY_THRESHOLD = 0.75
 SIGNATURE_WIDTH = 4
 SIGNATURE_SALTS = 8
+# The edit distance is checked once per shared signature, so for longer pairs scoring once is cheaper.
+MAX_EDIT_CHECK_LENGTH = 200
 
 
 def similarity(names: pd.Series, candidates: pd.Series) -> pd.Series:
@@ -95,7 +97,7 @@ def candidate_pairs(
         probes.join(index.hint("merge"), [*within, "signature", "salt"])
         .where(
             f"""abs(length(name) - length(matched_name)) <= {allowed}
-                AND levenshtein(name, matched_name, {allowed}) >= 0"""
+                AND ({total} > {MAX_EDIT_CHECK_LENGTH} OR levenshtein(name, matched_name, {allowed}) >= 0)"""
         )
         .select(*within, "name", "code", "matched_name")
         .distinct()

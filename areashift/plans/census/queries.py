@@ -9,6 +9,7 @@ from areashift.census import activities, cleaning, panel
 from areashift.census.snapshots import Census
 from areashift.functions.sql import literal, named
 from areashift.jobs.cleaning import store_clean_census
+from areashift.jobs.loading import delivered_rows
 from areashift.jobs.panel import store_panel, take_in_late_rows
 from areashift.plans.study import Study
 from areashift.runtime import materialize
@@ -58,7 +59,7 @@ def rebuild_late_years(
     if not warehouse.has("panel"):
         early = f"fx_carga IS NULL OR fx_carga < {literal(late_from)}"
         census = Census.of(study.raw["premises"].where(early), study.raw["activities"].where(early))
-        warehouse.write("panel", panel.build_panel(census), "year")
+        warehouse.write("panel", panel.build_panel(census, delivered_rows(warehouse)), "year")
 
     before = materialize(warehouse.read("panel").groupBy("month").agg(*named(rows_before="count(*)")))
     years = take_in_late_rows(study.raw, warehouse, late_from)

@@ -3,29 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from areashift.census import deliveries
+from areashift.plans.study import Study
 from areashift.runtime import materialize
 from areashift.sources.delimited import FILE, account_for_lines, describe_files
-from areashift.sources.tables import RawTables
 
 
 def read_census_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each CSV file's encoding and columns, and how many records were kept, padded and skipped."""
-    return account_for_lines(RawTables(spark, data_dir)["census_lines"].where("endswith(file_name, '.csv')"))
+    lines = Study(spark, data_dir, warehouse_dir).raw["census_lines"]
+    return account_for_lines(lines.where("endswith(file_name, '.csv')"))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each office's premises and activities file per month, to spot missing and doubled deliveries."""
-    return deliveries.snapshot_coverage(RawTables(spark, data_dir)["census_lines"].select(*FILE).distinct())
+    lines = Study(spark, data_dir, warehouse_dir).raw["census_lines"]
+    return deliveries.snapshot_coverage(lines.select(*FILE).distinct())
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Accept or reject each monthly delivery by its headers, naming the columns at fault."""
-    return _validated(RawTables(spark, data_dir)["census_lines"]).drop("premises", "activities")
+    return _validated(Study(spark, data_dir, warehouse_dir).raw["census_lines"]).drop("premises", "activities")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which columns of the accepted files are wholly numeric in each year, and could be stored so."""
-    lines = RawTables(spark, data_dir)["census_lines"]
+    lines = Study(spark, data_dir, warehouse_dir).raw["census_lines"]
     return deliveries.infer_column_types(lines, materialize(deliveries.accepted_files(_validated(lines))))
 
 

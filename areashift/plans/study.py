@@ -13,6 +13,7 @@ from areashift.census.cleaning import clean_census
 from areashift.census.panel import build_panel, tally_panel
 from areashift.census.snapshots import Census
 from areashift.functions.bands import risk_band
+from areashift.jobs.loading import DELIVERED, delivered_rows
 from areashift.ml.linear_model import SUPPLIED_MODEL
 from areashift.ml.scaling import fill_features
 from areashift.operators.joins import broadcast_if_small
@@ -55,11 +56,11 @@ class Study:
 
     @layer
     def clean_census(self) -> DataFrame:
-        return clean_census(self.census)
+        return clean_census(self.census, delivered_rows(self.warehouse))
 
     @layer
     def panel(self) -> DataFrame:
-        return build_panel(self.census)
+        return build_panel(self.census, delivered_rows(self.warehouse))
 
     @layer
     def population(self) -> DataFrame:
@@ -89,8 +90,9 @@ class Study:
 
     @cached_property
     def matched_spellings(self) -> DataFrame:
-        """The raw premises have all names of an unstored panel, so matching need not wait for that."""
-        rows = self.panel if self.warehouse.has("panel") else self.raw["premises"]
+        """A panel that is derived from the raw tables alone has only their names, so matching need not wait."""
+        only_raw = not (self.warehouse.has("panel") or self.warehouse.has(DELIVERED))
+        rows = self.raw["premises"] if only_raw else self.panel
         return broadcast_if_small(materialize(match_spellings(rows, self.catalogue)))
 
     @layer

@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -25,8 +26,8 @@ class Dataset:
     sql: SqlResults
 
     @classmethod
-    def prepare(cls, spark: SparkSession, folder: str) -> "Dataset":
-        study = Study(spark, folder)
+    def prepare(cls, spark: SparkSession, folder: str, warehouse_dir: Path) -> "Dataset":
+        study = Study(spark, folder, str(warehouse_dir))
         for layer in ("panel", "crosswalk", "gold", "enriched_gold"):
             study.provide(layer)
         return cls(folder, study.warehouse, SqlResults(folder))
@@ -64,16 +65,16 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def sample(spark, data_root) -> Dataset:
-    return Dataset.prepare(spark, f"{data_root}/sf0.01")
+def sample(spark, data_root, tmp_path_factory) -> Dataset:
+    return Dataset.prepare(spark, f"{data_root}/sf0.01", tmp_path_factory.mktemp("sample_warehouse"))
 
 
 @pytest.fixture(scope="session")
-def odd(spark, odd_dir) -> Dataset:
-    return Dataset.prepare(spark, odd_dir)
+def odd(spark, odd_dir, tmp_path_factory) -> Dataset:
+    return Dataset.prepare(spark, odd_dir, tmp_path_factory.mktemp("odd_warehouse"))
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(scope="module", params=["sample", "odd"])
 def dataset(request) -> Dataset:
     return request.getfixturevalue(request.param)
 

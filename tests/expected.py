@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,14 +45,12 @@ def read_csv(warehouse: Warehouse, relative: str) -> DataFrame:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; once ``df`` has been collected, with what adaptive execution made of it."""
-    with redirect_stdout(StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(found) == _columns(expected)
     assert_same_rows(_rows(found), _rows(expected))
 

@@ -23,7 +23,7 @@ from areashift.sources.tables import RawTables, write_table
 from areashift.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.expected import assert_same_rows, assert_same_table, read_csv
-from tests.made_up import QUICK_RECIPE
+from tests.made_up import QUICK_RECIPE, write_files
 
 
 def data_files(warehouse, table):
@@ -121,6 +121,17 @@ def test_late_rows_rebuild_only_their_years_even_after_a_broken_attempt(spark, o
     assert_same_table(warehouse.read("panel").drop("year"), odd.sql.table("build_panel"))
 
 
+def test_rebuilt_years_keep_their_rows_from_files(spark, odd, warehouse, tmp_path):
+    contents = {
+        "office/202401_locales.csv": b"id_local;desc_barrio_local;coordenada_x_local;coordenada_y_local\n9000;X;1;2\n",
+        "office/202401_actividades.csv": b"id_local;id_epigrafe;desc_epigrafe\n9000;1;BAR\n",
+    }
+    assert cli.main(["load", "census", "--files", write_files(tmp_path, contents), "--warehouse", warehouse.root]) == 0
+    take_in_late_rows(RawTables(spark, odd.folder), warehouse, date(2025, 2, 1))
+    from_file = warehouse.read("panel").where("local_id = 9000").select("month", "es_hosteleria")
+    assert_same_rows(from_file, [(date(2024, 1, 1), True)])
+
+
 def test_enrichment_reads_and_writes_csv(spark, odd, warehouse, tmp_path):
     paths = [str(tmp_path / "absent.parquet"), str(tmp_path / "gold.csv")]
     write_table(odd.warehouse.read("gold"), paths[1])
