@@ -9,7 +9,7 @@ from areashift.functions.sql import literal
 from areashift.operators.columns import numeric_columns, union_all
 from areashift.operators.profiling import block_check
 from areashift.periods import STUDY_CALENDAR, Calendar
-from areashift.sources.tables import column_types
+from areashift.sources.schemas import column_types
 
 GOLD_SCHEMA = """
     area_id bigint, area_name string,

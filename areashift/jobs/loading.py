@@ -18,8 +18,8 @@ from areashift.operators.columns import conform
 from areashift.periods import STUDY_CALENDAR, Calendar
 from areashift.runtime import collect_bounded, concurrently, map_concurrently, materialize, small_table
 from areashift.sources import files
+from areashift.sources.csv_tables import CsvSource
 from areashift.sources.delimited import describe_files, read_lines
-from areashift.sources.side_tables import SIDE_SOURCES, CsvSource
 from areashift.sources.warehouse import Warehouse, replace_partitions
 
 DELIVERED = "delivered_census"
@@ -33,6 +33,7 @@ DISTRICT_COLUMNS = {
     "district_prices": "distrito",
     "area_catalogue": "coddis",
 }
+SIDE_SOURCES = tuple(map(CsvSource, DISTRICT_COLUMNS))
 
 
 def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> DataFrame:

@@ -8,66 +8,40 @@ from pyspark.sql.types import StructType
 
 from areashift.errors import InputError
 from areashift.operators.columns import require_columns
+from areashift.runtime import small_table
 from areashift.sources import files
-
-RAW_SCHEMAS = {
-    "premises": """
-        seq bigint, fecha string, id_local bigint, id_distrito_local bigint, desc_distrito_local string,
-        id_barrio_local bigint, desc_barrio_local string, coordenada_x_local string,
-        coordenada_y_local string, desc_situacion_local string, rotulo string, cod_postal string,
-        hora_apertura1 string, fx_carga timestamp_ntz""",
-    "activities": """
-        seq bigint, fecha string, id_local bigint, id_distrito_local bigint, id_barrio_local bigint,
-        id_seccion string, desc_seccion string, id_division string, desc_division string,
-        id_epigrafe string, desc_epigrafe string, fx_datos_ini string, fx_carga timestamp_ntz""",
-    "census_lines": "folder string, file_name string, line_no bigint, line_bytes binary",
-    "population_register": """
-        desc_distrito string, desc_barrio string, cod_dist_barrio bigint, cod_dist_seccion bigint,
-        cod_seccion bigint, cod_edad_int string, espanoleshombres bigint, espanolesmujeres bigint,
-        extranjeroshombres bigint, extranjerosmujeres bigint, fx_carga string, fx_datos_ini string,
-        fx_datos_fin string""",
-    "income_indicators": """
-        municipios string, distritos string, secciones string, indicador string, periodo int, total string""",
-    "district_prices": """
-        seq bigint, distrito string, anio int, precio_m2_eur double, pct_cambio_yoy double, fuente string,
-        fecha_actualizacion string""",
-    "area_catalogue": """
-        seq bigint, coddis bigint, nomdis string, cod_bar bigint, nombre string, area string,
-        barrio_may string, barrio_mt string""",
-    "registry_prices": "seq bigint, barrio_nombre string, distrito string, precio_m2_registradores double",
-    "area_coordinates": "seq bigint, barrio_nombre string, latitud double, longitud double",
-    "metro_stations": "name string, lat double, lon double",
-    "manual_crosswalk": "id_barrio_local bigint, cod_bar bigint",
-    "label_overrides": "pattern string, label int",
-}
-
-
-def column_types(schema: str) -> dict[str, str]:
-    """The type of each column of a flat schema such as those in ``RAW_SCHEMAS``."""
-    return dict(column.split() for column in schema.split(","))
+from areashift.sources.csv_tables import CsvSource
+from areashift.sources.schemas import RAW_SCHEMAS, column_types
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder with one Parquet dataset, ``<name>.parquet``, per entry of ``RAW_SCHEMAS``."""
+    """A folder with the tables of ``RAW_SCHEMAS``, each as ``<name>.parquet`` or else as ``<name>.csv``."""
 
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def __contains__(self, name: str) -> bool:
+        return any(files.exists(self.spark, f"{self.folder}/{name}.{suffix}") for suffix in ("parquet", "csv"))
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table's declared columns; fails if one is absent."""
+        """The table's declared columns; fails if the table or one of them is absent."""
+        path = f"{self.folder}/{name}.parquet"
+        if not files.exists(self.spark, path):
+            self.require([name])
+            return CsvSource(name).read(self.spark, self.folder)
         declared = list(column_types(RAW_SCHEMAS[name]))
-        table = require_columns(self.spark.read.parquet(self.path(name)), declared, name)
+        table = require_columns(self.spark.read.parquet(path), declared, name)
         return table if table.columns == declared else table.select(*declared)
 
+    def or_empty(self, name: str) -> DataFrame:
+        return self[name] if name in self else small_table(self.spark, [], RAW_SCHEMAS[name])
+
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all that are missing, unless these tables exist."""
-        missing = [self.path(name) for name in names if not files.exists(self.spark, self.path(name))]
+        missing = [name for name in names if name not in self]
         if missing:
-            raise InputError(f"missing inputs: {', '.join(missing)}")
+            raise InputError(f"{self.folder} lacks the tables {', '.join(missing)}")
 
 
 def is_csv(path: str) -> bool:

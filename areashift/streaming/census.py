@@ -13,7 +13,7 @@ from areashift.functions.sql import formulas, named
 from areashift.functions.text import tidy_text
 from areashift.operators.columns import drop_unfilled
 from areashift.periods import STUDY_CALENDAR, Calendar
-from areashift.sources.tables import RAW_SCHEMAS
+from areashift.sources.schemas import RAW_SCHEMAS
 from areashift.sources.warehouse import Warehouse
 from areashift.streaming.upserts import Inbox, LiveTable
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from areashift.plans.statements import Statements
-from areashift.sources.tables import RAW_SCHEMAS
+from areashift.sources.schemas import RAW_SCHEMAS
 from areashift.sources.warehouse import Warehouse
 
 TOLERANCE = 1e-9

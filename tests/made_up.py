@@ -14,7 +14,7 @@ from areashift.areas.income import MEAN_INDICATOR, MEDIAN_INDICATOR
 from areashift.ml.classifiers import Recipe
 from areashift.periods import STUDY_CALENDAR
 from areashift.runtime import small_table
-from areashift.sources.tables import RAW_SCHEMAS, column_types
+from areashift.sources.schemas import RAW_SCHEMAS, column_types
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from areashift import cli
+from areashift.areas.income import MEAN_INDICATOR
 from areashift.errors import InputError, StageFailed
 from areashift.jobs import gold, modelling
 from areashift.jobs.full_run import STAGES, FullRun
@@ -19,6 +20,7 @@ from areashift.ml.backtest import backtest
 from areashift.plans.registry import QUERIES
 from areashift.plans.study import Study
 from areashift.reports.scenarios import score_scenarios
+from areashift.sources.schemas import RAW_SCHEMAS, column_types
 from areashift.sources.tables import RawTables, write_table
 from areashift.sources.warehouse import Warehouse
 from tests import brute_force
@@ -103,6 +105,30 @@ def test_a_failed_stage_stops_the_run_and_voids_later_stages(spark, finished, tm
     assert run.run(until="enrichment", resume=True) == ["gold", "enrichment"]
 
 
+def test_a_run_needs_nothing_but_csv_files(spark, warehouse, tmp_path):
+    place = "id_local;id_barrio_local;desc_barrio_local;coordenada_x_local;coordenada_y_local\n"
+    trade = "id_local;id_epigrafe;desc_epigrafe\n"
+    register = ";".join(column_types(RAW_SCHEMAS["population_register"])).upper()
+    made_up = {
+        "census/202202_locales.csv": f"{place}1;101;EL OLMO;440001,5;1",
+        "census/202202_actividades.csv": f"{trade}1;1;BAR",
+        "census/202606_locales.csv": f"{place}1;101;EL OLMO;440001,5;1\n2;101;EL OLMOS;440001,5;1",
+        "census/202606_actividades.csv": f"{trade}1;1;BAR\n2;5610;OTRO",
+        "area_catalogue.csv": "CODDIS;NOMDIS;COD_BAR;NOMBRE;Area;BARRIO_MAY;BARRIO_MT\n1;D;11;El Olmo\n1;D;11;Later",
+        "population_register.csv": f"{register}\n;;101;1;1;40;1;2;3;4",
+        "income_indicators.csv": (
+            "Municipios;Distritos;Secciones;Indicadores de renta media;Periodo;Total\n"
+            f"Madrid;28079 distrito 01;;{MEAN_INDICATOR};2023;31.500"
+        ),
+        "manual_crosswalk.csv": "id_barrio_local,cod_bar",
+        "label_overrides.csv": "pattern,label\nolmo,1",
+    }
+    folder = write_files(tmp_path / "raw", {name: text.encode() for name, text in made_up.items()})
+    FullRun(RawTables(spark, folder), warehouse, f"{folder}/census").run(until="gold")
+    found = warehouse.read("gold").select("area_name", "count_end", "population", "income_mean", "zone", "label")
+    assert_same_rows(found, [("El Olmo", 2, 10, 31.5, "Sur-Este", 1)])
+
+
 def test_missing_inputs_are_named_before_anything_runs(spark, warehouse, tmp_path):
     with pytest.raises(InputError, match="activities.*metro_stations"):
         FullRun(RawTables(spark, str(tmp_path / "nowhere")), warehouse).run()
@@ -113,6 +139,7 @@ def test_late_rows_rebuild_only_their_years_even_after_a_broken_attempt(spark, o
     changes = QUERIES["rebuild_late_years"](spark, odd.folder, warehouse.root).collect()
     assert any(month.rows_after > month.rows_before for month in changes)
     untouched = [path for path in data_files(warehouse, "panel") if path.parent.name == "year=2022"]
+    # The damage that a broken attempt might leave is made up for the test.
     for path in Path(warehouse.table_path("panel"), "year=2024").glob("part-*"):
         path.write_bytes(b"cut short")
 

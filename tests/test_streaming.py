@@ -56,6 +56,7 @@ def test_a_stop_during_the_swap_loses_no_record(inbox, warehouse, monkeypatch):
         return PREMISES | {"id_local": local_id, "fecha": month, "seq": seq, "rotulo": sign}
 
     def damage_and_stop(self, name, rows, partition):
+        # The damage that a stop might leave is made up for the test.
         for path in Path(self.table_path(name)).rglob("part-*"):
             path.write_bytes(b"cut short")
         raise OSError("stopped during the swap")
