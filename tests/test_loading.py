@@ -9,10 +9,10 @@ import pytest
 from areashift.errors import InputError
 from areashift.jobs.loading import DELIVERED, harmonize_years, load_census, load_side_tables
 from areashift.periods import Calendar
-from areashift.sources.delimited import read_lines
+from areashift.sources.delimited import describe_files, parse_records, read_lines
 from tests.brute_force import Deliveries
 from tests.expected import assert_same_rows, read_csv
-from tests.made_up import census_lines, write_files
+from tests.made_up import census_lines, raw_table, write_files
 
 TRADES = b"id_local;id_epigrafe;desc_epigrafe\n1;5610;BAR\n"
 
@@ -61,6 +61,14 @@ def test_lines_keep_their_bytes_and_numbers_when_files_are_split(spark, settings
     assert_same_rows(lines, (line.values() for line in census_lines(contents)))
 
 
+def test_a_mangled_mark_and_stray_quotes_do_not_derail_parsing(spark):
+    content = b'?"id";"sign";"n"\n1;5" NAILS;2\n2;BAR "A;B";3\n3;"open;4\n'
+    lines = raw_table(spark, "census_lines", census_lines({"o/f.csv": content}))
+    records = parse_records(lines, describe_files(lines)).select("column_names", "fields").orderBy("line_no").collect()
+    assert records[0].column_names == ["id", "sign", "n"]
+    assert [row.fields for row in records] == [["1", '5" NAILS', "2"], ["2", 'BAR "A;B"', "3"], ["3", '"open', "4"]]
+
+
 def test_load_and_harmonize_equal_brute_force(dataset, warehouse, tmp_path):
     deliveries = Deliveries(dataset.folder)
     folder = write_files(tmp_path / "in", {"/".join(key): content for key, content in deliveries.contents.items()})
