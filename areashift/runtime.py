@@ -1,6 +1,5 @@
 """Session services: the shared scratch folder, checkpoints, concurrent jobs and small tables."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from areashift.errors import InputError
+from areashift.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,14 +24,12 @@ MAX_CONCURRENT_JOBS = 16
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Where that is unset, the folder lies in the session's SQL warehouse, which a cluster must share as well.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="areashift-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -46,6 +44,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame, partition: str | None = None, **options: str | int) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later passes over a large table read only what they need.
+
+    The files go when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "stage")
+    df.write.options(**options).parquet(path, partitionBy=partition)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side, under the caller's job group, and wait for all."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

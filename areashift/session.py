@@ -1,5 +1,8 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
+import atexit
+import shutil
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,7 +23,19 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of this application, on whatever cluster ``spark-submit`` chose."""
-    return SparkSession.builder.appName("areashift").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("areashift").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    supply_checkpoint_folder(spark)
+    return spark
+
+
+def supply_checkpoint_folder(spark: SparkSession) -> None:
+    """Give a session that runs in one JVM and names no checkpoint folder a new one, until Python exits."""
+    context = spark.sparkContext
+    named = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not named and context.master.partition("[")[0] == "local":
+        folder = tempfile.mkdtemp(prefix="areashift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

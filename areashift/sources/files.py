@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that the Spark session can reach."""
 
 import json
+import re
 from typing import Any
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from areashift.errors import InputError
 
+_HIDDEN = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path in full."""
@@ -33,6 +36,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def hidden_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders at any depth under ``root`` that Spark's readers pass over because of their names."""
+    system, location = _locate(spark, root)
+    pending, hidden = [location], []
+    while pending:
+        folders = [entry.getPath() for entry in system.listStatus(pending.pop()) if entry.isDirectory()]
+        hidden += [folder.toString() for folder in folders if _HIDDEN.fullmatch(folder.getName())]
+        pending += folders
+    return hidden
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application made removed when it ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small document, replacing the old one."""
     system, location = _locate(spark, path)

@@ -4,8 +4,8 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from areashift.errors import InputError
 from areashift.runtime import checkpoint_root, concurrently, materialize, scratch_folder
+from areashift.session import supply_checkpoint_folder
 
 
 def session_on(master, setting):
@@ -13,7 +13,7 @@ def session_on(master, setting):
     session = MagicMock()
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
-    session.conf.get.return_value = setting
+    session.conf.get = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": "hdfs:///tables"}.get
     return session
 
 
@@ -23,9 +23,12 @@ def test_a_cluster_uses_the_configured_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    with pytest.raises(InputError, match="spark.checkpoint.dir"):
-        checkpoint_root(session_on("yarn", None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = session_on(master, None)
+    supply_checkpoint_folder(session)
+    checkpoint_root(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///tables/checkpoints")
 
 
 def test_scratch_folders_are_new_and_shared(spark):
