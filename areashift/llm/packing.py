@@ -9,6 +9,7 @@ grouped into training steps of equally many tokens and similar attention cost.
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -148,20 +149,21 @@ def _pack_tier(stock: list[Piece], tier: int, shorter: int, step_size: int, max_
         insort(gaps, (gap - piece.length, number))
     sequences = [sequences[number] for _, number in gaps] + [[] for _ in range(-len(gaps) % step_size)]
 
-    # Whole pieces go first, into the widest gaps. What then stays open is closed by cutting.
+    # Whole pieces go first, into the widest gaps. What then stays open is closed by cutting a short piece,
+    # and once the stock is used up, at the cost of the emptiest sequences.
     for sequence in reversed(sequences):
         _fill(sequence, stock, tier)
+        sequence.sort()
     done = []
     while sequences:
-        sequence = sequences.pop(0)
-        while (gap := _fill(sequence, stock, tier)) > max_padding and (stock or sequences):
-            if stock:
-                head, rest = stock.pop(0).cut(gap)
+        done.append(sequence := sequences.pop(0))
+        for donor in chain([stock], reversed(sequences)):
+            gap = _fill(sequence, donor, tier)
+            if donor and gap > max_padding:
+                head, donor[0] = donor[0].cut(gap)
                 sequence.append(head)
-                insort(stock, rest)
-            else:
-                stock += sorted(sequences.pop())
-        done.append(sequence)
+            if donor:
+                break
     return [sequence for sequence in done if sequence]
 
 
