@@ -4,7 +4,9 @@ Only whole documents have labels. A small network encodes every passage, a gate
 at, and the document is scored by their weighted mean. So a few bad passages can decide a long document.
 """
 
-from dataclasses import dataclass, fields
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,11 @@ from areashift.functions.sql import named, quoted
 from areashift.llm import arrays
 from areashift.llm.tables import keyed, unpack_row, whole_row
 from areashift.operators.ordering import keep_first
-from areashift.runtime import materialize
 from areashift.sources import files
 
 Layers = dict[str, np.ndarray]
+# A document: one row of features per passage, and its label.
+Bag = tuple[np.ndarray, float]
 
 _BYTE_VALUES = 256
 _SHAPE_FEATURES = 5
@@ -67,11 +70,14 @@ class AttentionModel:
         return unpack_row(scored.select("_row", "result.*"), "score", "attention")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, {field.name: getattr(self, field.name) for field in fields(self)})
+        files.write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AttentionModel":
-        saved = files.read_json(spark, path)
+        return cls.from_lists(files.read_json(spark, path))
+
+    @classmethod
+    def from_lists(cls, saved: dict) -> "AttentionModel":
         layers = {name: np.array(values) for name, values in saved["layers"].items()}
         return cls(saved["passage_words"], np.array(saved["centre"]), np.array(saved["deviation"]), layers)
 
@@ -81,21 +87,63 @@ def fit_attention_model(
 ) -> AttentionModel:
     """Learn a label between 0 and 1 from the documents that ``labels`` has by ``doc_id``.
 
-    Null ids and null labels are left out. An id counts once, with the mean of its labels and its first document.
-    Without any example the model scores everything 0.5. The result does not depend on the input's partitions.
+    The sample's passages are described where they lie, and one task fits the network to them. Null ids and null
+    labels are left out. An id counts once, with the mean of its labels and its first document. Without any
+    example the model scores everything 0.5. The result does not depend on the input's partitions.
     """
-    features, counts, targets = _sample(docs, labels, label, training)
+
+    def describe(texts: pa.Array) -> pa.Array:
+        features, counts = passage_features(texts, training.passage_words)
+        edges = arrays.offsets_of(counts) * FEATURES * np.float16().nbytes
+        return pa.array(arrays.cut_bytes(features.astype(np.float16).tobytes(), edges[:-1], edges[1:]), pa.binary())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        bags = ((np.frombuffer(row["features"], np.float16).reshape(-1, FEATURES), row["target"]) for row in rows)
+        model = train(list(within_budget(bags, training.max_passages)), training)
+        yield pa.record_batch({"model": [json.dumps(asdict(model), default=np.ndarray.tolist)]})
+
+    passages = arrays.text_function(describe, "binary")(F.col("text").cast("string"))
+    sample = sample_examples(docs, labels, label, training).select("lot", "target", passages.alias("features"))
+    fitted = sample.repartition(1).sortWithinPartitions("lot").mapInArrow(fit, "model string").collect()
+    return AttentionModel.from_lists(json.loads(fitted[0].model)) if fitted else train([], training)
+
+
+def sample_examples(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
+    """The ``text`` and ``target`` of the labelled documents with the lowest ``lot``, at most ``max_documents``."""
+    known = labels.selectExpr("doc_id", f"double({quoted(label)}) AS target").where("target BETWEEN 0 AND 1")
+    examples = (
+        known.groupBy("doc_id")
+        .agg(*named(target="avg(target)", lot=f"xxhash64(doc_id, {training.seed})"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    )
+    chosen = F.broadcast(examples.orderBy("lot").limit(training.max_documents))
+    return keep_first(keyed(docs, "doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["_tie"])
+
+
+def within_budget(bags: Iterable[Bag], max_passages: int) -> Iterator[Bag]:
+    """Those documents, in turn, for whose passages there is still room."""
+    for passages, target in bags:
+        if len(passages) <= max_passages:
+            max_passages -= len(passages)
+            yield passages, target
+
+
+def train(bags: Sequence[Bag], training: Training) -> AttentionModel:
+    """Minimise the cross-entropy by Adam, with a learning rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     layers = initial_layers(random, training.hidden, training.gates)
-    if not len(targets):
+    if not bags:
         return AttentionModel(training.passage_words, np.zeros(FEATURES), np.ones(FEATURES), layers)
 
+    features = np.concatenate([passages for passages, _ in bags], dtype=np.float32)
+    counts, targets = map(np.array, zip(*((len(passages), target) for passages, target in bags)))
     centre, deviation = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0), _LEAST_DEVIATION)
     starts = arrays.offsets_of(counts)
     means, squares = ({name: np.zeros_like(layer) for name, layer in layers.items()} for _ in _ADAM_DECAYS)
     fast, slow = _ADAM_DECAYS
     for step in range(1, training.steps + 1):
-        batch = random.integers(len(targets), size=training.batch_documents)
+        batch = random.choice(len(bags), min(training.batch_documents, len(bags)), replace=False)
         inputs = (features[arrays.ranges(starts[batch], counts[batch])] - centre) / deviation
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for name, gradient in gradients(layers, inputs, counts[batch], targets[batch]).items():
@@ -106,38 +154,6 @@ def fit_attention_model(
     return AttentionModel(training.passage_words, centre, deviation, layers)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> tuple[np.ndarray, ...]:
-    """The features of the sampled documents' passages, how many each document has, and its label."""
-
-    def describe(texts: pa.Array) -> pa.Array:
-        features, counts = passage_features(texts, training.passage_words)
-        edges = arrays.offsets_of(counts) * FEATURES * 2
-        return pa.array(arrays.cut_bytes(features.astype(np.float16).tobytes(), edges[:-1], edges[1:]), pa.binary())
-
-    known = labels.selectExpr("doc_id", f"double({quoted(label)}) AS target").where("target BETWEEN 0 AND 1")
-    examples = (
-        known.groupBy("doc_id")
-        .agg(*named(target="avg(target)", lot=f"xxhash64(doc_id, {training.seed})"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    )
-    chosen = F.broadcast(examples.orderBy("lot", "doc_id").limit(training.max_documents))
-    texts = keep_first(keyed(docs, "doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["_tie"])
-    passages = arrays.text_function(describe, "binary")(F.col("text").cast("string"))
-    bags = materialize(texts.select("doc_id", "lot", "target", passages.alias("features")))
-
-    sizes = bags.selectExpr("doc_id", "lot", f"octet_length(features) DIV {FEATURES * 2} AS passages").toArrow()
-    room, fitting = training.max_passages, []
-    for bag in sizes.sort_by([("lot", "ascending"), ("doc_id", "ascending")]).to_pylist():
-        if bag["passages"] <= room:
-            room -= bag["passages"]
-            fitting.append(bag["lot"])
-    lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(fitting, pa.int64())}))
-    sample = bags.join(F.broadcast(lots), "lot", "left_semi").toArrow().sort_by("doc_id")
-    data, edges = arrays.flat_bytes(sample["features"].combine_chunks())
-    features = np.frombuffer(data, np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return features, np.diff(edges) // (FEATURES * 2), sample["target"].to_numpy()
-
-
 def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """One row per passage, and the passages per text, which is cut evenly into ``passage_words`` words or fewer.
 
