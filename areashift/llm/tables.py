@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from areashift.functions.sql import ColumnOrName, named
 from areashift.operators.ordering import keep_first
-from areashift.runtime import scratch_folder
+from areashift.runtime import stage
 
 KEY = ["_id", "_tie"]
 KEY_SCHEMA = "_id long, _tie long"
@@ -63,15 +63,12 @@ def parts_for(total: int, per_part: int) -> int:
 
 
 def stored(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into the shared folder, as Parquet, so that later passes read only their columns.
+    """Stage a table in the shared folder, tightly compressed and in row groups that suit long texts.
 
     The table outlives any executor, so the shuffle files behind it are released as soon as it is written.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark, "corpus")
-    with _setting(spark, _RELEASE_SHUFFLES, "true"):
-        table.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return spark.read.schema(table.schema).parquet(path)
+    with _setting(table.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return stage(table, compression="zstd", **{"parquet.block.size": 16 << 20})
 
 
 @contextmanager
