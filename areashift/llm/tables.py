@@ -47,8 +47,8 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def pick(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of each document in ``keys``; of several rows of one document, the least as text."""
-    once = keep_first(keyed(docs, whole_row()), KEY, [F.col("_row").cast("string")])
+    """One row of each document in ``keys``; of several rows of one document, a hash decides."""
+    once = keep_first(keyed(docs, whole_row()), KEY, [F.expr("xxhash64(string(_row))")])
     return unpack_row(once.join(keys, KEY, "left_semi"))
 
 
