@@ -66,7 +66,8 @@ def assert_passed_through() -> Callable[..., None]:
         names = [name.lower() for name in result.columns]
         assert len(names) == len(set(names)) and set(results) <= set(names)
         rows = result.toArrow().to_pylist()
-        assert rows and all(row[name] == "mine" for row in rows for name in CLASHING_NAMES if name.lower() not in results)
+        untouched = [name for name in CLASHING_NAMES if name.lower() not in results]
+        assert rows and all(row[name] == "mine" for row in rows for name in untouched)
         assert all(row[name] != "mine" for row in rows for name in results)
 
     return check

@@ -21,7 +21,8 @@ def test_measures_equal_brute_force(spark, corpus):
 def test_a_bad_host_takes_its_clean_pages_along_but_a_small_one_gets_the_benefit_of_doubt(table):
     symbols = " ".join(f"{word}###" for word in prose(0, 60).split())
     pages = {f"https://site{number}.example/": (20 - number % 6, number % 6) for number in range(60)}
-    pages |= {"http://WWW.Spam.example:8080/a?b": (1, 14), "spam.example": (1, 14), "small.example": (1, 2), None: (1, 9)}
+    pages |= {"http://WWW.Spam.example:8080/a?b": (1, 14), "spam.example": (1, 14)}
+    pages |= {"small.example": (1, 2), None: (1, 9)}
     docs = [(url, text) for url, (clean, bad) in pages.items() for text in [prose(1, 60)] * clean + [symbols] * bad]
     judged = judge_by_host(check_documents(table(docs, "url string, text string")), "url").collect()
     assert {row.host for row in judged if not row.kept} == {"spam.example"}

@@ -48,7 +48,7 @@ def test_any_lengths_are_packed_whole_with_at_most_one_open_sequence(lengths):
     documents = grouped(rows, lambda row: row[1])
     assert [gapless_length((row[2], row[0]) for row in documents[number]) for number in range(len(lengths))] == lengths
     sequences = grouped(rows, lambda row: (row[3], row[5]))
-    gaps = [(tier, tier - gapless_length((row[4], row[0]) for row in pieces)) for (_, tier), pieces in sequences.items()]
+    gaps = [(tier, tier - gapless_length((row[4], row[0]) for row in own)) for (_, tier), own in sequences.items()]
     assert all(gap >= 0 for _, gap in gaps) and sum(gap > (tier == 64) for tier, gap in gaps) <= 1
 
 

@@ -15,7 +15,8 @@ def shingles(text):
 
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark, corpus):
-    both = read_documents(spark, corpus.folder).select("text", sketches.sketch(scale=1).alias("full"), sketches.sketch())
+    docs = read_documents(spark, corpus.folder)
+    both = docs.select("text", sketches.sketch(scale=1).alias("full"), sketches.sketch())
     rows = both.select("*", sketches.rescale("full", 8), sketches.as_text("full")).collect()
     assert len(rows) == len(corpus.rows)
     for text, full, scaled, rescaled, spelt in rows:
@@ -41,7 +42,7 @@ def test_sketches_merge_by_union(table):
     texts = table([(*halves, " ".join(words))], "a string, b string, c string")
     sketched = texts.select(*(sketches.sketch(name).alias(name) for name in "abc"))
     merged, whole = sketched.select(sketches.merge("a", "b"), "c").first()
-    rows = sketches.merge_documents(table([("x", half) for half in halves * 2], "source string, text string"), ["source"])
+    rows = sketches.merge_documents(table([("x", half) for half in halves * 2], "site string, text string"), ["site"])
     assert merged == whole == sorted(row.shingle_hash for row in rows.collect())
 
 
