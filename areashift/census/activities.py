@@ -28,6 +28,7 @@ HOSPITALITY_KEYWORDS = (
     "TAPAS",
 )
 HOSPITALITY_CODES = ("6311", "5610", "5630", "5520")
+UNKNOWN_CODE = "0"
 
 # Each standard activity name, and the beginnings of the descriptions that it replaces.
 STANDARD_NAMES = {
@@ -83,12 +84,27 @@ def count_by_standard_name(
 
 
 def growth_by_kind(panel: DataFrame, calendar: Calendar = STUDY_CALENDAR) -> DataFrame:
-    """Per standard name of the venues in the calendar's first or last month: both counts and the change."""
+    """Per activity code of the trade: its premises in the calendar's first and last month, and the change.
+
+    Descriptions get reworded and may lose their keyword, but codes stay. So a code is of the trade if most of
+    its rows are flagged in either month, and then all its rows count. Its ``description`` is the commonest of
+    the last month in which it has rows.
+    """
     first, last = f"month = {literal(calendar.first)}", f"month = {literal(calendar.last)}"
-    return (
+    wordings = (
         panel.where(f"year IN ({calendar.first.year}, {calendar.last.year})")
-        .where(f"es_hosteleria AND ({first} OR {last})")
-        .groupBy(standard_name("descripcion_actividad").alias("standard_name"))
-        .agg(*named(venues_start=f"count_if({first})", venues_end=f"count_if({last})"))
-        .selectExpr("*", "try_divide(100 * (venues_end - venues_start), venues_start) AS change_pct")
+        .where(f"id_epigrafe != {literal(UNKNOWN_CODE)} AND ({first} OR {last})")
+        .groupBy("id_epigrafe", "descripcion_actividad", "es_hosteleria")
+        .agg(*named(at_start=f"count_if({first})", at_end=f"count_if({last})"))
+    )
+    mostly_flagged = (f"2 * sum(if(es_hosteleria, {rows}, 0)) > sum({rows})" for rows in ("at_start", "at_end"))
+    codes = wordings.groupBy("id_epigrafe").agg(
+        *named(
+            description="max(struct(at_end, at_start, descripcion_actividad)).descripcion_actividad",
+            venues_start="sum(at_start)",
+            venues_end="sum(at_end)",
+            of_trade=" OR ".join(mostly_flagged),
+        )
     )
+    change = "try_divide(100 * (venues_end - venues_start), venues_start) AS change_pct"
+    return codes.where("of_trade").selectExpr("* EXCEPT (of_trade)", change)

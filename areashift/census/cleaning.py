@@ -7,15 +7,16 @@ only in how a coordinate is written both stay.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areashift.census.activities import HOSPITALITY, TradeRule
+from areashift.census.activities import HOSPITALITY, UNKNOWN_CODE, TradeRule
 from areashift.census.snapshots import ACTIVITY_COLUMNS, KEY, PREMISES_COLUMNS, Census
 from areashift.functions.parsing import parse_id, parse_number
 from areashift.functions.sql import formulas, literal, named
 from areashift.functions.text import tidy_text
 from areashift.operators.columns import conform, drop_unfilled, union_all
 from areashift.operators.imputation import most_frequent
-from areashift.operators.joins import crowded_keys, probe, salted_left_join
+from areashift.operators.joins import crowded_keys, probe, salted_join
 from areashift.operators.ordering import keep_first
+from areashift.runtime import map_concurrently, stage
 
 COORDINATES = ["coordenada_x_local", "coordenada_y_local"]
 REQUIRED = ["local_id", "desc_barrio_local", *COORDINATES]
@@ -24,7 +25,6 @@ REQUIRED = ["local_id", "desc_barrio_local", *COORDINATES]
 MISSING_ACTIVITY = "NULO EN ORIGEN"
 UNKNOWN_NAME = "DESCONOCIDO"
 UNKNOWN_CATEGORY = "DESCONOCIDA"
-UNKNOWN_CODE = "0"
 FALLBACK_POSTCODE = "28000"
 
 # Rows are duplicates if they agree in the key and in these; load times and opening hours do not count.
@@ -54,26 +54,28 @@ def clean_census(census: Census, delivered: DataFrame | None = None, rule: Trade
 
     Joined rows are duplicates exactly if both of their halves are. Each side is therefore reduced to
     its distinct rows before the join, and copies never multiply. If no key is crowded, one shuffle by key
-    serves both steps. Otherwise the rows are thinned before they are shuffled, and the join is salted.
+    serves that, the postcode vote and the join. Otherwise the rows are thinned before they are shuffled, and
+    the join is salted.
 
     ``delivered`` adds joined rows from census files, as ``jobs.loading.load_census`` stores them.
     """
-    census = usable(census)
-    crowded = crowded_keys(probe(census.premises), probe(census.activities), KEY)
+    premises = drop_unfilled(fill_sign(usable(census).premises), KEY)
+    activities = drop_unfilled(fill_activity(census.activities), KEY)
+    crowded = crowded_keys(probe(premises), probe(activities), KEY)
     if crowded is None:
-        census = Census(census.premises.repartition(*KEY), census.activities.repartition(*KEY))
-    voters = census.weighted_premises("cod_postal")
+        premises, activities = premises.repartition(*KEY), activities.repartition(*KEY)
+    premises = _first_of_equals(premises, PREMISES_IDENTITY, "premises_seq")
+    activities = _first_of_equals(activities, ACTIVITY_IDENTITY, "activity_seq")
+    if crowded is not None:
+        premises, activities = map_concurrently(premises.sparkSession, stage, [premises, activities])
+    voters = _postcode_votes(premises, activities)
     if delivered is not None:
         delivered = _usable_deliveries(delivered)
         voters = union_all([voters, delivered.selectExpr("year", "cod_postal", "1L AS copies")])
     postcodes = usual_postcodes(voters)
 
-    premises = _first_of_equals(fill_sign(fill_postcode(census.premises, postcodes)), PREMISES_IDENTITY, "premises_seq")
-    activities = _first_of_equals(fill_activity(census.activities), ACTIVITY_IDENTITY, "activity_seq")
-    if crowded is None:
-        rows = premises.join(activities.hint("merge"), KEY, "left")
-    else:
-        rows = salted_left_join(premises, activities, KEY, crowded)
+    premises = _first_of_equals(fill_postcode(premises, postcodes), PREMISES_IDENTITY, "premises_seq")
+    rows = salted_join(premises.drop("copies"), activities.drop("copies"), KEY, crowded, "left")
     rows = fill_activity(rows).withColumns(formulas(folder="string(NULL)"))
     if delivered is not None:
         both = union_all([rows, fill_activity(fill_sign(fill_postcode(delivered, postcodes)))])
@@ -137,7 +139,19 @@ def parse_and_flag(rows: DataFrame, rule: TradeRule = HOSPITALITY) -> DataFrame:
 
 
 def _first_of_equals(side: DataFrame, identity: list[str], seq: str) -> DataFrame:
-    return side.groupBy(*KEY, *identity).agg(*named(**{seq: f"min({seq})"}))
+    return side.groupBy(*KEY, *identity).agg(*named(**{seq: f"min({seq})"}, copies=f"count({seq})"))
+
+
+def _postcode_votes(premises: DataFrame, activities: DataFrame) -> DataFrame:
+    """The joined rows per year and postcode, from both sides' distinct rows and their ``copies``.
+
+    The vote shares each side's shuffle with the join only while both need the same rows and columns. So the
+    copies are counted by their ``seq``, and the postcode depends on its count, which keeps filters above.
+    """
+    partners = activities.groupBy(*KEY).agg(*named(partners="sum(copies)")).hint("merge")
+    votes = premises.join(partners, KEY, "left").groupBy("year", "cod_postal")
+    counted = votes.agg(*named(copies="sum(copies * coalesce(partners, 1))"))
+    return counted.selectExpr("year", "if(copies > 0, cod_postal, NULL) AS cod_postal", "copies")
 
 
 def _usable_deliveries(delivered: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def venue_turnover(panel: DataFrame) -> DataFrame:
     The last census is the latest earlier month with a panel row anywhere. A venue that moves to another
     area or changes its trade counts as closed.
     """
-    sightings = materialize(panel.select("local_id", "id_barrio_local", "month", "es_hosteleria"))
+    venue_only = named(**{name: f"if(es_hosteleria, {name}, NULL)" for name in ("local_id", "id_barrio_local")})
+    sightings = materialize(panel.select(*venue_only, "month", "es_hosteleria").distinct())
     months = sorted(row.month for row in sightings.select("month").distinct().collect())
     steps = small_table(panel.sparkSession, zip(months[1:], months), "month date, previous_month date")
     stays = materialize(

@@ -64,7 +64,7 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
         for index, header in enumerate(names)
     )
     rows = deliveries.join_deliveries(lines, accepted, list(names)).select(*ADDED_COLUMNS, *cells)
-    _replace_years(rows, years, warehouse)
+    replace_partitions(rows, warehouse.table_path(DELIVERED), "year", years)
     stored = warehouse.seal(DELIVERED, spark.read.parquet(warehouse.table_path(DELIVERED), mergeSchema=True).schema)
     _report_load(stored, years, warehouse)
     return stored
@@ -75,6 +75,12 @@ def delivered_rows(warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) ->
     return warehouse.read(DELIVERED).where(calendar.holds("fecha")) if warehouse.has(DELIVERED) else None
 
 
+def delivered_years(warehouse: Warehouse) -> list[int]:
+    """The years for which files were loaded, even if those had no records."""
+    partitions = files.list_names(warehouse.spark, warehouse.table_path(DELIVERED))
+    return [int(name.removeprefix("year=")) for name in partitions if name.startswith("year=")]
+
+
 def storage_names(headers: Sequence[str]) -> dict[str, str]:
     """A column name for each header. Spark ignores case, so a header that would clash gets a checksum."""
     uses = Counter(name.lower() for name in [*headers, *ADDED_COLUMNS])
@@ -95,12 +101,12 @@ def harmonize_years(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     table = warehouse.read(DELIVERED)
     common = table.selectExpr(*map(quoted, sorted(table.drop("year").columns)))
-    partitions = files.list_names(spark, warehouse.table_path(DELIVERED))
-    years = [int(name.removeprefix("year=")) for name in partitions if name.startswith("year=")]
+    years = delivered_years(warehouse)
 
     def rewrite(year: int) -> tuple[set[str], int]:
         stored = spark.read.parquet(_year_path(warehouse, year))
-        _replace_years(conform(stored, dict(common.dtypes)).withColumn("year", F.lit(year)), [year], warehouse)
+        conformed = conform(stored, dict(common.dtypes)).withColumn("year", F.lit(year))
+        replace_partitions(conformed, warehouse.table_path(DELIVERED), "year", [year])
         rewritten = spark.read.parquet(_year_path(warehouse, year))
         if rewritten.dtypes != common.dtypes:
             raise CheckFailed(f"{year} does not have the common columns after it was rewritten")
@@ -172,16 +178,5 @@ def _report_load(stored: DataFrame, years: Sequence[int], warehouse: Warehouse)
     )
 
 
-def _replace_years(rows: DataFrame, years: Sequence[int], warehouse: Warehouse) -> None:
-    """Replace the stored ``years`` by ``rows``. The old files stay until the new ones are complete."""
-    spark = warehouse.spark
-    old_files = {year: files.list_names(spark, _year_path(warehouse, year)) for year in years}
-    replace_partitions(rows, warehouse.table_path(DELIVERED), "year")
-    # A year whose files had no records makes no partition, but must still replace what was stored for it.
-    for year in years:
-        if files.list_names(spark, _year_path(warehouse, year)) == old_files[year]:
-            rows.drop("year").limit(0).write.parquet(_year_path(warehouse, year), "overwrite")
-
-
 def _year_path(warehouse: Warehouse, year: int) -> str:
     return f"{warehouse.table_path(DELIVERED)}/year={year}"

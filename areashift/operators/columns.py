@@ -4,11 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from areashift.errors import InputError
-from areashift.functions.parsing import is_number, parse_number
 from areashift.functions.sql import literal, quoted
 
 
@@ -47,12 +45,6 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
-def cast_numeric_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn each of these text columns into doubles if it has values and every one of them is a number."""
-    numeric = df.agg(*(F.bool_and(is_number(quoted(name))) for name in columns)).first()
-    return df.withColumns({name: parse_number(quoted(name)) for name, cast in zip(columns, numeric) if cast})
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, aligned by column name; a column that a table lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

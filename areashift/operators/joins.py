@@ -70,38 +70,35 @@ def crowded_keys(
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Probe two large tables for crowded keys and left-join them."""
-    return salted_left_join(left, right, on, crowded_keys(probe(left), probe(right), on))
+    """Left-join two large tables. Rows with a null key match nothing, and so pass the join by."""
+    joined = salted_join(drop_unfilled(left, on), right, on, crowded_keys(probe(left), probe(right), on), "left")
+    return union_all([joined, left.where(f"NOT ({all_filled(on)})")])
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame | None) -> DataFrame:
-    """A left join of two large tables that spreads their ``crowded_keys``, and null keys, over many tasks.
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of two large tables that spreads their ``crowded_keys`` over many tasks.
 
-    Adaptive execution splits only the left side, and only by compressed size, which copies hardly have.
-    Here both sides of a crowded key are cut into parts, and each pair of parts is joined on its own. The
-    number of a row's partition tells identical rows apart, and stays the same if a task runs again.
+    Adaptive execution splits only by compressed size, which copies hardly have, and in a left join only one
+    side. Here both sides of a crowded key are cut into parts, and each pair of parts is joined on its own. The
+    number of a row's partition tells identical rows apart, and stays the same if a task runs again. All other
+    keys take a plain join, through which a caller's filters reach the scans.
     """
     keys = list(on)
     if crowded is None:
-        salt = f"if({all_filled(keys)}, hash({identifiers(keys)}), spark_partition_id()) AS _salt"
-        left, right = left.selectExpr("*", salt), right.selectExpr("*", salt)
-        return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
-
-    left_draw, right_draw = (f"xxhash64({identifiers(side.columns)}, spark_partition_id())" for side in (left, right))
-    left = left.join(crowded, keys, "left").selectExpr(
-        "*",
-        f"if({all_filled(keys)}, coalesce(pmod({left_draw}, _left_parts), 0), spark_partition_id()) AS _left_part",
-        "explode(sequence(0L, coalesce(_right_parts, 1) - 1)) AS _right_part",
-    )
-    right = right.join(crowded, keys, "left").selectExpr(
-        "* EXCEPT (_left_parts, _right_parts)",
-        f"coalesce(pmod({right_draw}, _right_parts), 0) AS _right_part",
-        "explode(sequence(0L, coalesce(_left_parts, 1) - 1)) AS _left_part",
-        "true AS _matched",
-    )
+        return left.join(right.hint("merge"), keys, how)
+    usual = salted_join(left.join(crowded, keys, "left_anti"), right.join(crowded, keys, "left_anti"), keys, None, how)
+
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.join(crowded, keys).selectExpr(
+            "*",
+            f"pmod(xxhash64({identifiers(side.columns)}, spark_partition_id()), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        )
+
+    parts = ["_left_part", "_right_part"]
+    partners = cut(right, *reversed(parts)).selectExpr("* EXCEPT (_left_parts, _right_parts)", "true AS _matched")
+    spread = cut(left, *parts).join(partners.hint("merge"), [*keys, *parts], how)
     # A key whose right side was cut has a match in some part, so a miss in another part is not a miss.
-    return (
-        left.join(right.hint("merge"), [*keys, "_left_part", "_right_part"], "left")
-        .where("_matched OR coalesce(_right_parts, 1) = 1")
-        .drop("_left_part", "_right_part", "_left_parts", "_right_parts", "_matched")
-    )
+    return usual.unionByName(spread.where("_matched OR _right_parts = 1").selectExpr(*map(quoted, usual.columns)))

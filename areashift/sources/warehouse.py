@@ -1,6 +1,7 @@
 """The folder in which jobs keep their tables, models, exports and reports."""
 
 import logging
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,25 @@ from areashift.sources.tables import write_csv
 log = logging.getLogger(__name__)
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions for which ``df`` has rows, and leave the files of all others alone."""
+def replace_partitions(df: DataFrame, path: str, partition: str, covering: Iterable[int] = ()) -> None:
+    """Replace the partitions for which ``df`` has rows, and empty the others among ``covering``.
+
+    The files of all further partitions are left alone, and old files stay until the new ones are complete.
+    """
+    spark = df.sparkSession
+    folders = (f"{path}/{partition}={value}" for value in covering)
+    old_files = {folder: files.list_names(spark, folder) for folder in folders}
     df.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition)
+    for folder, names in old_files.items():
+        if files.list_names(spark, folder) == names:
+            spark.createDataFrame([], df.drop(partition).schema).limit(0).write.parquet(folder, "overwrite")
 
 
 class Warehouse:
     """A folder of results; without ``root``, a new one under ``spark.checkpoint.dir``.
 
-    ``<name>.parquet/``  a table. Its ``_schema.json`` is written last and marks it as complete.
+    ``<name>.parquet/``  a table. Its ``_schema.json`` is written last and marks it as complete,
+                         and ``_outdated`` marks it as built from a table that has changed since.
     ``model/``           the trained model and its feature list.
     ``exports/``         CSV for people and other tools.
     ``reports/``         what jobs found: figures as JSON, lists of rows as CSV.
@@ -39,12 +50,17 @@ class Warehouse:
         return self.path(f"{name}.parquet")
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self._schema_path(name))
+        return files.exists(self.spark, self._schema_path(name)) and not files.exists(self.spark, self._mark_path(name))
+
+    def outdate(self, name: str) -> None:
+        """Have a stored table count as absent until it is written anew."""
+        if self.has(name):
+            files.write_json(self.spark, self._mark_path(name), True)
 
     def read(self, name: str) -> DataFrame:
         """A stored table. Its files are aligned by column name, and a column that one lacks is null."""
         if not self.has(name):
-            raise InputError(f"{self.root} holds no complete table '{name}'; run the job that writes it")
+            raise InputError(f"{self.root} holds no complete, current table '{name}'; run the job that writes it")
         schema = StructType.fromJson(files.read_json(self.spark, self._schema_path(name)))
         return self.spark.read.schema(schema).parquet(self.table_path(name))
 
@@ -54,9 +70,9 @@ class Warehouse:
         writer.parquet(self.table_path(name), "overwrite", partition)
         return self.seal(name, df.schema)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition: str) -> DataFrame:
-        """Replace the partitions for which ``df`` has rows and return the whole stored table."""
-        replace_partitions(df, self.table_path(name), partition)
+    def replace_partitions(self, name: str, df: DataFrame, partition: str, covering: Iterable[int] = ()) -> DataFrame:
+        """Replace the partitions that ``df`` has rows for or is ``covering``, and return the whole stored table."""
+        replace_partitions(df, self.table_path(name), partition, covering)
         return self.seal(name, df.schema)
 
     def seal(self, name: str, schema: StructType) -> DataFrame:
@@ -83,3 +99,6 @@ class Warehouse:
 
     def _schema_path(self, name: str) -> str:
         return f"{self.table_path(name)}/_schema.json"
+
+    def _mark_path(self, name: str) -> str:
+        return f"{self.table_path(name)}/_outdated"

@@ -25,6 +25,14 @@ class ParsedFile:
     skipped: int
 
 
+def split_line(line: str) -> list[str]:
+    """A line with broken quoting comes out as too many fields for any header."""
+    try:
+        return next(csv.reader([line], delimiter=";", strict=True))
+    except csv.Error:
+        return [line] * 1000
+
+
 def parse_file(content: bytes) -> ParsedFile:
     for encoding in ("utf-8", "cp1252", "latin-1"):
         try:
@@ -33,7 +41,7 @@ def parse_file(content: bytes) -> ParsedFile:
         except UnicodeDecodeError:
             continue
     lines = {number: line.rstrip("\r") for number, line in enumerate(text.split("\n"), start=1)}
-    rows = {number: next(csv.reader([line], delimiter=";")) for number, line in lines.items() if line}
+    rows = {number: split_line(line) for number, line in lines.items() if line}
     columns = [name.strip().lstrip("?").strip() for name in rows.pop(min(rows))] if rows else []
     records = {
         number: dict.fromkeys(columns) | {name: value for name, value in zip(columns, row) if value not in MISSING}
@@ -179,10 +187,8 @@ def shapley(
     predict: Callable[[np.ndarray], np.ndarray], own: np.ndarray, background: np.ndarray, orders: list | None = None
 ) -> np.ndarray:
     """Each feature's mean gain on joining, over the given orders or over all."""
-    orders = list(permutations(range(len(own)))) if orders is None else orders
-    gains = np.zeros(len(own))
-    for order in orders:
-        joined = np.argsort(order) < np.arange(len(own) + 1)[:, np.newaxis]
-        rows = np.where(joined[:, np.newaxis], own, background).reshape(-1, len(own))
-        gains[list(order)] += np.diff(predict(rows).reshape(len(own) + 1, -1).mean(axis=1))
-    return gains / len(orders)
+    turns = np.argsort(list(permutations(range(len(own)))) if orders is None else orders)
+    joined = turns[:, np.newaxis] < np.arange(len(own) + 1)[:, np.newaxis]
+    rows = np.where(joined[:, :, np.newaxis], own, background).reshape(-1, len(own))
+    steps = np.diff(predict(rows).reshape(len(turns), len(own) + 1, -1).mean(axis=2))
+    return np.take_along_axis(steps, turns, axis=1).mean(axis=0)

@@ -56,6 +56,8 @@ def table(spark) -> Callable[[Iterable[Sequence], str], DataFrame]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -97,3 +99,12 @@ def settings(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[DataFrame]:
+    """Collects the tables that are checkpointed during one test."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: seen.append(df) or checkpoint(df))
+    return seen

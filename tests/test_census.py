@@ -110,3 +110,16 @@ def test_the_pass_over_the_census_is_pruned_pushed_down_and_free_of_python(spark
     assert "Python" not in operators and "Broadcast" not in operators
     assert "In(fecha" in plan and "IsNotNull(desc_barrio_local)" in plan
     assert "rotulo" not in plan and "cod_postal" not in plan
+
+
+def test_cleaning_scans_and_shuffles_each_side_once(spark, data_root):
+    cleaned = clean_census(Study(spark, f"{data_root}/sf0.001").census)
+    cleaned.toArrow()
+    operators = plan_of(cleaned).split("== Initial Plan ==")[0]
+    assert operators.count("Scan parquet") == operators.count("ReusedExchange") == 2
+
+
+def test_a_filter_on_the_joined_census_reaches_every_scan(spark, data_root):
+    plan = plan_of(Study(spark, f"{data_root}/sf0.001").census.joined().where("fecha = '202301'"))
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) >= 2 and all("EqualTo(fecha,202301)" in line for line in pushed)

@@ -9,7 +9,8 @@ import pytest
 from areashift.errors import InputError
 from areashift.jobs.loading import DELIVERED, harmonize_years, load_census, load_side_tables
 from areashift.periods import Calendar
-from areashift.sources.delimited import describe_files, parse_records, read_lines
+from areashift.runtime import stage
+from areashift.sources.delimited import account_for_lines, describe_files, number_records, parse_records, read_lines
 from tests.brute_force import Deliveries
 from tests.expected import assert_same_rows, read_csv
 from tests.made_up import census_lines, raw_table, write_files
@@ -57,16 +58,25 @@ def test_lines_keep_their_bytes_and_numbers_when_files_are_split(spark, settings
         "a b/ñ%+/long.csv": b"".join(b"%d;\xd1\x81\r\n\n" % n for n in range(3000)),
         "c/short.csv": b"x\ny",
     }
-    lines = read_lines(spark, write_files(tmp_path, contents))
-    assert_same_rows(lines, (line.values() for line in census_lines(contents)))
+    lines = stage(read_lines(spark, write_files(tmp_path, contents)).selectExpr("*", "false AS blank"))
+    numbered = number_records(lines).select("folder", "file_name", "line_no", "line_bytes")
+    assert_same_rows(numbered, (line.values() for line in census_lines(contents) if line["line_no"] > 1))
 
 
-def test_a_mangled_mark_and_stray_quotes_do_not_derail_parsing(spark):
-    content = b'?"id";"sign";"n"\n1;5" NAILS;2\n2;BAR "A;B";3\n3;"open;4\n'
+def test_only_a_leading_quote_quotes_and_broken_quoting_is_skipped(spark):
+    content = b'?id;"sign";"n"\n1;5" NAILS;2\n2;BAR "A;B"\n3;"open;4\n4;"shut" x;5\n5;"a;""b""";""\n'
     lines = raw_table(spark, "census_lines", census_lines({"o/f.csv": content}))
-    records = parse_records(lines, describe_files(lines)).select("column_names", "fields").orderBy("line_no").collect()
-    assert records[0].column_names == ["id", "sign", "n"]
-    assert [row.fields for row in records] == [["1", '5" NAILS', "2"], ["2", 'BAR "A;B"', "3"], ["3", '"open', "4"]]
+    records = parse_records(lines, describe_files(lines)).where("surplus <= 0").orderBy("line_no").collect()
+    assert [row.fields for row in records] == [["1", '5" NAILS', "2"], ["2", 'BAR "A', 'B"'], ["5", 'a;"b"', None]]
+    assert_same_rows(account_for_lines(lines), [("o", "f.csv", "utf-8", ["id", "sign", "n"], 3, 0, 2, 1)])
+
+
+def test_folders_with_hidden_names_load_and_no_raw_byte_is_checkpointed(warehouse, tmp_path, checkpointed):
+    offices = ["norte", "_sur", ".este", "a/_b/c", "_d/_e", "_f=1", "_g[1]"]
+    pair = {"202301_locales.csv": b"id_local\n1\n", "202301_actividades.csv": TRADES}
+    contents = {f"{office}/{name}": content for office in offices for name, content in pair.items()}
+    assert_same_rows(load_census(write_files(tmp_path / "in", contents), warehouse).select("folder"), zip(offices))
+    assert checkpointed and not any(kind == "binary" for table in checkpointed for _, kind in table.dtypes)
 
 
 def test_load_and_harmonize_equal_brute_force(dataset, warehouse, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areashift.errors import InputError
-from areashift.operators import columns, correlation, distributions, imputation, joins, ordering, profiling
+from areashift.operators import correlation, distributions, imputation, joins, ordering, profiling
 from areashift.operators.percentiles import exact_percentiles
 from areashift.runtime import collect_bounded
 from tests import brute_force
@@ -53,11 +53,12 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings, many_partitions):
 
 
 @pytest.mark.parametrize("cuts", [[], [(1, 3, 50), (2, 1, 4), (3, 5, 1), (4, 1, 2)]], ids=["none crowded", "crowded"])
-def test_salted_left_join_equals_the_plain_one(table, cuts):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join_equals_the_plain_one(table, cuts, how):
     left = table([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (3, "d"), (5, "e"), (None, "f")], "k int, l string")
     right = table([(1, n % 40) for n in range(90)] + [(2, 0), (4, 0), (5, None), (None, 0)], "k int, r int")
     crowded = table(cuts, "k int, _left_parts bigint, _right_parts bigint") if cuts else None
-    assert_same_rows(joins.salted_left_join(left, right, ["k"], crowded), left.join(right, "k", "left").collect())
+    assert_same_rows(joins.salted_join(left, right, ["k"], crowded, how), left.join(right, "k", how).collect())
 
 
 @pytest.mark.parametrize(("left_hot", "right_hot"), [("-1", "id"), ("NULL", "id"), ("id", "1")])
@@ -130,13 +131,6 @@ def test_carry_forward_never_replaces_real_data(table):
     assert_same_rows(carried, [("a", 2023, 1.0), ("a", 2024, 2.0), ("a", 2025, 1.0), ("b", 2022, 3.0)])
 
 
-def test_only_wholly_numeric_text_is_cast(table):
-    rows = table([("1", "1", None), (" 2.5", "x", None), (None, "3", None)], "a string, `b.c` string, d string")
-    cast = columns.cast_numeric_text(rows, rows.columns)
-    assert [kind for _, kind in cast.dtypes] == ["double", "string", "string"]
-    assert_same_rows(cast.select("a"), [(1.0,), (2.5,), (None,)])
-
-
 def test_histogram_widens_equal_values_and_closes_the_last_bin(table):
     rows = table([("flat", 3.0), ("wide", 0.0), ("wide", 4.0), ("none", None)], "g string, v double")
     assert_same_rows(
