@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from areashift.errors import CheckFailed, InputError, StageFailed
 from areashift.jobs import loading
 from areashift.jobs.full_run import STAGES, FullRun
+from areashift.periods import PERIOD_SETTING, study_calendar
 from areashift.plans.registry import QUERIES
 from areashift.session import build_session, local_session
 from areashift.sources.tables import RawTables, write_table
@@ -31,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = local_session(options.local_cores) if options.local_cores else build_session()
+    if options.period:
+        spark.conf.set(PERIOD_SETTING, options.period)
     try:
         options.action(spark, options)
     except (InputError, CheckFailed, StageFailed) as error:
@@ -40,12 +44,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = FullRun(RawTables(spark, options.data), Warehouse(spark, options.warehouse), options.census_files)
+    raw, warehouse = RawTables(spark, options.data), Warehouse(spark, options.warehouse)
+    run = FullRun(raw, warehouse, options.census_files, study_calendar(spark))
     run.run(options.start, options.until, options.resume)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](spark, options.data, options.warehouse)
+    query = QUERIES[options.name]
+    settings = {name: value for name in ("cutoff", "late_from", "search") if (value := getattr(options, name))}
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise InputError(f"{options.name} has no setting {', '.join(sorted(unknown))}")
+    result = query(spark, options.data, options.warehouse, **settings)
     if options.output:
         write_table(result, options.output)
     else:
@@ -55,7 +64,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if options.kind == "census":
-        loading.load_census(options.files, warehouse)
+        loading.load_census(options.files, warehouse, study_calendar(spark))
     else:
         loading.load_side_tables(options.files, warehouse).show()
 
@@ -66,12 +75,13 @@ def _harmonize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, warehouse = Inbox(options.inbox, poll_interval=options.every), Warehouse(spark, options.warehouse)
+    calendar = study_calendar(spark)
     if options.table == "venue-counts":
-        query = streams.stream_venue_counts(inbox, warehouse)
+        query = streams.stream_venue_counts(inbox, warehouse, calendar)
     elif options.table == "latest-premises":
-        query = streams.stream_latest_premises(inbox, warehouse)
+        query = streams.stream_latest_premises(inbox, warehouse, calendar)
     elif options.data:
-        query = streams.stream_panel(inbox, RawTables(spark, options.data)["activities"], warehouse)
+        query = streams.stream_panel(inbox, RawTables(spark, options.data)["activities"], warehouse, calendar)
     else:
         raise InputError("the panel needs --data, the folder that holds the activities")
     query.awaitTermination()
@@ -80,6 +90,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="areashift", description="Measure and score how a city's areas change.")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
+    parser.add_argument("--period", help="the months to study, like 202202-202606")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all queries")
 
@@ -96,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the raw Parquet tables")
     query.add_argument("--warehouse", help="folder of stored tables to reuse and add to")
     query.add_argument("--output", help="where to write the result, as CSV if it ends in .csv; else it is shown")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="for gold_as_of: the last day whose data counts")
+    query.add_argument("--late-from", type=date.fromisoformat, help="for rebuild_late_years: the first late load day")
+    query.add_argument("--search", help="for rankings: a piece of an area's name")
     query.set_defaults(action=_query)
 
     load = commands.add_parser("load", help="load CSV files into the warehouse")

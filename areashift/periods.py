@@ -1,13 +1,16 @@
 """The months that a study covers."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from areashift.errors import InputError
 from areashift.functions.sql import literals, quoted
 
+PERIOD_SETTING = "spark.areashift.period"
+
 
 def add_months(month: date, count: int) -> date:
     """The first day of the month that lies ``count`` months after ``month``."""
@@ -26,6 +29,19 @@ class Calendar:
         if self.first.day != 1 or self.last.day != 1 or self.last < self.first:
             raise ValueError(f"{self.first} to {self.last} is no run of whole months")
 
+    @classmethod
+    def parse(cls, period: str) -> "Calendar":
+        """The months of a period written like '202202-202606'."""
+        try:
+            first, last = (datetime.strptime(month, "%Y%m").date() for month in period.split("-"))
+            return cls(first, last)
+        except ValueError as error:
+            raise InputError(f"'{period}' is no period like 202202-202606") from error
+
+    @property
+    def years(self) -> range:
+        return range(self.first.year, self.last.year + 1)
+
     @property
     def months(self) -> list[date]:
         length = (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
@@ -42,3 +58,9 @@ class Calendar:
 
 
 STUDY_CALENDAR = Calendar(first=date(2022, 2, 1), last=date(2026, 6, 1))
+
+
+def study_calendar(spark: SparkSession) -> Calendar:
+    """The period that the session's ``PERIOD_SETTING`` names, or else ``STUDY_CALENDAR``."""
+    period = spark.conf.get(PERIOD_SETTING, None)
+    return Calendar.parse(period) if period else STUDY_CALENDAR

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as census files arrive.
 
 Census rows come months late and must still count, so there is no watermark. The state of each job is its
-stored table, of which a batch reads and rewrites only the partitions that it touches.
+stored table, to which a batch only appends.
 """

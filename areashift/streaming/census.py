@@ -1,6 +1,8 @@
 """The live panel, live venue counts and the latest record of each premises."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +11,7 @@ from areashift.census.cleaning import DETAILS
 from areashift.census.panel import first_rows
 from areashift.census.snapshots import Census
 from areashift.functions.parsing import parse_month
-from areashift.functions.sql import formulas, named
+from areashift.functions.sql import named
 from areashift.functions.text import tidy_text
 from areashift.operators.columns import drop_unfilled
 from areashift.periods import STUDY_CALENDAR, Calendar
@@ -17,71 +19,68 @@ from areashift.sources.schemas import RAW_SCHEMAS
 from areashift.sources.warehouse import Warehouse
 from areashift.streaming.upserts import Inbox, LiveTable
 
-LIVE_PANEL = "live_panel"
-LIVE_VENUE_COUNTS = "live_venue_counts"
-LATEST_PREMISES = "latest_premises"
+log = logging.getLogger(__name__)
+
 PLACED = ["id_local", "id_barrio_local"]
 
+LIVE_PANEL = LiveTable("live_panel", ["local_id", "fecha"], ["premises_seq"], partition="fecha")
+LIVE_SIGHTINGS = LiveTable("live_sightings", [*PLACED, "fecha"], ["is_venue"], greatest=True, partition="fecha")
+# Counts only ever rise, so the greatest are the latest.
+LIVE_VENUE_COUNTS = LiveTable("live_venue_counts", ["id_barrio_local", "fecha"], ["premises", "venues"], greatest=True)
+LATEST_PREMISES = LiveTable("latest_premises", PLACED, ["fecha", "seq"], greatest=True)
+
 
 def stream_panel(
     inbox: Inbox, activities: DataFrame, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR
 ) -> StreamingQuery:
-    """Keep the table 'live_panel' equal to the panel of all premises files that have arrived.
+    """Keep ``LIVE_PANEL`` equal to the panel of all premises files that have arrived.
 
     A usable row with a lower ``seq`` replaces the stored one however late it comes. Of ``activities``,
     which are at rest, each batch reads only its own months.
     """
-    table = LiveTable(warehouse, LIVE_PANEL, ["local_id", "fecha"], ["premises_seq"], partition="fecha")
 
     def take_in(premises: DataFrame, batch_id: int) -> None:
-        months = table.touched(premises.where(calendar.holds("fecha")))
-        rows = first_rows(Census.of(premises, activities.where(months), calendar))
+        rows = first_rows(Census.of(premises, activities.where(_months_of(premises, batch_id, calendar)), calendar))
         dated = rows.withColumn("month", parse_month("fecha"))
-        table.merge(dated.selectExpr("local_id", "month", *DETAILS, "premises_seq", "fecha"), months, batch_id)
+        LIVE_PANEL.merge(warehouse, dated.selectExpr("local_id", "month", *DETAILS, "premises_seq", "fecha"))
 
-    return table.follow(inbox, RAW_SCHEMAS["premises"], take_in)
+    return LIVE_PANEL.follow(warehouse, inbox, RAW_SCHEMAS["premises"], take_in)
 
 
 def stream_venue_counts(inbox: Inbox, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> StreamingQuery:
-    """Keep the exact numbers of premises and of venues per census area and month in 'live_venue_counts'.
+    """Keep the exact numbers of premises and of venues per census area and month in ``LIVE_VENUE_COUNTS``.
 
     Here any hospitality activity makes a venue, not only the first. Exact distinct counts need to
-    remember who was counted, which the table 'live_sightings' does with one row per premises and month.
+    remember who was counted, which ``LIVE_SIGHTINGS`` does with one row per premises and month.
     """
-    sightings = LiveTable(warehouse, "live_sightings", [*PLACED, "fecha"], [F.desc("is_venue")], partition="fecha")
 
     def take_in(activities: DataFrame, batch_id: int) -> None:
+        months = _months_of(activities, batch_id, calendar)
         rows = (
-            _placed(activities, calendar)
+            drop_unfilled(activities.where(months), PLACED)
             .withColumn("description", tidy_text("desc_epigrafe"))
             .withColumn("is_venue", HOSPITALITY.matches("description", "id_epigrafe"))
-            .selectExpr(*PLACED, "is_venue", "fecha")
-        )
-        merged = sightings.merge(rows, sightings.touched(rows), batch_id)
-        counts = merged.groupBy("id_barrio_local", "fecha").agg(
-            *named(premises="count(*)", venues="count_if(is_venue)")
         )
-        warehouse.replace_partitions(LIVE_VENUE_COUNTS, counts.hint("rebalance", "fecha"), "fecha")
+        LIVE_SIGHTINGS.merge(warehouse, rows.select(*PLACED, "is_venue", "fecha"))
+        seen = LIVE_SIGHTINGS.read(warehouse).where(months).groupBy(*LIVE_VENUE_COUNTS.keys)
+        LIVE_VENUE_COUNTS.merge(warehouse, seen.agg(*named(premises="count(*)", venues="count_if(is_venue)")))
 
-    return sightings.follow(inbox, RAW_SCHEMAS["activities"], take_in)
+    return LIVE_SIGHTINGS.follow(warehouse, inbox, RAW_SCHEMAS["activities"], take_in)
 
 
-def stream_latest_premises(
-    inbox: Inbox, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR, buckets: int = 16
-) -> StreamingQuery:
-    """Keep the record of the highest month, then the highest ``seq``, per area and premises.
-
-    The table 'latest_premises' is split into ``buckets`` by a hash of the id, which keeps a large area
-    from making a large partition. The number must not change over the life of the table.
-    """
-    table = LiveTable(warehouse, LATEST_PREMISES, PLACED, [F.desc("fecha"), F.desc("seq")], partition="bucket")
+def stream_latest_premises(inbox: Inbox, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> StreamingQuery:
+    """Keep the record of the highest month, then the highest ``seq``, per area and premises in ``LATEST_PREMISES``."""
 
     def take_in(premises: DataFrame, batch_id: int) -> None:
-        rows = _placed(premises, calendar).withColumns(formulas(bucket=f"pmod(hash(id_local), {buckets})"))
-        table.merge(rows, table.touched(rows), batch_id)
+        months = _months_of(premises, batch_id, calendar)
+        LATEST_PREMISES.merge(warehouse, drop_unfilled(premises.where(months), PLACED))
 
-    return table.follow(inbox, RAW_SCHEMAS["premises"], take_in)
+    return LATEST_PREMISES.follow(warehouse, inbox, RAW_SCHEMAS["premises"], take_in)
 
 
-def _placed(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    return drop_unfilled(rows, PLACED).where(calendar.holds("fecha"))
+def _months_of(batch: DataFrame, batch_id: int, calendar: Calendar) -> Column:
+    """The condition for those months of the calendar that a batch has. Warns of its rows outside the calendar."""
+    rows = dict(batch.groupBy(F.when(calendar.holds("fecha"), F.col("fecha"))).count().collect())
+    if outside := rows.pop(None, 0):
+        log.warning("batch %d: ignored %d rows outside %s to %s", batch_id, outside, calendar.first, calendar.last)
+    return F.col("fecha").isin(list(rows))

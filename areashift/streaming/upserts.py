@@ -1,19 +1,22 @@
-"""Following a folder of arriving files, and merging each batch into a partitioned Parquet table."""
+"""Following a folder of arriving files, and merging each batch into a table at the cost of the batch."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from areashift.functions.sql import ColumnOrName, literals, quoted
+from areashift.errors import InputError
+from areashift.operators.columns import union_all
 from areashift.operators.ordering import keep_first
-from areashift.runtime import collect_bounded
 from areashift.sources import files
-from areashift.sources.tables import write_table
 from areashift.sources.warehouse import Warehouse
 
-MAX_PARTITIONS = 10_000
+SEGMENTS_PER_COMPACTION = 6
 
 
 @dataclass(frozen=True)
@@ -30,54 +33,83 @@ class Inbox:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A warehouse table that keeps, per key, the first row ever seen in ``order``.
+    """A table that keeps, per key, the row with the least ``order`` ever seen, or with ``greatest`` the last.
 
-    Merging is associative, commutative and idempotent, so neither the cuts between batches nor their
-    order nor a replay can change the result. ``partition`` must follow from the key.
+    A batch is appended as a *segment*, and reading picks the winners. Segments of like size are compacted now
+    and then, so a row is rewritten only a logarithmic number of times. A change takes effect when a manifest
+    names its segment. There are two manifests, written in turn, so a stop at any moment leaves a whole table.
+    Picking is associative, commutative and idempotent: neither cuts nor order nor replays change the result.
     """
 
-    warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    order: Sequence[ColumnOrName]
-    partition: str
+    order: Sequence[str]
+    greatest: bool = False
+    partition: str | None = None
 
-    def follow(self, inbox: Inbox, schema: str, take_in: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def follow(
+        self, warehouse: Warehouse, inbox: Inbox, schema: str, take_in: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Hand each batch of new files to ``take_in``. A restarted query goes on where the last one ended."""
-        arrivals = self.warehouse.spark.readStream.schema(schema).options(
+        arrivals = warehouse.spark.readStream.schema(schema).options(
             maxFilesPerTrigger=inbox.files_per_batch, recursiveFileLookup=True
         )
         trigger = {"processingTime": inbox.poll_interval} if inbox.poll_interval else {"availableNow": True}
         return (
             arrivals.parquet(inbox.folder)
             .writeStream.foreachBatch(take_in)
-            .option("checkpointLocation", self._own_path("progress"))
+            .option("checkpointLocation", self.path(warehouse, "progress"))
             .trigger(**trigger)
             .start()
         )
 
-    def touched(self, rows: DataFrame) -> str:
-        """The condition for the partitions in which ``rows`` fall."""
-        values = collect_bounded(rows.select(self.partition).distinct(), MAX_PARTITIONS, "partitions")
-        return f"{quoted(self.partition)} IN ({literals(row[0] for row in values)})" if values else "false"
-
-    def merge(self, rows: DataFrame, touched: str, batch_id: int) -> DataFrame:
-        """Merge a batch into its ``touched`` partitions and return their new content.
-
-        Swapping a partition is not atomic, so the merged rows are first written aside. If the job stops
-        during the swap, the replayed batch finds them there and does not read the damaged table.
-        """
-        spark = self.warehouse.spark
-        staging = self._own_path("staged")
-        marker = f"{staging}/_batch_{batch_id}"
-        if not files.exists(spark, marker):
-            if self.warehouse.has(self.name):
-                rows = rows.unionByName(self.warehouse.read(self.name).where(touched))
-            write_table(keep_first(rows, self.keys, self.order), staging)
-            files.write_json(spark, marker, touched)
-        merged = spark.read.schema(rows.schema).parquet(staging)
-        self.warehouse.replace_partitions(self.name, merged.hint("rebalance", self.partition), self.partition)
-        return merged
-
-    def _own_path(self, name: str) -> str:
-        return self.warehouse.path(f"streams/{self.name}/{name}")
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows. A filter on the keys reaches the files."""
+        manifests = self._manifests(warehouse)
+        if not manifests:
+            raise InputError(f"{warehouse.root} holds no table '{self.name}'; run the stream that keeps it")
+        return self._resolve(warehouse, manifests[-1]["segments"], StructType.fromJson(manifests[-1]["schema"]))
+
+    def merge(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Append a batch's own winners. Then compact the newest segments, if they outweigh the oldest of them."""
+        manifests = self._manifests(warehouse)
+        segments = self._commit(warehouse, manifests[-1]["segments"] if manifests else [], self._winners(rows))
+        sizes = [segment["bytes"] for segment in segments]
+        for first in range(len(segments) - SEGMENTS_PER_COMPACTION + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._commit(warehouse, segments[:first], self._resolve(warehouse, segments[first:], rows.schema))
+                break
+
+    def path(self, warehouse: Warehouse, name: str) -> str:
+        return warehouse.path(f"streams/{self.name}/{name}")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.keys, [F.desc(name) if self.greatest else name for name in self.order])
+
+    def _resolve(self, warehouse: Warehouse, segments: list[dict], schema: StructType) -> DataFrame:
+        folders = (self.path(warehouse, f"segment-{segment['slot']}") for segment in segments)
+        parts = (warehouse.spark.read.schema(schema).parquet(folder) for folder in folders)
+        return self._winners(union_all(parts)).select(*schema.names)
+
+    def _commit(self, warehouse: Warehouse, kept: list[dict], rows: DataFrame) -> list[dict]:
+        """Write ``rows`` over a slot that no manifest names, and make the table that and the ``kept`` segments."""
+        manifests = self._manifests(warehouse)
+        taken = {segment["slot"] for manifest in manifests for segment in manifest["segments"]}
+        slot = next(number for number in count() if number not in taken)
+        folder = self.path(warehouse, f"segment-{slot}")
+        balanced = rows.hint("rebalance", self.partition) if self.partition else rows
+        balanced.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", self.partition)
+
+        segments = [*kept, {"slot": slot, "bytes": files.size(warehouse.spark, folder)}]
+        version = manifests[-1]["version"] + 1 if manifests else 0
+        manifest = {"version": version, "schema": rows.schema.jsonValue(), "segments": segments}
+        files.write_json(warehouse.spark, self.path(warehouse, f"manifest-{version % 2}.json"), manifest)
+        return segments
+
+    def _manifests(self, warehouse: Warehouse) -> list[dict]:
+        """Those that were written whole, the current one last."""
+        found = []
+        for turn in range(2):
+            with suppress(InputError):
+                found.append(files.read_json(warehouse.spark, self.path(warehouse, f"manifest-{turn}.json")))
+        return sorted(found, key=lambda manifest: manifest["version"])

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from areashift import cli
+from areashift.periods import PERIOD_SETTING
+from areashift.sources import files as storage
 from areashift.sources.tables import RawTables
-from areashift.sources.warehouse import Warehouse
 from areashift.streaming import census
 from areashift.streaming.upserts import Inbox
 from tests.expected import assert_same_rows, assert_same_table
@@ -27,6 +29,10 @@ def deliver(inbox, table, *files):
         write_raw(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
 
 
+def data_files(warehouse):
+    return set(Path(warehouse.root).rglob("part-*"))
+
+
 def test_live_panel_equals_the_batch_panel(spark, odd, inbox, warehouse):
     rows = pq.read_table(f"{odd.folder}/premises.parquet").to_pylist()
     random.Random(1).shuffle(rows)
@@ -34,41 +40,71 @@ def test_live_panel_equals_the_batch_panel(spark, odd, inbox, warehouse):
         deliver(inbox, "premises", *files)
         census.stream_panel(inbox, RawTables(spark, odd.folder)["activities"], warehouse).awaitTermination()
     expected = odd.sql.table("build_panel")
-    assert_same_table(warehouse.read(census.LIVE_PANEL).select(*expected.column_names), expected)
+    assert_same_table(census.LIVE_PANEL.read(warehouse).select(*expected.column_names), expected)
 
 
-def test_late_and_repeated_activities_count_once_in_their_own_month(inbox, warehouse):
+def test_late_and_repeated_activities_count_once_in_their_own_month(inbox, warehouse, caplog):
     shop = ACTIVITY | {"desc_epigrafe": "FARMACIA"}
     ignored = [ACTIVITY | {"id_local": None}, ACTIVITY | {"id_barrio_local": None}, ACTIVITY | {"fecha": "202213"}]
     deliver(inbox, "activities", ignored, [shop, shop | {"id_local": 2}, ACTIVITY | {"fecha": "202606"}])
     census.stream_venue_counts(inbox, warehouse).awaitTermination()
-    june = sorted(Path(warehouse.table_path(census.LIVE_VENUE_COUNTS), "fecha=202606").iterdir())
+    june = data_files(warehouse)
+    assert "ignored 1 rows outside" in caplog.text
 
     deliver(inbox, "activities", [ACTIVITY, ACTIVITY], [shop])
     census.stream_venue_counts(inbox, warehouse).awaitTermination()
-    counts = warehouse.read(census.LIVE_VENUE_COUNTS).select("id_barrio_local", "fecha", "premises", "venues")
+    counts = census.LIVE_VENUE_COUNTS.read(warehouse).select("id_barrio_local", "fecha", "premises", "venues")
     assert_same_rows(counts, [(101, "202301", 2, 1), (101, "202606", 1, 1)])
     assert all(path.exists() for path in june)
 
 
-def test_a_stop_during_the_swap_loses_no_record(inbox, warehouse, monkeypatch):
-    def record(local_id, month, seq, sign):
-        return PREMISES | {"id_local": local_id, "fecha": month, "seq": seq, "rotulo": sign}
+def record(local_id, month, seq, sign):
+    return PREMISES | {"id_local": local_id, "fecha": month, "seq": seq, "rotulo": sign}
+
 
-    def damage_and_stop(self, name, rows, partition):
+def latest(warehouse):
+    return census.LATEST_PREMISES.read(warehouse).select("id_local", "seq", "rotulo")
+
+
+def test_a_stop_during_the_swap_loses_no_record(inbox, warehouse, monkeypatch):
+    def damage_and_stop(spark, manifest, content):
         # The damage that a stop might leave is made up for the test.
-        for path in Path(self.table_path(name)).rglob("part-*"):
+        for path in [Path(manifest), *(data_files(warehouse) - committed)]:
             path.write_bytes(b"cut short")
         raise OSError("stopped during the swap")
 
     known = [record(1, "202305", 1, "new"), record(2, "202301", 2, "gone"), record(3, "202305", 3, "typo")]
     deliver(inbox, "premises", known)
-    census.stream_latest_premises(inbox, warehouse, buckets=1).awaitTermination()
+    census.stream_latest_premises(inbox, warehouse).awaitTermination()
+    committed = data_files(warehouse)
     deliver(inbox, "premises", [record(1, "202301", 4, "late"), record(3, "202305", 5, None)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Warehouse, "replace_partitions", damage_and_stop)
-        census.stream_latest_premises(inbox, warehouse, buckets=1).awaitTermination()
-
-    census.stream_latest_premises(inbox, warehouse, buckets=1).awaitTermination()
-    latest = warehouse.read(census.LATEST_PREMISES).select("id_local", "seq", "rotulo")
-    assert_same_rows(latest, [(1, 1, "new"), (2, 2, "gone"), (3, 5, None)])
+        patch.setattr(storage, "write_json", damage_and_stop)
+        census.stream_latest_premises(inbox, warehouse).awaitTermination()
+    assert_same_rows(latest(warehouse), [(1, 1, "new"), (2, 2, "gone"), (3, 3, "typo")])
+
+    census.stream_latest_premises(inbox, warehouse).awaitTermination()
+    assert_same_rows(latest(warehouse), [(1, 1, "new"), (2, 2, "gone"), (3, 5, None)])
+
+
+def test_small_batches_are_compacted_and_leave_a_large_table_alone(inbox, warehouse):
+    deliver(inbox, "premises", [record(n, "202301", n, "old") for n in range(20_000)])
+    census.stream_latest_premises(inbox, warehouse).awaitTermination()
+    large = data_files(warehouse)
+    deliver(inbox, "premises", *([record(n, "202302", 0, "new")] for n in range(7)))
+    census.stream_latest_premises(inbox, warehouse).awaitTermination()
+    assert large < data_files(warehouse)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(warehouse) - large) <= 2 * 7
+    assert len(latest(warehouse).inputFiles()) == len(large) + 2
+    assert_same_rows(latest(warehouse), [(n, 0, "new") if n < 7 else (n, n, "old") for n in range(20_000)])
+
+
+def test_a_stream_follows_the_period_that_it_is_given(spark, inbox, warehouse):
+    deliver(inbox, "premises", [record(1, "202606", 1, "june"), record(1, "202701", 2, "january")])
+    command = ["stream", "latest-premises", "--inbox", inbox.folder, "--warehouse", warehouse.root]
+    try:
+        assert cli.main(["--period", "soon", *command]) == 1
+        assert cli.main(["--period", "202202-202712", *command]) == 0
+    finally:
+        spark.conf.unset(PERIOD_SETTING)
+    assert_same_rows(latest(warehouse), [(1, 2, "january")])
