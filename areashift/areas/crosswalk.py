@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from areashift.functions.sql import literal, named
 from areashift.functions.text import normalize_name
-from areashift.operators.columns import union_all
+from areashift.operators.columns import drop_unfilled, union_all
 from areashift.operators.joins import attach_totals, lookup
-from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches
+from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches, most_similar
 from areashift.runtime import materialize
 
+SPELLING = ["id_barrio_local", "desc_barrio_local"]
+
 
 def match_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Each distinct ``desc_barrio_local`` of ``rows`` beside the most similar catalogue name, if it has one."""
@@ -22,7 +24,7 @@ def match_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SI
 
 def match_area_names(panel: DataFrame, matched_spellings: DataFrame) -> DataFrame:
     """The distinct census area ids and names of the panel, or of its tallies, that ``match_spellings`` matched."""
-    pairs = panel.select("id_barrio_local", "desc_barrio_local").distinct()
+    pairs = panel.select(*SPELLING).distinct()
     return lookup(pairs, matched_spellings, ["desc_barrio_local"], how="inner")
 
 
@@ -47,6 +49,35 @@ def ambiguous_ids(matches: DataFrame) -> DataFrame:
     return codes.where("codes > 1")
 
 
+def tally_spellings(panel: DataFrame) -> DataFrame:
+    """Per census area id, spelling and district: the panel's rows, its venue rows and their range of months."""
+    figures = {"first_month": "min(month)", "last_month": "max(month)"}
+    return panel.groupBy(*SPELLING, "id_distrito_local").agg(
+        *named(panel_rows="count(*)", venue_rows="count_if(es_hosteleria)", **figures)
+    )
+
+
+def unmatched_spellings(
+    tallies: DataFrame, matches: DataFrame, crosswalk: DataFrame, catalogue: DataFrame
+) -> DataFrame:
+    """The spellings without a match, how their id is mapped nonetheless, and the closest name of their districts."""
+    unmatched = tallies.join(matches, SPELLING, "left_anti")
+    entries = drop_unfilled(catalogue, ["cod_bar", "nombre"]).select(
+        *named(id_distrito_local="coddis", code="cod_bar"), normalize_name("nombre").alias("matched_name")
+    )
+    sought = unmatched.withColumn("name", normalize_name("desc_barrio_local"))
+    suggestions = most_similar(sought.join(entries.distinct(), "id_distrito_local"), SPELLING).selectExpr(
+        *SPELLING, "code AS suggested_code", "matched_name AS suggested_name", "similarity"
+    )
+    sums = {name: f"sum({name})" for name in ("panel_rows", "venue_rows")}
+    totals = unmatched.groupBy(*SPELLING).agg(
+        *named(**sums, first_month="min(first_month)", last_month="max(last_month)")
+    )
+    status = "CASE WHEN cod_bar IS NULL THEN 'unmapped' WHEN origin = 'manual' THEN 'manual' ELSE 'other_spelling' END"
+    mapped = lookup(totals, crosswalk, ["id_barrio_local"]).selectExpr("* EXCEPT (origin)", f"{status} AS status")
+    return mapped.join(suggestions, SPELLING, "left")
+
+
 def to_areas(
     totals: DataFrame, crosswalk: DataFrame, census_id: str = "id_barrio_local", how: str = "inner"
 ) -> DataFrame:

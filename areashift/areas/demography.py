@@ -1,5 +1,7 @@
 """The population register: cleaning it, totalling it, and each area's age structure and diversity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from areashift.areas.crosswalk import to_areas
@@ -36,12 +38,12 @@ def clean_population(register: DataFrame) -> DataFrame:
     return placed.drop("fx_carga", "fx_datos_ini", "fx_datos_fin")
 
 
-def tally_population(population: DataFrame) -> DataFrame:
+def tally_population(population: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The sums behind the demographic features, per census area. A sum with a null term counts as 0."""
     rows = population.withColumns(
         {"age": parse_age("cod_edad_int"), **formulas(people=f"coalesce({' + '.join(NATIVES + FOREIGNERS)}, 0)")}
     )
-    return rows.groupBy("cod_dist_barrio").agg(
+    return rows.groupBy("cod_dist_barrio", *by).agg(
         *named(
             people="sum(people)",
             foreigners=f"sum(coalesce({' + '.join(FOREIGNERS)}, 0))",

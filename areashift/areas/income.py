@@ -22,6 +22,7 @@ HIGH_ABOVE = 35
 MEDIUM_ABOVE = 25
 LOW_INCOME_PCT = {"High": 10.0, "Medium": 25.0, "Low": 40.0}
 
+DISTRICT_NUMBER = "try_cast(regexp_extract(distritos, 'distrito ([0-9]+)') AS bigint)"
 COLUMNS = ["income_mean", "income_median", "income_change", "income_band", "inequality", "pct_low_income"]
 
 
@@ -45,21 +46,24 @@ def in_city(city: str = CITY_NAME) -> Column:
 def clean_income(
     indicators: DataFrame, years: IncomeYears = STUDY_YEARS, city: str = CITY_NAME, city_code: str = CITY_CODE
 ) -> DataFrame:
-    """The mean ``total`` per district of the city, indicator and year, with the published year carried on.
+    """``mean_income`` from the first year on, with the published year carried on."""
+    means = mean_income(indicators.where(f"periodo >= {years.first}"), city, city_code)
+    return carry_forward(means, ["distritos", "indicador"], "periodo", years.published, years.last)
+
+
+def mean_income(indicators: DataFrame, city: str = CITY_NAME, city_code: str = CITY_CODE) -> DataFrame:
+    """The mean ``total`` per district of the city, indicator and year.
 
     The source's thousands point is read as a decimal point. Section and district rows count alike.
     """
-    series = ["distritos", "indicador"]
-    means = (
-        indicators.where(
-            f"startswith(distritos, {literal(city_code)}) AND indicador IS NOT NULL AND periodo >= {years.first}"
-        )
+    return (
+        indicators.where(f"startswith(distritos, {literal(city_code)})")
+        .where("indicador IS NOT NULL AND periodo IS NOT NULL")
         .where(in_city(city))
-        .groupBy(*series, "periodo")
+        .groupBy("distritos", "indicador", "periodo")
         .agg(F.avg(parse_number("total")).alias("total"))
         .where("total IS NOT NULL")
     )
-    return carry_forward(means, series, "periodo", years.published, years.last)
 
 
 def district_income(income: DataFrame, years: IncomeYears = STUDY_YEARS) -> DataFrame:
@@ -71,8 +75,7 @@ def district_income(income: DataFrame, years: IncomeYears = STUDY_YEARS) -> Data
     def total(indicator: str, year: int) -> str:
         return f"min_by(total, if(indicador = {literal(indicator)} AND periodo = {year}, distritos, NULL))"
 
-    number = "try_cast(regexp_extract(distritos, 'distrito ([0-9]+)') AS bigint)"
-    return income.groupBy(*named(district_id=number)).agg(
+    return income.groupBy(*named(district_id=DISTRICT_NUMBER)).agg(
         *named(
             has_published=f"bool_or(periodo = {years.published})",
             has_last=f"bool_or(periodo = {years.last})",

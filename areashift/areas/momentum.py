@@ -117,3 +117,13 @@ def growth_extremes(areas: DataFrame, k: int = 5) -> DataFrame:
         )
         for name, order in orders.items()
     )
+
+
+def with_series(
+    areas: DataFrame, counts: DataFrame, census: DataFrame, calendar: Calendar = STUDY_CALENDAR
+) -> DataFrame:
+    """Each area row once per ``month``, with its ``venues``: 0 if it had none, null if ``census`` lacks the month."""
+    series = fill_series(areas.select("area_id").distinct(), counts, calendar).select("area_id", "month", "venues")
+    surveyed = census.selectExpr("month", "true AS surveyed").distinct()
+    dated = areas.join(series, "area_id").join(F.broadcast(surveyed), "month", "left")
+    return dated.selectExpr(*areas.columns, "month", "if(surveyed, venues, NULL) AS venues")

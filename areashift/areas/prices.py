@@ -15,6 +15,9 @@ from areashift.operators.ordering import keep_first, number_rows, top_k
 from areashift.operators.percentiles import exact_percentiles
 from areashift.runtime import materialize
 
+# A district has few areas, so narrow signatures, of which a name has few, tell them apart well enough.
+DISTRICT_SIGNATURE_WIDTH = 4
+
 
 def clean_prices(history: DataFrame) -> DataFrame:
     """The district history without its source metadata, and with null for NaN."""
@@ -64,7 +67,7 @@ def match_registry(areas: DataFrame, registry: DataFrame, threshold: float = SIM
     entries = drop_unfilled(_registry_entries(registry), ["price_m2"])
     entries = entries.withColumn("name", normalize_name("registry_name"))
     catalogue = areas.withColumn("name", normalize_name("area_name")).withColumnRenamed("area_id", "code")
-    matches = best_matches(entries, catalogue, within=["district"], threshold=threshold)
+    matches = best_matches(entries, catalogue, ["district"], threshold, DISTRICT_SIGNATURE_WIDTH)
     picks = lookup(entries, matches, ["district", "name"], how="inner")
     return keep_first(picks, ["code"], [F.desc("similarity"), "registry_seq"]).selectExpr(
         "code AS area_id", "registry_seq", "registry_name", "similarity", "price_m2"

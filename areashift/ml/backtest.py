@@ -1,7 +1,7 @@
 """Would the model, run at an earlier month, have flagged the areas that went on to gentrify?
 
 The forecast uses only what was known at the end of the cut-off month: census rows that had been loaded,
-a crosswalk made from them, income that had been published, prices up to that year, and the fixed map.
+a crosswalk made from them, income and prices that had been published, and the fixed map.
 The population register, the registry's prices and the label overrides all date from later and stay out.
 
 The outcome owes nothing to the label rule. An area has gentrified if, in the following year, its venues
@@ -24,6 +24,7 @@ from areashift.areas.prices import clean_prices, latest_prices
 from areashift.census.panel import build_panel, tally_panel
 from areashift.census.snapshots import Census
 from areashift.functions.bands import outcome, prediction
+from areashift.functions.parsing import parse_date
 from areashift.functions.sql import formulas, literal, named
 from areashift.ml.classifiers import STANDARD_RECIPE, Recipe
 from areashift.ml.metrics import area_under_roc, confusion
@@ -69,7 +70,8 @@ def features_as_of(raw: RawTables, areas: DataFrame, area_tallies: DataFrame, kn
     published = min(known.last.year - INCOME_LAG_YEARS, STUDY_YEARS.published)
     years = IncomeYears(first=published - 1, published=published, last=published)
     income = clean_income(raw["income_indicators"].where(f"periodo <= {published}"), years)
-    prices = latest_prices(clean_prices(raw["district_prices"]).where(f"anio <= {known.last.year}"))
+    dated = raw["district_prices"].where(parse_date("fecha_actualizacion") < add_months(known.last, 1))
+    prices = latest_prices(clean_prices(dated))
     table = (
         areas.transform(momentum.with_momentum, area_tallies, known)
         .transform(with_geography, area_tallies)

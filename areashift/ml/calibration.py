@@ -3,7 +3,6 @@
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
@@ -14,11 +13,6 @@ from areashift.functions.sql import literal, quoted
 from areashift.runtime import materialize
 
 
-def expit(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 @dataclass(frozen=True)
 class Sigmoid:
     """``1 / (1 + exp(-(slope * score + intercept)))``."""
@@ -26,11 +20,11 @@ class Sigmoid:
     slope: float
     intercept: float
 
-    def apply(self, scores: np.ndarray) -> np.ndarray:
-        return expit(self.slope * scores + self.intercept)
+    def formula(self, score: str) -> str:
+        return f"1 / (1 + exp(-({literal(self.slope)} * ({score}) + {literal(self.intercept)})))"
 
     def of(self, score: str) -> Column:
-        return F.expr(f"1 / (1 + exp(-({literal(self.slope)} * {quoted(score)} + {literal(self.intercept)})))")
+        return F.expr(self.formula(quoted(score)))
 
 
 def fit_sigmoid(scored: DataFrame, score: str) -> Sigmoid:

@@ -1,24 +1,28 @@
-"""Classifiers that Spark ML fits across the cluster. A fitted one is plain data that scores Arrow batches."""
+"""Spark ML classifiers. Each fitted one reads the vector ``inputs`` and adds its probability under its name."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param.shared import HasProbabilityCol
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from areashift.functions.text import sentence_label
-from areashift.ml.calibration import expit
-from areashift.ml.examples import Examples, as_matrix
+from areashift.ml.examples import Examples
 from areashift.ml.sampling import SEED, balanced_weight
-from areashift.ml.trees import Tree, export_trees, sum_of_leaves
 from areashift.operators.ordering import top_k
 from areashift.runtime import small_table
 
+# Weights that are multiples of this add up exactly, in whatever order tasks finish.
+WEIGHT_STEP = 2**-16
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -40,90 +44,74 @@ class Recipe:
 STANDARD_RECIPE = Recipe()
 
 
-def per_batch(function: Callable[[np.ndarray], np.ndarray], z: Column | str = "z") -> Column:
-    """A column that applies a function of z-scores, such as a model's ``probabilities``, batch by batch."""
-
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.array(function(as_matrix(batch)))
-
-    return F.arrow_udf(apply, DoubleType())(z)
-
-
-@dataclass(frozen=True)
-class Logistic:
-    weights: np.ndarray
-    intercept: float
-
-    @classmethod
-    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Logistic":
-        """The baseline: a logistic regression with an L2 penalty that spares the intercept."""
-        negatives, positives = examples.sizes
-        if not (negatives and positives):
-            return cls(np.zeros(len(examples.rows.first().z)), np.inf if positives else -np.inf)
-        model = LogisticRegression(
-            featuresCol="inputs",
-            regParam=1 / (recipe.c * examples.size),
-            standardization=False,
-            maxIter=recipe.logistic_iterations,
-            tol=1e-10,
-        ).fit(examples.rows)
-        return cls(model.coefficients.toArray(), model.intercept)
-
-    def probabilities(self, z: np.ndarray) -> np.ndarray:
-        return expit(z @ self.weights + self.intercept)
-
-
-@dataclass(frozen=True)
-class Forest:
-    trees: list[Tree]
-    importances: np.ndarray
-
-    @classmethod
-    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Forest":
-        """A random forest in which both labels weigh the same. Two areas per leaf mean four per split.
-
-        For a 0/1 label, variance is half the Gini impurity, so regression trees make the splits that
-        classification trees would, and their leaves hold the probability.
-        """
-        model = RandomForestRegressor(
-            featuresCol="inputs",
-            weightCol="weight",
-            numTrees=recipe.forest_trees,
-            maxDepth=recipe.forest_depth,
-            maxBins=recipe.split_candidates,
-            minInstancesPerNode=2,
-            featureSubsetStrategy="sqrt",
-            seed=recipe.seed,
-        ).fit(examples.rows.withColumn("weight", balanced_weight(examples.sizes)))
-        return cls(export_trees(model), model.featureImportances.toArray())
-
-    def probabilities(self, z: np.ndarray) -> np.ndarray:
-        return np.clip(sum_of_leaves(self.trees, z) / len(self.trees), 0, 1)
-
-    def top_features(self, spark: SparkSession, features: Sequence[str], k: int) -> DataFrame:
-        """The ``k`` features with the largest share of the impurity decrease."""
-        shares = small_table(spark, zip(features, self.importances.tolist()), "feature string, importance double")
-        ranked = top_k(shares, [F.desc("importance"), "feature"], k)
-        return ranked.select("position", "feature", sentence_label("feature").alias("feature_label"), "importance")
-
-
-@dataclass(frozen=True)
-class Boosting:
-    trees: list[Tree]
+class PositiveShare(Transformer, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns a model's output, class probabilities or a mean of labels, into the probability of label 1."""
 
     @classmethod
-    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Boosting":
-        """Gradient-boosted trees with log loss."""
-        model = GBTClassifier(
-            featuresCol="inputs",
-            maxIter=recipe.boosting_trees,
-            maxDepth=recipe.boosting_depth,
-            maxBins=recipe.split_candidates,
-            stepSize=recipe.learning_rate,
-            seed=recipe.seed,
-        ).fit(examples.rows)
-        return cls(export_trees(model))
-
-    def probabilities(self, z: np.ndarray) -> np.ndarray:
-        """Spark's boosted trees add up to half the log odds."""
-        return expit(2 * sum_of_leaves(self.trees, z))
+    def after(cls, model: Transformer, column: str) -> PipelineModel:
+        return PipelineModel([model, cls()._set(probabilityCol=column)])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        name = self.getProbabilityCol()
+        value = vector_to_array(name)[1] if isinstance(dataset.schema[name].dataType, VectorUDT) else F.col(name)
+        return dataset.withColumn(name, F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)))
+
+
+def fit_logistic(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> Transformer:
+    """The baseline, ``logistic``: a logistic regression with an L2 penalty that spares the intercept."""
+    if not all(examples.sizes):
+        return SQLTransformer(statement=f"SELECT *, double({examples.sizes[1] > 0}) AS logistic FROM __THIS__")
+    model = LogisticRegression(
+        featuresCol="inputs",
+        probabilityCol="logistic",
+        regParam=1 / (recipe.c * examples.size),
+        standardization=False,
+        maxIter=recipe.logistic_iterations,
+        tol=1e-10,
+    ).fit(examples.rows)
+    # The training summary would travel with every task. It holds the session, which is not always serializable.
+    model._java_obj.setSummary(examples.rows.sparkSession._jvm.scala.Option.empty())
+    return PositiveShare.after(model.setRawPredictionCol("").setPredictionCol(""), "logistic")
+
+
+def fit_forest(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> PipelineModel:
+    """A random ``forest`` in which both labels weigh the same. Two areas per leaf mean four per split.
+
+    For a 0/1 label, variance is half the Gini impurity, so regression trees make the splits that
+    classification trees would, and their leaves hold the probability.
+    """
+    weight = F.round(balanced_weight(examples.sizes) / WEIGHT_STEP) * WEIGHT_STEP
+    model = RandomForestRegressor(
+        featuresCol="inputs",
+        predictionCol="forest",
+        weightCol="weight",
+        numTrees=recipe.forest_trees,
+        maxDepth=recipe.forest_depth,
+        maxBins=recipe.split_candidates,
+        minInstancesPerNode=2,
+        featureSubsetStrategy="sqrt",
+        seed=recipe.seed,
+    ).fit(examples.rows.withColumn("weight", weight))
+    return PositiveShare.after(model, "forest")
+
+
+def fit_boosting(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> PipelineModel:
+    """Gradient ``boosting`` of trees with log loss."""
+    model = GBTClassifier(
+        featuresCol="inputs",
+        maxIter=recipe.boosting_trees,
+        maxDepth=recipe.boosting_depth,
+        maxBins=recipe.split_candidates,
+        stepSize=recipe.learning_rate,
+        seed=recipe.seed,
+    ).fit(examples.rows)
+    scorer = model.setProbabilityCol("boosting").setRawPredictionCol("").setPredictionCol("")
+    return PositiveShare.after(scorer, "boosting")
+
+
+def top_features(spark: SparkSession, forest: PipelineModel, features: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` features with the largest share of a fitted forest's impurity decrease."""
+    importances = forest.stages[0].featureImportances.toArray().tolist()
+    shares = small_table(spark, zip(features, importances), "feature string, importance double")
+    ranked = top_k(shares, [F.desc("importance"), "feature"], k)
+    return ranked.select("position", "feature", sentence_label("feature").alias("feature_label"), "importance")

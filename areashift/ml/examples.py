@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from areashift.errors import InputError
 from areashift.ml.sampling import label_sizes
@@ -19,16 +19,16 @@ ROWS_PER_PARTITION = 25_000
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def model_input(scaler: Scaler) -> Column:
-    """The z-scores as classifiers see them.
+def with_model_inputs(table: DataFrame, scaler: Scaler) -> DataFrame:
+    """Add the z-scores of filled features as classifiers see them: the array ``z`` and the vector ``inputs``.
 
     Single precision hides the last bits, which vary with the order in which Spark adds up sums.
     """
-    return scaler.z().cast("array<float>")
+    return table.withColumn("z", scaler.z().cast("array<float>")).withColumn("inputs", array_to_vector("z"))
 
 
 def as_matrix(batch: pa.Array) -> np.ndarray:
-    """An Arrow batch of ``model_input`` arrays as one row of doubles per area."""
+    """An Arrow batch of ``z`` arrays as one row of doubles per area."""
     return batch.flatten().to_numpy().reshape(len(batch), -1).astype(float)
 
 
@@ -50,8 +50,7 @@ class Examples:
         if not sum(sizes):
             raise InputError("there are no areas to learn from")
         rows = (
-            table.withColumn("z", model_input(scaler))
-            .withColumn("inputs", array_to_vector("z"))
+            with_model_inputs(table, scaler)
             .drop(*scaler.features)
             .repartition(math.ceil(sum(sizes) / ROWS_PER_PARTITION), "area_id")
             .sortWithinPartitions("area_id")

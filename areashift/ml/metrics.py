@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areashift.functions.bands import POSITIVE_FROM, outcome
@@ -54,10 +54,15 @@ def area_under_roc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> Dat
     return _roc_totals(_roc_points(scored, score, by), by).select(*by, "auc")
 
 
-def reliability(scored: DataFrame, probability: str, by: Sequence[str] = (), bins: int = RELIABILITY_BINS) -> DataFrame:
-    """Mean probability against the share of positives, in equal bins that include their upper edge."""
+def reliability_bin(probability: str, bins: int = RELIABILITY_BINS) -> Column:
+    """The number, from 1, of the probability's bin among equal ones that include their upper edge."""
     passed = (f"int({quoted(probability)} > {literal(edge / bins)})" for edge in range(1, bins))
-    return scored.groupBy(*by, *named(bin=" + ".join(["1", *passed]))).agg(
+    return F.expr(" + ".join(["1", *passed]))
+
+
+def reliability(scored: DataFrame, probability: str, by: Sequence[str] = (), bins: int = RELIABILITY_BINS) -> DataFrame:
+    """Mean probability against the share of positives, per ``reliability_bin``."""
+    return scored.groupBy(*by, reliability_bin(probability, bins).alias("bin")).agg(
         *named(areas="count(*)", mean_probability=f"avg({quoted(probability)})", positive_rate="avg(label)")
     )
 

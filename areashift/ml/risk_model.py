@@ -1,46 +1,37 @@
 """The risk model: the mean of three calibrated soft votes of an SVM, a forest and boosted trees."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields, is_dataclass
-from typing import Any, get_args, get_origin
+from dataclasses import asdict, dataclass
 
-import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
-from areashift.ml.calibration import Sigmoid, fit_sigmoid
-from areashift.ml.classifiers import STANDARD_RECIPE, Boosting, Forest, Recipe, per_batch
-from areashift.ml.examples import Examples, model_input
+from areashift.ml.calibration import fit_sigmoid
+from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, fit_boosting, fit_forest
+from areashift.ml.examples import Examples, with_model_inputs
 from areashift.ml.sampling import FOLDS, with_folds
 from areashift.ml.scaling import Scaler, fill_features
-from areashift.ml.svm import KernelSvm
+from areashift.ml.svm import fit_svm
 from areashift.runtime import map_concurrently
 from areashift.sources import files
 
+VOTE = "(svm + forest + boosting) / 3"
 
-@dataclass(frozen=True)
-class Ensemble:
-    """Three classifiers whose probabilities are averaged."""
-
-    svm: KernelSvm
-    forest: Forest
-    boosting: Boosting
-
-    @classmethod
-    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "Ensemble":
-        kinds = (KernelSvm, Forest, Boosting)
-        return cls(*map_concurrently(examples.rows.sparkSession, lambda kind: kind.fit(examples, recipe), kinds))
 
-    def probabilities(self, z: np.ndarray) -> np.ndarray:
-        return np.mean([voter.probabilities(z) for voter in (self.svm, self.forest, self.boosting)], axis=0)
+def fit_voters(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> PipelineModel:
+    """The three classifiers whose probabilities make the ``VOTE``, fitted side by side."""
+    fits = (fit_svm, fit_forest, fit_boosting)
+    svm, forest, boosting = map_concurrently(examples.rows.sparkSession, lambda fit: fit(examples, recipe), fits)
+    return PipelineModel([svm, *forest.stages, *boosting.stages])
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The scaling, and per fold an ensemble fitted without that fold and a sigmoid fitted on it."""
+    """The scaling, and per fold a Spark ML pipeline of voters fitted without that fold and a sigmoid fitted on it."""
 
     scaler: Scaler
-    ensembles: list[Ensemble]
-    sigmoids: list[Sigmoid]
+    members: list[PipelineModel]
 
     @property
     def features(self) -> list[str]:
@@ -55,36 +46,37 @@ class RiskModel:
         scaler = Scaler.fit(table, features)
         examples = Examples.of(with_folds(table, folds, recipe.seed), scaler)
 
-        def fit_fold(fold: int) -> tuple[Ensemble, Sigmoid]:
-            ensemble = Ensemble.fit(examples.without_fold(fold), recipe)
-            votes = examples.rows.where(f"fold = {fold}").withColumn("vote", per_batch(ensemble.probabilities))
-            return ensemble, fit_sigmoid(votes, "vote")
+        def fit_fold(fold: int) -> PipelineModel:
+            voters = fit_voters(examples.without_fold(fold), recipe)
+            votes = voters.transform(examples.rows.where(f"fold = {fold}")).selectExpr("label", f"{VOTE} AS vote")
+            calibrated = f"SELECT *, {fit_sigmoid(votes, 'vote').formula(VOTE)} AS calibrated FROM __THIS__"
+            return PipelineModel([*voters.stages, SQLTransformer(statement=calibrated)])
 
-        ensembles, sigmoids = zip(*map_concurrently(table.sparkSession, fit_fold, range(folds)))
-        return cls(scaler, list(ensembles), list(sigmoids))
-
-    def probabilities(self, z: np.ndarray) -> np.ndarray:
-        pairs = zip(self.ensembles, self.sigmoids)
-        return np.mean([sigmoid.apply(ensemble.probabilities(z)) for ensemble, sigmoid in pairs], axis=0)
+        examples.rows.persist()
+        try:
+            return cls(scaler, map_concurrently(table.sparkSession, fit_fold, range(folds)))
+        finally:
+            examples.rows.unpersist()
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability``. Features are picked by name and filled; nothing is refitted or shuffled."""
-        filled = fill_features(table, self.features)
-        return filled.withColumn("probability", per_batch(self.probabilities, model_input(self.scaler)))
+        filled = fill_features(table, self.features).drop("probability").selectExpr("*", "struct(*) AS _row")
+        votes = with_model_inputs(filled, self.scaler).selectExpr("_row", "z", "inputs", "0D AS total")
+        for member in self.members:
+            votes = member.transform(votes).selectExpr("_row", "z", "inputs", "total + calibrated AS total")
+        return votes.selectExpr("_row.*", f"total / {len(self.members)} AS probability")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write scaling, feature order and all classifiers as one JSON document, whose size is bounded."""
-        files.write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each member in Spark ML's own format, and beside them the scaling with the feature order."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        return _revive(cls, files.read_json(spark, path))
+        def save_member(fold: int) -> None:
+            self.members[fold].write().overwrite().save(f"{folder}/member_{fold}")
 
+        map_concurrently(spark, save_member, range(len(self.members)))
+        files.write_json(spark, f"{folder}/scaling.json", {"members": len(self.members), **asdict(self.scaler)})
 
-def _revive(kind: type, saved: Any) -> Any:
-    """Undo ``asdict`` and the trip through JSON, following the declared types of the fields."""
-    if is_dataclass(kind):
-        return kind(**{field.name: _revive(field.type, saved[field.name]) for field in fields(kind)})
-    if get_origin(kind) is list:
-        return [_revive(get_args(kind)[0], item) for item in saved]
-    return np.array(saved) if kind is np.ndarray else saved
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
+        saved = files.read_json(spark, f"{folder}/scaling.json")
+        members = [f"{folder}/member_{fold}" for fold in range(saved.pop("members"))]
+        return cls(Scaler(**saved), map_concurrently(spark, PipelineModel.load, members))

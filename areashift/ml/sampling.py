@@ -14,6 +14,7 @@ from areashift.ml.scaling import Scaler
 from areashift.operators.joins import lookup
 from areashift.operators.neighbours import nearest_neighbours
 from areashift.operators.ordering import number_rows
+from areashift.runtime import materialize
 
 SEED = 42
 FOLDS = 3
@@ -70,12 +71,10 @@ def oversample(
         .withColumn("vector", Scaler.fit(table, features).z())
         .selectExpr("area_id", "label", "vector", f"array({identifiers(features)}) AS point")
     )
-    neighbours = nearest_neighbours(rare.withColumnRenamed("area_id", "id"), k)
-    segments = (
-        number_rows(rare.drop("vector"), shuffled(seed), position="turn")
-        .join(neighbours.withColumnRenamed("id", "area_id"), "area_id")
-        .join(rare.selectExpr("area_id AS neighbour_id", "point AS other_point"), "neighbour_id")
-    )
+    bases = materialize(number_rows(rare, shuffled(seed), position="turn").where(f"turn <= {needed}"))
+    candidates, drawn = (rows.withColumnRenamed("area_id", "id") for rows in (rare, bases))
+    pairs = bases.join(nearest_neighbours(candidates, k, of=drawn).withColumnRenamed("id", "area_id"), "area_id")
+    segments = lookup(pairs, rare.selectExpr("area_id AS neighbour_id", "point AS other_point"), ["neighbour_id"])
     draws = table.sparkSession.range(needed).selectExpr(
         "id + 1 AS sample_no",
         f"id % {max(rare_size, 1)} + 1 AS turn",

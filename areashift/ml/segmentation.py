@@ -10,10 +10,12 @@ from areashift.ml.examples import Examples
 from areashift.ml.sampling import SEED
 from areashift.ml.scaling import Scaler
 from areashift.operators.imputation import impute_median
+from areashift.operators.neighbours import approximate_neighbours
 from areashift.runtime import materialize, small_table
 
 GROWTH_FEATURES = ("annual_growth", "acceleration", "income_change")
 SEGMENTS = ("high", "medium", "low")
+SIMILAR_AREAS = 5
 
 
 def segment_areas(
@@ -56,3 +58,9 @@ def _fit_means(rows: DataFrame, k: int, seed: int) -> KMeansModel:
     """
     learner = KMeans(k=k, seed=seed, initSteps=k, solver="row", maxIter=300, tol=1e-9)
     return learner.setFeaturesCol("inputs").setPredictionCol("cluster").fit(rows)
+
+
+def similar_areas(table: DataFrame, features: Sequence[str], k: int = SIMILAR_AREAS) -> DataFrame:
+    """Each area's ``k`` approximate neighbours by Euclidean distance over the z-scores of filled features."""
+    points = table.withColumn("vector", Scaler.fit(table, features).z()).withColumnRenamed("area_id", "id")
+    return approximate_neighbours(points, k).selectExpr("id AS area_id", "position", "neighbour_id", "distance")

@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import product
-from typing import NamedTuple, Protocol
+from typing import Literal, NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +21,6 @@ from areashift.runtime import materialize, small_table
 
 BACKGROUND_AREAS = 50
 ORDER_PAIRS = 50
-MAX_EXACT_FEATURES = 8
 MAX_TRIALS = 100_000
 TRIAL_ROWS_PER_TASK = 2_000_000
 
@@ -49,16 +48,17 @@ Trials = dict[tuple[float | None, ...], np.ndarray]
 def shapley_values(
     table: DataFrame,
     model: Model,
+    method: Literal["exact", "sampled"],
     background_areas: int = BACKGROUND_AREAS,
     order_pairs: int = ORDER_PAIRS,
     seed: int = SEED,
 ) -> DataFrame:
     """Split each area's probability, minus that of the background, into one contribution per feature.
 
-    The background is the areas with the lowest ids. Up to ``MAX_EXACT_FEATURES`` the values are exact.
-    Beyond, the background areas evenly share at least ``order_pairs`` random orders of the features, each
-    with its reverse (Mitchell et al., 2022), which is exact for interactions of two features. Either way
-    an area's contributions add up exactly.
+    The background is the areas with the lowest ids. The 'exact' method tries every subset of the features,
+    and fails if those are too many. With 'sampled', the background areas evenly share at least ``order_pairs``
+    random orders of the features, each with its reverse (Mitchell et al., 2022), which is exact for
+    interactions of two features. Either way an area's contributions add up exactly.
 
     Returns:
         ``area_id``, ``feature``, ``feature_value``, ``contribution``, ``probability`` and ``base_value``.
@@ -69,7 +69,7 @@ def shapley_values(
     background = areas.orderBy("area_id").limit(background_areas).collect()
     base_value = float(np.mean([area.probability for area in background])) if background else None
 
-    trials = _plan_trials([[area[name] for name in features] for area in background], order_pairs, seed)
+    trials = _plan_trials([[area[name] for name in features] for area in background], method, order_pairs, seed)
     cells = ", ".join(f"{literal(name)}, {quoted(name)}, contributions[{slot}]" for slot, name in enumerate(features))
     return areas.join(materialize(_run_trials(areas, model, trials)), "area_id").selectExpr(
         "area_id",
@@ -79,18 +79,20 @@ def shapley_values(
     )
 
 
-def _plan_trials(background: Sequence[Sequence[float]], order_pairs: int, seed: int) -> Trials:
+def _plan_trials(background: Sequence[Sequence[float]], method: str, order_pairs: int, seed: int) -> Trials:
     random = np.random.default_rng(seed)
     trials = defaultdict(float)
     for values in background:
-        if len(values) <= MAX_EXACT_FEATURES:
+        if method == "exact":
             coalitions = _all_subsets(len(values))
-        else:
+        elif method == "sampled":
             coalitions = _walks(len(values), math.ceil(order_pairs / len(background)), random)
+        else:
+            raise ValueError(f"'{method}' is neither 'exact' nor 'sampled'")
         for own, weights in coalitions:
             trials[tuple(None if kept else value for value, kept in zip(values, own))] += weights / len(background)
-    if len(trials) > MAX_TRIALS:
-        raise ValueError(f"{len(trials)} trials per area are too many; use a smaller background or fewer orders")
+            if len(trials) > MAX_TRIALS:
+                raise ValueError(f"over {MAX_TRIALS} trials per area; use a smaller background or sample fewer orders")
     return trials
 
 

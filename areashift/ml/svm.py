@@ -5,17 +5,21 @@ Seeger, 2001) instead describes each area by its kernel values against a fixed n
 coordinates where Spark's linear SVM solves the same problem. With as many landmarks as areas it is exact.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from areashift.ml.calibration import Sigmoid, fit_sigmoid
-from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, per_batch
+from areashift.ml.classifiers import STANDARD_RECIPE, Recipe
 from areashift.ml.examples import Examples, as_matrix
 from areashift.ml.sampling import shuffled
 
@@ -23,6 +27,8 @@ from areashift.ml.sampling import shuffled
 RANK_TOLERANCE = 1e-10
 # The kernel values of this many rows fit the processor's cache.
 BLOCK_ROWS = 512
+# The last bits of a matrix product depend on a row's place in its block.
+MARGIN_DECIMALS = 10
 
 
 @dataclass(frozen=True)
@@ -53,35 +59,48 @@ class Kernel:
         return (directions[:, real] / np.sqrt(strengths[real])) @ directions[:, real].T
 
 
-@dataclass(frozen=True)
-class KernelSvm:
-    kernel: Kernel
-    weights: np.ndarray
-    intercept: float
-    sigmoid: Sigmoid = Sigmoid(slope=1.0, intercept=0.0)
+class KernelSvmModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Reads the array ``z``, and adds the ``margin``, which is higher towards label 1, and the probability ``svm``."""
 
-    @classmethod
-    def fit(cls, examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> "KernelSvm":
-        """Fit the classifier to all examples, and a sigmoid that turns its margins into probabilities."""
-        kernel = Kernel.fit(examples, recipe)
-        whitening = kernel.whitening()
-
-        @F.arrow_udf(ArrayType(DoubleType()))
-        def coordinates(batch: pa.Array) -> pa.Array:
-            matrix = kernel.values(as_matrix(batch)) @ whitening
-            return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
-
-        linear = LinearSVC(
-            regParam=1 / (recipe.c * examples.size), standardization=False, tol=recipe.svm_tolerance
-        ).fit(examples.rows.withColumn("features", array_to_vector(coordinates("z"))))
-        machine = cls(kernel, whitening @ linear.coefficients.toArray(), linear.intercept)
-        margins = examples.rows.withColumn("margin", per_batch(machine.margins))
-        return replace(machine, sigmoid=fit_sigmoid(margins, "margin"))
-
-    def margins(self, z: np.ndarray) -> np.ndarray:
-        """The decision values, higher towards label 1."""
-        blocks = np.array_split(z, 1 + len(z) // BLOCK_ROWS)
-        return np.concatenate([self.kernel.values(block) @ self.weights for block in blocks]) + self.intercept
-
-    def probabilities(self, z: np.ndarray) -> np.ndarray:
-        return self.sigmoid.apply(self.margins(z))
+    gamma = Param(Params._dummy(), "gamma", "the width of the kernel")
+    landmarks = Param(Params._dummy(), "landmarks", "the z-scores of the landmarks")
+    weights = Param(Params._dummy(), "weights", "the weight of each landmark's kernel value")
+    intercept = Param(Params._dummy(), "intercept", "the margin far from all landmarks")
+    sigmoid = Param(Params._dummy(), "sigmoid", "the slope and intercept that make a probability of the margin")
+
+    def with_margin(self, dataset: DataFrame) -> DataFrame:
+        kernel = Kernel(self.getOrDefault("gamma"), np.array(self.getOrDefault("landmarks")))
+        weights, intercept = np.array(self.getOrDefault("weights")), self.getOrDefault("intercept")
+
+        @F.arrow_udf(DoubleType())
+        def margins(batch: pa.Array) -> pa.Array:
+            blocks = np.array_split(as_matrix(batch), 1 + len(batch) // BLOCK_ROWS)
+            sums = np.concatenate([kernel.values(block) @ weights for block in blocks])
+            return pa.array(np.round(sums + intercept, MARGIN_DECIMALS))
+
+        return dataset.withColumn("margin", margins("z"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.with_margin(dataset).withColumn("svm", Sigmoid(*self.getOrDefault("sigmoid")).of("margin"))
+
+
+def fit_svm(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> KernelSvmModel:
+    """Fit the classifier to all examples, and a sigmoid that turns its margins into probabilities."""
+    kernel = Kernel.fit(examples, recipe)
+    whitening = kernel.whitening()
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def coordinates(batch: pa.Array) -> pa.Array:
+        matrix = kernel.values(as_matrix(batch)) @ whitening
+        return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+    linear = LinearSVC(regParam=1 / (recipe.c * examples.size), standardization=False, tol=recipe.svm_tolerance).fit(
+        examples.rows.withColumn("features", array_to_vector(coordinates("z")))
+    )
+    machine = KernelSvmModel()._set(
+        gamma=kernel.gamma,
+        landmarks=kernel.landmarks.tolist(),
+        weights=(whitening @ linear.coefficients.toArray()).tolist(),
+        intercept=linear.intercept,
+    )
+    return machine._set(sigmoid=astuple(fit_sigmoid(machine.with_margin(examples.rows), "margin")))

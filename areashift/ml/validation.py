@@ -1,21 +1,20 @@
 """Testing models on areas they have not seen. Neither scaling nor fitting ever sees the rows it scores."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from areashift.functions.bands import outcome
 from areashift.functions.sql import formulas, literal, named
-from areashift.ml.calibration import fit_sigmoid
-from areashift.ml.classifiers import STANDARD_RECIPE, Logistic, Recipe, per_batch
-from areashift.ml.examples import Examples, model_input
+from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, fit_logistic
+from areashift.ml.examples import Examples, with_model_inputs
 from areashift.ml.metrics import area_under_roc, confusion
-from areashift.ml.risk_model import Ensemble, RiskModel
+from areashift.ml.risk_model import VOTE, RiskModel, fit_voters
 from areashift.ml.sampling import FOLDS, TEST_SHARE, with_folds, with_split
 from areashift.ml.scaling import Scaler
 from areashift.operators.columns import to_long, union_all
 from areashift.operators.joins import attach_totals
-from areashift.runtime import concurrently, map_concurrently, materialize
+from areashift.runtime import map_concurrently, materialize
 
 MODELS = ("logistic", "svm", "forest", "boosting", "ensemble")
 STABILITY_FOLDS = 5
@@ -24,36 +23,40 @@ STABILITY_FOLDS = 5
 ACCEPT_ABOVE = {"precision": 0.70, "recall": 0.70, "f1": 0.75}
 
 
+def score_by_all_models(
+    training: DataFrame, scored: DataFrame, features: Sequence[str], recipe: Recipe = STANDARD_RECIPE
+) -> DataFrame:
+    """Add to ``scored`` the probability from each of ``MODELS``, scaled and fitted on ``training``."""
+    scaler = Scaler.fit(training, features)
+    examples = Examples.of(training, scaler)
+    fits = (fit_logistic, fit_voters)
+    baseline, voters = map_concurrently(scored.sparkSession, lambda fit: fit(examples, recipe), fits)
+    return voters.transform(baseline.transform(with_model_inputs(scored, scaler))).withColumns(formulas(ensemble=VOTE))
+
+
 def out_of_fold(
-    table: DataFrame, features: Sequence[str], folds: int = FOLDS, recipe: Recipe = STANDARD_RECIPE
+    table: DataFrame, score: Callable[[DataFrame, DataFrame], DataFrame], folds: int, seed: int
 ) -> DataFrame:
-    """Per area: its ``fold``, and the probability from each of ``MODELS`` fitted on the other folds."""
-    spark = table.sparkSession
-    table = materialize(with_folds(table, folds, recipe.seed))
+    """What ``score`` makes of each fold, given first the other folds, or all areas if there are no others."""
+    table = materialize(with_folds(table, folds, seed))
 
     def score_fold(fold: int) -> DataFrame:
         rest = table.where(f"fold != {fold}")
-        if rest.isEmpty():
-            rest = table
-        scaler = Scaler.fit(rest, features)
-        examples = Examples.of(rest, scaler)
-        baseline, ensemble = concurrently(
-            spark, lambda: Logistic.fit(examples, recipe), lambda: Ensemble.fit(examples, recipe)
-        )
-        fitted = zip(MODELS, (baseline, ensemble.svm, ensemble.forest, ensemble.boosting, ensemble))
-        unseen = table.where(f"fold = {fold}").withColumn("z", model_input(scaler))
-        scored = unseen.withColumns({name: per_batch(model.probabilities) for name, model in fitted})
-        return materialize(scored.select("area_id", "label", "fold", *MODELS))
+        return materialize(score(table if rest.isEmpty() else rest, table.where(f"fold = {fold}")))
 
-    return union_all(map_concurrently(spark, score_fold, range(folds)))
+    return union_all(map_concurrently(table.sparkSession, score_fold, range(folds)))
 
 
 def compare_models(
     table: DataFrame, features: Sequence[str], folds: int = FOLDS, recipe: Recipe = STANDARD_RECIPE
 ) -> DataFrame:
     """Per model and metric (AUC, F1 and accuracy): the value in each fold, and their mean."""
+
+    def score(rest: DataFrame, unseen: DataFrame) -> DataFrame:
+        return score_by_all_models(rest, unseen, features, recipe).select("label", "fold", *MODELS)
+
     trial = ["model", "fold"]
-    scores = to_long(out_of_fold(table, features, folds, recipe), ["label", "fold"], MODELS, "model", "probability")
+    scores = to_long(out_of_fold(table, score, folds, recipe.seed), ["label", "fold"], MODELS, "model", "probability")
     measured = (
         confusion(scores, by=trial)
         .withColumns(formulas(f1="coalesce(f1, 0)"))
@@ -88,16 +91,10 @@ def holdout(
 def f1_per_fold(
     table: DataFrame, features: Sequence[str], folds: int = STABILITY_FOLDS, recipe: Recipe = STANDARD_RECIPE
 ) -> list[float]:
-    """The calibrated ensemble's F1 in each fold that has areas.
-
-    A fold's sigmoid is fitted on the out-of-fold votes of the other folds. That takes one ensemble per
-    fold, where nesting the risk model's own folds would take three.
-    """
-    votes = out_of_fold(table, features, folds, recipe)
+    """The F1 in each fold that has areas, of a whole risk model fitted on the other folds."""
 
-    def calibrate(fold: int) -> DataFrame:
-        sigmoid = fit_sigmoid(votes.where(f"fold != {fold}"), "ensemble")
-        return votes.where(f"fold = {fold}").withColumn("probability", sigmoid.of("ensemble"))
+    def score(rest: DataFrame, unseen: DataFrame) -> DataFrame:
+        return RiskModel.fit(rest, features, recipe).score(unseen).select("label", "fold", "probability")
 
-    calibrated = union_all(map_concurrently(table.sparkSession, calibrate, range(folds)))
-    return [row.f1 or 0.0 for row in sorted(confusion(calibrated, by=["fold"]).select("fold", "f1").collect())]
+    metrics = confusion(out_of_fold(table, score, folds, recipe.seed), by=["fold"])
+    return [row.f1 or 0.0 for row in sorted(metrics.select("fold", "f1").collect())]

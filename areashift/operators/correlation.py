@@ -48,7 +48,7 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
         .withColumns(
             formulas(
                 r="try_divide(covariance, spread_x * spread_y)",
-                line_slope="try_divide(covariance, spread_x * spread_x)",
+                line_slope="try_divide(if(spread_y > 0, covariance, 0), spread_x * spread_x)",
             )
         )
     )
@@ -89,7 +89,13 @@ def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def bivariate_fits(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Relate the target to each feature: r, its two-sided significance, its strength and the fitted line.
+    """``fit_pairs`` of each ``feature`` with the target."""
+    fits = fit_pairs(df, [(name, target) for name in features])
+    return fits.drop("feature_y").withColumnRenamed("feature_x", "feature")
+
+
+def fit_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Relate y to x for each pair of columns: r, its two-sided significance, its strength and the fitted line.
 
     With under two rows r is 0 and p is 1; otherwise a constant side makes both null.
     """
@@ -98,11 +104,12 @@ def bivariate_fits(df: DataFrame, features: Sequence[str], target: str) -> DataF
     p_value = """double(java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta',
                                     1 - r * r, (n - 2) / 2, 0.5D))"""
     return (
-        pair_statistics(df, [(name, target) for name in features])
+        pair_statistics(df, pairs)
         .withColumns(formulas(r="if(n < 2, 0, correlation)"))
         .withColumns(formulas(p=f"CASE WHEN r IS NULL THEN NULL WHEN n <= 2 THEN 1 ELSE {p_value} END"))
         .selectExpr(
-            "feature_x AS feature",
+            "feature_x",
+            "feature_y",
             "n",
             "r",
             "r * r AS r_squared",

@@ -29,6 +29,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return top_k(df, order, 1, by=keys, position="_place").drop("_place")
 
 
+def ranked_lists(ranked: DataFrame, by: str, **columns: str) -> DataFrame:
+    """Fold each group of a ``top_k`` result into one row, with the given columns as lists by ``position``."""
+    rows = f"sort_array(collect_list(struct(position, {identifiers(columns.values())})))"
+    return ranked.groupBy(by).agg(*named(**{name: f"{rows}.{quoted(column)}" for name, column in columns.items()}))
+
+
 def running_totals(
     df: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,13 +1,19 @@
 """The cleaned side tables, the crosswalk, the feature blocks, gold and its enrichments."""
 
+from dataclasses import asdict
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from areashift.areas import crosswalk, demography, enrichment, geography, income, measures, momentum, prices
+from areashift.areas import crosswalk, demography, enrichment, geography, history, income, measures, momentum, prices
 from areashift.functions.sql import named
 from areashift.jobs import cleaning, gold
 from areashift.operators.columns import require_rows, union_all
+from areashift.periods import Calendar
 from areashift.plans.study import Study
-from areashift.runtime import materialize
+from areashift.runtime import concurrently, materialize
+
+CUTOFF = date(2025, 6, 30)
 
 
 def clean_population(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -46,6 +52,17 @@ def build_crosswalk(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return gold.store_crosswalk(study.panel, study.raw, study.warehouse)
 
 
+def unmatched_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The census spellings that match no catalogue name, with the rows at stake and a suggested manual pair."""
+    study = Study(spark, data_dir, warehouse_dir)
+    tallies, spellings = concurrently(
+        spark, lambda: materialize(crosswalk.tally_spellings(study.panel)), lambda: study.matched_spellings
+    )
+    matches = crosswalk.match_area_names(tallies, spellings)
+    pairs = crosswalk.build_crosswalk(matches, study.raw["manual_crosswalk"])
+    return crosswalk.unmatched_spellings(tallies, matches, pairs, study.catalogue)
+
+
 def mapping_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How many panel, venue and register rows the crosswalk maps, and how many areas they reach."""
     study = Study(spark, data_dir, warehouse_dir)
@@ -78,7 +95,7 @@ def monthly_venue_counts(spark: SparkSession, data_dir: str, warehouse_dir: str
 def venue_series_filled(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every area's venues on the full calendar, with the monthly change and a 12-month moving mean."""
     study = Study(spark, data_dir, warehouse_dir)
-    return momentum.fill_series(study.areas, momentum.monthly_venue_counts(study.area_tallies))
+    return momentum.fill_series(study.areas, momentum.monthly_venue_counts(study.area_tallies), study.calendar)
 
 
 def momentum_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -99,8 +116,8 @@ def growth_extreme_series(spark: SparkSession, data_dir: str, warehouse_dir: str
     """The monthly venues of the five fastest and the five slowest growing areas, to plot side by side."""
     study = Study(spark, data_dir, warehouse_dir)
     extremes = momentum.growth_extremes(materialize(study.with_momentum(study.areas)))
-    series = momentum.monthly_venue_counts(study.area_tallies).join(extremes, "area_id")
-    return series.select(*extremes.columns, "month", "venues")
+    counts = momentum.monthly_venue_counts(study.area_tallies)
+    return momentum.with_series(extremes, counts, study.panel, study.calendar)
 
 
 def demographic_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -131,7 +148,7 @@ def build_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     study = Study(spark, data_dir, warehouse_dir)
     study.provide("panel", "population", "income", "catalogue")
     study.provide("crosswalk")
-    return gold.store_gold(study.raw, study.warehouse)
+    return gold.store_gold(study.raw, study.warehouse, study.calendar, study.panel_tallies)
 
 
 def attach_coordinates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -181,3 +198,45 @@ def impute_from_district(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Demography for every area, taken from its district's averages where the register has none."""
     study = Study(spark, data_dir, warehouse_dir)
     return measures.inherit_demography(study.with_demography(study.areas))
+
+
+def gold_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    calendar: Calendar | None = None,
+) -> DataFrame:
+    """Store enriched gold as it could have been built on the ``cutoff`` day, so that nothing later leaks in.
+
+    The ``calendar`` runs by default from the study's first month to that of the cut-off.
+    """
+    study = Study(spark, data_dir, warehouse_dir)
+    calendar = calendar or Calendar(study.calendar.first, cutoff.replace(day=1))
+
+    def report() -> None:
+        outside = {name: study.raw[name].where(~calendar.holds("fecha")).count() for name in cleaning.CENSUS_TABLES}
+        study.warehouse.report("gold_as_of", cutoff=cutoff, **asdict(calendar), rows_outside_period=outside)
+
+    table, _ = concurrently(spark, lambda: study.as_of(cutoff, calendar).enriched_gold, report)
+    return study.warehouse.write(f"gold_as_of_{cutoff:%Y%m%d}", table)
+
+
+def population_change(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each area's real population growth and influx of young residents across the register's snapshots."""
+    study = Study(spark, data_dir, warehouse_dir)
+    changes = history.population_change(study.raw["population_history"], study.population, study.crosswalk)
+    return changes.join(study.areas, "area_id", "left_semi")
+
+
+def align_sources_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each area's monthly venues beside the last population, income and price known at the month's end."""
+    study = Study(spark, data_dir, warehouse_dir)
+    raw, calendar = study.raw, study.calendar
+    matches = prices.match_registry(study.areas, raw["registry_prices"])
+    return history.align_monthly(
+        momentum.fill_series(study.areas, momentum.monthly_venue_counts(study.area_tallies), calendar),
+        history.known_population(raw["population_history"], study.crosswalk, calendar),
+        history.known_income(raw["income_indicators"], raw["income_releases"], calendar),
+        history.known_prices(history.price_observations(matches, study.areas, raw["registry_price_history"]), calendar),
+    )

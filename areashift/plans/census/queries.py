@@ -36,7 +36,7 @@ def impute_postcodes(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def clean_census(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Clean the census and store it by year: usable, filled, deduplicated, parsed and flagged."""
     study = Study(spark, data_dir, warehouse_dir)
-    stored = store_clean_census(study.raw, study.warehouse)
+    stored = store_clean_census(study.raw, study.warehouse, study.calendar)
     return stored.selectExpr("premises_seq", "activity_seq", "year", "fecha", "local_id", *cleaning.DETAILS)
 
 
@@ -58,11 +58,11 @@ def rebuild_late_years(
     warehouse = study.warehouse
     if not warehouse.has("panel"):
         early = f"fx_carga IS NULL OR fx_carga < {literal(late_from)}"
-        census = Census.of(study.raw["premises"].where(early), study.raw["activities"].where(early))
-        warehouse.write("panel", panel.build_panel(census, delivered_rows(warehouse)), "year")
+        census = Census.of(study.raw["premises"].where(early), study.raw["activities"].where(early), study.calendar)
+        warehouse.write("panel", panel.build_panel(census, delivered_rows(warehouse, study.calendar)), "year")
 
     before = materialize(warehouse.read("panel").groupBy("month").agg(*named(rows_before="count(*)")))
-    years = take_in_late_rows(study.raw, warehouse, late_from)
+    years = take_in_late_rows(study.raw, warehouse, late_from, study.calendar)
     after = warehouse.read("panel").groupBy("month").agg(
         *named(rows_after="count(*)", venues_after="count_if(es_hosteleria)")
     )
@@ -80,8 +80,9 @@ def recode_activities(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def venue_kind_growth(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Which kinds of hospitality grow: venues per standard activity name in the first and the last month."""
-    return activities.growth_by_kind(Study(spark, data_dir, warehouse_dir).panel)
+    """Which kinds of hospitality grow: venues per activity code in the first and the last month."""
+    study = Study(spark, data_dir, warehouse_dir)
+    return activities.growth_by_kind(study.panel, study.calendar)
 
 
 def monthly_count_jumps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from areashift.census import deliveries
+from areashift.periods import study_calendar
 from areashift.plans.study import Study
 from areashift.runtime import materialize
 from areashift.sources.delimited import FILE, account_for_lines, describe_files
@@ -17,7 +18,7 @@ def read_census_files(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def snapshot_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each office's premises and activities file per month, to spot missing and doubled deliveries."""
     lines = Study(spark, data_dir, warehouse_dir).raw["census_lines"]
-    return deliveries.snapshot_coverage(lines.select(*FILE).distinct())
+    return deliveries.snapshot_coverage(lines.select(*FILE).distinct(), study_calendar(spark))
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -32,4 +33,4 @@ def infer_column_types(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def _validated(lines: DataFrame) -> DataFrame:
-    return deliveries.validate_snapshots(materialize(describe_files(lines)))
+    return deliveries.validate_snapshots(materialize(describe_files(lines)), study_calendar(lines.sparkSession))

@@ -1,26 +1,28 @@
 """Model inputs, single classifiers, the risk model and its checks, and models without labels."""
 
+from collections.abc import Callable
+
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from areashift.functions.bands import risk_band
 from areashift.functions.sql import identifiers
-from areashift.jobs import modelling
-from areashift.ml import sampling, segmentation, validation
+from areashift.jobs import modelling, progress, publishing
+from areashift.ml import classifiers, sampling, segmentation, validation
 from areashift.ml.backtest import backtest
-from areashift.ml.classifiers import Boosting, Forest, Logistic, per_batch
 from areashift.ml.encoding import encode_gold
 from areashift.ml.examples import Examples
+from areashift.ml.risk_model import RiskModel
 from areashift.ml.scaling import Scaler
-from areashift.ml.svm import KernelSvm
+from areashift.ml.svm import fit_svm
 from areashift.operators import correlation
-from areashift.operators.neighbours import nearest_neighbours
+from areashift.operators.columns import numeric_columns
 from areashift.plans.study import Study
-from areashift.sources import files
+from areashift.reports.band_profiles import band_profiles
+from areashift.reports.scenarios import score_scenarios
+from areashift.runtime import materialize
 
 TOP_FEATURES = 12
-SIMILAR_AREAS = 5
-# In 26 dimensions a neighbour is seldom far along any one direction. On tables too large to search whole,
-# this slack skips about three quarters of the areas and still finds some 98% of the true neighbours.
-SIMILARITY_SLACK = 1.5
 
 
 def model_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -61,31 +63,28 @@ def oversample_minority(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def fit_logistic(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit the regularised logistic baseline to all areas and score them."""
-    return _fit_and_score(Study(spark, data_dir, warehouse_dir), Logistic)
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), classifiers.fit_logistic, "logistic AS probability")
 
 
 def fit_kernel_svm(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a support vector classifier with a radial kernel; gives each area's margin and probability."""
-    examples = _examples(Study(spark, data_dir, warehouse_dir))
-    model = KernelSvm.fit(examples)
-    margins = examples.rows.select("area_id", "label", per_batch(model.margins).alias("margin"))
-    return margins.withColumn("probability", model.sigmoid.of("margin"))
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), fit_svm, "margin", "svm AS probability")
 
 
 def fit_forest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a class-balanced random forest to all areas and score them."""
-    return _fit_and_score(Study(spark, data_dir, warehouse_dir), Forest)
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), classifiers.fit_forest, "forest AS probability")
 
 
 def fit_boosting(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit gradient-boosted trees to all areas and score them."""
-    return _fit_and_score(Study(spark, data_dir, warehouse_dir), Boosting)
+    return _fit_and_score(Study(spark, data_dir, warehouse_dir), classifiers.fit_boosting, "boosting AS probability")
 
 
 def forest_importance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The twelve features that the random forest relies on most."""
     study = Study(spark, data_dir, warehouse_dir)
-    return Forest.fit(_examples(study)).top_features(spark, study.feature_names, TOP_FEATURES)
+    return classifiers.top_features(spark, classifiers.fit_forest(_examples(study)), study.feature_names, TOP_FEATURES)
 
 
 def compare_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -102,15 +101,43 @@ def train_risk_model(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def score_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score, band and rank every area with the saved model, which is trained first if there is none."""
     study = Study(spark, data_dir, warehouse_dir)
-    _provide_model(study)
-    return modelling.store_predictions(study.warehouse)
+    return modelling.store_predictions(_saved_model(study), study.warehouse)
 
 
 def explain_risk_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split each area's probability under the saved model into the contributions of its features."""
     study = Study(spark, data_dir, warehouse_dir)
+    return modelling.explain_model(_saved_model(study), study.warehouse)
+
+
+def trained_scenarios(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rescore all areas with the saved model under what-if changes in hospitality, income and young population."""
+    study = Study(spark, data_dir, warehouse_dir)
+    model = _saved_model(study)
+    return score_scenarios(study.enriched_gold, model)
+
+
+def risk_band_profiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How every numeric factor is spread within the saved model's risk bands, and how it goes with risk."""
+    study = Study(spark, data_dir, warehouse_dir)
+    risks = _saved_model(study).score(study.enriched_gold).select("area_id", "probability")
+    scored = materialize(study.enriched_gold.join(risks, "area_id").withColumn("risk_band", risk_band("probability")))
+    return band_profiles(scored, numeric_columns(scored, exclude=["area_id"]))
+
+
+def publish_area_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, search: str = "al"
+) -> DataFrame:
+    """Store each area's risk, scorecard, reasons, price and comparable areas, and export the model's rankings."""
+    study = Study(spark, data_dir, warehouse_dir)
     _provide_model(study)
-    return modelling.explain_model(study.warehouse)
+    return publishing.publish_area_reports(study.raw, study.warehouse, search)
+
+
+def diagnose_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every model on its training areas: ROC points, reliability before and after calibration, and errors."""
+    study = Study(spark, data_dir, warehouse_dir)
+    return modelling.diagnose_models(study.model_table, study.feature_names, study.warehouse)
 
 
 def holdout_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -127,9 +154,7 @@ def backtest_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def similar_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five areas most like each area, by Euclidean distance over the z-scores of all features."""
     study = Study(spark, data_dir, warehouse_dir)
-    points = study.model_table.withColumn("vector", _scaler(study).z()).withColumnRenamed("area_id", "id")
-    neighbours = nearest_neighbours(points, SIMILAR_AREAS, SIMILARITY_SLACK)
-    return neighbours.selectExpr("id AS area_id", "position", "neighbour_id", "distance")
+    return segmentation.similar_areas(study.model_table, study.feature_names)
 
 
 def segment_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -145,9 +170,9 @@ def _examples(study: Study) -> Examples:
     return Examples.of(study.model_table, _scaler(study))
 
 
-def _fit_and_score(study: Study, kind: type[Logistic | Forest | Boosting]) -> DataFrame:
+def _fit_and_score(study: Study, fit: Callable[[Examples], Transformer], *outputs: str) -> DataFrame:
     examples = _examples(study)
-    return examples.rows.select("area_id", "label", per_batch(kind.fit(examples).probabilities).alias("probability"))
+    return fit(examples).transform(examples.rows).selectExpr("area_id", "label", *outputs)
 
 
 def _train(study: Study) -> DataFrame:
@@ -158,5 +183,10 @@ def _train(study: Study) -> DataFrame:
 
 def _provide_model(study: Study) -> None:
     study.provide("enriched_gold")
-    if not files.exists(study.spark, study.warehouse.path(modelling.MODEL)):
+    if not progress.has_model(study.warehouse):
         _train(study)
+
+
+def _saved_model(study: Study) -> RiskModel:
+    _provide_model(study)
+    return modelling.load_model(study.warehouse)

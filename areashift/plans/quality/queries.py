@@ -10,10 +10,11 @@ from areashift.functions.parsing import parse_date
 from areashift.functions.sql import literal, named
 from areashift.operators import profiling
 from areashift.operators.columns import union_all
-from areashift.periods import STUDY_CALENDAR
 from areashift.plans.study import Study
 from areashift.runtime import materialize
 
+SIDE_TABLES = ("population_register", "income_indicators", "district_prices", "area_catalogue")
+
 # The inclusive ranges in which values are plausible.
 OPENING_DATES = (date(2014, 1, 1), date(2026, 12, 31))
 FEATURE_RANGES = {
@@ -73,11 +74,26 @@ def grid_completeness(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         "district_prices": (study.prices, ["distrito"], "anio"),
     }
     return union_all(
-        profiling.grid_completeness(*grid, STUDY_CALENDAR.last.year).selectExpr(f"{literal(name)} AS dataset", "*")
+        profiling.grid_completeness(*grid, study.calendar.last.year).selectExpr(f"{literal(name)} AS dataset", "*")
         for name, grid in grids.items()
     )
 
 
+def side_table_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The nulls per column and the repeated rows of the four side tables, before and after cleaning."""
+    study = Study(spark, data_dir, warehouse_dir)
+    tables = {name: study.raw[name] for name in SIDE_TABLES} | {
+        "clean_population": study.population,
+        "clean_income": study.income,
+        "clean_prices": study.prices,
+        "clean_catalogue": study.catalogue,
+    }
+    return union_all(
+        profiling.gaps_and_repeats(table.drop("seq")).selectExpr(f"{literal(name)} AS dataset", "*")
+        for name, table in tables.items()
+    )
+
+
 def class_balance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How the labels are balanced, overall and by their origin."""
     return labels.class_balance(Study(spark, data_dir, warehouse_dir).labelled)

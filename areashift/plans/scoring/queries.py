@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from areashift.areas.prices import latest_prices, match_registry
 from areashift.functions.bands import prediction
+from areashift.jobs.publishing import export_rankings
 from areashift.ml import metrics, shapley
 from areashift.ml.calibration import fit_sigmoid, with_isotonic
 from areashift.ml.linear_model import SUPPLIED_MODEL
 from areashift.operators.columns import to_long
 from areashift.plans.study import Study
 from areashift.reports import attributions, price_checks, rankings, scenarios
-from areashift.runtime import map_concurrently, materialize
+from areashift.runtime import materialize
 
 DEPENDENCE_FEATURES = 6
 
@@ -30,14 +31,7 @@ def score_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def rank_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, search: str = "al") -> DataFrame:
     """Rank areas by risk in four views, each exported as CSV: all, highest, lowest and a name search."""
     study = Study(spark, data_dir, warehouse_dir)
-    views = materialize(rankings.ranking_views(study.scored, search))
-
-    def export(view: str) -> None:
-        rows = views.where(F.col("view") == view).orderBy("position")
-        study.warehouse.export(f"ranking_{view}", rows.select("area_name", "risk_band", "percent"))
-
-    map_concurrently(spark, export, rankings.VIEWS)
-    return views
+    return export_rankings(study.scored, study.warehouse, "ranking", search)
 
 
 def area_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -47,7 +41,8 @@ def area_scorecard(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def score_scenarios(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rescore all areas under what-if changes in hospitality, income and young population."""
-    return scenarios.score_scenarios(Study(spark, data_dir, warehouse_dir).scored, SUPPLIED_MODEL)
+    rescored = scenarios.score_scenarios(Study(spark, data_dir, warehouse_dir).scored, SUPPLIED_MODEL)
+    return rescored.select("area_id", "scenario", "probability", "delta", "direction")
 
 
 def shapley_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -131,4 +126,4 @@ def _scores(study: Study) -> DataFrame:
 
 
 def _contributions(study: Study) -> DataFrame:
-    return shapley.shapley_values(study.scored, SUPPLIED_MODEL)
+    return shapley.shapley_values(study.scored, SUPPLIED_MODEL, "exact")

@@ -1,5 +1,7 @@
 """Distributions of the census, gold, the population and prices, and how features relate."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from areashift.census.quality import top_lists
 from areashift.functions.bands import canonical_band
 from areashift.functions.sql import literal
 from areashift.operators import correlation, distributions
-from areashift.operators.columns import to_long, union_all
+from areashift.operators.columns import numeric_columns, to_long, union_all
 from areashift.operators.ordering import top_k
 from areashift.operators.percentiles import approximate_quartiles
 from areashift.operators.spatial import spatial_autocorrelation
@@ -106,6 +108,12 @@ def bivariate_fits(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return correlation.bivariate_fits(study.enriched_gold, others, "annual_growth")
 
 
+def pairwise_fits(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Any numeric column of enriched gold against any other: correlation, significance and the fitted line."""
+    enriched = Study(spark, data_dir, warehouse_dir).enriched_gold
+    return correlation.fit_pairs(enriched, list(permutations(numeric_columns(enriched, exclude=["area_id"]), 2)))
+
+
 def population_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The population of every area, district and the city, with foreign share, sex ratio and rank."""
     return demography.population_rollup(Study(spark, data_dir, warehouse_dir).population)

@@ -1,6 +1,7 @@
 """The tables that many queries start from, each taken from the warehouse or derived on first use."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from areashift.jobs.loading import DELIVERED, delivered_rows
 from areashift.ml.linear_model import SUPPLIED_MODEL
 from areashift.ml.scaling import fill_features
 from areashift.operators.joins import broadcast_if_small
+from areashift.periods import Calendar, study_calendar
 from areashift.runtime import concurrently, map_concurrently, materialize
+from areashift.sources.as_of import KnownTables
 from areashift.sources.tables import RawTables
 from areashift.sources.warehouse import Warehouse
 
@@ -40,6 +43,13 @@ class Study:
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self.calendar = study_calendar(spark)
+
+    def as_of(self, cutoff: date, calendar: Calendar) -> "Study":
+        """A study of those months from only what was known on that day. It reuses nothing that is stored."""
+        earlier = Study(self.spark, self.raw.folder)
+        earlier.raw, earlier.calendar = KnownTables(self.spark, self.raw.folder, cutoff), calendar
+        return earlier
 
     def provide(self, *layers: str) -> None:
         """Store those of these independent layers that the warehouse lacks, for a job that reads them."""
@@ -52,15 +62,15 @@ class Study:
 
     @cached_property
     def census(self) -> Census:
-        return Census.of(self.raw["premises"], self.raw["activities"])
+        return Census.of(self.raw["premises"], self.raw["activities"], self.calendar)
 
     @layer
     def clean_census(self) -> DataFrame:
-        return clean_census(self.census, delivered_rows(self.warehouse))
+        return clean_census(self.census, delivered_rows(self.warehouse, self.calendar))
 
     @layer
     def panel(self) -> DataFrame:
-        return build_panel(self.census, delivered_rows(self.warehouse))
+        return build_panel(self.census, delivered_rows(self.warehouse, self.calendar))
 
     @layer
     def population(self) -> DataFrame:
@@ -107,7 +117,7 @@ class Study:
         return to_areas(self.panel_tallies, self.crosswalk)
 
     def with_momentum(self, areas: DataFrame) -> DataFrame:
-        return momentum.with_momentum(areas, self.area_tallies)
+        return momentum.with_momentum(areas, self.area_tallies, self.calendar)
 
     def with_demography(self, areas: DataFrame) -> DataFrame:
         return demography.with_demography(areas, demography.tally_population(self.population), self.crosswalk)
@@ -133,7 +143,7 @@ class Study:
             lambda: materialize(demography.tally_population(self.population)),
             lambda: materialize(self.with_income(self.areas)),
         )
-        return gold.with_mapped_blocks(areas, self.panel_tallies, residents, crosswalk)
+        return gold.with_mapped_blocks(areas, self.panel_tallies, residents, crosswalk, self.calendar)
 
     @layer
     def gold(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areashift.functions.sql import named
 from areashift.functions.text import title_label
 from areashift.operators.correlation import correlations_with
-from areashift.operators.ordering import top_k
+from areashift.operators.ordering import ranked_lists, top_k
 
 FEATURE_ALIASES = {"count_end": "Venues (2026)"}
 REASONS = 3
@@ -33,8 +33,14 @@ def attribution_summary(
     )
 
 
+def strongest(contributions: DataFrame, count: int = REASONS) -> DataFrame:
+    """Per area, the lists of ``reasons``, the features that contribute most either way, and their ``contributions``."""
+    order = [F.desc(F.expr("round(abs(contribution), 9)")), "feature"]
+    ranked = top_k(contributions, order, count, by=["area_id"])
+    return ranked_lists(ranked, "area_id", reasons="feature", contributions="contribution")
+
+
 def top_reasons(contributions: DataFrame, count: int = REASONS) -> DataFrame:
-    """Per area, ``reason_1`` and so on: the features with the largest contributions of either sign."""
-    strongest = top_k(contributions, [F.desc(F.expr("round(abs(contribution), 9)")), "feature"], count, by=["area_id"])
-    reasons = {f"reason_{place}": f"max(feature) FILTER (WHERE position = {place})" for place in range(1, count + 1)}
-    return strongest.groupBy("area_id").agg(*named(**reasons))
+    """The ``strongest`` features as the columns ``reason_1`` and so on."""
+    reasons = (f"get(reasons, {place}) AS reason_{place + 1}" for place in range(count))
+    return strongest(contributions, count).selectExpr("area_id", *reasons)

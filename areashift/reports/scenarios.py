@@ -37,7 +37,7 @@ SCENARIOS = {
 
 
 def score_scenarios(table: DataFrame, model: Model, scenarios: Mapping[str, Scenario] = SCENARIOS) -> DataFrame:
-    """Per area and scenario: the new ``probability``, its ``delta`` and whether that is up, down or flat."""
+    """Per area and scenario: the changed features, the new ``probability``, its ``delta`` and which way that goes."""
     factors = ", ".join(
         f"struct({literal(name)}, {literals(1 + pct / 100 for pct in changes)})" for name, changes in scenarios.items()
     )
@@ -45,15 +45,17 @@ def score_scenarios(table: DataFrame, model: Model, scenarios: Mapping[str, Scen
     changed = {name: f"{quoted(name)} * _{lever}" for lever, features in LEVERS.items() for name in features}
     variants = (
         model.score(table)
-        .withColumnRenamed("probability", "_original")
+        .withColumnRenamed("probability", "base_probability")
         .selectExpr("*", f"inline(array({factors})) AS (scenario, {columns})")
         .withColumns(formulas(**changed))
     )
     return model.score(variants).selectExpr(
         "area_id",
         "scenario",
+        *changed,
+        "base_probability",
         "probability",
-        "probability - _original AS delta",
+        "probability - base_probability AS delta",
         f"""CASE WHEN delta > {literal(FLAT_WITHIN)} THEN 'up'
                  WHEN delta < {literal(-FLAT_WITHIN)} THEN 'down'
                  ELSE 'flat' END AS direction""",

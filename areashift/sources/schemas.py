@@ -29,6 +29,15 @@ RAW_SCHEMAS = {
     "metro_stations": "name string, lat double, lon double",
     "manual_crosswalk": "id_barrio_local bigint, cod_bar bigint",
     "label_overrides": "pattern string, label int",
+    "population_history": """
+        desc_distrito string, desc_barrio string, cod_dist_barrio bigint, cod_dist_seccion bigint,
+        cod_seccion bigint, cod_edad_int string, espanoleshombres bigint, espanolesmujeres bigint,
+        extranjeroshombres bigint, extranjerosmujeres bigint, snapshot date, known_from date""",
+    "registry_price_history": """
+        seq bigint, barrio_nombre string, distrito string, precio_m2_registradores double, snapshot date,
+        known_from date""",
+    "income_releases": "distritos string, periodo int, known_from date",
+    "label_override_history": "pattern string, label int, known_from date",
 }
 
 

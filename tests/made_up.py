@@ -3,7 +3,7 @@
 import math
 import random
 from collections.abc import Iterable, Iterator, Mapping
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -102,8 +103,32 @@ class OddTown:
         tables["premises"] += [tables["premises"][5]] * (len(tables["premises"]) // 3)
         for name, rows in tables.items():
             write_raw(folder / f"{name}.parquet", name, self.random.sample(rows, len(rows)))
+        for name, rows in self._histories(tables).items():
+            write_raw(folder / f"{name}.parquet", name, rows)
         return str(folder)
 
+    def _histories(self, current: Mapping[str, list[dict]]) -> dict[str, list[dict]]:
+        """Earlier snapshots, of which some rows became known late, on a month's last day or the day after."""
+
+        def known(row: dict, day: date) -> dict:
+            late = (day + timedelta(500), date(2025, 6, 30), date(2025, 7, 1), date(2026, 7, 1))
+            return row | {"snapshot": day, "known_from": self._sometimes(day + timedelta(30), *late, chance=0.3)}
+
+        days = [date(year, 7, 1) for year in (2022, 2023, 2024, 2025)]
+        residents = (known(row, day) for day in days for row in self._register())
+        prices = (
+            known(row | {"precio_m2_registradores": self._sometimes(self.random.uniform(2e3, 4e3), math.nan, 0.0)}, day)
+            for day in days
+            for row in current["registry_prices"]
+        )
+        releases = (known(row, date((row["periodo"] or 2020) + 2, 4, 1)) for row in current["income_indicators"][::5])
+        return {
+            "population_history": self._spoil(residents, copies=True),
+            "registry_price_history": self._spoil(prices),
+            "income_releases": self._spoil(releases, copies=True),
+            "label_override_history": [known(row, day) for row, day in zip(current["label_overrides"], days * 2)],
+        }
+
     def _sometimes(self, usual: object, *odd: object, chance: float = 0.1) -> object:
         return self.random.choice(odd) if self.random.random() < chance else usual
 
@@ -247,6 +272,7 @@ ODD_FILES = {
         "4;long;101;OLMO;1;2;\r\n"
         'S/N;"NA";x;OLMO;1;2\r\n'
         ";no id;101;OLMO;1;2\r\n"
+        '5;"never closed;101;OLMO;1;2\r\n'
         "2.0; padded ;101.0;OLMO;1;2\r\n"
     ).encode(),
     "north/202301_actividades.csv": (

@@ -1,7 +1,7 @@
 """Jobs as an operator sees them: what they store, report and export, and how they fail and recover."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +13,19 @@ import pytest
 from areashift import cli
 from areashift.areas.income import MEAN_INDICATOR
 from areashift.errors import InputError, StageFailed
-from areashift.jobs import gold, modelling
+from areashift.jobs import gold, modelling, progress
 from areashift.jobs.full_run import STAGES, FullRun
 from areashift.jobs.panel import take_in_late_rows
-from areashift.ml.backtest import backtest
+from areashift.ml.backtest import backtest, features_as_of
+from areashift.periods import Calendar
 from areashift.plans.registry import QUERIES
 from areashift.plans.study import Study
-from areashift.reports.scenarios import score_scenarios
 from areashift.sources.schemas import RAW_SCHEMAS, column_types
 from areashift.sources.tables import RawTables, write_table
 from areashift.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.expected import assert_same_rows, assert_same_table, read_csv
-from tests.made_up import QUICK_RECIPE, write_files
+from tests.made_up import ACTIVITY, PREMISES, QUICK_RECIPE, write_files, write_raw
 
 
 def data_files(warehouse, table):
@@ -58,6 +58,22 @@ def test_a_resumed_run_stores_the_right_tables_and_reports(finished, sample):
     assert finished.run(resume=True) == []
 
 
+def test_a_run_reports_on_population_blocks_and_missing_names(finished, sample):
+    warehouse, sql = finished.warehouse, sample.sql
+    kept, raw = sql.table("clean_population").num_rows, sql.query("FROM population_register").num_rows
+    assert warehouse.read_report("population_cleaning") == {"rows": kept, "dropped_rows": raw - kept}
+    assert warehouse.read_report("gold_blocks") == {row["block"]: row for row in sql.table("block_checks").to_pylist()}
+    sql.table("enrich_gold")
+    unlocated = sql.query(
+        """SELECT area_id::VARCHAR FROM enrich_gold ANTI JOIN (
+               FROM (FROM area_coordinates QUALIFY row_number() OVER (PARTITION BY barrio_nombre ORDER BY seq) = 1)
+               WHERE isfinite(latitud + longitud)) ON barrio_nombre = area_name"""
+    )
+    listed = read_csv(warehouse, "reports/areas_without_coordinates.csv").select("area_id")
+    assert_same_rows(listed, zip(unlocated.column(0).to_pylist()))
+    assert read_csv(warehouse, "reports/unmatched_spellings.csv").count() == sample.run("unmatched_area_names").count()
+
+
 def test_predictions_are_ranked_banded_and_exported(finished):
     scored = finished.warehouse.read("predictions").toArrow().to_pandas()
     scored = scored.sort_values(["probability", "area_id"], ascending=[False, True])
@@ -80,17 +96,125 @@ def test_explanations_add_up_and_are_close_to_a_long_estimate(spark, finished):
     assert areas.base_value.to_numpy() == pytest.approx(areas.probability.iloc[:50].mean())
     assert contributions[:, model.features.index("venues_per_1000")] == pytest.approx(0, abs=1e-12)
 
-    z, draw = brute_force.z_scores(values), np.random.default_rng(0)
+    def predict(rows):
+        table = spark.createDataFrame(pa.table([*rows.T, np.arange(len(rows))], [*model.features, "row"]))
+        return model.score(table).select("row", "probability").toArrow().sort_by("row")["probability"].to_numpy()
+
+    draw = np.random.default_rng(0)
     orders = [draw.permutation(26) for _ in range(60)]
-    long_estimates = [brute_force.shapley(model.probabilities, own, z[:50], orders) for own in z[::15]]
+    long_estimates = [brute_force.shapley(predict, own, values[:50], orders) for own in values[::15]]
     assert np.abs(contributions[::15] - long_estimates).mean() < 0.005
     assert read_csv(warehouse, "exports/feature_importance.csv").count() == 26
 
 
-def test_scenarios_also_work_on_the_trained_model(finished):
-    scenarios = score_scenarios(finished.warehouse.read("enriched_gold"), modelling.load_model(finished.warehouse))
-    deltas = dict(scenarios.groupBy("scenario").avg("delta").collect())
-    assert deltas["slump"] < 0 < deltas["income"] and deltas["base"] == pytest.approx(0, abs=1e-12)
+def result_of(finished, query):
+    return QUERIES[query](finished.raw.spark, finished.raw.folder, finished.warehouse.root).toArrow().to_pandas()
+
+
+def test_trained_scenarios_rescore_the_changed_features(finished):
+    rows = result_of(finished, "trained_scenarios")
+    deltas = rows.groupby("scenario").delta.mean()
+    assert deltas["slump"] < 0 < deltas["income"] and (rows[rows.scenario == "base"].delta == 0).all()
+
+    enriched = finished.warehouse.read("enriched_gold")
+    richer = enriched.withColumns({name: enriched[name] * 1.1 for name in ("income_mean", "income_change")})
+    base = finished.warehouse.read("predictions").selectExpr("area_id", "probability AS base_probability")
+    columns = ["area_id", "count_end", "income_mean", "base_probability", "probability"]
+    expected = modelling.load_model(finished.warehouse).score(richer).join(base, "area_id").select(*columns)
+    assert_same_rows(expected, rows[rows.scenario == "income"][columns].itertuples(index=False))
+
+
+def test_band_profiles_equal_numpy(finished, sample):
+    predictions = finished.warehouse.read("predictions").toArrow().to_pandas()
+    areas = sample.expected_by_area("enrich_gold").merge(predictions, on="area_id")
+    profiles = result_of(finished, "risk_band_profiles")
+    assert len(profiles.drop_duplicates(["risk_band", "feature"])) == len(profiles) == 90
+    for row in profiles.itertuples():
+        values = areas[areas.risk_band == row.risk_band][row.feature]
+        q1, median, q3 = values.quantile([0.25, 0.5, 0.75])
+        inside = values[values.between(q1 - 1.5 * (q3 - q1) - 1e-9, q3 + 1.5 * (q3 - q1) + 1e-9)]
+        r = areas[row.feature].corr(areas.probability) if areas[row.feature].nunique() > 1 else np.nan
+        expected = (len(values), q1, median, q3, inside.min(), inside.max(), len(values) - len(inside), r)
+        assert row[3:] == pytest.approx(expected, nan_ok=True)
+
+
+def test_area_reports_gather_the_results_of_one_model(finished, sample):
+    warehouse, sql = finished.warehouse, sample.sql
+    reports = result_of(finished, "publish_area_reports").set_index("area_id").sort_values("position")
+    predictions = warehouse.read("predictions").select("area_id", "probability", "position")
+    assert_same_rows(predictions, reports[["probability", "position"]].itertuples())
+    assert reports.in_highest.tolist() == reports.in_lowest.tolist()[::-1] == [n < 15 for n in range(len(reports))]
+
+    explained = result_of(finished, "explain_risk_model").assign(size=lambda rows: -rows.contribution.abs().round(9))
+    reasons = explained.sort_values(["size", "feature"]).groupby("area_id").feature.agg(list)
+    similar = result_of(finished, "similar_areas").sort_values("position").groupby("area_id").neighbour_id.agg(list)
+    for area in reports.itertuples():
+        assert (list(area.reasons), list(area.similar_ids)) == (reasons[area.Index][:3], similar[area.Index])
+        assert list(area.similar_probabilities) == reports.probability[area.similar_ids].tolist()
+
+    sql.table("match_registry_names"), sql.table("area_scorecard")
+    expected = sql.query(
+        """SELECT area_id, venue_change, direction, price_m2 AS registry_price,
+                  (SELECT 100 * (price_m2 / nullif(first(precio_m2_registradores ORDER BY seq), 'NaN') - 1)
+                   FROM registry_price_history
+                   WHERE (barrio_nombre, distrito, snapshot) = (registry_name, district, '2023-07-01')
+                  ) AS price_change_3y
+           FROM area_scorecard JOIN listed_areas USING (area_id) LEFT JOIN match_registry_names USING (area_id)"""
+    )
+    assert_same_table(warehouse.read("area_reports").select(*expected.column_names), expected)
+    assert warehouse.read_report("trained_ranking")["lowest"]["view_leader"] == reports.area_name.iloc[-15]
+    assert read_csv(warehouse, "exports/trained_ranking_highest.csv").first().area_name == reports.area_name.iloc[0]
+    assert read_csv(warehouse, "exports/trained_risk_and_price.csv").count() == reports.registry_price.count()
+
+
+def test_diagnostics_follow_from_each_models_scores(spark, sample, warehouse):
+    study = Study(spark, sample.folder, sample.warehouse.root)
+    found = modelling.diagnose_models(study.model_table, study.feature_names, warehouse, QUICK_RECIPE)
+    rows = found.toArrow().to_pandas()
+    scores = rows.pivot(index="area_id", columns="model", values="probability")
+    assert scores.ensemble.to_numpy() == pytest.approx(scores[["svm", "forest", "boosting"]].mean(axis=1).to_numpy())
+    assert scores.shape == (study.model_table.count(), 6)
+    for _, own in rows.groupby("model"):
+        assert own.auc.to_numpy() == pytest.approx(brute_force.auc(own.label, own.probability))
+        for row in own.itertuples():
+            above, peers = own.probability >= row.probability, own[own.bin == row.bin]
+            assert (row.tpr, row.fpr) == pytest.approx((above[own.label == 1].mean(), above[own.label == 0].mean()))
+            assert (row.bin_areas, row.bin_positive_rate) == pytest.approx((len(peers), peers.label.mean()))
+    assert warehouse.read_report("confusion")["fn"] == ((rows.model == "calibrated") & (rows.outcome == "FN")).sum()
+    assert read_csv(warehouse, "reports/roc_curves.csv").count() == scores.nunique().sum()
+    assert {row.model for row in read_csv(warehouse, "reports/reliability.csv").collect()} == {"ensemble", "calibrated"}
+
+
+def test_late_rows_survive_a_new_panel_and_reach_gold(spark, finished, tmp_path):
+    folder = shutil.copytree(finished.raw.folder, str(tmp_path / "raw"), copy_function=shutil.copyfile)
+    copy = Warehouse(spark, shutil.copytree(finished.warehouse.root, str(tmp_path / "copy")))
+    late = {"seq": 10**12, "id_local": 10**12, "fecha": "202606", "fx_carga": datetime(2030, 1, 1)}
+    for name, row in (("premises", PREMISES), ("activities", ACTIVITY)):
+        path = Path(folder, f"{name}.parquet")
+        write_raw(path, name, [*pq.read_table(path).to_pylist(), row | late])
+
+    QUERIES["rebuild_late_years"](spark, folder, copy.root, late_from=date(2030, 1, 1))
+    assert not (copy.has("gold") or copy.has("predictions") or progress.has_model(copy))
+    assert QUERIES["build_panel"](spark, folder, copy.root).count() == finished.warehouse.read("panel").count() + 1
+    assert FullRun(RawTables(spark, folder), copy).run(until="gold", resume=True) == ["crosswalk", "gold"]
+    before, after = (stored.read("gold").selectExpr("sum(count_end)") for stored in (finished.warehouse, copy))
+    assert after.first()[0] == before.first()[0] + 1
+
+
+def test_a_year_without_usable_rows_is_cleared_and_an_absent_one_stays(spark, warehouse, tmp_path):
+    def clean(*changes):
+        write_raw(tmp_path / "premises.parquet", "premises", [PREMISES | {"seq": 1} | change for change in changes])
+        return QUERIES["clean_census"](spark, str(tmp_path), warehouse.root).select("year")
+
+    write_raw(tmp_path / "activities.parquet", "activities", [])
+    assert_same_rows(clean({}, {"fecha": "202401"}, {"fecha": "202501"}), zip([2023, 2024, 2025]))
+    assert_same_rows(clean({}, {"fecha": "202401", "coordenada_x_local": None}), zip([2023, 2025]))
+    assert_same_rows(clean({"id_local": None}), [(2025,)])
+
+
+def test_gold_tallies_the_panel_once(spark, odd, warehouse, checkpointed):
+    QUERIES["build_gold"](spark, odd.folder, warehouse.root)
+    assert sum("panel_rows" in table.columns for table in checkpointed) == 1
 
 
 def test_a_failed_stage_stops_the_run_and_voids_later_stages(spark, finished, tmp_path, monkeypatch):
@@ -197,7 +321,11 @@ def test_holdout_metrics_follow_from_the_test_rows(spark, sample, warehouse):
     assert tp == ((test.label == 1) & (test.probability >= 0.5)).sum()
     assert rows.test_f1.to_numpy() == pytest.approx(2 * tp / (2 * tp + fp + fn))
     assert (rows.accepted == ((rows.test_f1 > 0.75) & (rows.test_precision > 0.7) & (rows.test_recall > 0.7))).all()
-    assert len(warehouse.read_report("holdout")["fold_f1"]) == 5
+    report, trained = warehouse.read_report("holdout"), rows[rows.split == "train"].outcome
+    train_f1 = 2 * (trained == "TP").sum() / ((trained == "TP").sum() + (trained != "TN").sum())
+    assert len(report["fold_f1"]) == 5 and report["stable"] == (np.std(report["fold_f1"]) < 0.05)
+    assert report["f1_gap"] == pytest.approx(train_f1 - rows.test_f1[0])
+    assert report["generalises"] == (report["f1_gap"] < 0.05)
     assert read_csv(warehouse, "exports/false_negatives.csv").count() == (rows.outcome == "FN").sum()
 
 
@@ -205,7 +333,7 @@ def test_the_backtest_forecast_does_not_see_the_future(spark, sample, tmp_path):
     past = {
         "premises": pc.field("fx_carga") < pa.scalar(date(2025, 7, 1)).cast("timestamp[us]"),
         "activities": pc.field("fx_carga") < pa.scalar(date(2025, 7, 1)).cast("timestamp[us]"),
-        "district_prices": pc.field("anio") <= 2025,
+        "district_prices": pc.field("fecha_actualizacion") <= "2025-06-30",
         "income_indicators": pc.field("periodo") <= 2023,
     }
     for name in [*past, "area_catalogue", "manual_crosswalk", "area_coordinates", "metro_stations"]:
@@ -230,6 +358,49 @@ def test_rankings_are_exported_in_order(sample):
     assert [row.area_name for row in exported.collect()] == [row.area_name for row in views.collect()]
 
 
+@pytest.mark.parametrize(
+    ("query", "export", "columns"),
+    [
+        ("attribution_summary", "attribution_summary", ["feature", "position", "importance"]),
+        ("top_reasons", "predictions_with_reasons", ["area_id", "probability", "reason_1", "reason_3"]),
+        ("district_validation", "district_validation", ["district", "mean_probability", "price_change"]),
+    ],
+)
+def test_results_are_exported(sample, query, export, columns):
+    result = sample.run(query).select(*columns)
+    exported = read_csv(sample.warehouse, f"exports/{export}.csv")
+    assert_same_rows(exported.select(*(exported[name].cast(kind) for name, kind in result.dtypes)), result.collect())
+
+
+def test_priced_and_unpriced_areas_are_listed(sample):
+    priced = sample.run("validate_against_prices").first().areas
+    assert read_csv(sample.warehouse, "exports/risk_and_price.csv").dropna(subset="price_m2").count() == priced
+    matched = {row.area_id for row in sample.run("match_registry_names").collect()}
+    report = read_csv(sample.warehouse, "reports/areas_without_registry_price.csv")
+    listed = {int(row.area_id) for row in report.collect()}
+    assert listed and listed == set(sample.expected_by_area("listed_areas").area_id) - matched
+
+
+def test_empty_prices_and_a_catalogue_short_of_a_column_fail_clearly(spark, odd, tmp_path):
+    catalogue = pq.read_table(f"{odd.folder}/area_catalogue.parquet")
+    pq.write_table(catalogue, tmp_path / "area_catalogue.parquet")
+    write_raw(tmp_path / "district_prices.parquet", "district_prices", [])
+    with pytest.raises(InputError, match="price history is empty"):
+        QUERIES["attach_latest_price"](spark, str(tmp_path))
+    pq.write_table(catalogue.drop_columns("nombre"), tmp_path / "area_catalogue.parquet")
+    with pytest.raises(InputError, match="lacks the columns nombre"):
+        QUERIES["clean_catalogue"](spark, str(tmp_path))
+
+
+def test_a_spring_cutoff_does_not_see_that_summers_prices(spark, sample):
+    study = Study(spark, sample.folder, sample.warehouse.root)
+    spring = features_as_of(study.raw, study.areas, study.area_tallies, Calendar(date(2022, 2, 1), date(2025, 3, 1)))
+    later = study.raw["district_prices"].where("anio >= 2025").selectExpr("distrito", "precio_m2_eur")
+    earlier = study.raw["district_prices"].where("anio = 2024").selectExpr("distrito", "precio_m2_eur")
+    used = set(spring.select("district", "price_m2").collect())
+    assert used & set(earlier.collect()) and not used & set(later.subtract(earlier).collect())
+
+
 def test_command_line(spark, odd, tmp_path, capsys):
     output = str(tmp_path / "leaders.parquet")
     assert cli.main(["query", "price_leader_histories", "--data", odd.folder, "--output", output]) == 0

@@ -5,22 +5,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from areashift.errors import InputError
 from areashift.ml import metrics, sampling, validation
 from areashift.ml.calibration import fit_sigmoid, with_isotonic
-from areashift.ml.classifiers import Boosting, Logistic
+from areashift.ml.classifiers import fit_boosting, fit_forest, fit_logistic
 from areashift.ml.examples import Examples
 from areashift.ml.linear_model import LinearModel
 from areashift.ml.risk_model import RiskModel
 from areashift.ml.scaling import Scaler
 from areashift.ml.segmentation import segment_areas
 from areashift.ml.shapley import shapley_values
-from areashift.ml.trees import export_trees, sum_of_leaves
 from tests import brute_force
-from tests.expected import assert_same_rows
+from tests.expected import assert_same_rows, plan_of
 from tests.made_up import QUICK_RECIPE
 
 FEATURES = ["x", "y", "noise", "flat"]
@@ -59,15 +57,10 @@ def ring_model(ring):
     return RiskModel.fit(ring, FEATURES, QUICK_RECIPE)
 
 
-def test_exported_trees_score_as_spark_does(ring):
-    rows = Examples.of(ring, Scaler.fit(ring, FEATURES)).rows
-    forest = RandomForestRegressor(featuresCol="inputs", numTrees=5).fit(rows)
-    boosted = GBTClassifier(featuresCol="inputs", maxIter=4, maxDepth=3).fit(rows)
-    z = np.array([row.z for row in rows.collect()])
-    spark_means = [row.prediction for row in forest.transform(rows).collect()]
-    assert sum_of_leaves(export_trees(forest), z) / 5 == pytest.approx(spark_means)
-    spark_probabilities = [row.probability[1] for row in boosted.transform(rows).collect()]
-    assert Boosting(export_trees(boosted)).probabilities(z) == pytest.approx(spark_probabilities)
+def test_trees_are_scored_by_spark_ml_itself(ring):
+    examples = Examples.of(ring, Scaler.fit(ring, FEATURES))
+    for fit in (fit_forest, fit_boosting, fit_logistic):
+        assert "Python" not in plan_of(fit(examples, QUICK_RECIPE).transform(examples.rows))
 
 
 def test_risk_model_is_accurate_and_calibrated_on_new_areas(table, ring_model):
@@ -81,9 +74,29 @@ def test_training_does_not_depend_on_row_order_or_partitions(table, ring, ring_m
     assert_same_rows(again.score(ring), ring_model.score(ring).collect())
 
 
+def test_training_on_several_partitions_repeats_itself(table, ring, monkeypatch):
+    monkeypatch.setattr("areashift.ml.examples.ROWS_PER_PARTITION", 130)
+    assert Examples.of(ring, Scaler.fit(ring, FEATURES)).rows.select(F.spark_partition_id()).distinct().count() == 4
+    first, second = (RiskModel.fit(rows, FEATURES, QUICK_RECIPE) for rows in (ring, ring.repartition(7)))
+    assert_same_rows(first.score(ring), second.score(ring).collect())
+
+
+def test_each_fold_is_scored_by_a_whole_risk_model_that_never_saw_it(ring, monkeypatch):
+    fitted_on = []
+
+    def fit(rest, features, recipe):
+        """A stand-in that is right about unseen areas and wrong about those it learnt from."""
+        fitted_on.append([row.area_id for row in rest.collect()])
+        return Formula(features, f"if(area_id IN {tuple(row.area_id for row in rest.collect())}, 1 - label, label)")
+
+    monkeypatch.setattr(RiskModel, "fit", fit)
+    assert validation.f1_per_fold(ring, FEATURES) == [1.0] * 5
+    assert np.bincount(np.concatenate(fitted_on)).tolist() == [4] * 500
+
+
 def test_a_loaded_model_picks_features_by_name(spark, ring, ring_model, tmp_path):
-    ring_model.save(spark, str(tmp_path / "model.json"))
-    loaded = RiskModel.load(spark, str(tmp_path / "model.json"))
+    ring_model.save(spark, str(tmp_path / "model"))
+    loaded = RiskModel.load(spark, str(tmp_path / "model"))
     few = ring.where("area_id < 9")
     reordered = loaded.score(few.select(*reversed(few.columns))).select("area_id", "probability")
     assert_same_rows(reordered, ring_model.score(ring).select("area_id", "probability").collect()[:9])
@@ -101,8 +114,8 @@ def test_too_few_areas_still_give_probabilities(table, labels):
 @pytest.mark.parametrize("label", [0, 1])
 def test_logistic_of_one_label_is_that_label(table, label):
     rows = table([(n, label, float(n), 0.0, 0.0, 1.0) for n in range(3)], PLANTED)
-    model = Logistic.fit(Examples.of(rows, Scaler.fit(rows, FEATURES)))
-    assert model.probabilities(np.eye(4)).tolist() == [label] * 4
+    examples = Examples.of(rows, Scaler.fit(rows, FEATURES))
+    assert [row.logistic for row in fit_logistic(examples).transform(examples.rows).collect()] == [label] * 3
 
 
 def test_cross_validation_exposes_the_linear_model(ring):
@@ -128,9 +141,9 @@ def test_reliability_bins_include_their_upper_edge(table):
 
 def test_sigmoid_of_separating_and_of_equal_scores(table):
     separating = fit_sigmoid(table([(0, 0.1), (0, 0.1), (1, 0.9)], "label int, s double"), "s")
-    assert separating.apply(np.array([0.1, 0.9])) == pytest.approx([1 / 4, 2 / 3])
+    assert_same_rows(table([(0.1,), (0.9,)], "s double").select(F.round(separating.of("s"), 6)), [(0.25,), (0.666667,)])
     equal = fit_sigmoid(table([(0, 0.1), (0, 0.1), (1, 0.1)], "label int, s double"), "s")
-    assert equal.apply(np.array([0.1])) == pytest.approx([(2 / 4 + 2 / 3) / 3])
+    assert table([(0.1,)], "s double").select(equal.of("s")).first()[0] == pytest.approx((2 / 4 + 2 / 3) / 3)
 
 
 def test_isotonic_fit_with_ties_over_many_partitions(table):
@@ -151,7 +164,7 @@ def test_exact_shapley_values_equal_the_mean_over_all_orders(table):
     points = np.random.default_rng(4).normal(size=(6, 4))
     schema = "area_id int, a double, b double, c double, d double"
     rows = table(((n, *point) for n, point in enumerate(points.tolist())), schema)
-    found = shapley_values(rows, Formula(list("abcd"), "a * b * c + greatest(a, c)"), background_areas=3)
+    found = shapley_values(rows, Formula(list("abcd"), "a * b * c + greatest(a, c)"), "exact", background_areas=3)
 
     def predict(z):
         return z[:, 0] * z[:, 1] * z[:, 2] + np.maximum(z[:, 0], z[:, 2])
@@ -167,10 +180,17 @@ def test_exact_shapley_values_equal_the_mean_over_all_orders(table):
 def test_sampled_shapley_values_are_exact_for_pairwise_interactions(table):
     names = [f"f{n}" for n in range(10)]
     rows = table([(0, *[0.0] * 10), (1, *[2.0] * 10)], "area_id int, " + ", ".join(f"{name} double" for name in names))
-    found = shapley_values(rows, Formula(names, "f0 * f1 + 3 * f2"), background_areas=1).where("area_id = 1")
+    found = shapley_values(rows, Formula(names, "f0 * f1 + 3 * f2"), "sampled", background_areas=1).where("area_id = 1")
     assert_same_rows(found.select("feature", "contribution"), zip(names, [2, 2, 6, *[0] * 7]))
 
 
+def test_the_exact_method_stays_exact_for_many_features(table):
+    names = [f"f{n}" for n in range(10)]
+    rows = table([(0, *[0.0] * 10), (1, *[2.0] * 10)], "area_id int, " + ", ".join(f"{name} double" for name in names))
+    found = shapley_values(rows, Formula(names, "f0 * f1 * f2"), "exact", background_areas=1).where("area_id = 1")
+    assert_same_rows(found.select("feature", "contribution"), zip(names, [8 / 3] * 3 + [0] * 7))
+
+
 def test_folds_are_balanced_shuffled_and_repeatable(dataset, table):
     folds = dataset.by_area("stratified_folds")
     ids, labels, _ = matrix_of(dataset)

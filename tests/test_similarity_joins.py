@@ -2,15 +2,15 @@
 
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from areashift.areas.enrichment import with_station_access
-from areashift.operators.name_matching import best_matches, candidate_pairs
-from areashift.operators.neighbours import nearest_neighbours
+from areashift.operators.name_matching import SIGNATURE_WIDTH, best_matches, candidate_pairs, shared_signatures
+from areashift.operators.neighbours import approximate_neighbours, nearest_neighbours
 from areashift.operators.spatial import count_within, nearest_facility
-from areashift.plans.models.queries import SIMILARITY_SLACK
 from tests import brute_force
 from tests.expected import assert_same_rows
 
@@ -28,7 +28,7 @@ def random_names(seed, count, letters="ABÑ |"):
 def test_candidates_include_every_similar_pair(table, threshold, width):
     names, entries = random_names(1, 250), random_names(2, 250)
     candidates = candidate_pairs(
-        table(zip(names), "name string"), table(enumerate(entries), "code int, name string"), [], threshold, width, 2
+        table(zip(names), "name string"), table(enumerate(entries), "code int, name string"), [], threshold, width
     )
     found = {(row.name, row.matched_name) for row in candidates.collect()}
     similar = {(a, b) for a in names for b in entries if brute_force.similarity(a, b) > threshold}
@@ -36,6 +36,15 @@ def test_candidates_include_every_similar_pair(table, threshold, width):
     assert len(found) < len(names) * len(entries) / 2
 
 
+def test_unrelated_names_seldom_meet(table):
+    draw = random.Random(9)
+    syllables = [onset + vowel for onset in "BCDFGJLMNRSTVZ" for vowel in "AEIOU"]
+    spelt = ["".join(draw.choices(syllables, k=6)) for _ in range(400)]
+    names, entries = table(zip(spelt[:200]), "name string"), table(zip(spelt[200:]), "name string")
+    met = shared_signatures(names, entries, [], Fraction(3, 4), SIGNATURE_WIDTH).select("name", "matched_name")
+    assert met.distinct().count() < 0.005 * 200 * 200
+
+
 def test_best_matches_equal_brute_force_within_blocks(table):
     names = [(block, name) for block in ("x", "y", None) for name in [*random_names(3, 120), None]]
     entries = [("xy"[n % 2], name, n % 7) for n, name in enumerate(random_names(4, 200) * 2)]
@@ -74,19 +83,31 @@ def test_nearest_neighbours_are_exact_despite_copies_and_outliers(table, max_shi
     assert_same_rows(nearest_neighbours(rows, 5, max_shipped=max_shipped), expected)
 
 
-def test_slack_keeps_recall_high_in_many_dimensions(table):
-    points = np.random.default_rng(7).normal(size=(900, 26))
+def test_neighbours_of_neighbours_restore_recall_in_many_dimensions(table):
+    points = np.random.default_rng(7).normal(size=(1200, 26))
     rows = table(enumerate(points.tolist()), "id bigint, vector array<double>")
-    found = nearest_neighbours(rows, 5, SIMILARITY_SLACK, max_shipped=300).toArrow().to_pandas()
-    fifth = np.sort(brute_force.distances(points), axis=1)[:, 4]
-    assert len(found) == 5 * len(points)
-    assert (found.distance <= fifth[found.id] + 1e-9).mean() > 0.95
+    distances = brute_force.distances(points)
+    fifth, recalls = np.sort(distances, axis=1)[:, 4], []
+    for rounds in (0, 2):
+        found = approximate_neighbours(rows, 5, probes=2, rounds=rounds).toArrow().to_pandas()
+        assert len(found.drop_duplicates(["id", "neighbour_id"])) == len(found) == 5 * len(points)
+        assert found.distance.to_numpy() == pytest.approx(distances[found.id, found.neighbour_id])
+        recalls.append((found.distance <= fifth[found.id] + 1e-9).mean())
+    assert recalls[0] < 0.8 and recalls[1] > 0.95
+
+
+def test_copies_and_outliers_get_their_approximate_neighbours_too(table):
+    draw = np.random.default_rng(6)
+    points = np.vstack([np.zeros((300, 5)), draw.normal(size=(600, 5)), 1e4 * draw.normal(size=(3, 5))])
+    found = approximate_neighbours(table(enumerate(points.tolist()), "id bigint, vector array<double>"), 5, probes=1)
+    assert np.bincount([row.id for row in found.collect()]).tolist() == [5] * len(points)
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
-def test_few_points_get_all_the_others(table, count):
+@pytest.mark.parametrize("search", [nearest_neighbours, approximate_neighbours])
+def test_few_points_get_all_the_others(table, search, count):
     rows = table([(n, [float(n)]) for n in range(count)], "id bigint, vector array<double>")
-    assert nearest_neighbours(rows, 5).count() == count * (count - 1)
+    assert search(rows, 5).count() == count * (count - 1)
 
 
 @pytest.fixture(scope="module")
