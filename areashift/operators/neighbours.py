@@ -46,7 +46,7 @@ def nearest_neighbours(
     return _closest_others(neighbour_candidates(queries, targets, "neighbour_id", k + 1, max_shipped), k)
 
 
-def approximate_neighbours(points: DataFrame, k: int, probes: int = 16, width: int = 20, rounds: int = 2) -> DataFrame:
+def approximate_neighbours(points: DataFrame, k: int, probes: int = 16, width: int = 20, rounds: int = 3) -> DataFrame:
     """Like ``nearest_neighbours`` for integer ids, but a few neighbours may give way to slightly farther ones.
 
     The method is the same at every size. Each point finds ``width`` neighbours in its ``probes`` closest cells.
