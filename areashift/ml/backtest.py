@@ -39,18 +39,18 @@ from areashift.sources.tables import RawTables
 HORIZON_MONTHS = 12
 INCOME_LAG_YEARS = 2
 VENUE_GROWTH_ABOVE = 0.02
-LATEST_CUTOFF = add_months(STUDY_CALENDAR.last, -HORIZON_MONTHS)
 
 
-def backtest(raw: RawTables, cutoff: date = LATEST_CUTOFF, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
-    """Per area: the forecast made at ``cutoff``, what then happened, and the forecast's overall merit.
+def backtest(raw: RawTables, calendar: Calendar = STUDY_CALENDAR, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+    """Per area: the forecast made a year before the calendar ends, what then happened, and its merit.
 
     ``gentrified`` and ``outcome`` are null, and the area is left out of the metrics, if its district has
     no price change for the following year. ``lift`` is precision over the share that gentrified, and
     ``baseline_auc`` is what ranking by past venue growth alone would have reached.
     """
     areas = materialize(list_areas(raw["area_catalogue"]))
-    known = Calendar(STUDY_CALENDAR.first, cutoff)
+    cutoff = add_months(calendar.last, -HORIZON_MONTHS)
+    known = Calendar(calendar.first, cutoff)
     loaded = f"fx_carga IS NULL OR fx_carga < {literal(add_months(cutoff, 1))}"
     tallies = _tally(raw, known, loaded)
     matches = match_area_names(tallies, match_spellings(tallies, raw["area_catalogue"]))

@@ -60,7 +60,7 @@ class Calendar:
 STUDY_CALENDAR = Calendar(first=date(2022, 2, 1), last=date(2026, 6, 1))
 
 
-def study_calendar(spark: SparkSession) -> Calendar:
-    """The period that the session's ``PERIOD_SETTING`` names, or else ``STUDY_CALENDAR``."""
+def study_calendar(spark: SparkSession, default: Calendar = STUDY_CALENDAR) -> Calendar:
+    """The period that the session's ``PERIOD_SETTING`` names, if it is set."""
     period = spark.conf.get(PERIOD_SETTING, None)
-    return Calendar.parse(period) if period else STUDY_CALENDAR
+    return Calendar.parse(period) if period else default

@@ -9,7 +9,7 @@ from areashift.areas import crosswalk, demography, enrichment, geography, histor
 from areashift.functions.sql import named
 from areashift.jobs import cleaning, gold
 from areashift.operators.columns import require_rows, union_all
-from areashift.periods import Calendar
+from areashift.periods import Calendar, study_calendar
 from areashift.plans.study import Study
 from areashift.runtime import concurrently, materialize
 
@@ -209,10 +209,14 @@ def gold_as_of(
 ) -> DataFrame:
     """Store enriched gold as it could have been built on the ``cutoff`` day, so that nothing later leaks in.
 
-    The ``calendar`` runs by default from the study's first month to that of the cut-off.
+    The ``calendar`` runs by default from the study's first month to that of the cut-off, or to the end of the
+    session's period if one is set and ends sooner.
     """
     study = Study(spark, data_dir, warehouse_dir)
-    calendar = calendar or Calendar(study.calendar.first, cutoff.replace(day=1))
+    if calendar is None:
+        month = cutoff.replace(day=1)
+        period = study_calendar(spark, Calendar(study.calendar.first, month))
+        calendar = Calendar(period.first, min(period.last, month))
 
     def report() -> None:
         outside = {name: study.raw[name].where(~calendar.holds("fecha")).count() for name in cleaning.CENSUS_TABLES}

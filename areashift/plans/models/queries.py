@@ -148,7 +148,8 @@ def holdout_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def backtest_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train on what was known a year before the last census, and check the flags against that year."""
-    return backtest(Study(spark, data_dir, warehouse_dir).raw)
+    study = Study(spark, data_dir, warehouse_dir)
+    return backtest(study.raw, study.calendar)
 
 
 def similar_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

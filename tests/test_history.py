@@ -58,6 +58,12 @@ def test_the_period_is_a_setting_that_may_reach_beyond_the_usual_one(spark, odd)
     assert {month: venues > 0 for month, venues in totals.items()} == {date(2026, n, 1): n < 7 for n in range(5, 9)}
 
 
+def test_a_cutoff_may_lie_beyond_the_usual_period(spark, odd, warehouse):
+    later = QUERIES["gold_as_of"](spark, odd.folder, warehouse.root, cutoff=date(2027, 1, 31))
+    assert warehouse.read_report("gold_as_of")["last"] == "2027-01-01"
+    assert_same_rows(later.selectExpr("max(count_end)", "min(annual_growth)"), [(0, -1 / 5)])
+
+
 def test_unmatched_spellings_get_their_districts_closest_name(dataset):
     sql = dataset.sql
     catalogue = [row for row in sql.table("clean_catalogue").to_pylist() if None not in (row["cod_bar"], row["nombre"])]
