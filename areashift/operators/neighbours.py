@@ -133,7 +133,7 @@ class _Index:
         """Fit the pivots to a sample of at most ``SAMPLES_PER_CELL * MAX_CELLS``, and house every target."""
         targets = materialize(targets)
         count = min(math.ceil(targets.count() / CELL_ROWS), MAX_CELLS)
-        sample = targets.select("vector").orderBy(F.xxhash64("vector")).limit(count * SAMPLES_PER_CELL)
+        sample = targets.orderBy(F.xxhash64(*targets.drop("vector").columns)).limit(count * SAMPLES_PER_CELL)
         pivots = _k_means(_vectors(sample.toArrow()), count)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
