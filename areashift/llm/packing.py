@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from areashift.functions.sql import named
 from areashift.llm import arrays
-from areashift.llm.tables import keyed, parts_for, text_bytes
+from areashift.llm.tables import deal_evenly, keyed, parts_for, text_bytes
 from areashift.llm.tokenization import TextEncoder
 
 PIECE_SCHEMA = (
@@ -70,7 +70,7 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, layout: L
     pools = parts_for(text_bytes(texts), layout.pool_bytes)
 
     def pack_pool(key: tuple, rows: pa.Table) -> pa.Table:
-        pool, overflow = (part.as_py() for part in key)
+        pool, overflow, _ = (part.as_py() for part in key)
         rows = rows.sort_by([("_id", "ascending"), ("_tie", "ascending")])
         ids, counts = shared_encoder.value.encode(rows["text"].combine_chunks())
         ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
@@ -83,11 +83,11 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, layout: L
         return pa.table(document | {"doc_tokens": counts[row], "token_ids": token_ids} | place)
 
     # Copies of one row hash alike, so a pool that they swell is packed in several parts.
-    so_far = "sum(octet_length(text) + 64) OVER (PARTITION BY pool ORDER BY _id, _tie ROWS UNBOUNDED PRECEDING)"
+    so_far = "sum(octet_length(text) + 64) OVER (PARTITION BY pool, task ORDER BY _id, _tie ROWS UNBOUNDED PRECEDING)"
     return (
-        texts.selectExpr("*", f"pmod(_tie, {pools}) AS pool")
+        deal_evenly(texts.selectExpr("*", f"pmod(_tie, {pools}) AS pool"), "pool", pools)
         .selectExpr("*", f"{so_far} DIV {2 * layout.pool_bytes} AS overflow")
-        .groupBy("pool", "overflow")
+        .groupBy("pool", "overflow", "task")
         .applyInArrow(pack_pool, PIECE_SCHEMA)
     )
 

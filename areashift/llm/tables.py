@@ -62,6 +62,15 @@ def parts_for(total: int, per_part: int) -> int:
     return max(1, math.ceil(total / per_part))
 
 
+def deal_evenly(table: DataFrame, number: str, parts: int) -> DataFrame:
+    """Shuffle parts of like size, numbered from 0, to the tasks in turn; by hash some tasks would get several.
+
+    Grouping by the new column ``task`` and the number then needs no further shuffle.
+    """
+    tasks = min(parts, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return table.selectExpr("*", f"int({number} % {tasks}) AS task").repartitionById(tasks, "task")
+
+
 def stored(table: DataFrame) -> DataFrame:
     """Stage a table in the shared folder, tightly compressed and in row groups that suit long texts.
 
