@@ -26,9 +26,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 100 bytes that occur earlier. A document that this leaves without a word goes."""
     found = suffix_dedup.find_repeated_bytes(_enclose(docs), min_bytes=100)
-    shortened = found.withColumn("text", F.when(F.col("text").isNotNull(), suffix_dedup.remaining_text()))
-    worded = shortened.where(F.col("removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return _restore(worded, docs, recount=True)
+    untouched = F.col("removed").isNull()
+    # As a generator this cuts each text once; a filter on the new text would cut it a second time.
+    left = F.array(F.when(untouched, F.col("text")).otherwise(suffix_dedup.remaining_text()))
+    worded = F.explode(F.filter(left, lambda text: untouched | text.rlike(r"[^\x20\x09-\x0D]")))
+    return _restore(found.withColumn("text", worded), docs, recount=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
