@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+_USUAL_WORD_BYTES = 32
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,6 +76,11 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in raw]
 
 
+def eight_bytes_at(data: bytes) -> np.ndarray:
+    """For every place, the next eight bytes as one integer whose highest bits are the last of them."""
+    return np.ndarray(len(data), "<u8", data + bytes(7), strides=(1,))
+
+
 def cut_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
@@ -127,9 +133,17 @@ class Words:
         return self.encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """Each word's XXH64, which is the same in every task."""
-        distinct = self.encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
+        """A 64-bit hash of each word that is the same in every task. Usual words are read eight bytes at a time."""
+        data, offsets = flat_bytes(self.values)
+        chunks, lengths = eight_bytes_at(data), np.diff(offsets)
+        hashes = lengths.astype(np.uint64)
+        long, unread = np.flatnonzero(lengths > _USUAL_WORD_BYTES), np.flatnonzero(lengths <= _USUAL_WORD_BYTES)
+        hashes[long] = [xxhash.xxh64_intdigest(word) for word in cut_bytes(data, offsets[long], offsets[long + 1])]
+        for at in range(0, _USUAL_WORD_BYTES, 8):
+            unread = unread[lengths[unread] > at]
+            surplus_bits = 8 * np.maximum(at + 8 - lengths[unread], 0).astype(np.uint64)
+            hashes[unread] = hash_pairs(hashes[unread], chunks[offsets[unread] + at] << surplus_bits)
+        return hashes
 
     @cached_property
     def spaced(self) -> tuple[bytes, np.ndarray]:
