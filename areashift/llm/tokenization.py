@@ -21,7 +21,10 @@ from areashift.sources import files
 
 MAX_VOCABULARY_CHARS = 64 << 20
 MAX_REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 2000
+_BYTES_PER_CALL = 1 << 15
+_WORDS_PER_LINE = 100
+_SEPARATOR = "~"
+_CLOSING_MARKS = r"([A-Za-z])([!#$%&()*+,./:;?-]+)$"
 
 # How a byte-level BPE tokenizer splits a text before merging.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,7 +76,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and how many each text has."""
         ids, counts = [np.empty(0, np.uint32)], []
-        for part in arrays.slices(arrays.byte_lengths(texts) + arrays.SLICE_BYTES // _WORDS_PER_CALL):
+        for part in arrays.slices(arrays.byte_lengths(texts), _BYTES_PER_CALL):
             encodings = self.tokenizer.encode_batch_fast(arrays.strings(texts[part]), add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
@@ -82,10 +85,11 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids several times faster, for tokenizers that drop white space and never merge across it.
+    """The same ids several times faster, for tokenizers that work word by word.
 
-    A word is encoded when it is first met. The ids of the first words, which include the frequent ones, are
-    remembered up to ``MAX_REMEMBERED_BYTES``.
+    They must drop white space, and merge neither across it nor a letter with the punctuation after it. A word
+    is encoded when it is first met. The ids of the first words, which include the frequent ones, are remembered
+    up to ``MAX_REMEMBERED_BYTES``.
     """
 
     def __init__(self, definition: str) -> None:
@@ -95,9 +99,16 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = arrays.slices(arrays.byte_lengths(texts), 4 * arrays.SLICE_BYTES)
         ids, counts = zip(*(self._encode_words(arrays.Words(texts[part])) for part in parts))
+        # Arrow's allocator would keep the hash tables' memory for the rest of the worker's life.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(ids), np.concatenate(counts)
 
     def _encode_words(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
+        detached = pc.replace_substring_regex(words.encoded.dictionary, _CLOSING_MARKS, r"\1 \2")
+        ids, counts = self._recall(arrays.Words(detached))
+        return _spell_out(words, ids, arrays.offsets_of(counts), counts)
+
+    def _recall(self, words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
         known, ids, counts = self._known
         distinct = words.encoded.dictionary
         met = pc.index_in(known, distinct)
@@ -106,13 +117,36 @@ class WordEncoder(TextEncoder):
         new = np.flatnonzero(entries < 0)
         entries[new] = len(known) + np.arange(len(new))
 
-        new_ids, new_counts = super().encode(distinct.take(new))
+        new_ids, new_counts = self._encode_new(distinct.take(new))
         known = pa.concat_arrays([known, distinct.take(new)])
         ids, counts = np.concatenate([ids, new_ids]), np.concatenate([counts, new_counts], dtype=np.int32)
         if known.nbytes + ids.nbytes + counts.nbytes <= MAX_REMEMBERED_BYTES:
             self._known = (known, ids, counts)
-        starts, lengths = arrays.offsets_of(counts)[entries][words.ids], counts[entries][words.ids]
-        return ids[arrays.ranges(starts, lengths)], words.per_text(lengths)
+        return _spell_out(words, ids, arrays.offsets_of(counts)[entries], counts[entries])
+
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A text costs the tokenizer more than a word does, so words go in lines, each followed by a separator.
+
+        A line whose words hold the separator's id themselves is encoded word by word.
+        """
+        separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        spelt, found = arrays.strings(words), [super().encode(words[:0])]
+        for first in range(0, len(words), _WORDS_PER_LINE):
+            line = spelt[first : first + _WORDS_PER_LINE]
+            text = f" {_SEPARATOR} ".join([*line, ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == separator) if len(separator) == 1 else []
+            if len(ends) == len(line):
+                found.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:
+                found.append(super().encode(words[first : first + len(line)]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _spell_out(words: arrays.Words, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ids of all texts and how many each has, given where those of each distinct word lie in ``ids``."""
+    lengths = counts[words.ids]
+    return ids[arrays.ranges(starts[words.ids], lengths)], words.per_text(lengths)
 
 
 class OffsetEncoder(TextEncoder):

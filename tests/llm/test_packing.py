@@ -68,7 +68,8 @@ def test_tiers_fill_each_other_and_steps_are_even():
 
 
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, monkeypatch):
-    texts = [row[1] for row in odd_documents()] + ["e ́ ΟΔΟΣ Σ it 's a<|endoftext|>b İ\x85x 12 3"]
+    texts = [row[1] for row in odd_documents()]
+    texts += ["e ́ ΟΔΟΣ Σ it 's a<|endoftext|>b İ\x85x 12 3", "a~ ~ ~~", "it's... e.g., é! x?'d 1."]
     expected = [ids_of(encoder, text)[:-1] for text in texts]
     for memory in (0, 1 << 30):
         monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", memory)
