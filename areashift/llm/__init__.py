@@ -1 +1,4 @@
-"""Operators that prepare text corpora for training language models. Nothing else in the library needs them."""
+"""Operators that prepare text corpora for training language models. Nothing else in the library needs them.
+
+Every operator returns an empty table for an empty one. Its docstring says what becomes of other odd input.
+"""
