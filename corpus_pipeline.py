@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given, so each result can be stored and inspected. An empty table stays empty.
+return the columns that they were given, whatever their names, so each result can be stored and inspected.
+Nulls, ties, repeated rows and long texts fare as each operator describes, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
