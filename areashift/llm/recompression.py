@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from areashift.llm import arrays, repeats
 from areashift.llm.arrays import Words
 from areashift.llm.repeats import SPAN_SCHEMA, SPANS_TYPE, Anchors, Limits, Stretches
-from areashift.llm.tables import KEY, attach, parts_for, text_bytes
+from areashift.llm.tables import KEY, attach, deal_evenly, parts_for, text_bytes
 
 
 class Symbols(NamedTuple):
@@ -75,17 +75,17 @@ def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 3, limits: L
 
         emit, column = (_candidates, "symbol") if number == rounds else (_survivors, "block")
         schema = f"{SPAN_SCHEMA}, text binary, {column} long"
-        return repeats.follow_shared_anchors(stretches, find_anchors, emit, schema, limits)
+        return repeats.follow_shared_anchors(stretches, blocks, find_anchors, emit, schema, limits)
 
-    remaining = repeats.deal_stretches(docs, partial(_Words, window=window), limits)
+    remaining, blocks = repeats.deal_stretches(docs, partial(_Words, window=window), limits)
     for number in range(1, rounds + 1):
         remaining = run_round(remaining, number)
 
     groups = parts_for(text_bytes(remaining), limits.block_bytes)
+    meeting = f"pmod(coalesce(symbol, xxhash64(text)), {groups}) AS meeting"
     verified = (
-        remaining.where("text IS NOT NULL")
-        .selectExpr(*KEY, "start", "text", f"pmod(coalesce(symbol, xxhash64(text)), {groups}) AS meeting")
-        .groupBy("meeting")
+        deal_evenly(remaining.where("text IS NOT NULL").selectExpr(*KEY, "start", "text", meeting), "meeting", groups)
+        .groupBy("meeting", "task")
         .applyInArrow(lambda rows: _verify(_Words(rows, window)), SPAN_SCHEMA)
     )
     return verified.unionByName(remaining.where("text IS NULL").select(*verified.columns))

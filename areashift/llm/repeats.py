@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areashift.llm.arrays import byte_lengths, classes, merge_spans, offsets_of, ranges, slices, struct_of
-from areashift.llm.tables import KEY, KEY_SCHEMA, keyed, parts_for, stored, text_bytes
+from areashift.llm.tables import KEY, KEY_SCHEMA, deal_evenly, keyed, parts_for, stored, text_bytes
 
 SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
 SPANS_TYPE = "array<struct<start long, end long>>"
@@ -113,8 +113,8 @@ def has_earlier(kinds: np.ndarray, order: np.ndarray) -> np.ndarray:
     return order > earliest[kinds]
 
 
-def deal_stretches(docs: DataFrame, read: Callable[[pa.Table], Stretches], limits: Limits) -> DataFrame:
-    """Cut the texts into stretches that hold each window once, and give each stretch a ``block``."""
+def deal_stretches(docs: DataFrame, read: Callable[[pa.Table], Stretches], limits: Limits) -> tuple[DataFrame, int]:
+    """Stretches that hold each window of the texts once, each with a ``block``, and the number of blocks."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,11 +132,12 @@ def deal_stretches(docs: DataFrame, read: Callable[[pa.Table], Stretches], limit
     texts = keyed(docs, F.expr("0L AS start"), F.expr("binary(string(text)) AS text"))
     blocks = parts_for(text_bytes(texts), limits.block_bytes)
     stretches = texts.mapInArrow(cut, f"{SPAN_SCHEMA}, text binary")
-    return stretches.withColumn("block", F.pmod(F.xxhash64(*KEY, "start"), F.lit(blocks)))
+    return stretches.withColumn("block", F.pmod(F.xxhash64(*KEY, "start"), F.lit(blocks))), blocks
 
 
 def follow_shared_anchors(
     stretches: DataFrame,
+    blocks: int,
     find_anchors: Callable[[pa.Table], tuple[Stretches, Anchors]],
     emit: Callable[[int, Stretches, Anchors, np.ndarray], pa.Table],
     schema: str,
@@ -158,14 +159,15 @@ def follow_shared_anchors(
         crowded = shared["crowded"].to_numpy()[found[found >= 0]]
         return emit(key[0].as_py(), texts, anchors.take(found >= 0), crowded)
 
-    blocks = stretches.repartition("block").groupBy(F.col("block"))
+    by_block = deal_evenly(stretches, "block", blocks).groupBy(F.col("block"), F.col("task"))
     shared = (
-        blocks.applyInArrow(tally, "home long, name long, n long")
+        by_block.applyInArrow(tally, "home long, name long, n long")
         .selectExpr("home", "name", "sum(n) OVER (PARTITION BY name) AS total")
         .where("total > 1")
         .selectExpr("home", "name", f"total > {limits.crowd} AS crowded")
     )
-    return stored(blocks.cogroup(shared.groupBy(F.col("home"))).applyInArrow(select, schema))
+    sent_home = deal_evenly(shared, "home", blocks).groupBy(F.col("home"), F.col("task"))
+    return stored(by_block.cogroup(sent_home).applyInArrow(select, schema))
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from areashift.llm import arrays, repeats
 from areashift.llm.repeats import SPAN_SCHEMA, SPANS_TYPE, Anchors, Limits, Stretches
 from areashift.llm.sorted_runs import adjacent_prefixes, front_decode, merge_runs
-from areashift.llm.tables import KEY_SCHEMA, attach, parts_for
+from areashift.llm.tables import KEY_SCHEMA, attach, deal_evenly, parts_for
 from areashift.operators.ordering import number_rows
 
 SAMPLES_PER_RANGE = 256
@@ -83,10 +83,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, limits: Limits = Limit
         runs = _sorted_runs(texts, anchors, crowded, run_suffixes, slice(block % sample_step, None, sample_step))
         return pa.concat_tables([schema.empty_table(), *runs], promote_options="default")
 
-    stretches = repeats.deal_stretches(docs, partial(_Bytes, window=min_bytes), limits)
-    runs = repeats.follow_shared_anchors(stretches, find_anchors, sort_block, _RUN_SCHEMA, limits)
-    pieces = _cut_runs(runs, _splitters(runs, run_suffixes // sample_step))
-    merged = pieces.groupBy("range").applyInArrow(lambda rows: _merge_range(rows, min_bytes), SPAN_SCHEMA)
+    stretches, blocks = repeats.deal_stretches(docs, partial(_Bytes, window=min_bytes), limits)
+    runs = repeats.follow_shared_anchors(stretches, blocks, find_anchors, sort_block, _RUN_SCHEMA, limits)
+    splitters = _splitters(runs, run_suffixes // sample_step)
+    pieces = deal_evenly(_cut_runs(runs, splitters), "range", len(splitters) + 1)
+    merged = pieces.groupBy("range", "task").applyInArrow(lambda rows: _merge_range(rows, min_bytes), SPAN_SCHEMA)
     return merged.unionByName(runs.select(F.inline("settled")))
 
 
@@ -108,7 +109,7 @@ class _Bytes(Stretches):
         length = _anchor_bytes(self.window)
         choices = self.window - length + 1
         windows = max(len(self.data) - self.window + 1, 0)
-        grams = np.ndarray(len(self.data), "<u8", self.data + bytes(7), strides=(1,))
+        grams = arrays.eight_bytes_at(self.data)
         picked = np.empty(windows, np.uint32)
         for start in range(0, windows, _SCAN_WINDOWS):
             stop = min(start + _SCAN_WINDOWS, windows) + choices - 1
