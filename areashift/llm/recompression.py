@@ -20,10 +20,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areashift.functions.sql import named
 from areashift.llm import arrays, repeats
 from areashift.llm.arrays import Words
 from areashift.llm.repeats import SPAN_SCHEMA, SPANS_TYPE, Anchors, Limits, Stretches
 from areashift.llm.tables import KEY, attach, deal_evenly, parts_for, text_bytes
+from areashift.operators.joins import broadcast_if_small, lookup
+from areashift.runtime import materialize
 
 
 class Symbols(NamedTuple):
@@ -82,6 +85,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 3, limits: L
         remaining = run_round(remaining, number)
 
     groups = parts_for(text_bytes(remaining), limits.block_bytes)
+    remaining = _settle_frequent(remaining, limits.crowd)
     meeting = f"pmod(coalesce(symbol, xxhash64(text)), {groups}) AS meeting"
     verified = (
         deal_evenly(remaining.where("text IS NOT NULL").selectExpr(*KEY, "start", "text", meeting), "meeting", groups)
@@ -181,6 +185,17 @@ def _candidates(block: int, texts: _Words, shared: Anchors, crowded: np.ndarray)
     return pa.concat_tables(tables, promote_options="default")
 
 
+def _settle_frequent(candidates: DataFrame, crowd: int) -> DataFrame:
+    """Settle the copies of very frequent windows that follow a sampled one; about ``crowd`` of each still meet."""
+    place = "struct(_id, _tie, start)"
+    sample = candidates.where(f"symbol IS NULL AND text IS NOT NULL AND pmod(xxhash64({place}), {crowd}) = 0")
+    frequent = materialize(sample.groupBy("text").agg(*named(seen=f"min({place})", n="count(*)")).where("n > 2"))
+    if frequent.isEmpty():
+        return candidates
+    marked = lookup(candidates, broadcast_if_small(frequent), ["text"])
+    return marked.withColumn("text", F.expr(f"if({place} > seen, NULL, text)"))
+
+
 def _verify(texts: _Words) -> pa.Table:
     """The spans of the windows that equal an earlier one, word by word."""
     starts = texts.words.window_starts(texts.window)

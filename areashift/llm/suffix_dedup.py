@@ -14,6 +14,7 @@ The sort follows Bingmann, Sanders and Schimek, "Communication-Efficient String
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,16 @@ from pyspark.sql.types import StructType
 from areashift.llm import arrays, repeats
 from areashift.llm.repeats import SPAN_SCHEMA, SPANS_TYPE, Anchors, Limits, Stretches
 from areashift.llm.sorted_runs import adjacent_prefixes, front_decode, merge_runs
-from areashift.llm.tables import KEY_SCHEMA, attach, deal_evenly, parts_for
+from areashift.llm.tables import KEY, KEY_SCHEMA, attach, deal_evenly, parts_for
 from areashift.operators.ordering import number_rows
+from areashift.runtime import small_table
 
 SAMPLES_PER_RANGE = 256
 MAX_RANGES = 1 << 20
 
 _SUFFIXES = f"suffixes array<struct<shared int, tail binary, lead binary, {KEY_SCHEMA}, start long>>"
-_RUN_SCHEMA = f"crowded boolean, samples array<binary>, {_SUFFIXES}, settled array<struct<{SPAN_SCHEMA}>>"
+_SAMPLES = f"samples array<struct<sample binary, {KEY_SCHEMA}, start long>>"
+_RUN_SCHEMA = f"crowded boolean, {_SAMPLES}, {_SUFFIXES}, settled array<struct<{SPAN_SCHEMA}>>"
 _BLOCK_BYTES_PER_SUFFIX = 64
 _SCAN_WINDOWS = 1 << 15
 
@@ -156,7 +159,10 @@ def _sorted_runs(
         )
         # A splitter must not part suffixes that can hold equal windows.
         together = texts.window if is_crowded else _anchor_bytes(texts.window)
-        samples = pa.array([string[:together] for string in strings[sampled]], pa.binary())
+        samples = arrays.struct_of(
+            sample=pa.array([string[:together] for string in strings[sampled]], pa.binary()),
+            **{name: values[sampled] for name, values in where.items()},
+        )
         return _one_row(samples=samples, suffixes=coded).append_column("crowded", [[is_crowded]])
 
     copies = texts.copies(anchors)
@@ -174,15 +180,18 @@ def _one_row(**lists: pa.Array) -> pa.Table:
     return pa.table({name: arrays.lists_of(values, [len(values)]) for name, values in lists.items()})
 
 
-def _splitters(runs: DataFrame, samples_per_range: int) -> list[tuple[bool, bytes]]:
-    """Evenly spaced samples in sorted order, at most ``MAX_RANGES``. Crowded suffixes sort after the others."""
-    samples = runs.select("crowded", F.explode("samples").alias("sample"))
+def _splitters(runs: DataFrame, samples_per_range: int) -> list[tuple]:
+    """Evenly spaced samples in sorted order, at most ``MAX_RANGES``.
+
+    Crowded suffixes sort after the others, and equal ones by place, so the copies of one may fill many ranges.
+    """
+    samples = runs.select("crowded", F.inline("samples"))
     step = max(samples_per_range, parts_for(samples.count(), MAX_RANGES))
-    chosen = number_rows(samples, ["crowded", "sample"]).where(f"position % {step} = 0")
-    return sorted({(row.crowded, bytes(row.sample)) for row in chosen.collect()})
+    chosen = number_rows(samples, samples.columns).where(f"position % {step} = 0").select(*samples.columns)
+    return sorted({tuple(row) if row.crowded else row[:2] for row in chosen.collect()})
 
 
-def _cut_runs(runs: DataFrame, splitters: list[tuple[bool, bytes]]) -> DataFrame:
+def _cut_runs(runs: DataFrame, splitters: list[tuple]) -> DataFrame:
     """One row per run and ``range``. The pieces stay front-coded; only their first suffix is spelt out."""
     shared_splitters = runs.sparkSession.sparkContext.broadcast(splitters)
 
@@ -193,7 +202,8 @@ def _cut_runs(runs: DataFrame, splitters: list[tuple[bool, bytes]]) -> DataFrame
                 fields = dict(zip(run.values.type.names, run.values.flatten()))
                 shared, tails = fields["shared"].to_numpy().copy(), fields["tail"].to_numpy(zero_copy_only=False)
                 strings = front_decode(shared.tolist(), tails)
-                targets = np.array([bisect_right(borders, (crowded, string)) for string in strings])
+                places = (fields[name].to_numpy().tolist() for name in [*KEY, "start"])
+                targets = np.array([bisect_right(borders, suffix) for suffix in zip(repeat(crowded), strings, *places)])
                 first, last = arrays.run_bounds(targets)
                 for index in first:
                     shared[index], tails[index] = 0, strings[index]
@@ -202,7 +212,10 @@ def _cut_runs(runs: DataFrame, splitters: list[tuple[bool, bytes]]) -> DataFrame
                 yield pa.record_batch({"range": targets[first], "suffixes": pieces})
 
     filled = runs.where("size(suffixes) > 0").select("crowded", "suffixes")
-    return filled.mapInArrow(cut, f"range long, {_SUFFIXES}")
+    # A crowded splitter also closes the range before it, where its earlier copies lie.
+    closing = [(number, [(0, found[1], b"", *found[2:])]) for number, found in enumerate(splitters) if found[0]]
+    schema = f"range long, {_SUFFIXES}"
+    return filled.mapInArrow(cut, schema).union(small_table(runs.sparkSession, closing, schema))
 
 
 def _merge_range(pieces: pa.Table, window: int) -> pa.Table:

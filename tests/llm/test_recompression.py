@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from areashift.llm import queries
+from areashift.llm import queries, recompression
 from areashift.llm.arrays import scramble
 from areashift.llm.recompression import recompress, remove_repeated_words
 from areashift.llm.repeats import Limits
@@ -63,3 +63,19 @@ def test_one_word_decides_and_spacing_does_not(table):
 
 def test_other_columns_pass_through(clashing, assert_passed_through):
     assert_passed_through(remove_repeated_words(clashing, rounds=1), "n_words", "removed", "kept")
+
+
+def test_copies_in_every_block_are_settled_before_they_meet(table, monkeypatch):
+    meeting, settle = [], recompression._settle_frequent
+
+    def measured(candidates, crowd):
+        left = settle(candidates, crowd)
+        meeting.extend(rows.where("text = binary('the same words')").count() for rows in (candidates, left))
+        return left
+
+    monkeypatch.setattr(recompression, "_settle_frequent", measured)
+    docs = [(doc_id, f"{prose(doc_id, 20)} the same words") for doc_id in range(600)]
+    found = remove_repeated_words(table(docs, "doc_id long, text string"), 3, 1, Limits(block_bytes=640, crowd=5))
+    expected = [(doc_id, spans) for doc_id, _, spans, _ in without_repeats(docs, words_of, 3)]
+    assert_same_rows(found.select("doc_id", "removed"), expected)
+    assert meeting[0] > 100 and meeting[1] < 25

@@ -6,8 +6,9 @@ from os.path import commonprefix
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from areashift.llm import queries, sorted_runs
+from areashift.llm import queries, sorted_runs, suffix_dedup
 from areashift.llm.repeats import Limits
 from areashift.llm.suffix_dedup import find_repeated_bytes, remaining_text, remove_repeated_bytes
 from tests.expected import assert_same_rows
@@ -75,3 +76,19 @@ def test_of_two_texts_under_one_id_one_keeps_the_passage(table):
 
 def test_other_columns_pass_through(clashing, assert_passed_through):
     assert_passed_through(remove_repeated_bytes(clashing), "removed", "kept")
+
+
+def test_copies_in_every_block_are_spread_over_many_ranges(table, monkeypatch):
+    sizes, cut_runs = [], suffix_dedup._cut_runs
+
+    def measured(runs, splitters):
+        pieces = cut_runs(runs, splitters)
+        sizes.extend(size for _, size in pieces.groupBy("range").agg(F.expr("sum(size(suffixes))")).collect())
+        return pieces
+
+    monkeypatch.setattr(suffix_dedup, "_cut_runs", measured)
+    docs = [(doc_id, f"{doc_id:04}{prose(doc_id, 20)} the same words") for doc_id in range(600)]
+    found = remove_repeated_bytes(table(docs, "doc_id long, text string"), 15, Limits(block_bytes=640, crowd=20))
+    expected = [(doc_id, spans) for doc_id, _, spans, _ in without_repeats(docs, bytes_of, 15)]
+    assert_same_rows(found.select("doc_id", "removed"), expected)
+    assert max(sizes) <= 10 + 20
