@@ -102,8 +102,9 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
         .where("carried IS NOT NULL")
     )
     nearby = f"max(response) OVER (PARTITION BY url, range ORDER BY {', '.join(order)} {before})"
+    # Merging costs nothing here: the window needs the same shuffle and nearly the same order.
     return (
-        ranged.join(carried, ["url", "range"], "left")
+        ranged.join(carried.hint("merge"), ["url", "range"], "left")
         .selectExpr("row_id", "is_full", f"coalesce({nearby}, carried).row_id AS response_row")
         .where("NOT is_full")
         .drop("is_full")
