@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areashift.functions.sql import ColumnOrName, named
+from areashift.operators.joins import lookup
 from areashift.operators.ordering import keep_first
-from areashift.runtime import stage
+from areashift.runtime import materialize, stage
 
 KEY = ["_id", "_tie"]
 KEY_SCHEMA = "_id long, _tie long"
@@ -52,6 +53,27 @@ def pick(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return unpack_row(once.join(keys, KEY, "left_semi"))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, salt: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Give each row the other columns of its entry in ``table``, which has one per ``key``; null if it has none.
+
+    A key with more than one task's share of the rows, null included, is cut into that many parts by the column
+    ``salt``, and its entry goes to each part. There are fewer such keys than tasks, so their list is broadcast.
+    The keys are counted in a stored table: ``rows``, or ``counted`` if that has the same ones.
+    """
+    counted = rows if counted is None else counted
+    share = parts_for(counted.count(), _shuffle_tasks(rows))
+    sizes = counted.groupBy(key).agg(*named(_parts=f"ceil(count(*) / {share})"))
+    crowded = F.broadcast(materialize(sizes.where("_parts > 1")))
+
+    def cut(side: DataFrame, part: str) -> DataFrame:
+        return lookup(side, crowded, [key], match_nulls=True).selectExpr("* EXCEPT (_parts)", f"{part} AS _part")
+
+    entries = cut(table, "explode(sequence(0L, coalesce(_parts, 1) - 1))").hint("merge")
+    return cut(rows, f"pmod(xxhash64({salt}), coalesce(_parts, 1))").join(entries, [key, "_part"], "left").drop("_part")
+
+
 def text_bytes(table: DataFrame) -> int:
     """The total size of the ``text`` column."""
     return table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -67,7 +89,7 @@ def deal_evenly(table: DataFrame, number: str, parts: int) -> DataFrame:
 
     Grouping by the new column ``task`` and the number then needs no further shuffle.
     """
-    tasks = min(parts, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(parts, _shuffle_tasks(table))
     return table.selectExpr("*", f"int({number} % {tasks}) AS task").repartitionById(tasks, "task")
 
 
@@ -80,6 +102,10 @@ def stored(table: DataFrame) -> DataFrame:
         return stage(table, compression="zstd", **{"parquet.block.size": 16 << 20})
 
 
+def _shuffle_tasks(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
