@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 
 from areashift.functions.sql import named
+from areashift.llm.tables import salted_lookup, stored
 from areashift.operators.joins import lookup
-from areashift.runtime import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For links from a ``node`` to a smaller ``root``: every node but the least of its component, with that one.
 
     Each step is an aggregate and a join that Spark can split, so no task gathers a node's neighbours.
+    The links are stored as tables, whose size Spark can see. A checkpoint would inherit the estimate of the joins
+    behind it, a number whose digits quadruple with every step until planning stalls.
     """
-    links = materialize(links.select("node", "root").distinct())
+    links = stored(links.select("node", "root").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)))
     return links
 
 
@@ -31,11 +33,11 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of it and its neighbours."""
     lower = links.groupBy("node").agg(*named(least="min(root)")).withColumnRenamed("node", "root")
-    return lookup(links, lower, ["root"]).selectExpr("node", "coalesce(least, root) AS root")
+    return salted_lookup(links, lower, "root", salt="node").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     lower = links.groupBy("node").agg(*named(least="min(root)"))
-    relinked = lookup(links, lower, ["node"]).selectExpr("if(root = least, node, root) AS node", "least AS root")
-    return relinked.distinct()
+    relinked = lookup(links, lower.hint("merge"), ["node"])
+    return relinked.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()

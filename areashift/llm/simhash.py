@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from areashift.functions.sql import named
 from areashift.llm import arrays
 from areashift.llm.components import component_roots
-from areashift.llm.tables import KEY, attach, keyed, parts_for, pick
+from areashift.llm.tables import KEY, attach, keyed, parts_for, pick, salted_lookup
 from areashift.operators.columns import union_all
 from areashift.operators.joins import lookup
 from areashift.runtime import materialize
@@ -78,10 +78,11 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int
     prints = materialize(keyed(docs, "doc_id", simhash("text", shingle_words).alias("fingerprint")).distinct())
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("earliest")))
     roots = component_roots(link_fingerprints(distinct, max_distance, pivots, max_cell))
-    rooted = lookup(distinct, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = lookup(rooted, rooted.groupBy("root").agg(*named(leader="min(earliest)")), ["root"])
-    return lookup(prints, leaders.select("fingerprint", "leader"), ["fingerprint"])
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = rooted.groupBy("root").agg(*named(leader="min(earliest)"))
+    leaders = salted_lookup(rooted, groups, "root", salt="fingerprint").select("fingerprint", "leader")
+    return salted_lookup(prints, leaders, "fingerprint", salt="_tie")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 3, pivots: int = 32, max_cell: int = 1024) -> DataFrame:

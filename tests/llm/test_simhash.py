@@ -55,3 +55,8 @@ def test_one_row_of_each_group_stays(clashing, assert_passed_through):
 
 def test_other_columns_pass_through(clashing, assert_passed_through):
     assert_passed_through(group_near_duplicates(clashing), "fingerprint", "component_id")
+
+
+def test_a_chain_that_takes_a_dozen_steps_is_still_planned(spark):
+    roots = component_roots(spark.range(3000).selectExpr("id + 1 AS node", "id AS root"))
+    assert_same_rows(roots, [(node, 0) for node in range(1, 3001)])
