@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from areashift.functions.sql import formulas, literal, named, quoted
 from areashift.llm import arrays
-from areashift.llm.tables import stored, unpack_row, whole_row
-from areashift.operators.joins import lookup
+from areashift.llm.tables import salted_lookup, stored, unpack_row, whole_row
+from areashift.operators.joins import MAX_BROADCAST_ROWS
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
@@ -69,10 +69,14 @@ def judge_by_host(checked: DataFrame, origin: str = "source", rules: Rules = Rul
     ``checked`` is stored, to be measured only once, so drop the columns that are not needed first.
     """
     host = f"nullif(trim(regexp_extract(lower({quoted(origin)}), {literal(_HOST_IN_URL)})), '')"
-    rows = stored(checked.select(whole_row(), "base_failed", "rule_failed", *named(host=host)))
+    added = named(host=host, row_id="monotonically_increasing_id()")
+    rows = stored(checked.select(whole_row(), "base_failed", "rule_failed", *added))
     verdicts = stored(host_verdicts(rows, rules)).select("host", "host_rate", "host_rejected")
-    judged = lookup(rows, verdicts, ["host"]).fillna({"host_rejected": False})
-    judged = judged.withColumn("kept", F.expr("NOT (base_failed OR host_rejected)"))
+    if verdicts.count() <= MAX_BROADCAST_ROWS:
+        judged = rows.join(F.broadcast(verdicts), "host", "left")
+    else:
+        judged = salted_lookup(rows, verdicts, "host", salt="row_id")
+    judged = judged.fillna({"host_rejected": False}).withColumn("kept", F.expr("NOT (base_failed OR host_rejected)"))
     return unpack_row(judged, "host", "host_rate", "host_rejected", "kept")
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from areashift.llm import queries
+from areashift.llm import host_rules, queries
 from areashift.llm.host_rules import BetaPrior, check_documents, fit_prior, judge_by_host
 from tests.expected import assert_same_rows
 from tests.llm.brute_force import measures
@@ -18,7 +18,9 @@ def test_measures_equal_brute_force(spark, corpus):
     assert all(row.kept == (not row.base_failed and not row.host_rejected) for row in found)
 
 
-def test_a_bad_host_takes_its_clean_pages_along_but_a_small_one_gets_the_benefit_of_doubt(table):
+@pytest.mark.parametrize("few", [10, 1000], ids=["salted", "broadcast"])
+def test_a_bad_host_takes_its_clean_pages_along_but_a_small_one_gets_the_benefit_of_doubt(table, monkeypatch, few):
+    monkeypatch.setattr(host_rules, "MAX_BROADCAST_ROWS", few)
     symbols = " ".join(f"{word}###" for word in prose(0, 60).split())
     pages = {f"https://site{number}.example/": (20 - number % 6, number % 6) for number in range(60)}
     pages |= {"http://WWW.Spam.example:8080/a?b": (1, 14), "spam.example": (1, 14)}
