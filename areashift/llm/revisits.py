@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areashift.functions.sql import formulas, literals, named
-from areashift.llm.tables import stored
+from areashift.llm.tables import salted_lookup, stored
 from areashift.llm.warc import canonical_url, header
 from areashift.runtime import materialize
 
@@ -60,13 +60,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    revisits = captures.where("kind = 'revisit'").drop("payload").join(_latest_earlier(captures), "row_id", "left")
+    latest = stored(_latest_earlier(captures))
+    revisits = captures.where("kind = 'revisit'").drop("payload").join(latest.hint("merge"), "row_id", "left")
     responses = captures.where("kind = 'full'").selectExpr(
         "row_id AS response_row", "struct(record_id, warc_date, headers, payload_digest, payload) AS response"
     )
     # A revisit without a response gets a key of its own, so that those do not gather in one task.
     paired = revisits.withColumn("response_row", F.expr("coalesce(response_row, -1 - row_id)"))
-    judged = paired.join(responses, "response_row", "left").withColumns(formulas(outcome=_outcome()))
+    joined = salted_lookup(paired, responses, "response_row", salt="row_id", counted=latest)
+    judged = joined.withColumns(formulas(outcome=_outcome()))
     restored = {"status": "200", "headers": _merged_headers(), "payload": "response.payload"}
     return judged.select(
         "record_id",

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -118,5 +119,13 @@ def test_a_busy_url_cut_into_many_ranges_equals_brute_force(table, settings):
     assert_same_rows(found.select("record_id", "response_id"), expected)
 
 
+def test_the_revisits_of_one_response_are_restored_in_many_tasks(table, settings):
+    settings({"spark.sql.shuffle.partitions": 23, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    page, tag = "http://hot.example/", 'ETag: "1"'
+    found = resolve(table, [response("full", page, 1, tag), *[revisit("again", page, 2, tag)] * 900])
+    tasks = Counter(found.select(F.spark_partition_id(), "payload").collect())
+    assert {payload for _, payload in tasks} == {b"page"} and tasks.total() == 900 and max(tasks.values()) < 250
+
+
 def test_no_records_give_no_rows(table):
     assert resolve(table, []).collect() == []
