@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import xxhash
@@ -49,7 +49,7 @@ def measures(text: str | None) -> tuple[int, ...]:
 
 
 def fingerprint(text: str | None) -> int:
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = words_of(ascii_lower(text))
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
@@ -82,3 +82,72 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
         for name in above:
             capped[name] = 3.0 * sizes[name]
             del weights[name]
+
+
+def ascii_lower(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def periodic_runs(words: Sequence[str], min_words: int = 12) -> list[tuple[int, int, int]]:
+    """The start, length and smallest period of every run, by trying each period at each place."""
+    ids, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(np.r_[False, ids[period:] == ids[:-period], False])).reshape(-1, 2)
+        for start, end in edges[edges[:, 1] - edges[:, 0] >= max(min_words - period, period)].tolist():
+            smallest.setdefault((start, end + period - start), period)
+    return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def phrase_counts(docs: Iterable[tuple[str | None, str | None]], max_words: int) -> Counter:
+    """By language and tuple of words, for rows of text and language; the empty tuple counts all words."""
+    counts = Counter()
+    for text, lang in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words = words_of(piece)
+            for start in range(len(words)):
+                stops = range(start, min(start + max_words, len(words)) + 1)
+                counts.update(("und" if lang is None else lang, words[start:stop]) for stop in stops)
+    return counts
+
+
+def collocations(counts: Counter, min_count: int) -> list[tuple]:
+    """The language, phrase, occurrences, score, cut, both parts' counts and the language's words."""
+    candidates = {key: count for key, count in counts.items() if len(key[1]) >= 2 and count >= min_count}
+    absorbed = {
+        (lang, words[start:stop])
+        for (lang, words), count in candidates.items()
+        for start, stop in combinations(range(len(words) + 1), 2)
+        if stop - start < len(words) and 100 * count >= 80 * counts[lang, words[start:stop]]
+    }
+    rows = []
+    for (lang, words), count in candidates.items():
+        parts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        weakest = min((2_000_000 * count // (left + right), cut, left, right) for cut, left, right in parts)
+        rows += [] if (lang, words) in absorbed else [(lang, " ".join(words), count, *weakest, counts[lang, ()])]
+    return rows
+
+
+def shingle_set(text: str | None, width: int) -> frozenset[tuple[str, ...]]:
+    words = words_of(ascii_lower(text))
+    return frozenset(words[start : start + width] for start in range(max(len(words) - width + 1, bool(words))))
+
+
+def jaccard_groups(docs: Sequence[tuple], width: int, percent: int = 80) -> list[tuple]:
+    """Per row: the id, the size of its set, the least id of its component, and whether that is its own."""
+    sets = [shingle_set(doc[1], width) for doc in docs]
+    groups = [{row} for row in range(len(docs))]
+    for one, other in combinations(range(len(docs)), 2):
+        smaller, larger = sorted([len(sets[one]), len(sets[other])])
+        if smaller and 100 * smaller >= percent * larger and groups[one] is not groups[other]:
+            shared = len(sets[one] & sets[other])
+            if 100 * shared >= percent * (smaller + larger - shared):
+                merged = groups[one] | groups[other]
+                for row in merged:
+                    groups[row] = merged
+    least = [min((docs[row][0] for row in group if docs[row][0] is not None), default=None) for group in groups]
+    return [(doc[0], len(own), leader, doc[0] == leader) for doc, own, leader in zip(docs, sets, least)]
