@@ -2,11 +2,22 @@
 
 from collections.abc import Sequence
 from itertools import cycle, islice
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areashift.llm import attention_classifier, host_rules, mixing, packing, recompression, simhash, suffix_dedup
+from areashift.llm import (
+    attention_classifier,
+    collocations,
+    host_rules,
+    minhash,
+    mixing,
+    packing,
+    recompression,
+    simhash,
+    suffix_dedup,
+)
 from areashift.llm.token_attribution import attribute_tokens, paragraphs
 from areashift.llm.tokenization import OffsetEncoder, WordEncoder, public_vocabulary, read_vocabulary
 
@@ -16,6 +27,7 @@ END_OF_DOCUMENT = 1
 WEIGHT_CYCLE = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
+TOP_COLLOCATIONS_SQL = Path(__file__).with_name("top_collocations.sql").read_text("utf-8")
 
 _REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
@@ -93,3 +105,17 @@ def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = ["doc_id", "doc_tokens", "outside_tokens"]
     sections = counted.select(*totals, F.posexplode_outer("sections").alias("section_no", "section"))
     return sections.select(*totals, "section_no", "section.*")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to four words that occur 30 times."""
+    found = collocations.mine_collocations(read_documents(spark, data_dir), max_words=4, min_count=30)
+    counts = ["occurrences AS a", "left_count AS l", "right_count AS r", "lang_words AS n"]
+    return collocations.strongest(found, 2000).selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 80% Jaccard similarity between sets of two-word shingles."""
+    search = minhash.Search(shingle_words=2, min_percent=80)
+    grouped = minhash.group_similar_documents(read_documents(spark, data_dir), search)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
