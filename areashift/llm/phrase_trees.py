@@ -7,10 +7,11 @@ group builds its subtrees on its own, and a phrase's count is the total of the l
 
 A vocabulary is too large to list, so prefixes are measured and moved in *slots*, to which their hashes deal them.
 Nodes above the prefixes form the *trunk*. Several groups hold a part of its totals, and Spark adds those up.
+Where even ``MAX_SLOTS`` overflow the budget, the trunk grows: more is left to that sum, and counts stay exact.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +22,25 @@ from pyspark.sql import functions as F
 from areashift.functions.sql import literal, named
 from areashift.llm import arrays
 from areashift.llm.tables import deal_evenly, parts_for, stored, text_bytes
-from areashift.operators.columns import union_all
-from areashift.operators.joins import broadcast_if_small, lookup
 
 UNKNOWN_LANGUAGE = "und"
 # The characters at which a text falls into pieces; no phrase crosses them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GROUP_BYTES = 64 << 20
+# Bounds the table of routes, which every task gets, to 16 MB per word of a phrase.
+MAX_SLOTS = 1 << 22
 
 # What a word of a suffix takes while its subtree is built, beside its own bytes.
 _BYTES_PER_WORD = 32
 _USUAL_WORD_BYTES = 8
 _SLOTS_PER_GROUP = 8
-_MAX_MARK_WORDS = 1 << 20
-_SLOTS_PER_SHELF = 4096
+_EXTENDED = -1
 _SLICE_BYTES = 4 << 20
 _ONE_PIECE_END = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS))
-_BUNDLES = "slot long, lang string, words binary, lengths array<byte>, weights array<int>"
+_BUNDLES = (
+    "group long, trunk_words long, langs array<string>, per_lang array<long>,"
+    " words binary, lengths array<byte>, weights array<int>"
+)
 _NODE_COLUMNS = ["lang", "phrase", "size", "total"]
 
 
@@ -68,20 +71,16 @@ def bundle_suffixes(docs: DataFrame, max_words: int, group_bytes: int) -> DataFr
     """All cut-off suffixes in bundles, shuffled to their ``group``; the first ``trunk_words`` of each are shared."""
     texts = docs.selectExpr("string(text) AS text", f"coalesce(string(lang), {literal(UNKNOWN_LANGUAGE)}) AS lang")
     texts = texts.withColumn("lang_hash", F.xxhash64("lang"))
-    prefixes, loads, trunk_bytes = _extend_until_they_fit(texts, max_words, group_bytes)
-    groups = stored(_pack(loads, group_bytes))
+    prefixes, trunk_bytes = _extend_until_they_fit(texts, max_words, group_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (suffixes.bundles(prefixes.slots_of(suffixes)) for suffixes in _Suffixes.of(batches, max_words))
+        return (suffixes.bundles(*prefixes.route(suffixes)[:2]) for suffixes in _Suffixes.of(batches, max_words))
 
     # A suffix that ends within the trunk is a whole leaf, so its copies may go to any group.
-    trunk_groups = parts_for(trunk_bytes, group_bytes)
-    placed = lookup(texts.mapInArrow(cut, _BUNDLES), broadcast_if_small(groups), ["slot"]).selectExpr(
-        "* EXCEPT (slot, group)",
-        f"slot DIV {prefixes.width} AS trunk_words",
-        f"coalesce(group + {trunk_groups}, spark_partition_id() % {trunk_groups}) AS group",
-    )
-    return deal_evenly(placed, "group", trunk_groups + groups.select("group").distinct().count())
+    trunk_groups, lot = parts_for(trunk_bytes, group_bytes), "xxhash64(words, spark_partition_id())"
+    group = f"if(group = {_EXTENDED}, {prefixes.groups} + pmod({lot}, {trunk_groups}), group)"
+    bundles = texts.mapInArrow(cut, _BUNDLES).withColumn("group", F.expr(group))
+    return deal_evenly(bundles, "group", prefixes.groups + trunk_groups)
 
 
 class _Suffixes:
@@ -107,8 +106,8 @@ class _Suffixes:
         ends = arrays.offsets_of(arrays.byte_lengths(self.words.values) + _BYTES_PER_WORD)
         return ends[np.arange(len(self.words)) + self.lengths] - ends[:-1]
 
-    def bundles(self, slots: np.ndarray) -> pa.RecordBatch:
-        """One row per slot and language with its distinct suffixes, and how often each occurs."""
+    def bundles(self, groups: np.ndarray, trunk_words: np.ndarray) -> pa.RecordBatch:
+        """One row per group with its distinct suffixes, language by language, and how often each occurs."""
         count, ids = len(self.words), self.words.ids
         leaves = languages = arrays.classes(self.texts["lang"])[self.rows]
         for step in range(self.lengths.max()):
@@ -118,14 +117,18 @@ class _Suffixes:
         starts[leaves] = np.arange(count)
 
         # Suffixes with the same first word lie side by side, which the shuffle's compression rewards.
-        bundles = arrays.classes(slots[starts] * len(self.texts) + languages[starts])
-        order = np.argsort(bundles * count + ids[starts])
+        bundles = arrays.classes(groups[starts] << 8 | trunk_words[starts])
+        sections = bundles * len(self.texts) + languages[starts]
+        order = np.argsort(sections * count + ids[starts])
         starts, lengths = starts[order], self.lengths[starts[order]]
-        first, last = arrays.run_bounds(bundles[order])
+        (first, last), (opening, closing) = arrays.run_bounds(bundles[order]), arrays.run_bounds(sections[order])
+        spoken = np.bincount(bundles[order[opening]])
         return pa.record_batch(
             {
-                "slot": slots[starts[first]],
-                "lang": self.texts["lang"].take(self.rows[starts[first]]),
+                "group": groups[starts[first]],
+                "trunk_words": trunk_words[starts[first]],
+                "langs": arrays.lists_of(self.texts["lang"].take(self.rows[starts[opening]]), spoken),
+                "per_lang": arrays.lists_of(closing - opening + 1, spoken),
                 "words": _joined(self.words, starts, lengths, np.add.reduceat(lengths, first)),
                 "lengths": arrays.lists_of(lengths.astype(np.int8), last - first + 1),
                 "weights": arrays.lists_of(weights[order], last - first + 1),
@@ -135,89 +138,67 @@ class _Suffixes:
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """Which prefix stands for a suffix. Each length of prefix has ``width`` slots, and marks for the extended ones.
-
-    The marks are a bitmap of at most 8 MB. Beyond that slots share bits, which only extends a few more prefixes.
-    """
+    """Each length of prefix has ``width`` slots, and ``routes`` that extend a slot or name one of the ``groups``."""
 
     width: int
-    marks: Sequence[np.ndarray] = ()
+    routes: Sequence[np.ndarray] = ()
+    groups: int = 0
 
-    def slots_of(self, suffixes: _Suffixes) -> np.ndarray:
-        """``width * words in the trunk + slot``. The last slot is kept for suffixes that end within the trunk."""
+    def route(self, suffixes: _Suffixes) -> tuple[np.ndarray, ...]:
+        """Each suffix's group and words in the trunk; then the suffixes that need a longer prefix, and its slots."""
         names, hashes = suffixes.words.hashes(), suffixes.texts["lang_hash"].to_numpy().view(np.uint64)[suffixes.rows]
-        slots, going = np.empty(len(names), np.int64), np.arange(len(names))
-        for depth, marks in enumerate([*self.marks, np.zeros(1, np.int64)]):
-            hashes = arrays.hash_pairs(hashes, names[going + depth])
-            slots[going] = found = depth * self.width + (hashes % (self.width - 1)).astype(np.int64)
-            extended = self.is_marked(marks, found)
-            ended = extended & (suffixes.lengths[going] == depth + 1)
-            slots[going[ended]] = (depth + 2) * self.width - 1
-            going, hashes = going[extended & ~ended], hashes[extended & ~ended]
-        return slots
-
-    @staticmethod
-    def is_marked(marks: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        return (marks[slots // 64 % len(marks)] >> slots % 64 & 1).astype(bool)
-
-    def extending(self, slots: DataFrame) -> "_Prefixes":
-        marks = np.zeros(min(self.width // 64 + 1, _MAX_MARK_WORDS), np.int64)
-        words = slots.groupBy(*named(word=f"slot DIV 64 % {len(marks)}"))
-        found = words.agg(*named(bits="bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
-        marks[found["word"].to_numpy()] = found["bits"].to_numpy()
-        return replace(self, marks=[*self.marks, marks])
-
-    def not_extended(self, slots: DataFrame) -> DataFrame:
-        """Those of the slots last given to ``extending``, or beside them, that stay as they are."""
-        marked = F.arrow_udf(lambda slots: pa.array(self.is_marked(self.marks[-1], slots.to_numpy())), "boolean")
-        return slots.where(~marked("slot"))
-
-    def measure(self, texts: DataFrame, max_words: int) -> DataFrame:
-        """The ``load`` of each ``slot`` of the longest prefixes so far, in one pass over the texts."""
-        lowest = len(self.marks) * self.width
+        groups, trunk_words = np.empty(len(names), np.int64), np.zeros(len(names), np.int64)
+        going, hashes = np.arange(len(names)), arrays.hash_pairs(hashes, names)
+        for length, routes in enumerate(self.routes, start=1):
+            groups[going] = routes[hashes % self.width]
+            extended = groups[going] == _EXTENDED
+            trunk_words[going[extended]] = length
+            longer = extended & (suffixes.lengths[going] > length)
+            going = going[longer]
+            hashes = arrays.hash_pairs(hashes[longer], names[going + length])
+        return groups, trunk_words, going, (hashes % self.width).view(np.int64)
+
+    def measure(self, texts: DataFrame, max_words: int) -> np.ndarray:
+        """The load of each slot of the next longer prefixes, in one pass over the texts."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for suffixes in _Suffixes.of(batches, max_words):
-                slots = self.slots_of(suffixes)
-                longest = (lowest <= slots) & (slots < lowest + self.width - 1)
-                distinct = pc.dictionary_encode(slots[longest])
-                loads = np.bincount(distinct.indices.to_numpy(), suffixes.loads()[longest]).astype(np.int64)
+                *_, going, slots = self.route(suffixes)
+                distinct = pc.dictionary_encode(slots)
+                loads = np.bincount(distinct.indices.to_numpy(), suffixes.loads()[going]).astype(np.int64)
                 yield pa.record_batch({"slot": distinct.dictionary, "load": loads})
 
-        return stored(texts.mapInArrow(tally, "slot long, load long").groupBy("slot").agg(*named(load="sum(load)")))
-
-
-def _extend_until_they_fit(texts: DataFrame, max_words: int, group_bytes: int) -> tuple[_Prefixes, DataFrame, int]:
-    """The prefixes, the ``load`` of each of their slots, and the load of the suffixes that end within the trunk."""
+        found = texts.mapInArrow(tally, "slot long, load long").groupBy("slot").agg(*named(load="sum(load)")).toArrow()
+        loads = np.zeros(self.width, np.int64)
+        loads[found["slot"].to_numpy()] = found["load"].to_numpy()
+        return loads
+
+    def longer(self, loads: np.ndarray, group_bytes: int) -> "_Prefixes":
+        """Add the routes for measured slots. A group takes the largest that fit, and fills up with the smallest."""
+        routes, fitting = np.full(self.width, _EXTENDED, np.int32), np.flatnonzero(loads <= group_bytes)
+        fitting = fitting[np.argsort(loads[fitting])]
+        sums = arrays.offsets_of(loads[fitting])
+        low, high, group = 0, len(fitting), self.groups
+        while low < high:
+            large = max(np.searchsorted(sums, sums[high] - group_bytes), low)
+            room = group_bytes - (sums[high] - sums[large])
+            small = min(np.searchsorted(sums, sums[low] + room, "right") - 1, large)
+            routes[fitting[low:small]] = routes[fitting[large:high]] = group
+            low, high, group = small, large, group + 1
+        return _Prefixes(self.width, [*self.routes, routes], group)
+
+
+def _extend_until_they_fit(texts: DataFrame, max_words: int, group_bytes: int) -> tuple[_Prefixes, int]:
+    """The prefixes, and the load of the suffixes that end within the trunk."""
     expected = text_bytes(texts) * max_words * (1 + _BYTES_PER_WORD // _USUAL_WORD_BYTES)
-    prefixes = _Prefixes(_SLOTS_PER_GROUP * parts_for(expected, group_bytes) + 1)
-    loads, fitting = prefixes.measure(texts, max_words), []
-    total = _total_load(loads)
-    while not (oversized := loads.where(f"load > {group_bytes}")).isEmpty():
-        prefixes = prefixes.extending(oversized)
-        fitting.append(prefixes.not_extended(loads))
-        loads = prefixes.measure(texts, max_words) if len(prefixes.marks) < max_words else loads.limit(0)
-    loads = union_all([*fitting, loads])
-    return prefixes, loads, total - _total_load(loads)
-
-
-def _total_load(loads: DataFrame) -> int:
-    return loads.agg(F.sum("load")).first()[0] or 0
-
-
-def _pack(loads: DataFrame, group_bytes: int) -> DataFrame:
-    """The ``group`` of each ``slot``: first fit by falling load, among the slots of one shelf."""
-
-    def first_fit(shelf: pa.Table) -> pa.Table:
-        shelf = shelf.sort_by([("load", "descending"), ("slot", "ascending")])
-        room, chosen = np.full(len(shelf), group_bytes), []
-        for load in shelf["load"].to_pylist():
-            chosen.append(np.argmax(room >= load))
-            room[chosen[-1]] -= load
-        return pa.table({"slot": shelf["slot"], "group": shelf["shelf"].to_numpy() * _SLOTS_PER_SHELF + chosen})
-
-    shelves = loads.selectExpr("*", f"slot DIV {_SLOTS_PER_SHELF} AS shelf")
-    return shelves.groupBy("shelf").applyInArrow(first_fit, "slot long, group long")
+    prefixes = _Prefixes(min(_SLOTS_PER_GROUP * parts_for(expected, group_bytes), MAX_SLOTS))
+    loads = prefixes.measure(texts, max_words)
+    unplaced = loads.sum()
+    while True:
+        prefixes, unplaced = prefixes.longer(loads, group_bytes), unplaced - loads[loads <= group_bytes].sum()
+        if loads.max() <= group_bytes or len(prefixes.routes) == max_words:
+            return prefixes, int(unplaced)
+        loads = prefixes.measure(texts, max_words)
 
 
 def _build_subtrees(bundles: pa.Table, min_count: int) -> Iterator[pa.Table]:
@@ -226,10 +207,10 @@ def _build_subtrees(bundles: pa.Table, min_count: int) -> Iterator[pa.Table]:
     The leaves of each node lie side by side, and sorting them by their next word gives its children. A node below
     the trunk has all its leaves here, so one with too small a total is neither reported nor branched further.
     """
-    words, langs = arrays.Words(bundles["words"].combine_chunks()), bundles["lang"].combine_chunks()
-    lengths, weights = (pc.list_flatten(bundles[name]).to_numpy() for name in ("lengths", "weights"))
-    owners = np.repeat(np.arange(len(bundles)), pc.list_value_length(bundles["lengths"]).to_numpy())
-    starts, trunk_words = arrays.offsets_of(lengths)[:-1], bundles["trunk_words"].to_numpy()
+    words, langs = arrays.Words(bundles["words"].combine_chunks()), bundles["langs"].combine_chunks()
+    langs, trunk_words = langs.flatten(), bundles["trunk_words"].take(pc.list_parent_indices(langs)).to_numpy()
+    sizes, lengths, weights = (pc.list_flatten(bundles[name]).to_numpy() for name in ("per_lang", "lengths", "weights"))
+    owners, starts = np.repeat(np.arange(len(langs)), sizes), arrays.offsets_of(lengths)[:-1]
 
     leaves, paths, depth = np.arange(len(lengths)), arrays.classes(langs)[owners], 0
     while len(leaves):

@@ -47,8 +47,8 @@ def test_counts_do_not_depend_on_the_budget(table, chatter, max_words, group_byt
     assert_same_rows(count_phrases(docs, max_words, 3, group_bytes), frequent(chatter, max_words, 3))
 
 
-def test_slots_that_share_their_marks_lose_no_count(table, chatter, monkeypatch):
-    monkeypatch.setattr(phrase_trees, "_MAX_MARK_WORDS", 1)
+def test_too_few_slots_lose_no_count(table, chatter, monkeypatch):
+    monkeypatch.setattr(phrase_trees, "MAX_SLOTS", 100)
     assert_same_rows(count_phrases(table(chatter, "text string, lang string"), 3, 3, 8000), frequent(chatter, 3, 3))
 
 
