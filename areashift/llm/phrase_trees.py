@@ -26,7 +26,7 @@ from areashift.llm.tables import deal_evenly, parts_for, stored, text_bytes
 UNKNOWN_LANGUAGE = "und"
 # The characters at which a text falls into pieces; no phrase crosses them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 48 << 20
 # Bounds the table of routes, which every task gets, to 16 MB per word of a phrase.
 MAX_SLOTS = 1 << 22
 
@@ -35,7 +35,7 @@ _BYTES_PER_WORD = 32
 _USUAL_WORD_BYTES = 8
 _SLOTS_PER_GROUP = 8
 _EXTENDED = -1
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 _ONE_PIECE_END = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS))
 _BUNDLES = (
     "group long, trunk_words long, langs array<string>, per_lang array<long>,"
