@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from areashift.functions.sql import named
 from areashift.llm.phrase_trees import GROUP_BYTES, count_phrases
-from areashift.llm.tables import salted_lookup
-from areashift.operators.ordering import top_k
+from areashift.llm.tables import salted_lookup, stored
+from areashift.operators.ordering import number_rows
 
 SCORE_SCALE = 1_000_000
 _PHRASE = ["lang", "phrase"]
@@ -53,15 +53,12 @@ def score_phrases(counts: DataFrame, absorb_percent: int = 80) -> DataFrame:
 
 
 def strongest(collocations: DataFrame, k: int) -> DataFrame:
-    """Each language's first ``k`` collocations with their ``rank``: by score, occurrences, and then the phrase's bytes.
+    """Each language's first ``k`` collocations with their ``rank``: by score, occurrences, then the phrase's bytes.
 
-    A language is first thinned in as many lots as there are tasks, so no task sorts all its phrases.
+    Ranks are counted over ordered ranges, so a large language spans many tasks.
     """
     order = [F.desc("score"), F.desc("occurrences"), "phrase"]
-    tasks = int(collocations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lots = collocations.withColumn("lot", F.expr(f"pmod(xxhash64(phrase), {tasks})"))
-    thinned = top_k(lots, order, k, by=["lang", "lot"], position="rank").drop("lot")
-    return top_k(thinned, order, k, by=["lang"], position="rank")
+    return number_rows(stored(collocations), order, by=["lang"], position="rank").where(f"rank <= {k}")
 
 
 def _best_extensions(phrases: DataFrame) -> DataFrame:
