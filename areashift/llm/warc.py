@@ -15,7 +15,6 @@ from areashift.functions.sql import formulas, literal, quoted
 
 _RECORDS_PER_BATCH = 256
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,15})", re.IGNORECASE | re.MULTILINE)
-_BLANK_LINE = r"'\r\n\r\n'"
 _URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 # Query parameters that only track visitors and do not select a resource.
@@ -25,7 +24,8 @@ _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``record_no`` and bytes of each ``record`` in plain or gzipped WARC files, one task per file.
 
-    A file that breaks off or is corrupt ends in a null record, so that the loss shows.
+    A file that breaks off or is corrupt ends in a null record, so that the loss shows. A file is loaded whole, so
+    it must be under 2 GB, as crawlers make them.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +48,10 @@ def _split_records(content: pa.Buffer) -> Iterator[bytes | None]:
         for line in stream:
             if not line.strip():
                 continue
-            head = b"".join([line, *iter(lambda: stream.readline() or b"\r\n", b"\r\n"), b"\r\n"])
+            lines = [line]
+            while lines[-1].rstrip(b"\r\n"):
+                lines.append(stream.readline())
+            head = b"".join(lines)
             declared = _CONTENT_LENGTH.search(head)
             if not (declared and head.startswith(b"WARC/")):
                 raise EOFError
@@ -72,7 +75,8 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     """The WARC fields, HTTP ``status``, ``headers`` and ``payload`` of each record, and no other columns.
 
     ``headers`` keeps their order and repeats, with names in lower case. What is absent or unreadable is null, so a
-    null record is a row of nulls. ``truncated`` says that the record is marked so, or shorter than it declares.
+    null record is a row of nulls. Lines may end in CRLF or in a bare line feed. ``truncated`` says that the record is
+    marked so, is shorter than it declares, or has an HTTP head that never ends, and then no payload.
     """
     fields = {
         "record_id": "warc-record-id",
@@ -81,20 +85,22 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
         "profile": "warc-profile",
         "payload_digest": "warc-payload-digest",
     }
+    marked = f"{header('fields', 'warc-truncated')} IS NOT NULL"
+    endless = r"(http IS NOT NULL AND NOT (endswith(http, '\n\r\n') OR endswith(http, '\n\n')))"
     return (
         records.selectExpr(f"binary({quoted(column)}) AS record")
         .withColumns(formulas(head=_head("record")))
         .withColumns(formulas(fields=_parse_headers("head")))
         .withColumns(formulas(declared=f"try_cast({header('fields', 'content-length')} AS int)"))
-        .withColumns(formulas(block="substring(record, octet_length(head) + 5, declared)"))
+        .withColumns(formulas(block="substring(record, octet_length(head) + 1, declared)"))
         .withColumns(formulas(http=f"if(startswith(block, binary('HTTP/')), {_head('block')}, NULL)"))
         .selectExpr(
             *(f"{header('fields', name)} AS {alias}" for alias, name in fields.items()),
             f"try_to_timestamp({header('fields', 'warc-date')}) AS warc_date",
-            f"{header('fields', 'warc-truncated')} IS NOT NULL OR octet_length(block) < declared AS truncated",
+            f"{marked} OR octet_length(block) < declared OR {endless} AS truncated",
             r"try_cast(regexp_extract(http, '^\\S+ +(\\d{3})') AS int) AS status",
             f"{_parse_headers('http')} AS headers",
-            "substring(block, coalesce(octet_length(http) + 5, 1)) AS payload",
+            f"if({endless}, NULL, substring(block, coalesce(octet_length(http), 0) + 1)) AS payload",
         )
     )
 
@@ -120,7 +126,9 @@ def canonical_url(url: str) -> Column:
 
 
 def _head(message: str) -> str:
-    return f"substring_index(string({message}), {_BLANK_LINE}, 1)"
+    """The formula for a message up to and including its first empty line; all of it if it has none."""
+    before = f"octet_length(substring_index(string({message}), '{{}}', 1))".format
+    return f"string(substring({message}, 1, least({before(r'\n\r\n')} + 3, {before(r'\n\n')} + 2)))"
 
 
 def _parse_headers(head: str) -> str:

@@ -4,6 +4,7 @@ import gzip
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from areashift.llm.revisits import resolve_revisits
@@ -67,6 +68,28 @@ def test_permitted_headers_are_merged(table):
     assert found.headers == [("content-length", "270"), ("server", "one, two"), ("etag", '"1"'), ("vary", "c")]
 
 
+def with_block(block, line_end="\r\n"):
+    head = ["WARC/1.0", "WARC-Type: response", "WARC-Date: 2024-01-01T00:00:00Z", "WARC-Target-URI: http://a.example"]
+    return line_end.join([*head, f"Content-Length: {len(block)}", "", ""]).encode() + block
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_a_head_ends_at_its_first_empty_line_of_either_kind(spark, tmp_path, line_end):
+    bodies = [b"", b"\nNot: a header\n\n", b"\r\n" + ALL_BYTES]
+    blocks = [(end, body) for end in (b"\n\n", b"\r\n\n", b"\n\r\n", b"\r\n\r\n") for body in bodies]
+    records = (with_block(b"HTTP/1.0 200 \xff\nETag: 1" + end + body, line_end) for end, body in blocks)
+    (tmp_path / "old.warc").write_bytes((2 * line_end).encode().join(records))
+    found = parse_records(read_records(spark, str(tmp_path))).select("truncated", "headers", "payload").collect()
+    assert found == [(False, [("etag", "1")], body) for _, body in blocks]
+
+
+def test_bare_line_feeds_keep_the_payload_and_an_endless_head_is_no_full_response(table):
+    head, again = b"HTTP/1.0 200\nETag: 1\n", revisit("again", "http://a.example", 2, "ETag: 1")
+    whole, endless = (resolve(table, [with_block(head + rest), again]) for rest in (b"\nA: b", b""))
+    assert_same_rows(whole.select("outcome", "headers", "payload"), [("resolved", [("etag", "1")], b"A: b")])
+    assert_same_rows(endless.select("outcome", "payload"), [("no_earlier_response", None)])
+
+
 def test_every_revisit_gets_its_outcome(table):
     page, dated, digest = "http://a.example/", "Last-Modified: Monday", "WARC-Payload-Digest: sha1:AB"
     responses = [
