@@ -25,22 +25,20 @@ def sketch(text: str = "text", scale: int = 8, shingle_words: int = 5) -> Column
     A text with too few words is one shingle. A null text, or one without words, has an empty sketch, as a very
     short text may. A long one is read whole. The sketch depends on nothing but the words of its own row.
     """
-    highest = _highest_hash(scale)
+    return _sketches(text, _highest_hash(scale), shingle_words, mark_unsampled=False)
 
-    def sketches(texts: pa.Array) -> pa.Array:
-        words = arrays.Words(texts)
-        starts, ends = words.shingles(shingle_words)
-        names, hashes = words.hashes(), np.zeros(len(starts), np.uint64)
-        for step in range(shingle_words):
-            present = starts + step < ends
-            hashes = arrays.hash_pairs(hashes, names[np.minimum(starts + step, ends - 1)] * present)
-        hashes = (hashes >> 1).astype(np.int64)
-        owners, hashes = words.owners[starts[hashes <= highest]], hashes[hashes <= highest]
-        order = np.lexsort((hashes, owners))
-        distinct = order[np.union1d(arrays.run_bounds(hashes[order])[0], arrays.run_bounds(owners[order])[0])]
-        return arrays.lists_of(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
 
-    return arrays.text_function(sketches, "array<long>")(F.col(text).cast("string"))
+def fingerprint(text: str = "text", scale: int = 8, shingle_words: int = 5) -> Column:
+    """The ``sketch``, or for a text with words of which no shingle was kept, one negative hash of all its words.
+
+    So only a text without words has an empty fingerprint, and short texts are alike only if their words are equal.
+    """
+    return _sketches(text, _highest_hash(scale), shingle_words, mark_unsampled=True)
+
+
+def likeness(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """The ``containment`` of two fingerprints; a text without words is like another such text and no other."""
+    return F.coalesce(containment(part, whole), (F.array_size(whole) == 0).cast("double"))
 
 
 def rescale(hashes: ColumnOrName, scale: int) -> Column:
@@ -54,18 +52,13 @@ def merge(one: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The estimated share of the first text's shingles that the second has.
-
-    An empty sketch gives 1 against another empty one and 0 against any other.
-    """
-    shared = F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
-    return F.coalesce(shared, (F.array_size(whole) == 0).cast("double"))
+    """The estimated share of the first text's shingles that the second has; null if its sketch is empty."""
+    return F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
 
 
 def resemblance(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """The estimated Jaccard similarity; 1 for two empty sketches."""
-    shared = F.try_divide(F.array_size(F.array_intersect(one, other)), F.array_size(F.array_union(one, other)))
-    return F.coalesce(shared, F.lit(1.0))
+    """The estimated Jaccard similarity; null for two empty sketches, which are no evidence."""
+    return F.try_divide(F.array_size(F.array_intersect(one, other)), F.array_size(F.array_union(one, other)))
 
 
 def as_text(hashes: ColumnOrName) -> Column:
@@ -88,6 +81,34 @@ def containment_in_corpus(docs: DataFrame, corpus: DataFrame, scale: int = 8, sh
     return attach(docs, hashes.groupBy(*KEY).agg(*named(contained="avg(coalesce(known, 0))")))
 
 
+def _sketches(text: str, highest: int, shingle_words: int, mark_unsampled: bool) -> Column:
+    def sketches(texts: pa.Array) -> pa.Array:
+        words = arrays.Words(texts)
+        starts, ends = words.shingles(shingle_words)
+        names, hashes = words.hashes(), np.zeros(len(starts), np.uint64)
+        for step in range(shingle_words):
+            present = starts + step < ends
+            hashes = arrays.hash_pairs(hashes, names[np.minimum(starts + step, ends - 1)] * present)
+        hashes = (hashes >> 1).astype(np.int64)
+        owners, hashes = words.owners[starts[hashes <= highest]], hashes[hashes <= highest]
+        if mark_unsampled:
+            unsampled = np.setdiff1d(np.flatnonzero(words.counts), owners)
+            owners, hashes = np.append(owners, unsampled), np.append(hashes, _hash_whole(words, names, unsampled))
+        order = np.lexsort((hashes, owners))
+        distinct = order[np.union1d(arrays.run_bounds(hashes[order])[0], arrays.run_bounds(owners[order])[0])]
+        return arrays.lists_of(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
+
+    return arrays.text_function(sketches, "array<long>")(F.col(text).cast("string"))
+
+
+def _hash_whole(words: arrays.Words, names: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A negative hash of the word sequence of each of these texts."""
+    counts = words.counts[texts]
+    places = arrays.ranges(np.zeros_like(counts), counts).astype(np.uint64)
+    placed = arrays.hash_pairs(names[arrays.ranges(words.bounds[texts], counts)], places)
+    return (np.add.reduceat(placed, arrays.offsets_of(counts)[:-1]) | 1 << 63).view(np.int64)
+
+
 def _highest_hash(scale: int) -> int:
     if scale < 1:
         raise ValueError("the scale is at least 1")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areashift.llm import scaled_sketch as sketches
 from areashift.llm.queries import read_documents
 from tests.llm.brute_force import words_of
-from tests.llm.made_up import prose
+from tests.llm.made_up import babble, prose
 
 
 def shingles(text):
@@ -32,8 +32,23 @@ def test_containment_holds_between_very_unequal_texts(table):
     pairs = [(quote, book), (f"{quote} {other}", book), (other, book), (book, quote), (None, ""), (None, book)]
     sketched = table(pairs, "a string, b string").select(*(sketches.sketch(name).alias(name) for name in "ab"))
     contained, alike = zip(*sketched.select(sketches.containment("a", "b"), sketches.resemblance("a", "b")).collect())
-    assert contained == (1, pytest.approx(0.5, abs=0.08), 0, pytest.approx(0.015, abs=0.004), 1, 0)
-    assert alike[0] == contained[3] and alike[4:] == (1, 0)
+    assert contained == (1, pytest.approx(0.5, abs=0.08), 0, pytest.approx(0.015, abs=0.004), None, None)
+    assert alike[0] == contained[3] and alike[4:] == (None, 0)
+
+
+def test_short_texts_are_alike_exactly_if_their_words_are(table):
+    texts = [None, " ", "a b", "a\tb", "b a", *(prose(seed, 1 + seed % 5) for seed in range(40))]
+    pairs = table([(one, other) for one in texts for other in texts], "a string, b string")
+    for one, other, found in pairs.select("*", sketches.likeness(*map(sketches.fingerprint, "ab"))).collect():
+        assert found == (words_of(one) == words_of(other))
+
+
+def test_likeness_at_full_scale_is_the_exact_containment(table):
+    texts = [text for _, text in babble(1, 25, ["a ", "b ", "c\n"], 30) if text]
+    pairs = table([(one, other) for one in texts for other in texts], "a string, b string")
+    prints = (sketches.fingerprint(name, scale=1) for name in "ab")
+    for one, other, found in pairs.select("*", sketches.likeness(*prints)).collect():
+        assert found == len(shingles(one) & shingles(other)) / len(shingles(one))
 
 
 def test_sketches_merge_by_union(table):
