@@ -1,9 +1,12 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
-A host whose documents mostly fail the rules is rejected whole. Its failure rate is first shrunk towards that
-of all hosts by a beta prior fitted to them, so that two bad pages do not condemn a small host.
+A *host* here is a registrable domain with all its subdomains. One whose documents mostly fail the rules is rejected
+whole. Its failure rate is first shrunk towards that of all hosts by a beta prior fitted to them, so that two bad
+pages do not condemn a small host.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import formulas, literal, named, quoted
+from areashift.functions.sql import formulas, named, quoted
 from areashift.llm import arrays
+from areashift.llm.domains import SHARED_SUFFIXES, registrable_domain
 from areashift.llm.tables import salted_lookup, stored, unpack_row, whole_row
 from areashift.operators.joins import MAX_BROADCAST_ROWS
 
@@ -22,7 +26,8 @@ REPEAT_WINDOW = 3
 
 # The prior weighs as much as at least so few and at most so many documents.
 PRIOR_STRENGTHS = (2.0, 1000.0)
-_HOST_IN_URL = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
+_COUNT_BITS = 10
+_SEARCH_STEPS = 24
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ class Rules:
     max_symbol_percent: int = 10
     max_dup_line_percent: int = 50
     max_host_rate: float = 0.5
+    shared_suffixes: tuple[str, ...] = SHARED_SUFFIXES
 
 
 @dataclass(frozen=True)
@@ -63,13 +69,13 @@ def check_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def judge_by_host(checked: DataFrame, origin: str = "source", rules: Rules = Rules()) -> DataFrame:
     """Add to checked documents their ``host``, its shrunk ``host_rate``, ``host_rejected`` and ``kept``.
 
-    ``origin`` is a column of URLs or host names; case, ``www.``, the port and the path do not count. A document
+    ``origin`` is a column of URLs or host names, of which only the ``registrable_domain`` counts. A document
     is kept unless it fails a base rule or its host is rejected. With a null or empty origin it has no host and
     is judged alone. Repeated rows count as often as they occur, and columns of those names are replaced.
     ``checked`` is stored, to be measured only once, so drop the columns that are not needed first.
     """
-    host = f"nullif(trim(regexp_extract(lower({quoted(origin)}), {literal(_HOST_IN_URL)})), '')"
-    added = named(host=host, row_id="monotonically_increasing_id()")
+    host = registrable_domain(F.col(quoted(origin)).cast("string"), rules.shared_suffixes)
+    added = [host.alias("host"), F.monotonically_increasing_id().alias("row_id")]
     rows = stored(checked.select(whole_row(), "base_failed", "rule_failed", *added))
     verdicts = stored(host_verdicts(rows, rules)).select("host", "host_rate", "host_rejected")
     if verdicts.count() <= MAX_BROADCAST_ROWS:
@@ -81,31 +87,60 @@ def judge_by_host(checked: DataFrame, origin: str = "source", rules: Rules = Rul
 
 
 def host_verdicts(rows: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host``: its documents, how many have ``rule_failed``, the posterior mean rate and the verdict."""
+    """Per ``host``: its documents, how many have ``rule_failed``, the posterior mean rate and the verdict.
+
+    However bad the other hosts are, one without a failure of its own is never rejected.
+    """
     tallies = named(documents="count(*)", failures="count_if(rule_failed)")
     hosts = rows.where("host IS NOT NULL").groupBy("host").agg(*tallies)
     prior = fit_prior(hosts)
     rate = (F.col("failures") + prior.failures) / (F.col("documents") + prior.failures + prior.passes)
-    return hosts.withColumns({"host_rate": rate, "host_rejected": rate > rules.max_host_rate})
+    rejected = (rate > rules.max_host_rate) & (F.col("failures") > 0)
+    return hosts.withColumns({"host_rate": rate, "host_rejected": rejected})
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
-    """The beta distribution with the mean and the variance of the hosts' rates, less their sampling noise.
+    """The beta distribution under which the hosts' failures are likeliest; uniform under two hosts.
 
-    Every host counts once, so that one huge host does not become the norm. Under two hosts it is uniform.
+    A host of one page says little about it, and a huge one no more than its rate. The beta-binomial likelihood needs
+    only how often each count occurs. Counts are cut to their leading bits, so those tallies have a bounded size.
     """
-    count, mean, variance, noise = hosts.selectExpr(
-        "count(*)", "avg(failures / documents)", "var_samp(failures / documents)", "avg(1 / documents)"
-    ).first()
-    if count < 2:
+    surplus = f"greatest(int(log2(n + 1)) - {_COUNT_BITS}, 0)"
+    counts = hosts.selectExpr("posexplode(array(failures, documents - failures, documents)) AS (kind, n)")
+    rounded = counts.groupBy("kind", *named(n=f"shiftleft(shiftright(n, {surplus}), {surplus})"))
+    tallies = sorted(map(tuple, rounded.count().collect()))
+    if sum(often for kind, _, often in tallies if kind == 0) < 2:
         return BetaPrior(1.0, 1.0)
-    weakest, strongest = PRIOR_STRENGTHS
-    spread = mean * (1 - mean)
-    between = variance - spread * noise
-    strength = min(max(spread * (1 - noise) / between - 1, weakest), strongest) if between > 0 else strongest
+
+    def likelihood(mean: float, strength: float) -> float:
+        shapes, signs = (mean * strength, (1 - mean) * strength, strength), (1, 1, -1)
+        return sum(signs[k] * often * (math.lgamma(n + shapes[k]) - math.lgamma(shapes[k])) for k, n, often in tallies)
+
+    def best_mean(strength: float) -> float:
+        return _peak(lambda mean: likelihood(mean, strength), 0, 1)
+
+    def profile(log_strength: float) -> float:
+        return likelihood(best_mean(math.exp(log_strength)), math.exp(log_strength))
+
+    strength = math.exp(_peak(profile, *map(math.log, PRIOR_STRENGTHS)))
+    mean = best_mean(strength)
     return BetaPrior(mean * strength, (1 - mean) * strength)
 
 
+def _peak(height: Callable[[float], float], low: float, high: float) -> float:
+    """Where a function with one peak is highest, by golden-section search."""
+    golden = (math.sqrt(5) - 1) / 2
+    best = low + golden * (high - low)
+    highest = height(best)
+    for _ in range(_SEARCH_STEPS):
+        rival = low + golden * (best - low)
+        if (found := height(rival)) >= highest:
+            high, best, highest = best, rival, found
+        else:
+            low, high = high, rival
+    return best
+
+
 def _measure(texts: pa.Array) -> pa.StructArray:
     words = arrays.Words(texts)
     whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()

@@ -1,10 +1,13 @@
 """Rule measures against brute force, and host verdicts on hand-worked cases."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from areashift.llm import host_rules, queries
-from areashift.llm.host_rules import BetaPrior, check_documents, fit_prior, judge_by_host
+from areashift.llm.domains import registrable_domain
+from areashift.llm.host_rules import BetaPrior, check_documents, fit_prior, host_verdicts, judge_by_host
 from tests.expected import assert_same_rows
 from tests.llm.brute_force import measures
 from tests.llm.made_up import prose
@@ -43,5 +46,46 @@ def test_the_prior_is_recovered_from_the_hosts(table):
     assert fit_prior(table([(5, 5)], "documents long, failures long")) == BetaPrior(1, 1)
 
 
+def test_a_domain_has_one_label_more_than_its_public_suffix(table):
+    # The credentials are made up for the test.
+    cases = {
+        " HTTPS://user:pass@A.b.Shop.example.:8080/x.y": "shop.example",
+        "www.example.co.uk": "example.co.uk",
+        "news.go.example": "go.example",
+        "docs.someone.github.io": "someone.github.io",
+        "http://192.0.2.1/a": "192.0.2.1",
+        "http://[::ffff:192.0.2.1]:80": "[::ffff:192.0.2.1]",
+        "src7": "src7",
+        "": None,
+        None: None,
+    }
+    assert dict(table(zip(cases), "url string").select("url", registrable_domain("url")).collect()) == cases
+
+
+def test_a_farm_of_subdomains_is_one_host_and_clean_small_sites_stay(table):
+    docs = [(f"https://site{number}.example/", prose(1, 60)) for number in range(60)]
+    docs += [(f"https://s{number}.farm.example/", "buy" if number else prose(2, 60)) for number in range(200)]
+    judged = judge_by_host(check_documents(table(docs, "url string, text string")), "url")
+    assert_same_rows(judged.where("NOT kept").groupBy("host").count(), [("farm.example", 200)])
+
+
+@pytest.mark.parametrize("shape", [(2, 4), (8, 2)], ids=["mostly good hosts", "mostly bad hosts"])
+def test_verdicts_equal_those_of_the_likeliest_prior_on_a_grid(table, shape):
+    random = np.random.default_rng(1)
+    rates = random.beta(*shape, 150)
+    pages = [(f"h{n}", bool(random.random() < rate)) for n, rate in enumerate(rates) for _ in range(1 + n % 15)]
+    a, b = np.meshgrid(*[np.geomspace(0.5, 40, 300)] * 2)
+    likelihood, seen = 0, defaultdict(lambda: [0, 0])
+    for host, failed in pages:
+        likelihood += np.log(((a if failed else b) + seen[host][failed]) / (a + b + sum(seen[host])))
+        seen[host][failed] += 1
+    a, b = a.flat[likelihood.argmax()], b.flat[likelihood.argmax()]
+    for row in host_verdicts(table(pages, "host string, rule_failed boolean")).collect():
+        passes, failures = seen[row.host]
+        rate = (a + failures) / (a + b + passes + failures)
+        assert row.host_rate == pytest.approx(rate, abs=0.01)
+        assert row.host_rejected == (rate > 0.5 and failures > 0) or abs(rate - 0.5) < 0.01
+
+
 def test_other_columns_pass_through(clashing, assert_passed_through):
     assert_passed_through(judge_by_host(check_documents(clashing)), "n_words", "host", "kept")
