@@ -1,33 +1,31 @@
 """Mix sources to target weights, in blocks of words that are drawn into output shards.
 
 Each source's documents are laid end to end and cut into blocks of a fixed length. Every shard draws from a
-multinomial how many of its slots each source gets. A source's slots, counted over all shards, run through one
-pseudorandom permutation of its blocks per epoch, and slots and blocks are joined by that index.
+multinomial, given the sources' totals, how many of its slots each source gets. A source's slots, counted over all
+shards, run through one pseudorandom permutation of its blocks per epoch, and slots and blocks are joined by that index.
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areashift.functions.sql import formulas, literal, named
 from areashift.llm import arrays
-from areashift.llm.tables import parts_for, stored, unpack_row, whole_row
-from areashift.operators.ordering import running_totals
-from areashift.runtime import collect_bounded, small_table
+from areashift.llm.tables import salted_lookup, stored, unpack_row, whole_row
+from areashift.operators.joins import MAX_BROADCAST_ROWS, attach_totals, lookup
+from areashift.operators.ordering import number_rows, running_totals
+from areashift.runtime import small_table
 
-MAX_SOURCES = 100_000
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _WORD_WITH_SPACE = literal(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 _FEISTEL_ROUNDS = 4
-_SHARDS_PER_TASK = 10_000
+_TICKETS_PER_BOOK = 4096
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -93,43 +91,47 @@ def mix_sources(
 ) -> Mix:
     """Take ``share`` of all words of documents ``with_sizes``, by the ``weights`` of their ``source``.
 
-    ``weights`` maps sources to weights, 0 for those it lacks, or is a function of all sources in code point order
-    with null last; there may be up to ``MAX_SOURCES``. No word is taken over ``max_epochs`` times, and each source
-    gets its target to the word. A null source is one like any other, a document without words is never taken, and
-    a long one spans many blocks. Ids may be null or repeated: every row is mixed by itself. Results replace
-    columns of the same name. ``sized`` is stored, so drop ``text`` first if only the ``usage`` is needed.
+    ``weights`` maps sources to weights, 0 for those it lacks, or makes a weight of a source's place, from 0, in code
+    point order with null last. Sources may be many. No word is taken over ``max_epochs`` times, and each source
+    gets its target to the word. All shards but the last are full, and that one is no larger.
+
+    A null source is one like any other, a document without words is never taken, and a long one spans many blocks.
+    Ids may be null or repeated: every row is mixed by itself. Results replace columns of the same name. ``sized`` is
+    stored, so drop ``text`` first if only the ``usage`` is needed.
     """
     columns = named(source="string(source)", size="greatest(size, 0L)", row_id="monotonically_increasing_id()")
     rows = stored(sized.select(whole_row(), *columns))
-    totals = collect_bounded(rows.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources")
-    totals.sort(key=lambda total: (total.source is None, total.source))
-    names, sizes = [total[0] for total in totals], [total[1] for total in totals]
-    given = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_targets(given, [max_epochs * size for size in sizes], Fraction(share) * sum(sizes))
-    budgets = [round(target) for target in targets]
-    sources = small_table(
-        rows.sparkSession,
-        zip(range(len(names)), names, sizes, map(float, targets), budgets),
-        "source_no long, source string, source_size long, target double, budget long",
+    sizes = stored(rows.groupBy("source").agg(*named(source_size="sum(size)")))
+    numbered = number_rows(sizes, [F.asc_nulls_last("source")]).withColumn("source_no", F.col("position") - 1)
+    capped = _with_weights(numbered, weights).withColumn("cap", F.col("source_size") * max_epochs)
+    total = share * (sizes.agg(F.sum("source_size")).first()[0] or 0)
+    sources = stored(
+        with_targets(capped, total).selectExpr(
+            "source_no", "source", "source_size", "target", "bigint(rint(target)) AS budget"
+        )
     )
 
-    quotas = [_blocks_for(budget, size, block_words) for budget, size in zip(budgets, sizes)]
-    slots = _fill_slots(_draw_counts(rows.sparkSession, quotas, shard_blocks, seed), sources, block_words, seed)
+    slots = _fill_slots(stored(_draw_counts(sources, block_words, shard_blocks, seed)), sources, block_words, seed)
     placed = slots.join(_cut_blocks(_with_source(rows, sources), block_words, seed), ["source_no", "block"])
     pieces = placed.where("offset < room").withColumn("length", F.expr("least(length, room - offset)")).drop("room")
     return Mix(rows, sources, pieces)
 
 
-def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fraction) -> list[Fraction]:
-    """Share ``total`` by weight. A share stops at its cap, and the excess goes to the others, by weight again."""
-    if not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("weights must be finite and not negative")
-    weights = [Fraction(weight) for weight in weights]
-    targets, open_weight = [Fraction(0)] * len(caps), sum(weights)
-    for index in sorted((i for i, weight in enumerate(weights) if weight), key=lambda i: caps[i] / weights[i]):
-        targets[index] = min(total * weights[index] / open_weight, Fraction(caps[index]))
-        total, open_weight = total - targets[index], open_weight - weights[index]
-    return targets
+def with_targets(sources: DataFrame, total: float) -> DataFrame:
+    """Add ``target``, a share of ``total`` by ``weight``. It stops at the ``cap``, and the excess goes to the others.
+
+    Sources reach their caps in the order of cap over weight. Whichever number of them is taken as capped, the rest
+    gets no more per weight than it truly does, so the true level is the highest of those.
+    """
+    usable = "if(weight >= 0 AND weight < double('inf'), weight, raise_error('a weight is negative or not finite'))"
+    weighted = stored(sources.withColumns(formulas(weight=f"double({usable})")))
+    order = [F.expr("cap / weight").desc(), "source_no"]
+    open_ones = running_totals(weighted.where("weight > 0"), order, {"open_weight": "weight", "open_cap": "cap"})
+    caps = weighted.where("weight > 0").agg(F.sum("cap")).first()[0] or 0
+    rest = f"({literal(float(total))} - ({caps} - open_cap))"
+    level = open_ones.selectExpr(f"max(struct({rest} / open_weight, {rest} AS rest, open_weight)) AS level")
+    target = "if(weight > 0, least(cap, level.rest * weight / level.open_weight), 0)"
+    return attach_totals(weighted, level).selectExpr("* EXCEPT (level)", f"{target} AS target")
 
 
 def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -151,13 +153,24 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return result.astype(np.int64)
 
 
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        return sources.withColumn("weight", weights(F.col("source_no")))
+    given = small_table(sources.sparkSession, weights.items(), "source string, weight double")
+    return lookup(sources, given, ["source"], match_nulls=True).withColumn("weight", F.zeroifnull("weight"))
+
+
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.expr("source <=> name"))
+    """As structs, null names equal each other."""
+    rows, sources = (side.withColumn("name", F.struct("source")) for side in (rows, sources))
+    return _join_sources(rows, sources.drop("source"), "name", salt="row_id")
 
 
-def _blocks_for(words: int, source_size: int, block_words: int) -> int:
-    epochs, rest = divmod(words, source_size or 1)
-    return epochs * -(-source_size // block_words) + -(-rest // block_words)
+def _join_sources(rows: DataFrame, sources: DataFrame, key: str, salt: str) -> DataFrame:
+    """Give stored rows their source's columns: by broadcast if the sources are few, else with salts for large ones."""
+    if sources.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(sources), key)
+    return salted_lookup(rows, sources, key, salt)
 
 
 def _cut_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -179,26 +192,25 @@ def _cut_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
-def _draw_counts(spark: SparkSession, quotas: list[int], shard_blocks: int, seed: int) -> DataFrame:
+def _draw_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """Per shard and source, the range of the source's draws that the shard takes.
 
-    Chance lets the totals stray a little. So a source stops at its quota, and the last shard takes what is owed.
+    Multinomial counts that add up to each source's quota are what dealing a shuffled deck gives, whatever the
+    probabilities. So a source puts in one ticket per block that it owes, and each shard is dealt the next ones.
     """
-    shards = parts_for(sum(quotas), shard_blocks)
-    quota = np.array(quotas, np.int64)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            random = np.random.default_rng([seed, shard])
-            counts = random.multinomial(shard_blocks, quota / quota.sum()) if shard < shards - 1 else quota
-            drawn = np.flatnonzero(counts)
-            columns = [np.full(len(drawn), shard), drawn, counts[drawn], quota[drawn]]
-            yield pa.record_batch(columns, ["shard", "source_no", "n", "quota"])
-
-    numbers = spark.range(0, shards, numPartitions=parts_for(shards, _SHARDS_PER_TASK))
-    counts = numbers.mapInArrow(draw, "shard long, source_no long, n long, quota long")
-    ends = running_totals(counts, ["shard"], {"end": "n"}, by=["source_no"])
-    return ends.selectExpr("shard", "source_no", "end - n AS first", "least(end, quota) AS stop").where("first < stop")
+    per_epoch = f"((source_size + {block_words - 1}) DIV {block_words})"
+    quota = f"budget DIV source_size * {per_epoch} + (budget % source_size + {block_words - 1}) DIV {block_words}"
+    tickets = (
+        sources.where("budget > 0")
+        .selectExpr("source_no", f"{quota} AS quota")
+        .selectExpr("*", f"explode(sequence(0L, quota - 1, {_TICKETS_PER_BOOK})) AS book")
+        .repartition(sources.sparkSession.sparkContext.defaultParallelism, "source_no", "book")
+        .selectExpr("source_no", f"explode(sequence(book, least(book + {_TICKETS_PER_BOOK}, quota) - 1)) AS ticket")
+    )
+    deck = number_rows(tickets, [F.expr(f"xxhash64({seed}, ticket, source_no)"), "source_no", "ticket"])
+    counts = deck.groupBy(*named(shard=f"(position - 1) DIV {shard_blocks}"), "source_no").agg(*named(n="count(*)"))
+    ends = running_totals(counts, ["shard"], {"stop": "n"}, by=["source_no"])
+    return ends.selectExpr("shard", "source_no", "stop - n AS first", "stop")
 
 
 def _fill_slots(draws: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -215,7 +227,7 @@ def _fill_slots(draws: DataFrame, sources: DataFrame, block_words: int, seed: in
     key = F.expr(f"xxhash64(source, epoch, {seed})")
     slot = f"row_number() OVER (PARTITION BY shard ORDER BY xxhash64(source_no, draw, {seed}), source_no, draw) - 1"
     return (
-        draws.join(F.broadcast(sources), "source_no")
+        _join_sources(draws, sources, "source_no", salt="shard")
         .selectExpr("*", "explode(sequence(first, stop - 1)) AS draw")
         .selectExpr("*", f"draw DIV {blocks} AS epoch", f"draw % {blocks} AS turn", f"{slot} AS slot")
         .withColumn("block", permuted("turn", F.expr(f"source_size DIV {block_words}"), key))

@@ -1,10 +1,8 @@
 """The corpus operators on a folder's ``documents`` and ``labels``, with their results as compact digests."""
 
-from collections.abc import Sequence
-from itertools import cycle, islice
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areashift.llm import (
@@ -40,8 +38,8 @@ def packing_encoder(spark: SparkSession) -> WordEncoder:
     return WordEncoder(read_vocabulary(spark, public_vocabulary(PACKING_VOCABULARY)))
 
 
-def cycled_weights(sources: Sequence[str | None]) -> list[int]:
-    return list(islice(cycle(WEIGHT_CYCLE), len(sources)))
+def cycled_weights(place: Column) -> Column:
+    return F.lit(list(WEIGHT_CYCLE))[place % len(WEIGHT_CYCLE)]
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +109,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 strongest collocations among the phrases of two to four words that occur 30 times."""
     found = collocations.mine_collocations(read_documents(spark, data_dir), max_words=4, min_count=30)
     counts = ["occurrences AS a", "left_count AS l", "right_count AS r", "lang_words AS n"]
-    return collocations.strongest(found, 2000).selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+    return collocations.strongest(found, 2000).selectExpr("lang", "rank", "phrase", *counts, "score")
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

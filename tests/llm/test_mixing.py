@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from areashift.llm import queries
-from areashift.llm.mixing import capped_targets, mix_sources, permute, with_sizes
+from areashift.llm.mixing import mix_sources, permute, with_sizes, with_targets
 from tests.expected import assert_same_rows
 from tests.llm.brute_force import mix_targets, words_of
 
@@ -39,7 +40,11 @@ def test_query_meets_the_targets(spark, corpus):
         assert abs(sum(row.taken for row in found if row.source == source) - target) <= 0.5
 
 
-def test_the_excess_of_a_capped_source_can_cap_the_next():
+def test_the_excess_of_a_capped_source_can_cap_the_next(table):
+    def capped_targets(weights, caps, total):
+        sources = table(zip(range(len(caps)), weights, caps), "source_no long, weight long, cap long")
+        return [row.target for row in sorted(with_targets(sources, total).collect())]
+
     assert capped_targets([5, 2, 1, 0], [10, 40, 300, 300], 100) == [10, 40, 50, 0]
     assert capped_targets([1, 1], [10, 20], 100) == [10, 20]
 
@@ -70,13 +75,23 @@ def test_shards_draw_their_sources_like_a_multinomial(mix):
     slots = mix.pieces.select("shard", "slot", "source_no").distinct().collect()
     sizes = Counter(slot.shard for slot in slots)
     assert sorted((slot.shard, slot.slot) for slot in slots) == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
-    early = range(len(sizes) * 3 // 4)
-    assert all(sizes[shard] == 16 for shard in early)
+    full = range(len(sizes) - 1)
+    assert all(sizes[shard] == 16 for shard in full) and sizes[len(full)] <= 16
     share = np.mean([slot.source_no == 0 for slot in slots])
-    counts = [sum(slot.shard == shard and slot.source_no == 0 for slot in slots) for shard in early]
+    counts = [sum(slot.shard == shard and slot.source_no == 0 for slot in slots) for shard in full]
     assert np.var(counts) == pytest.approx(16 * share * (1 - share), rel=0.6)
 
 
+def test_shards_stay_even_and_targets_are_met_with_very_many_sources(spark):
+    sized = spark.range(160_000).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, id) AS source", "1 + id % 7 AS size")
+    many = mix_sources(sized, queries.cycled_weights)
+    *full, last = (slots for _, slots in sorted(many.pieces.groupBy("shard").agg(F.count_distinct("slot")).collect()))
+    assert set(full) == {128} and last <= 128
+    taken = many.usage().groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    sources, largest_gap = taken.selectExpr("count(*)", "max(abs(taken - target))").first()
+    assert sources > 100_000 and largest_gap <= 0.5
+
+
 def test_only_the_seed_changes_a_mix(numbered, mix):
     usage = sorted(mix.usage().collect())
     for seed in (0, 1):
