@@ -162,11 +162,11 @@ class _Prefixes:
         """The load of each slot of the next longer prefixes, in one pass over the texts."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(self.width, np.int64)
             for suffixes in _Suffixes.of(batches, max_words):
                 *_, going, slots = self.route(suffixes)
-                distinct = pc.dictionary_encode(slots)
-                loads = np.bincount(distinct.indices.to_numpy(), suffixes.loads()[going]).astype(np.int64)
-                yield pa.record_batch({"slot": distinct.dictionary, "load": loads})
+                np.add.at(totals, slots, suffixes.loads()[going])
+            yield pa.record_batch({"slot": np.flatnonzero(totals), "load": totals[totals > 0]})
 
         found = texts.mapInArrow(tally, "slot long, load long").groupBy("slot").agg(*named(load="sum(load)")).toArrow()
         loads = np.zeros(self.width, np.int64)
