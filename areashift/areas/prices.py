@@ -10,13 +10,14 @@ from areashift.functions.text import normalize_name
 from areashift.operators.columns import drop_unfilled
 from areashift.operators.imputation import impute_median
 from areashift.operators.joins import attach_totals, lookup
+from areashift.operators.name_index import Budget
 from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches
 from areashift.operators.ordering import keep_first, number_rows, top_k
 from areashift.operators.percentiles import exact_percentiles
 from areashift.runtime import materialize
 
-# A district has few areas, so narrow signatures, of which a name has few, tell them apart well enough.
-DISTRICT_SIGNATURE_WIDTH = 4
+# A district has few areas, so short signatures, of which a name has few, tell them apart well enough.
+DISTRICT_BUDGET = Budget(listed=10, sought=10)
 
 
 def clean_prices(history: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def match_registry(areas: DataFrame, registry: DataFrame, threshold: float = SIM
     entries = drop_unfilled(_registry_entries(registry), ["price_m2"])
     entries = entries.withColumn("name", normalize_name("registry_name"))
     catalogue = areas.withColumn("name", normalize_name("area_name")).withColumnRenamed("area_id", "code")
-    matches = best_matches(entries, catalogue, ["district"], threshold, DISTRICT_SIGNATURE_WIDTH)
+    matches = best_matches(entries, catalogue, ["district"], threshold, DISTRICT_BUDGET)
     picks = lookup(entries, matches, ["district", "name"], how="inner")
     return keep_first(picks, ["code"], [F.desc("similarity"), "registry_seq"]).selectExpr(
         "code AS area_id", "registry_seq", "registry_name", "similarity", "price_m2"

@@ -1,33 +1,25 @@
 """A similarity join that finds each name's best match in a catalogue without comparing all pairs.
 
-Similarity is Ratcliff/Obershelp's ``2M / (len(a) + len(b))``, where the ``M`` matched characters form a
-common subsequence. Above a threshold ``t``, fewer than ``2M(1 - t)/t`` characters are unmatched. Close
-both names into rings with one end mark and slide a window of ``w`` matched characters around them: each
-unmatched character falls into ``w - 1`` of the ``M + 1`` windows, so some window holds fewer than
-``2(w - 1)(1 - t)/t`` of them. For ``t = 0.75`` and ``w = 7`` that is at most three.
-
-Two similar names therefore always share a *signature*, ``w`` characters in ring order with that few
-skipped. An equi-join on signatures finds every pair that can pass; only those are scored.
+Similarity is Ratcliff/Obershelp's ``2M / (len(a) + len(b))``, where the ``M`` matched characters form a common
+subsequence. Names that are in the catalogue need no search. For the others, ``name_index`` finds every pair that can
+pass the threshold, and only those are scored.
 """
 
-import math
 from collections.abc import Sequence
 from difflib import SequenceMatcher
-from fractions import Fraction
-from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from areashift.functions.sql import formulas, literal, literals, named
-from areashift.operators.columns import drop_unfilled
-from areashift.operators.joins import crowded_keys, probe, salted_join
+from areashift.functions.sql import formulas, literal, named
+from areashift.operators.columns import drop_unfilled, union_all
+from areashift.operators.name_index import Budget, NameIndex
 from areashift.operators.ordering import keep_first
+from areashift.runtime import materialize
 
 SIMILARITY_THRESHOLD = 0.75
-SIGNATURE_WIDTH = 7
 
 
 def similarity(names: pd.Series, candidates: pd.Series) -> pd.Series:
@@ -41,7 +33,7 @@ def best_matches(
     catalogue: DataFrame,
     within: Sequence[str] = (),
     threshold: float = SIMILARITY_THRESHOLD,
-    width: int = SIGNATURE_WIDTH,
+    budget: Budget = Budget(),
 ) -> DataFrame:
     """Match each distinct ``name`` to the most similar catalogue name strictly above ``threshold``.
 
@@ -50,85 +42,23 @@ def best_matches(
         catalogue: Has ``name``, ``code`` and the ``within`` columns.
         within: Columns that must be equal on both sides, such as a district.
         threshold: Between 0 and 1.
-        width: Characters per signature. It never changes the result. Narrower ones are fewer but give far
-            more candidates, and suit only thresholds well below the usual one.
+        budget: Trades the size of the index against the pairs that meet. It never changes the result.
 
     Returns:
         ``within``, ``name``, ``code``, ``matched_name`` and ``similarity``. Ties go to the highest code,
         then to the greatest name. A name without a match has no row.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie strictly between 0 and 1")
     keys = [*within, "name"]
-    wanted = drop_unfilled(names, keys).select(*keys).distinct()
-    known = drop_unfilled(catalogue, [*keys, "code"]).groupBy(*keys).agg(*named(code="max(code)"))
+    both = union_all([names.select(*keys, F.lit(True).alias("wanted")), catalogue.select(*keys, "code")])
+    distinct = materialize(drop_unfilled(both, keys).groupBy(*keys).agg(*named(code="max(code)", wanted="max(wanted)")))
+    known, unknown = distinct.where("code IS NOT NULL"), distinct.where("wanted AND code IS NULL").select(*keys)
 
-    equal = wanted.join(known, keys).withColumns(formulas(matched_name="name", similarity="1D"))
-    best = most_similar(candidate_pairs(wanted.join(known, keys, "left_anti"), known, within, threshold, width), keys)
-    return equal.unionByName(best.where(f"similarity > {literal(threshold)}"))
+    equal = known.where("wanted").drop("wanted").withColumns(formulas(matched_name="name", similarity="1D"))
+    pairs = NameIndex.of(known, threshold, budget).candidates(unknown, known.drop("wanted"), within)
+    return equal.unionByName(most_similar(pairs, keys).where(f"similarity > {literal(threshold)}"))
 
 
 def most_similar(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the pair of ``name`` and ``matched_name`` with the highest ``similarity``, then ``code``."""
     scored = pairs.withColumn("similarity", F.pandas_udf(similarity, DoubleType())("name", "matched_name"))
     return keep_first(scored, by, [F.desc("similarity"), F.desc("code"), F.desc("matched_name")])
-
-
-def candidate_pairs(
-    names: DataFrame, catalogue: DataFrame, within: Sequence[str], threshold: float, width: int
-) -> DataFrame:
-    """The pairs of a name and a catalogue entry that may be more similar than ``threshold``."""
-    exact = Fraction(math.floor(threshold * 1000), 1000)
-    # The edit distance is at most the number of unmatched characters.
-    total = "bigint(length(name) + length(matched_name))"
-    fewest_matched = f"(({total} * {exact.numerator}) div {2 * exact.denominator} + 1)"
-    allowed = f"int(greatest({total} - 2 * {fewest_matched}, 0))"
-    return (
-        shared_signatures(names, catalogue, within, exact, width)
-        .where(f"abs(length(name) - length(matched_name)) <= {allowed}")
-        .groupBy(*within, "name", "code", "matched_name")
-        .agg(*named(edits=f"levenshtein(name, matched_name, max({allowed}))"))
-        .where("edits >= 0")
-        .drop("edits")
-    )
-
-
-def shared_signatures(
-    names: DataFrame, catalogue: DataFrame, within: Sequence[str], threshold: Fraction, width: int
-) -> DataFrame:
-    """One row per name, catalogue entry and signature that they share. Only frequent signatures are salted."""
-    budget = math.ceil(2 * (width - 1) * (1 - threshold) / threshold) - 1
-    # A signature is tagged with the skips on the catalogue's side, so that both sides share one budget.
-    listed = [(skips, offsets) for skips in range(budget + 1) for offsets in _shapes(width, skips)]
-    sought = [(tag, offsets) for skips, offsets in listed for tag in range(budget - skips + 1)]
-
-    def sides(names: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return _signatures(names, sought), _signatures(entries, listed).withColumnRenamed("name", "matched_name")
-
-    keys = [*within, "signature"]
-    # Size estimates ignore the fan-out into signatures, so they must not decide on the number of tasks.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = sides(names.repartition(tasks, "name"), catalogue.repartition(tasks, "name"))
-    return salted_join(*spread, keys, crowded_keys(*sides(probe(names), probe(catalogue)), keys))
-
-
-def _shapes(width: int, skips: int) -> list[tuple[int, ...]]:
-    """All ways to pick ``width`` offsets, starting at 0, that leave out exactly ``skips`` in between."""
-    last = width + skips - 1
-    return [(0, *inner, last) for inner in combinations(range(1, last), width - 2)]
-
-
-def _signatures(names: DataFrame, shapes: Sequence[tuple[int, tuple[int, ...]]]) -> DataFrame:
-    """One row per name, place on its ring and tagged shape, with the hash of the picked characters."""
-    reach = max(offsets[-1] for _, offsets in shapes) + 1
-    ring = f"repeat(concat(name, '|'), int(2 + {reach} div (length(name) + 1)))"
-    codes = ", ".join(f"ascii(substr(_piece, {place + 1}, 1))" for place in range(reach))
-    table = ", ".join(f"struct({literals([tag, *offsets])})" for tag, offsets in shapes)
-    picks = [f"_pick_{number}" for number in range(len(shapes[0][1]))]
-    return (
-        names.selectExpr("*", "explode(sequence(1, length(name) + 1)) AS _start")
-        .selectExpr("*", f"substr({ring}, _start, {reach}) AS _piece")
-        .selectExpr("*", f"array({codes}) AS _codes")
-        .selectExpr("*", f"inline(array({table})) AS (_tag, {', '.join(picks)})")
-        .select(*names.columns, *named(signature=f"xxhash64(_tag, {', '.join(f'_codes[{pick}]' for pick in picks)})"))
-    )
