@@ -10,7 +10,7 @@ from areashift.ml.examples import Examples
 from areashift.ml.sampling import SEED
 from areashift.ml.scaling import Scaler
 from areashift.operators.imputation import impute_median
-from areashift.operators.neighbours import approximate_neighbours
+from areashift.operators.neighbours import RECALL, approximate_neighbours
 from areashift.runtime import materialize, small_table
 
 GROWTH_FEATURES = ("annual_growth", "acceleration", "income_change")
@@ -60,7 +60,10 @@ def _fit_means(rows: DataFrame, k: int, seed: int) -> KMeansModel:
     return learner.setFeaturesCol("inputs").setPredictionCol("cluster").fit(rows)
 
 
-def similar_areas(table: DataFrame, features: Sequence[str], k: int = SIMILAR_AREAS) -> DataFrame:
-    """Each area's ``k`` approximate neighbours by Euclidean distance over the z-scores of filled features."""
+def similar_areas(
+    table: DataFrame, features: Sequence[str], k: int = SIMILAR_AREAS, recall: float = RECALL
+) -> DataFrame:
+    """Each area's ``k`` neighbours by Euclidean distance over the z-scores of filled features; exact at recall 1."""
     points = table.withColumn("vector", Scaler.fit(table, features).z()).withColumnRenamed("area_id", "id")
-    return approximate_neighbours(points, k).selectExpr("id AS area_id", "position", "neighbour_id", "distance")
+    neighbours = approximate_neighbours(points, k, recall)
+    return neighbours.selectExpr("id AS area_id", "position", "neighbour_id", "distance")

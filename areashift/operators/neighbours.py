@@ -1,39 +1,28 @@
-"""Nearest-neighbour joins by Euclidean distance.
+"""Nearest-neighbour joins by Euclidean distance, exact or at a measured recall. ``cell_tree`` is their index."""
 
-Targets are grouped into k-means cells of about ``CELL_ROWS``, and queries visit cells in tiles of bounded size.
-The exact search takes a radius from each query's closest cells, and then visits all that reach into it. That
-prunes well in few dimensions and hardly at all in dozens. The approximate search visits a fixed number of cells
-and then tries the neighbours of neighbours (Dong, Moses and Li, 2011), at a nearly constant cost per point.
-"""
-
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from areashift.functions.sql import identifiers, named
-from areashift.operators.joins import lookup
+from areashift.operators.cell_tree import CELL_ROWS, CellTree, pair_schema, side_by_side, vectors_of
 from areashift.operators.ordering import top_k
-from areashift.runtime import materialize, small_table
+from areashift.operators.pivots import SLACK, Tile
+from areashift.runtime import materialize
 
 MAX_SHIPPED_TARGETS = 4096
-CELL_ROWS = 128
-MAX_CELLS = 4096
-SAMPLES_PER_CELL = 16
-LLOYD_STEPS = 5
-TILE_ROWS = 4096
-BLOCK_ROWS = 256
-# Bounds the relative rounding error of a squared distance that is computed by matrix product.
-PRODUCT_ERROR = 1e-13
+RECALL = 0.95
+CALIBRATION_POINTS = 1000
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, of: DataFrame | None = None, max_shipped: int = MAX_SHIPPED_TARGETS
+    points: DataFrame,
+    k: int,
+    of: DataFrame | None = None,
+    max_shipped: int = MAX_SHIPPED_TARGETS,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest other points, or all others if there are fewer, of every point or only ``of`` some.
 
@@ -43,31 +32,35 @@ def nearest_neighbours(
     points = materialize(points.select("id", "vector"))
     queries = points if of is None else of.select("id", "vector")
     targets = points.withColumnRenamed("id", "neighbour_id")
-    return _closest_others(neighbour_candidates(queries, targets, "neighbour_id", k + 1, max_shipped), k)
+    return _closest_others(neighbour_candidates(queries, targets, "neighbour_id", k + 1, max_shipped, cell_rows), k)
 
 
-def approximate_neighbours(points: DataFrame, k: int, probes: int = 16, width: int = 20, rounds: int = 3) -> DataFrame:
-    """Like ``nearest_neighbours`` for integer ids, but a few neighbours may give way to slightly farther ones.
+def approximate_neighbours(points: DataFrame, k: int, recall: float = RECALL, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Like ``nearest_neighbours``, but only about the share ``recall`` of the true neighbours is sure to be found.
 
-    The method is the same at every size. Each point finds ``width`` neighbours in its ``probes`` closest cells.
-    In each of the ``rounds``, the points that share a neighbour are then compared with each other.
+    The others give way to slightly farther ones. How far to search is measured, not assumed: ``CALIBRATION_POINTS``
+    are searched exactly, and all points then get the allowance that found that share of their neighbours. So the
+    recall holds at any size and in any number of dimensions, and the cost is what the data demands. 1 is exact.
     """
-    width = max(width, k)
-    points = materialize(points.selectExpr("bigint(id) AS id", "vector"))
-    if points.isEmpty():
-        return nearest_neighbours(points, k)
-    targets = _without_surplus_copies(points.withColumnRenamed("id", "neighbour_id"), "neighbour_id", width + 1)
-    pairs = _Index.of(targets).search(
-        points, lambda cells, block: cells.closest(_vectors(block), probes, width + 1), width + 1
-    )
-    for _ in range(rounds):
-        graph = materialize(_closest_others(pairs, width).drop("position"))
-        pairs = graph.unionByName(_closer_pairs(points, graph, width))
-    return _closest_others(pairs, k)
+    if not 0 < recall <= 1:
+        raise ValueError("the recall must be above 0 and at most 1")
+    points = materialize(points.select("id", "vector"))
+    targets = _without_surplus_copies(points.withColumnRenamed("id", "neighbour_id"), "neighbour_id", k + 1)
+    tree, allowance = CellTree.of(targets, cell_rows), np.inf
+    if recall < 1 and tree.children:
+        sample = materialize(points.orderBy(F.xxhash64(F.lit("calibration"), "id")).limit(CALIBRATION_POINTS))
+        needed = _closest_others(tree.search(sample, k + 1), k).select("_needed").toArrow()["_needed"]
+        allowance = float(np.quantile(needed, recall, method="higher")) * SLACK
+    return _closest_others(tree.search(points, k + 1, allowance).drop("_needed"), k)
 
 
 def neighbour_candidates(
-    queries: DataFrame, targets: DataFrame, target_id: str, k: int, max_shipped: int = MAX_SHIPPED_TARGETS
+    queries: DataFrame,
+    targets: DataFrame,
+    target_id: str,
+    k: int,
+    max_shipped: int = MAX_SHIPPED_TARGETS,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """A few targets per query, among which are its ``k`` nearest; the caller picks from them.
 
@@ -77,151 +70,25 @@ def neighbour_candidates(
         target_id: Identifies a target. Of many targets on one spot only the ``k`` lowest can be chosen.
         k: How many neighbours are wanted.
         max_shipped: So few targets are simply sent to every task. The nearest are the same either way.
+        cell_rows: The most targets that one task holds otherwise.
 
     Returns:
         The columns of both sides without the vectors, and ``distance``.
     """
     targets = _without_surplus_copies(targets, target_id, k)
-    shipped = targets.limit(max_shipped + 1).toArrow()
+    shipped = targets.orderBy(F.xxhash64(target_id)).limit(max_shipped + 1).toArrow()
     if shipped.num_rows > max_shipped:
-        return _search_within_radii(materialize(queries), _Index.of(targets), k)
+        return CellTree.of(targets, cell_rows).search(materialize(queries), k).drop("_needed")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = Tile.of(vectors_of(shipped)) if len(shipped) else None
         for batch in batches:
-            yield from _closest_pairs(pa.Table.from_batches([batch]), shipped, k).to_batches()
-
-    return queries.mapInArrow(search, _pair_schema(queries, targets))
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The cells that are not empty: their pivots and sizes, and the distance of each one's farthest target."""
-
-    pivots: np.ndarray
-    sizes: np.ndarray
-    reach: np.ndarray
-
-    def closest(self, points: np.ndarray, probes: int, k: int) -> np.ndarray:
-        """Per point and cell, whether it is among the ``probes`` closest, or needed beyond them for ``k`` targets."""
-        squared, _ = _squared_distances(points, self.pivots)
-        visited = squared <= _kth_smallest(squared, probes)
-        short = visited @ self.sizes < k
-        visited[short] = squared[short] <= _kth_smallest(squared[short], k)
-        return visited
-
-    def within(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Per point and cell, whether the cell may hold a target within the point's radius."""
-        squared, error = _squared_distances(points, self.pivots)
-        apart, apart_error = _squared_distances(self.pivots[squared.argmin(axis=1)], self.pivots)
-        # A cell lies inside the ball around its pivot, and beyond the plane halfway to any other pivot.
-        to_ball = np.sqrt(np.maximum(squared - error, 0)) - self.reach
-        lead = squared - squared.min(axis=1, keepdims=True) - 4 * error
-        to_plane = lead / (2 * np.sqrt(apart + apart_error) + np.finfo(float).tiny)
-        return np.maximum(to_ball, to_plane) <= np.sqrt(radii[:, np.newaxis] ** 2 + 2 * error)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """The targets, each with its ``_cell``, and the ``ids`` and shapes of those cells."""
-
-    targets: DataFrame
-    ids: np.ndarray
-    cells: _Cells
-
-    @classmethod
-    def of(cls, targets: DataFrame) -> "_Index":
-        """Fit the pivots to a sample of at most ``SAMPLES_PER_CELL * MAX_CELLS``, and house every target."""
-        targets = materialize(targets)
-        count = min(math.ceil(targets.count() / CELL_ROWS), MAX_CELLS)
-        sample = targets.orderBy(F.xxhash64(*targets.drop("vector").columns)).limit(count * SAMPLES_PER_CELL)
-        pivots = _k_means(_vectors(sample.toArrow()), count)
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                points = _vectors(block)
-                cell = _nearest_pivot(points, pivots)
-                reach = np.linalg.norm(points - pivots[cell], axis=1)
-                yield block.append_column("_cell", pa.array(cell)).append_column("_reach", pa.array(reach))
-
-        schema = StructType([*targets.schema]).add("_cell", "long").add("_reach", "double")
-        housed = materialize(targets.mapInArrow(assign, schema))
-        figures = housed.groupBy("_cell").agg(*named(size="count(*)", reach="max(_reach)")).collect()
-        ids, sizes, reach = map(np.array, zip(*sorted(figures)))
-        return cls(housed.drop("_reach"), ids, _Cells(pivots[ids], sizes, reach))
-
-    def search(self, queries: DataFrame, choose: Callable[[_Cells, pa.RecordBatch], np.ndarray], k: int) -> DataFrame:
-        """Pair each query with its closest targets in every cell that ``choose`` marks for it."""
-        ids, cells = self.ids, self.cells
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                rows, visited = np.nonzero(choose(cells, block))
-                yield block.take(rows).append_column("_cell", pa.array(ids[visited]))
-
-        # A cell is cut into shards of targets and chunks of queries; each pair of these is one tile.
-        visits = materialize(queries.mapInArrow(route, StructType([*queries.schema]).add("_cell", "long")))
-        visitors = dict(visits.groupBy("_cell").count().collect())
-        cuts = [
-            (cell, math.ceil(size / TILE_ROWS), math.ceil(visitors[cell] / TILE_ROWS))
-            for cell, size in zip(ids.tolist(), cells.sizes)
-            if cell in visitors
-        ]
-        layout = F.broadcast(small_table(queries.sparkSession, cuts, "_cell bigint, _shards int, _chunks int"))
-        tile_key = ["_cell", "_shard", "_chunk"]
-
-        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-            return rows.join(layout, "_cell").selectExpr(
-                "* EXCEPT (_shards, _chunks)",
-                f"pmod(hash({identifiers(rows.columns)}), {own}s) AS {own}",
-                f"explode(sequence(0, {other}s - 1)) AS {other}",
-            )
-
-        def pair(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
-            return _closest_pairs(tile_queries.drop_columns(tile_key), tile_targets.drop_columns(tile_key), k)
-
-        query_tiles = tiled(visits, "_chunk", "_shard").groupBy(*tile_key)
-        target_tiles = tiled(self.targets, "_shard", "_chunk").groupBy(*tile_key)
-        return query_tiles.cogroup(target_tiles).applyInArrow(pair, _pair_schema(queries, self.targets.drop("_cell")))
-
-
-def _search_within_radii(queries: DataFrame, index: _Index, k: int) -> DataFrame:
-    key = queries.drop("vector").columns
-    nearby = index.search(queries, lambda cells, block: cells.closest(_vectors(block), 1, k), k)
-    radii = top_k(nearby, ["distance"], k, by=key).groupBy(*key).agg(*named(_radius="max(distance)"))
-    pairs = index.search(
-        queries.join(radii, key), lambda cells, block: cells.within(_vectors(block), block["_radius"].to_numpy()), k
-    )
-    return pairs.drop("_radius")
+            if tile and len(batch):
+                unbounded = np.full(len(batch), np.inf)
+                rows, partners, distances, _ = tile.search(vectors_of(batch), k, unbounded, unbounded)
+                yield from side_by_side(pa.table(batch), rows, shipped, partners, distances).to_batches()
 
-
-def _closer_pairs(points: DataFrame, graph: DataFrame, width: int) -> DataFrame:
-    """The pairs that the graph lacks although they share a neighbour and beat a point's farthest one.
-
-    A point's *circle* is its neighbours and the ``width`` closest points that have it as one.
-    """
-    ahead = graph.selectExpr("id AS circle", "neighbour_id AS id")
-    behind = top_k(graph, ["distance", "id"], width, by=["neighbour_id"]).selectExpr("neighbour_id AS circle", "id")
-    known = graph.groupBy("id").agg(*named(radius="max(distance)", known="collect_list(neighbour_id)"))
-    members = lookup(ahead.union(behind).distinct(), points.join(known, "id"), ["id"], how="inner")
-    circles = members.groupBy("circle").agg(*named(members="collect_list(struct(id, vector, radius, known))"))
-
-    def compare(circle: pa.StructArray) -> tuple[np.ndarray, ...]:
-        ids, vectors, radii, lists = circle.flatten()
-        ids, radii, vectors = ids.to_numpy(), radii.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
-        squared, error = _squared_distances(vectors, vectors)
-        own, other = np.nonzero(squared <= radii[:, np.newaxis] ** 2 + error)
-        listed = lists.flatten().to_numpy().reshape(len(ids), -1)
-        distances = np.linalg.norm(vectors[own] - vectors[other], axis=1)
-        new = (own != other) & (distances < radii[own]) & (listed[own] != ids[other, np.newaxis]).all(axis=1)
-        return ids[own[new]], ids[other[new]], distances[new]
-
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            found = zip(*(compare(circle.values) for circle in block["members"]))
-            yield pa.record_batch(list(map(np.concatenate, found)), ["id", "neighbour_id", "distance"])
-
-    pairs = circles.select("members").mapInArrow(compare_all, "id long, neighbour_id long, distance double")
-    return pairs.groupBy("id", "neighbour_id").agg(*named(distance="min(distance)"))
+    return queries.mapInArrow(search, pair_schema(queries, targets))
 
 
 def _closest_others(pairs: DataFrame, k: int) -> DataFrame:
@@ -230,63 +97,3 @@ def _closest_others(pairs: DataFrame, k: int) -> DataFrame:
 
 def _without_surplus_copies(targets: DataFrame, target_id: str, k: int) -> DataFrame:
     return top_k(targets, [target_id], k, by=["vector"], position="_copy").drop("_copy")
-
-
-def _pair_schema(queries: DataFrame, targets: DataFrame) -> StructType:
-    sides = [*queries.drop("vector").schema, *targets.drop("vector").schema]
-    return StructType([*sides, StructField("distance", DoubleType())])
-
-
-def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
-    """Pivots by a few steps of Lloyd's algorithm, which is enough to even out the cells."""
-    pivots = np.unique(sample[:: max(len(sample) // count, 1)][:count], axis=0)
-    for _ in range(LLOYD_STEPS):
-        _, cells, sizes = np.unique(_nearest_pivot(sample, pivots), return_inverse=True, return_counts=True)
-        pivots = np.column_stack([np.bincount(cells, axis) / sizes for axis in sample.T])
-    return pivots
-
-
-def _nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(points, math.ceil(len(points) / BLOCK_ROWS))
-    return np.concatenate([_squared_distances(block, pivots)[0].argmin(axis=1) for block in blocks])
-
-
-def _closest_pairs(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """Each query beside its ``k`` nearest targets, and beside any that rounding cannot tell from them."""
-    rows, partners, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if queries.num_rows and targets.num_rows:
-        points, others = _vectors(queries), _vectors(targets)
-        for start in range(0, len(points), BLOCK_ROWS):
-            squared, error = _squared_distances(points[start : start + BLOCK_ROWS], others)
-            row, partner = np.nonzero(squared <= _kth_smallest(squared, k) + 2 * error)
-            rows.append(start + row)
-            partners.append(partner)
-            distances.append(np.linalg.norm(points[start + row] - others[partner], axis=1))
-    left = queries.drop_columns("vector").take(np.concatenate(rows))
-    right = targets.drop_columns("vector").take(np.concatenate(partners))
-    return pa.table(
-        [*left.columns, *right.columns, pa.array(np.concatenate(distances))],
-        names=[*left.column_names, *right.column_names, "distance"],
-    )
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            yield batch.slice(start, BLOCK_ROWS)
-
-
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack(rows.column("vector").to_numpy(zero_copy_only=False))
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances by one matrix product, and per point a bound on their rounding error."""
-    own, theirs = (points**2).sum(axis=1, keepdims=True), (others**2).sum(axis=1)
-    return np.maximum(own + theirs - 2 * points @ others.T, 0), PRODUCT_ERROR * (own + theirs.max())
-
-
-def _kth_smallest(matrix: np.ndarray, k: int) -> np.ndarray:
-    """Each row's k-th smallest entry, or its largest if it is shorter, as a column."""
-    index = min(k, matrix.shape[1]) - 1
-    return np.partition(matrix, index, axis=1)[:, [index]]

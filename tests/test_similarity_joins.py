@@ -2,14 +2,17 @@
 
 import math
 import random
-from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from areashift.areas.enrichment import with_station_access
-from areashift.operators.name_matching import SIGNATURE_WIDTH, best_matches, candidate_pairs, shared_signatures
+from areashift.operators import cell_tree, name_index
+from areashift.operators.cell_tree import CellTree
+from areashift.operators.name_index import Budget, NameIndex
+from areashift.operators.name_matching import best_matches
 from areashift.operators.neighbours import approximate_neighbours, nearest_neighbours
+from areashift.operators.pivots import Tile
 from areashift.operators.spatial import count_within, nearest_facility
 from tests import brute_force
 from tests.expected import assert_same_rows
@@ -24,12 +27,12 @@ def random_names(seed, count, letters="ABÑ |"):
     return sorted({"".join(draw.choices(letters, k=draw.randrange(13))) for _ in range(count)})
 
 
-@pytest.mark.parametrize(("threshold", "width"), [(0.75, 4), (0.75, 7), (0.6, 3), (0.9, 5)])
-def test_candidates_include_every_similar_pair(table, threshold, width):
+@pytest.mark.parametrize(("threshold", "rows"), [(0.75, (1, 1)), (0.75, ()), (0.6, (10, 30)), (0.9, ())])
+def test_candidates_include_every_similar_pair(table, threshold, rows):
     names, entries = random_names(1, 250), random_names(2, 250)
-    candidates = candidate_pairs(
-        table(zip(names), "name string"), table(enumerate(entries), "code int, name string"), [], threshold, width
-    )
+    catalogue = table(enumerate(entries), "code int, name string")
+    index = NameIndex.of(catalogue, threshold, Budget(*rows))
+    candidates = index.candidates(table(zip(names), "name string"), catalogue)
     found = {(row.name, row.matched_name) for row in candidates.collect()}
     similar = {(a, b) for a in names for b in entries if brute_force.similarity(a, b) > threshold}
     assert similar and similar <= found
@@ -41,11 +44,28 @@ def test_unrelated_names_seldom_meet(table):
     syllables = [onset + vowel for onset in "BCDFGJLMNRSTVZ" for vowel in "AEIOU"]
     spelt = ["".join(draw.choices(syllables, k=6)) for _ in range(400)]
     names, entries = table(zip(spelt[:200]), "name string"), table(zip(spelt[200:]), "name string")
-    met = shared_signatures(names, entries, [], Fraction(3, 4), SIGNATURE_WIDTH).select("name", "matched_name")
-    assert met.distinct().count() < 0.005 * 200 * 200
+    index = NameIndex.of(entries, 0.75)
+    assert index.meetings(names, entries).select("name", "matched_name").distinct().count() < 0.005 * 200 * 200
+    assert index.listed(entries).count() < 200 * 300
+
+
+def test_long_edited_names_and_unlisted_characters_lose_no_pair(table):
+    draw = random.Random(10)
+
+    def garbled(name):
+        return "".join(draw.choices([letter, "", letter + draw.choice("A'\\漢🙂")], [7, 1, 2])[0] for letter in name)
+
+    entries = ["".join(draw.choices("AAEEO LRSNTDCMB", k=draw.randrange(14, 60))) for _ in range(300)]
+    pairs = [(garbled(garbled(entry)), entry) for entry in entries]
+    names, catalogue = (table(zip(side), "name string") for side in zip(*pairs))
+    similar = {pair for pair in pairs if brute_force.similarity(*pair) > 0.75}
+    found = NameIndex.of(catalogue, 0.75).candidates(names, catalogue).select("name", "matched_name").collect()
+    assert 50 < len(similar) < 250 and similar <= set(map(tuple, found)) <= set(pairs)
 
 
-def test_best_matches_equal_brute_force_within_blocks(table):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30], ids=["shuffled", "broadcast"])
+def test_best_matches_equal_brute_force_within_blocks(table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(name_index, "MAX_BROADCAST_BYTES", broadcast_bytes)
     names = [(block, name) for block in ("x", "y", None) for name in [*random_names(3, 120), None]]
     entries = [("xy"[n % 2], name, n % 7) for n, name in enumerate(random_names(4, 200) * 2)]
     expected = []
@@ -80,26 +100,42 @@ def test_nearest_neighbours_are_exact_despite_copies_and_outliers(table, max_shi
         for position, other in enumerate(np.argsort(row, kind="stable")[:5], start=1)
     ]
     rows = table(enumerate(points.tolist()), "id bigint, vector array<double>")
-    assert_same_rows(nearest_neighbours(rows, 5, max_shipped=max_shipped), expected)
+    assert_same_rows(nearest_neighbours(rows, 5, max_shipped=max_shipped, cell_rows=40), expected)
 
 
-def test_neighbours_of_neighbours_restore_recall_in_many_dimensions(table):
-    points = np.random.default_rng(7).normal(size=(1200, 26))
+def test_the_recall_that_is_asked_for_is_reached_in_many_dimensions(table, monkeypatch):
+    monkeypatch.setattr(cell_tree, "CHUNK_ROWS", 700)
+    points = np.random.default_rng(7).normal(size=(2000, 26))
     rows = table(enumerate(points.tolist()), "id bigint, vector array<double>")
     distances = brute_force.distances(points)
-    fifth, recalls = np.sort(distances, axis=1)[:, 4], []
-    for rounds in (0, 2):
-        found = approximate_neighbours(rows, 5, probes=2, rounds=rounds).toArrow().to_pandas()
-        assert len(found.drop_duplicates(["id", "neighbour_id"])) == len(found) == 5 * len(points)
-        assert found.distance.to_numpy() == pytest.approx(distances[found.id, found.neighbour_id])
-        recalls.append((found.distance <= fifth[found.id] + 1e-9).mean())
-    assert recalls[0] < 0.8 and recalls[1] > 0.95
+    found = approximate_neighbours(rows, 5, recall=0.97, cell_rows=400).toArrow().to_pandas()
+    assert len(found.drop_duplicates(["id", "neighbour_id"])) == len(found) == 5 * len(points)
+    assert found.distance.to_numpy() == pytest.approx(distances[found.id, found.neighbour_id])
+    assert 0.95 < (found.distance <= np.sort(distances, axis=1)[found.id, 4] + 1e-9).mean() < 1
+
+
+def test_cells_are_split_until_all_fit_however_uneven_the_points(table, monkeypatch):
+    monkeypatch.setattr(cell_tree, "MAX_CHILDREN", 5)
+    draw = np.random.default_rng(11)
+    points = np.vstack([1e3 + 1e-7 * draw.normal(size=(500, 3)), draw.normal(size=(300, 3))])
+    tree = CellTree.of(table(enumerate(points.tolist()), "id bigint, vector array<double>"), cell_rows=90)
+    sizes = [size for _, size in tree.targets.groupBy("_cell").count().collect()]
+    assert len(tree.children) >= 2 and max(sizes) <= 90 and sum(sizes) == len(points)
+
+
+def test_projections_bound_every_distance_and_rule_out_most_leaves():
+    draw = np.random.default_rng(12)
+    points = draw.normal(size=(1500, 5)) @ draw.normal(size=(5, 26))
+    tile, squared = Tile.of(points), brute_force.distances(points) ** 2
+    bounds = np.repeat(tile.leaves.bounds(points)[1], np.diff(tile.offsets), axis=1)
+    assert (bounds <= squared[:, tile.order]).all()
+    assert (bounds <= np.sort(squared, axis=1)[:, [4]]).mean() < 0.2
 
 
 def test_copies_and_outliers_get_their_approximate_neighbours_too(table):
     draw = np.random.default_rng(6)
     points = np.vstack([np.zeros((300, 5)), draw.normal(size=(600, 5)), 1e4 * draw.normal(size=(3, 5))])
-    found = approximate_neighbours(table(enumerate(points.tolist()), "id bigint, vector array<double>"), 5, probes=1)
+    found = approximate_neighbours(table(enumerate(points.tolist()), "id bigint, vector array<double>"), 5, 0.5, 200)
     assert np.bincount([row.id for row in found.collect()]).tolist() == [5] * len(points)
 
 
