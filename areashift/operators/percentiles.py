@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from areashift.functions.sql import literal, literals, named, quoted
 from areashift.operators.joins import attach_group_totals
+from areashift.runtime import materialize
 
 SKETCH_ACCURACY = 10_000
+MAX_VALUES = 100_000
+_MAX_CUTS = 1000
 
 
 def exact_percentiles(
@@ -17,35 +20,78 @@ def exact_percentiles(
     by: Sequence[str] = (),
     extra: Mapping[str, str] | None = None,
     accuracy: int = SKETCH_ACCURACY,
+    max_values: int = MAX_VALUES,
 ) -> DataFrame:
     """One row per group with a linearly interpolated percentile for each entry of ``shares``.
 
-    Spark's own ``percentile`` holds all distinct values of a group in one task. Here a first pass
-    brackets each percentile with a sketch whose rank error is at most ``1 / accuracy``. The second pass
-    moves all values outside the bracket onto its ends, which leaves the percentile as it is and shrinks
-    the distinct values to less than ``8 / accuracy`` of the group. Small groups need no bracket.
+    Spark's own ``percentile`` holds all distinct values of a group in one task. Here each percentile of a large group
+    is first enclosed by ``narrow_brackets``. The last pass moves all values outside the bracket onto its ends, which
+    leaves the percentile as it is, and at most ``max_values`` others in a task.
 
-    Nulls and NaN are skipped. ``extra`` names more aggregates to compute in the second pass.
+    Nulls and NaN are skipped. ``extra`` names more aggregates to compute in the last pass.
     """
-    number = f"nanvl(double({quoted(value)}), NULL)"
-    margin = 3 / accuracy
-    probes = [edge for share in shares.values() for edge in (max(share - margin, 0.0), min(share + margin, 1.0))]
-    brackets = df.groupBy(*by).agg(
-        *named(
-            _edges=f"percentile_approx({number}, array({literals(probes)}), {accuracy})",
-            _values=f"count({number})",
-        )
-    )
-    bracketed = attach_group_totals(df, brackets.where(f"_values > {accuracy}"), by)
+    number = _number(value)
+    brackets = narrow_brackets(df, value, list(shares.values()), by, accuracy, max_values)
 
-    def percentile(index: int, share: float) -> str:
-        clamped = f"least(greatest({number}, _edges[{2 * index}]), _edges[{2 * index + 1}])"
+    def percentile(slot: int, share: float) -> str:
+        clamped = number if brackets is None else f"least(greatest({number}, _low_{slot}), _high_{slot})"
         return f"percentile({clamped}, {literal(share)}) FILTER (WHERE {number} IS NOT NULL)"
 
-    wanted = {name: percentile(index, share) for index, (name, share) in enumerate(shares.items())}
+    wanted = {name: percentile(slot, share) for slot, (name, share) in enumerate(shares.items())}
+    bracketed = df if brackets is None else attach_group_totals(df, brackets, by)
     return bracketed.groupBy(*by).agg(*named(**wanted, **(extra or {})))
 
 
+def narrow_brackets(
+    df: DataFrame, value: str, shares: Sequence[float], by: Sequence[str], accuracy: int, max_values: int
+) -> DataFrame | None:
+    """Per group of over ``max_values``: ``_low_<i>`` and ``_high_<i>`` around the i-th percentile; None without any.
+
+    At most ``max_values`` lie strictly between them. Each pass sketches only the values inside the last bracket, with
+    a rank error of ``1 / accuracy``, and by default leaves a 350th of them: a trillion values take three passes.
+    """
+    if accuracy < 20 or max_values < 10:
+        raise ValueError("the accuracy is at least 20, and a task holds at least 10 values")
+    # The first margin covers the sketch's error, and two ranks of the smallest group that gets a bracket.
+    values, margin = df.select(*by, *named(_value=_number(value))), 3 / min(accuracy, max_values)
+    probes = [edge for share in shares for edge in (max(share - margin, 0.0), min(share + margin, 1.0))]
+    ends = [f"_{end}_{slot}" for slot in range(len(shares)) for end in ("low", "high")]
+    brackets = materialize(
+        values.groupBy(*by)
+        .agg(*named(_size="count(_value)", _ends=f"percentile_approx(_value, array({literals(probes)}), {accuracy})"))
+        .where(f"_size > {max_values}")
+        .select(*by, "_size", *named(**{end: f"_ends[{place}]" for place, end in enumerate(ends)}))
+    )
+    largest = brackets.select("_size").orderBy("_size", ascending=False).first()
+    if largest is None:
+        return None
+    cuts, inside = min(accuracy, _MAX_CUTS), largest[0] * (2 * margin + 2 / accuracy) + 2
+    while inside > max_values:
+        brackets = materialize(_narrower(attach_group_totals(values, brackets, by), shares, by, accuracy, cuts))
+        inside = inside * (8 / accuracy + 2 / cuts) + 3
+    return brackets
+
+
+def _narrower(bracketed: DataFrame, shares: Sequence[float], by: Sequence[str], accuracy: int, cuts: int) -> DataFrame:
+    """Cut each bracket's values into even parts, and keep those in which the two wanted ranks may lie."""
+    grid, margin = literals(cut / cuts for cut in range(cuts + 1)), literal(3 / accuracy)
+    figures, ends = {}, {}
+    for slot, share in enumerate(shares):
+        inner = f"if(_low_{slot} < _value AND _value < _high_{slot}, _value, NULL)"
+        figures[f"_rank_{slot}"] = f"floor({literal(share)} * (_size - 1)) - count_if(_value <= _low_{slot})"
+        figures[f"_inside_{slot}"] = f"nullif(count({inner}), 0)"
+        figures[f"_cuts_{slot}"] = f"percentile_approx({inner}, array({grid}), {accuracy})"
+        below = f"least(floor({cuts} * greatest(_rank_{slot} / _inside_{slot} - {margin}, -1)), {cuts})"
+        above = f"greatest(ceil({cuts} * least((_rank_{slot} + 2) / _inside_{slot} + {margin}, 2)), 0)"
+        for end, cut in ((f"_low_{slot}", below), (f"_high_{slot}", above)):
+            ends[end] = f"coalesce(get(_cuts_{slot}, int({cut})), {end})"
+    return bracketed.groupBy(*by, "_size", *ends).agg(*named(**figures)).select(*by, "_size", *named(**ends))
+
+
+def _number(value: str) -> str:
+    return f"nanvl(double({quoted(value)}), NULL)"
+
+
 def exact_percentile(df: DataFrame, value: str, share: float) -> float | None:
     """One percentile of a whole column; None if it has no values."""
     return exact_percentiles(df, value, {"percentile": share}).first()["percentile"]

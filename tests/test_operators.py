@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from areashift.errors import InputError
 from areashift.operators import correlation, distributions, imputation, joins, ordering, profiling
-from areashift.operators.percentiles import exact_percentiles
+from areashift.operators.percentiles import exact_percentiles, narrow_brackets
 from areashift.runtime import collect_bounded
 from tests import brute_force
 from tests.expected import assert_same_rows, plan_of
@@ -104,8 +104,8 @@ def test_rank_values_counts_ties(table, lumpy_values, many_partitions):
     assert_same_rows(ranked.select("id", "rows_ahead", "rows_tied"), expected)
 
 
-@pytest.mark.parametrize("accuracy", [20, 500, 10_000])
-def test_percentiles_are_exact_at_any_sketch_accuracy(table, lumpy_values, accuracy):
+@pytest.mark.parametrize(("accuracy", "held"), [(20, 300), (500, 10), (10_000, 10), (10_000, 100_000)])
+def test_percentiles_are_exact_at_any_sketch_accuracy(table, lumpy_values, accuracy, held):
     shares = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p77": 0.77, "p99": 0.99, "most": 1.0}
     odd_rows = [(0, "empty", None), (0, "empty", math.nan), (0, "big", math.nan)]
     rows = table(lumpy_values + odd_rows, "id int, g string, v double").repartition(7)
@@ -115,8 +115,17 @@ def test_percentiles_are_exact_at_any_sketch_accuracy(table, lumpy_values, accur
         return np.quantile(values, list(shares.values())).tolist()
 
     by_group = [(group, *expected(group)) for group in ("big", "small", None)] + [("empty", *[None] * 6)]
-    assert_same_rows(exact_percentiles(rows, "v", shares, ["g"], accuracy=accuracy), by_group)
-    assert_same_rows(exact_percentiles(rows, "v", shares, accuracy=accuracy), [expected("big", "small", None)])
+    assert_same_rows(exact_percentiles(rows, "v", shares, ["g"], accuracy=accuracy, max_values=held), by_group)
+    overall = exact_percentiles(rows, "v", shares, accuracy=accuracy, max_values=held)
+    assert_same_rows(overall, [expected("big", "small", None)])
+
+
+@pytest.mark.parametrize("size", [2_000, 400_000])
+def test_brackets_hold_a_fixed_number_of_values_at_any_size(spark, size):
+    values = spark.range(size).selectExpr(f"id * 7919 % {size} AS v")
+    _, *ends = narrow_brackets(values, "v", [0.0, 0.3, 1.0], [], accuracy=200, max_values=50).first()
+    for share, low, high in zip([0.0, 0.3, 1.0], ends[::2], ends[1::2]):
+        assert low <= share * (size - 1) <= high <= low + 51
 
 
 def test_median_interpolates_and_spares_empty_columns(table):
