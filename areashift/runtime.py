@@ -25,11 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Where that is unset, the folder lies in the session's SQL warehouse, which a cluster must share as well.
+    By default that is a folder on the driver, so a cluster refuses one on a local file system.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        configured, warehouse = spark.conf.get("spark.checkpoint.dir", None), spark.conf.get("spark.sql.warehouse.dir")
+        if not configured and warehouse.startswith("file:") and not context.master.startswith("local"):
+            raise InputError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or f"{warehouse}/checkpoints")
     return context.getCheckpointDir()
 
 

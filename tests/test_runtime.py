@@ -4,16 +4,17 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from areashift.errors import InputError
 from areashift.runtime import checkpoint_root, concurrently, materialize, scratch_folder
 from areashift.session import supply_checkpoint_folder
 
 
-def session_on(master, setting):
+def session_on(master, setting, warehouse="hdfs:///tables"):
     """A stand-in for a session whose context has no checkpoint folder yet."""
     session = MagicMock()
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
-    session.conf.get = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": "hdfs:///tables"}.get
+    session.conf.get = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": warehouse}.get
     return session
 
 
@@ -31,6 +32,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///tables/checkpoints")
 
 
+def test_a_cluster_refuses_a_warehouse_on_one_machine():
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        checkpoint_root(session_on("yarn", None, "file:/home/job/spark-warehouse"))
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
