@@ -12,7 +12,7 @@ from areashift.census.snapshots import ACTIVITY_COLUMNS, KEY, PREMISES_COLUMNS,
 from areashift.functions.parsing import parse_id, parse_number
 from areashift.functions.sql import formulas, literal, named
 from areashift.functions.text import tidy_text
-from areashift.operators.columns import conform, drop_unfilled, union_all
+from areashift.operators.columns import all_filled, conform, drop_unfilled, null_cells, union_all
 from areashift.operators.imputation import most_frequent
 from areashift.operators.joins import crowded_keys, probe, salted_join
 from areashift.operators.ordering import keep_first
@@ -47,6 +47,9 @@ DETAILS = [
     "id_epigrafe",
     "rotulo",
 ]
+CLEAN_COLUMNS = [*LOAD_ORDER, *reversed(KEY), *DETAILS]
+
+_USABLE = f"fecha != '' AND {all_filled(REQUIRED)}"
 
 
 def clean_census(census: Census, delivered: DataFrame | None = None, rule: TradeRule = HOSPITALITY) -> DataFrame:
@@ -59,28 +62,26 @@ def clean_census(census: Census, delivered: DataFrame | None = None, rule: Trade
 
     ``delivered`` adds joined rows from census files, as ``jobs.loading.load_census`` stores them.
     """
-    premises = drop_unfilled(fill_sign(usable(census).premises), KEY)
-    activities = drop_unfilled(fill_activity(census.activities), KEY)
-    crowded = crowded_keys(probe(premises), probe(activities), KEY)
-    if crowded is None:
-        premises, activities = premises.repartition(*KEY), activities.repartition(*KEY)
-    premises = _first_of_equals(premises, PREMISES_IDENTITY, "premises_seq")
-    activities = _first_of_equals(activities, ACTIVITY_IDENTITY, "activity_seq")
-    if crowded is not None:
-        premises, activities = map_concurrently(premises.sparkSession, stage, [premises, activities])
-    voters = _postcode_votes(premises, activities)
-    if delivered is not None:
-        delivered = _usable_deliveries(delivered)
-        voters = union_all([voters, delivered.selectExpr("year", "cod_postal", "1L AS copies")])
-    postcodes = usual_postcodes(voters)
+    sides = (side.withColumn("nulls", F.lit(0)) for side in (usable(census).premises, census.activities))
+    return parse_and_flag(_distinct_join(*sides, delivered), rule).selectExpr(*CLEAN_COLUMNS)
 
-    premises = _first_of_equals(fill_postcode(premises, postcodes), PREMISES_IDENTITY, "premises_seq")
-    rows = salted_join(premises.drop("copies"), activities.drop("copies"), KEY, crowded, "left")
-    rows = fill_activity(rows).withColumns(formulas(folder="string(NULL)"))
-    if delivered is not None:
-        both = union_all([rows, fill_activity(fill_sign(fill_postcode(delivered, postcodes)))])
-        rows = keep_first(both, [*KEY, *PREMISES_IDENTITY, *ACTIVITY_IDENTITY], LOAD_ORDER)
-    return parse_and_flag(rows, rule).selectExpr(*LOAD_ORDER, *reversed(KEY), *DETAILS)
+
+def clean_and_account(census: Census, delivered: DataFrame | None = None, rule: TradeRule = HOSPITALITY) -> DataFrame:
+    """The rows of ``clean_census`` and those that are not ``usable``, each with the joined rows that it stands for.
+
+    These are its ``raw_rows``, which had ``raw_nulls`` null cells; both are null for a row from a file. The figures
+    travel through the cleaning's own shuffle, so a report on the input needs no pass of its own.
+    """
+    premises = census.premises.withColumns(formulas(nulls=null_cells(["local_id", *PREMISES_COLUMNS])))
+    # A row without an id takes a key that matches nothing, and that keeps such rows apart.
+    keyed = premises.withColumns(formulas(local_id="nvl(local_id, premises_seq)", fecha="nvl2(local_id, fecha, '')"))
+    activities = census.activities.withColumns(formulas(nulls=null_cells(ACTIVITY_COLUMNS)))
+    partners, their_nulls = "coalesce(partners, 1)", f"coalesce(partner_nulls, {len(ACTIVITY_COLUMNS)})"
+    figures = formulas(
+        usable=_USABLE, raw_rows=f"copies * {partners}", raw_nulls=f"nulls * {partners} + copies * {their_nulls}"
+    )
+    rows = _distinct_join(keyed, activities, delivered).withColumns(figures)
+    return parse_and_flag(rows, rule).selectExpr(*CLEAN_COLUMNS, *figures)
 
 
 def impute_postcodes(census: Census) -> DataFrame:
@@ -138,19 +139,48 @@ def parse_and_flag(rows: DataFrame, rule: TradeRule = HOSPITALITY) -> DataFrame:
     return parsed.withColumn("es_hosteleria", rule.matches("descripcion_actividad", "id_epigrafe"))
 
 
+def _distinct_join(premises: DataFrame, activities: DataFrame, delivered: DataFrame | None) -> DataFrame:
+    """The filled, distinct joined rows. Their halves stand for ``copies`` and ``partners``, whose ``nulls`` add up."""
+    premises = drop_unfilled(fill_sign(premises), KEY).selectExpr("*", "1L AS copies")
+    activities = drop_unfilled(fill_activity(activities), KEY).selectExpr("*", "1L AS copies")
+    crowded = crowded_keys(probe(premises), probe(activities), KEY)
+    if crowded is None:
+        premises, activities = premises.repartition(*KEY), activities.repartition(*KEY)
+    thinned = _first_of_equals(premises, PREMISES_IDENTITY, "premises_seq")
+    activities = _first_of_equals(activities, ACTIVITY_IDENTITY, "activity_seq")
+    if crowded is not None:
+        thinned, activities = map_concurrently(premises.sparkSession, stage, [thinned, activities])
+        premises = thinned
+    voters = _postcode_votes(thinned, activities)
+    if delivered is not None:
+        delivered = _usable_deliveries(delivered)
+        voters = union_all([voters, delivered.selectExpr("year", "cod_postal", "1L AS copies")])
+    postcodes = usual_postcodes(voters)
+
+    premises = _first_of_equals(fill_postcode(premises, postcodes), PREMISES_IDENTITY, "premises_seq")
+    activities = activities.withColumnsRenamed({"copies": "partners", "nulls": "partner_nulls"})
+    rows = fill_activity(salted_join(premises, activities, KEY, crowded, "left"))
+    rows = rows.withColumns(formulas(folder="string(NULL)"))
+    if delivered is None:
+        return rows
+    both = union_all([rows, fill_activity(fill_sign(fill_postcode(delivered, postcodes)))])
+    return keep_first(both, [*KEY, *PREMISES_IDENTITY, *ACTIVITY_IDENTITY], LOAD_ORDER)
+
+
 def _first_of_equals(side: DataFrame, identity: list[str], seq: str) -> DataFrame:
-    return side.groupBy(*KEY, *identity).agg(*named(**{seq: f"min({seq})"}, copies=f"count({seq})"))
+    totals = {seq: f"min({seq})", "copies": f"sum(nvl2({seq} ^ nulls, copies, 0))", "nulls": "sum(nulls)"}
+    return side.groupBy(*KEY, *identity).agg(*named(**totals))
 
 
 def _postcode_votes(premises: DataFrame, activities: DataFrame) -> DataFrame:
-    """The joined rows per year and postcode, from both sides' distinct rows and their ``copies``.
+    """The usable joined rows per year and postcode, from both sides' distinct rows and their ``copies``.
 
-    The vote shares each side's shuffle with the join only while both need the same rows and columns. So the
-    copies are counted by their ``seq``, and the postcode depends on its count, which keeps filters above.
+    The vote shares each side's shuffle with the join only while both need the same rows and columns. So the copies
+    are counted by their ``seq`` and ``nulls``, and the postcode depends on its count, which keeps filters above.
     """
     partners = activities.groupBy(*KEY).agg(*named(partners="sum(copies)")).hint("merge")
     votes = premises.join(partners, KEY, "left").groupBy("year", "cod_postal")
-    counted = votes.agg(*named(copies="sum(copies * coalesce(partners, 1))"))
+    counted = votes.agg(*named(copies=f"sum(if({_USABLE}, copies * coalesce(partners, 1), 0))"))
     return counted.selectExpr("year", "if(copies > 0, cod_postal, NULL) AS cod_postal", "copies")
 
 

@@ -31,6 +31,11 @@ def all_filled(columns: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
+def null_cells(columns: Iterable[str]) -> str:
+    """The SQL formula for how many of ``columns`` are null."""
+    return " + ".join(f"int({quoted(name)} IS NULL)" for name in columns)
+
+
 def drop_unfilled(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop rows with a null in any of ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
     return df.where(all_filled(columns))

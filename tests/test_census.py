@@ -6,11 +6,13 @@ import pytest
 
 from areashift.census import quality
 from areashift.census.activities import flag_activities
-from areashift.census.cleaning import clean_census, impute_postcodes
+from areashift.census.cleaning import clean_and_account, clean_census, impute_postcodes
 from areashift.census.panel import build_panel, consolidate, tally_panel
 from areashift.census.snapshots import Census
+from areashift.functions.sql import named
 from areashift.operators.profiling import grade_nulls
 from areashift.plans.study import Study
+from areashift.runtime import materialize
 from tests.expected import assert_same_rows, plan_of
 from tests.made_up import ACTIVITY, PREMISES, raw_table
 
@@ -112,8 +114,21 @@ def test_the_pass_over_the_census_is_pruned_pushed_down_and_free_of_python(spark
     assert "rotulo" not in plan and "cod_postal" not in plan
 
 
-def test_cleaning_scans_and_shuffles_each_side_once(spark, data_root):
-    cleaned = clean_census(Study(spark, f"{data_root}/sf0.001").census)
+@pytest.mark.parametrize("copies", [1, 30_000], ids=["plain", "crowded"])
+def test_the_figures_carried_through_cleaning_account_for_every_joined_row(census, copies):
+    premises = [{}, {"hora_apertura1": "9:00"}, {"id_local": None}, {"desc_barrio_local": None}, {"id_local": 2}]
+    rows = census([*premises, {"id_local": None, "fecha": "202401"}], [{}, {}, {"desc_epigrafe": None}])
+    rows = Census(rows.premises.selectExpr("*", f"explode(sequence(1, {copies})) AS n").drop("n"), rows.activities)
+    accounted = materialize(clean_and_account(rows))
+    counted = quality.count_joined_cells(rows).groupBy("year")
+    expected = counted.agg(*named(rows="max(total_rows)", nulls="sum(total_rows - filled)")).collect()
+    assert_same_rows(accounted.groupBy("year").sum("raw_rows", "raw_nulls"), expected)
+    assert_same_rows(accounted.where("usable").select("premises_seq", "activity_seq"), [(0, 0), (0, 2), (4, None)])
+
+
+@pytest.mark.parametrize("clean", [clean_census, clean_and_account])
+def test_cleaning_scans_and_shuffles_each_side_once(spark, data_root, clean):
+    cleaned = clean(Study(spark, f"{data_root}/sf0.001").census)
     cleaned.toArrow()
     operators = plan_of(cleaned).split("== Initial Plan ==")[0]
     assert operators.count("Scan parquet") == operators.count("ReusedExchange") == 2
