@@ -2,6 +2,8 @@
 
 import json
 import re
+import uuid
+from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
@@ -9,12 +11,10 @@ from pyspark.sql import SparkSession
 
 from areashift.errors import InputError
 
-_HIDDEN = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*|.*\._COPYING_", re.DOTALL)
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path in full."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
 
@@ -36,15 +36,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def hidden_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders at any depth under ``root`` that Spark's readers pass over because of their names."""
-    system, location = _locate(spark, root)
-    pending, hidden = [location], []
-    while pending:
-        folders = [entry.getPath() for entry in system.listStatus(pending.pop()) if entry.isDirectory()]
-        hidden += [folder.toString() for folder in folders if _HIDDEN.fullmatch(folder.getName())]
-        pending += folders
-    return hidden
+def address(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
+def escape(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def find_folders(spark: SparkSession, root: str, pattern: str) -> Iterator[str]:
+    """The relative paths of the folders, at any depth, whose names match. Only matches reach Python."""
+    system, level, above = _locate(spark, root)[0], escape(root), depth(spark, root)
+    while len(system.globStatus(_locate(spark, f"{level}/*")[1]) or ()):
+        for match in system.globStatus(_locate(spark, f"{level}/{pattern}")[1]) or ():
+            if match.isDirectory():
+                yield match.getPath().toUri().getPath().split("/", above + 1)[-1]
+        level += "/*"
+
+
+def file_stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when the file is written again; None for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()} bytes, {status.getModificationTime()}" if status.isFile() else None
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -69,6 +85,14 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def create_json(spark: SparkSession, path: str, content: Any) -> bool:
+    """Make a small document appear whole, by renaming; false, with nothing changed, if the path is taken."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
+    write_json(spark, unfinished, content)
+    system, location = _locate(spark, path)
+    return not system.exists(location) and system.rename(_locate(spark, unfinished)[1], location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):
