@@ -3,24 +3,31 @@
 An area is scored many times, with some of its features replaced by those of a background area, and each
 contribution is a fixed weighted sum of these scores. The trials and their weights are the same for every
 area, so they form a small table. Spark fans the areas out over it, scores, and sums within the same task.
+
+For many features the trials are sampled. A *draw* pairs one background area with a random order of the features and
+its reverse (Mitchell et al., 2022). Every area takes a few draws, measures from their spread how many it needs, and
+takes only those (Stein, 1945).
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import product
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, product
 from typing import Literal, NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import literal, named, quoted
+from areashift.functions.sql import formulas, literal, literals, named, quoted
 from areashift.ml.sampling import SEED
+from areashift.operators.columns import union_all
 from areashift.runtime import materialize, small_table
 
 BACKGROUND_AREAS = 50
 ORDER_PAIRS = 50
+FIRST_DRAWS = 10
+TOLERANCE = 0.003
 MAX_TRIALS = 100_000
 TRIAL_ROWS_PER_TASK = 2_000_000
 
@@ -52,71 +59,144 @@ def shapley_values(
     background_areas: int = BACKGROUND_AREAS,
     order_pairs: int = ORDER_PAIRS,
     seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Split each area's probability, minus that of the background, into one contribution per feature.
 
-    The background is the areas with the lowest ids. The 'exact' method tries every subset of the features,
-    and fails if those are too many. With 'sampled', the background areas evenly share at least ``order_pairs``
-    random orders of the features, each with its reverse (Mitchell et al., 2022), which is exact for
-    interactions of two features. Either way an area's contributions add up exactly.
+    The background is the areas with the lowest ids. The 'exact' method tries every subset of the features, and fails
+    if those are too many. With 'sampled', the background areas evenly share at least ``order_pairs`` draws, which
+    together are exact for interactions of two features. An area stops drawing once its contributions are expected
+    to lie within ``tolerance``, on average, of what all draws would give. Either way they add up exactly.
 
     Returns:
-        ``area_id``, ``feature``, ``feature_value``, ``contribution``, ``probability`` and ``base_value``.
+        ``area_id``, ``feature``, ``feature_value``, ``contribution``, ``probability`` and ``base_value``; if sampled,
+        also the area's ``draws`` and that expected ``error``.
     """
+    if method not in ("exact", "sampled"):
+        raise ValueError(f"'{method}' is neither 'exact' nor 'sampled'")
     features = model.features
     values = table.selectExpr("area_id", *(f"double({quoted(name)}) AS {quoted(name)}" for name in features))
     areas = materialize(model.score(values))
-    background = areas.orderBy("area_id").limit(background_areas).collect()
-    base_value = float(np.mean([area.probability for area in background])) if background else None
-
-    trials = _plan_trials([[area[name] for name in features] for area in background], method, order_pairs, seed)
+    lowest = areas.orderBy("area_id").limit(background_areas).collect()
+    background, levels = [[area[name] for name in features] for area in lowest], [area.probability for area in lowest]
+    base_value = float(np.mean(levels)) if levels else None
+
+    if method == "exact":
+        subsets = ((stand_ins, _all_subsets(len(features))) for stand_ins in background)
+        found = materialize(_run_draws(areas, model, [_trials(subsets, len(background))], "0", "1")).drop("draw")
+    else:
+        found = _sample(areas, model, background, levels, order_pairs, seed, tolerance)
     cells = ", ".join(f"{literal(name)}, {quoted(name)}, contributions[{slot}]" for slot, name in enumerate(features))
-    return areas.join(materialize(_run_trials(areas, model, trials)), "area_id").selectExpr(
+    return areas.join(found, "area_id").selectExpr(
         "area_id",
         f"stack({len(features)}, {cells}) AS (feature, feature_value, contribution)",
         "probability",
         f"double({literal(base_value)}) AS base_value",
+        *found.drop("area_id", "contributions").columns,
     )
 
 
-def _plan_trials(background: Sequence[Sequence[float]], method: str, order_pairs: int, seed: int) -> Trials:
-    random = np.random.default_rng(seed)
+def _sample(
+    areas: DataFrame,
+    model: Model,
+    background: Sequence[Sequence[float]],
+    levels: Sequence[float],
+    order_pairs: int,
+    seed: int,
+    tolerance: float,
+) -> DataFrame:
+    """Each area's ``contributions``, ``draws`` and ``error``. One that misjudged its need takes all draws at last."""
+    random, width = np.random.default_rng(seed), len(model.features)
+    turns = _spread_order(levels) * math.ceil(order_pairs / max(len(levels), 1))
+    draws = [_trials([(background[turn], _walks(width, random))], 1) for turn in turns]
+    # The error falls with the root of 1 / draws - 1 / all. Aiming a little lower makes a third wave rare.
+    total, aim = len(draws), literal(0.85 * tolerance)
+    enough = f"int(ceil(1 / (pow({aim} / error, 2) * (1 / draws - 1 / {total}) + 1 / {total})))"
+
+    estimates, walked = areas.selectExpr("area_id", "0 AS draws", "double('inf') AS error"), []
+    for wanted in (FIRST_DRAWS, enough, total):
+        unsettled = areas.join(estimates.where(f"error > {literal(tolerance)}").drop("contributions"), "area_id")
+        if walked and unsettled.isEmpty():
+            break
+        walked.append(materialize(_run_draws(unsettled, model, draws, "draws", f"least({wanted}, {total})")))
+        estimates = materialize(_estimate(union_all(walked), [levels[turn] for turn in turns]))
+    return estimates
+
+
+def _spread_order(levels: Sequence[float]) -> list[int]:
+    """The background's lowest and highest score, and then the others so that every stretch covers their range."""
+    ranked = np.argsort(levels, kind="stable").tolist()
+    halving = sorted(range(1, len(ranked) - 1), key=lambda rank: f"{rank:032b}"[::-1])
+    return list(dict.fromkeys([*ranked[:1], *ranked[-1:], *(ranked[rank] for rank in halving)]))
+
+
+def _estimate(walked: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """Per area, the regression estimate from its draws, whose background scores are among all ``levels``.
+
+    A draw's contributions add up to the area's score minus its background's. Reading each feature's line at the mean
+    of all levels therefore restores their sum, and takes most of the background's share out of the ``error``.
+    """
+    mean = literal(float(np.mean(levels)) if levels else 0.0)
+    level = f"CAST(array({literals(levels)}) AS array<double>)[draw] AS level"
+    lines = (
+        walked.selectExpr("area_id", level, "posexplode(contributions) AS (slot, gain)")
+        .repartition("area_id")
+        .groupBy("area_id", "slot")
+        .agg(
+            *named(draws="int(count(*))", gain="avg(gain)", level="avg(level)", gains="var_pop(gain)"),
+            *named(levels="if(min(level) < max(level), var_pop(level), 0)", jointly="covar_pop(gain, level)"),
+        )
+        .withColumns(formulas(slope="coalesce(try_divide(jointly, levels), 0)"))
+    )
+    variance = f"greatest(gains - slope * jointly, 0) / greatest(draws - 2, 1) * (1 - draws / {max(len(levels), 1)})"
+    return lines.groupBy("area_id", "draws").agg(
+        *named(
+            contributions=f"sort_array(collect_list(struct(slot, gain + slope * ({mean} - level) AS share))).share",
+            error=f"avg(sqrt(2 / pi() * {variance}))",
+        )
+    )
+
+
+def _trials(coalitions: Iterable[tuple[Sequence[float], Iterable[Coalition]]], backgrounds: int) -> Trials:
+    """The distinct trials of some background areas' coalitions, weighted for their mean."""
     trials = defaultdict(float)
-    for values in background:
-        if method == "exact":
-            coalitions = _all_subsets(len(values))
-        elif method == "sampled":
-            coalitions = _walks(len(values), math.ceil(order_pairs / len(background)), random)
-        else:
-            raise ValueError(f"'{method}' is neither 'exact' nor 'sampled'")
-        for own, weights in coalitions:
-            trials[tuple(None if kept else value for value, kept in zip(values, own))] += weights / len(background)
-            if len(trials) > MAX_TRIALS:
-                raise ValueError(f"over {MAX_TRIALS} trials per area; use a smaller background or sample fewer orders")
+    for values, own_coalitions in coalitions:
+        for own, weights in own_coalitions:
+            trials[tuple(None if kept else value for value, kept in zip(values, own))] += weights / backgrounds
+            _check_trials(len(trials))
     return trials
 
 
-def _run_trials(areas: DataFrame, model: Model, trials: Trials) -> DataFrame:
-    """Score every area in every trial and add the scores up to its array of ``contributions``."""
-    spark = areas.sparkSession
+def _check_trials(count: int) -> None:
+    if count > MAX_TRIALS:
+        raise ValueError(f"over {MAX_TRIALS} trials per area; use a smaller background or sample fewer orders")
+
+
+def _run_draws(areas: DataFrame, model: Model, draws: Sequence[Trials], first: str, stop: str) -> DataFrame:
+    """Score each area in the trials of its draws from ``first`` to ``stop``; per ``draw``, the ``contributions``."""
+    spark, offsets = areas.sparkSession, [0, *accumulate(map(len, draws))]
+    _check_trials(offsets[-1])
+    listed = ((draw, *trial) for draw, trials in enumerate(draws) for trial in trials.items())
     plan = small_table(
         spark,
-        ((number, stand_ins, weights) for number, (stand_ins, weights) in enumerate(trials.items())),
-        "trial int, stand_ins array<double>, weights array<double>",
+        ((number, *trial) for number, trial in enumerate(listed)),
+        "trial int, draw int, stand_ins array<double>, weights array<double>",
     )
-    tasks = max(spark.sparkContext.defaultParallelism, areas.count() * len(trials) // TRIAL_ROWS_PER_TASK)
+    bounds = f"array({literals(offsets)})"
+    due = areas.withColumns(formulas(_first=f"{bounds}[{first}]", _stop=f"{bounds}[{stop}]"))
+    rows = due.selectExpr("coalesce(sum(_stop - _first), 0)").first()[0]
     mixed = (f"coalesce(stand_ins[{slot}], {name}) AS {name}" for slot, name in enumerate(map(quoted, model.features)))
     hybrids = (
-        areas.repartition(tasks, "area_id")
-        .selectExpr("*", f"explode(sequence(0, {len(trials) - 1})) AS trial")
-        .join(F.broadcast(plan.drop("weights")), "trial")
+        due.repartition(max(spark.sparkContext.defaultParallelism, rows // TRIAL_ROWS_PER_TASK), "area_id")
+        .selectExpr("*", "explode(sequence(_first, _stop - 1)) AS trial")
+        .join(F.broadcast(plan.select("trial", "stand_ins")), "trial")
         .selectExpr("area_id", "trial", *mixed)
     )
     sums = ", ".join(f"sum(probability * weights[{slot}])" for slot in range(len(model.features)))
     return (
         model.score(hybrids)
         .join(F.broadcast(plan.drop("stand_ins")), "trial")
-        .groupBy("area_id")
+        .groupBy("area_id", "draw")
         .agg(*named(contributions=f"array({sums})"))
     )
 
@@ -132,11 +212,10 @@ def _all_subsets(count: int) -> Iterator[Coalition]:
         yield Coalition(own, np.array([share_of_orders(size - 1) if kept else -share_of_orders(size) for kept in own]))
 
 
-def _walks(count: int, order_pairs: int, random: np.random.Generator) -> Iterator[Coalition]:
-    """The features joining one by one. A step counts for the one that just joined and against the next."""
-    for _ in range(order_pairs):
-        forwards = random.permutation(count)
-        for turns in (forwards, count - 1 - forwards):
-            for joined in range(count + 1):
-                gain = (turns == joined - 1).astype(float) - (turns == joined)
-                yield Coalition(turns < joined, gain / (2 * order_pairs))
+def _walks(count: int, random: np.random.Generator) -> Iterator[Coalition]:
+    """The features joining in a random order and in its reverse. A step counts for the last and against the next."""
+    forwards = random.permutation(count)
+    for turns in (forwards, count - 1 - forwards):
+        for joined in range(count + 1):
+            gain = (turns == joined - 1).astype(float) - (turns == joined)
+            yield Coalition(turns < joined, gain / 2)

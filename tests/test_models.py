@@ -184,6 +184,27 @@ def test_sampled_shapley_values_are_exact_for_pairwise_interactions(table):
     assert_same_rows(found.select("feature", "contribution"), zip(names, [2, 2, 6, *[0] * 7]))
 
 
+def test_each_area_stops_sampling_at_its_measured_error(table):
+    names = [f"f{n}" for n in range(6)]
+    points = np.random.default_rng(5).uniform(size=(150, 6)) * [1, 1, 1, 1, 1, 0]
+    points[50:100, :2] *= 3
+    schema = ", ".join(["area_id int", *(f"{name} double" for name in names)])
+    rows = table(((n, *point) for n, point in enumerate(points.tolist())), schema)
+    sampled = shapley_values(rows, Formula(names, "f0 * f1 * f2 + 0.1 * f3 + f5"), "sampled", tolerance=0.01)
+    found = sampled.toArrow().to_pandas()
+    values = found.pivot(index="area_id", columns="feature", values="contribution").to_numpy()
+    areas = found.groupby("area_id").first()
+    assert values.sum(axis=1) == pytest.approx((areas.probability - areas.base_value).to_numpy(), abs=1e-9)
+    assert values[:, 4:] == pytest.approx(0, abs=1e-12) and (areas.error <= 0.01).all()
+    assert areas.draws.min() == 10 and areas.draws.max() > 30 and areas.draws.mean() < 25
+
+    def predict(z):
+        return z[:, 0] * z[:, 1] * z[:, 2] + 0.1 * z[:, 3]
+
+    exact = [[*brute_force.shapley(predict, point[:4], points[:50, :4]), 0, 0] for point in points]
+    assert np.abs(values - exact).mean() < 0.01
+
+
 def test_the_exact_method_stays_exact_for_many_features(table):
     names = [f"f{n}" for n in range(10)]
     rows = table([(0, *[0.0] * 10), (1, *[2.0] * 10)], "area_id int, " + ", ".join(f"{name} double" for name in names))
