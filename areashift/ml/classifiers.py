@@ -33,10 +33,12 @@ class Recipe:
     logistic_iterations: int = 1000
     svm_landmarks: int = 256
     svm_tolerance: float = 1e-3
+    svm_balanced: bool = False
     forest_trees: int = 100
     forest_depth: int = 5
     boosting_trees: int = 100
     boosting_depth: int = 3
+    boosting_positive_weight: float = 1.0
     learning_rate: float = 0.05
     split_candidates: int = 64
 
@@ -97,21 +99,27 @@ def fit_forest(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> Pipeline
 
 def fit_boosting(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> PipelineModel:
     """Gradient ``boosting`` of trees with log loss."""
+    weight = F.when(F.col("label") == 1, recipe.boosting_positive_weight).otherwise(1.0)
     model = GBTClassifier(
         featuresCol="inputs",
+        weightCol="weight",
         maxIter=recipe.boosting_trees,
         maxDepth=recipe.boosting_depth,
         maxBins=recipe.split_candidates,
         stepSize=recipe.learning_rate,
         seed=recipe.seed,
-    ).fit(examples.rows)
+    ).fit(examples.rows.withColumn("weight", weight))
     scorer = model.setProbabilityCol("boosting").setRawPredictionCol("").setPredictionCol("")
     return PositiveShare.after(scorer, "boosting")
 
 
+def importances(forest: PipelineModel, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's share of a fitted forest's impurity decrease."""
+    return dict(zip(features, forest.stages[0].featureImportances.toArray().tolist()))
+
+
 def top_features(spark: SparkSession, forest: PipelineModel, features: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` features with the largest share of a fitted forest's impurity decrease."""
-    importances = forest.stages[0].featureImportances.toArray().tolist()
-    shares = small_table(spark, zip(features, importances), "feature string, importance double")
+    """The ``k`` features with the largest ``importances``."""
+    shares = small_table(spark, importances(forest, features).items(), "feature string, importance double")
     ranked = top_k(shares, [F.desc("importance"), "feature"], k)
     return ranked.select("position", "feature", sentence_label("feature").alias("feature_label"), "importance")

@@ -58,6 +58,12 @@ class RiskModel:
         finally:
             examples.rows.unpersist()
 
+    @classmethod
+    def uncalibrated(cls, examples: Examples, scaler: Scaler, recipe: Recipe = STANDARD_RECIPE) -> "RiskModel":
+        """One soft vote of all examples as it is, which costs a third as much to fit."""
+        unchanged = SQLTransformer(statement=f"SELECT *, {VOTE} AS calibrated FROM __THIS__")
+        return cls(scaler, [PipelineModel([*fit_voters(examples, recipe).stages, unchanged])])
+
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability``. Features are picked by name and filled; nothing is refitted or shuffled."""
         filled = fill_features(table, self.features).drop("probability").selectExpr("*", "struct(*) AS _row")

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from areashift.ml.calibration import Sigmoid, fit_sigmoid
 from areashift.ml.classifiers import STANDARD_RECIPE, Recipe
 from areashift.ml.examples import Examples, as_matrix
-from areashift.ml.sampling import shuffled
+from areashift.ml.sampling import balanced_weight, shuffled
 
 # Directions of the landmarks' kernel matrix that are this much weaker than the strongest are noise.
 RANK_TOLERANCE = 1e-10
@@ -94,8 +94,10 @@ def fit_svm(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> KernelSvmMo
         matrix = kernel.values(as_matrix(batch)) @ whitening
         return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
-    linear = LinearSVC(regParam=1 / (recipe.c * examples.size), standardization=False, tol=recipe.svm_tolerance).fit(
-        examples.rows.withColumn("features", array_to_vector(coordinates("z")))
+    learner = LinearSVC(regParam=1 / (recipe.c * examples.size), standardization=False, tol=recipe.svm_tolerance)
+    weight = balanced_weight(examples.sizes) if recipe.svm_balanced else F.lit(1.0)
+    linear = learner.setWeightCol("weight").fit(
+        examples.rows.withColumns({"features": array_to_vector(coordinates("z")), "weight": weight})
     )
     machine = KernelSvmModel()._set(
         gamma=kernel.gamma,

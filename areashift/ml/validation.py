@@ -1,10 +1,10 @@
 """Testing models on areas they have not seen. Neither scaling nor fitting ever sees the rows it scores."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from areashift.functions.bands import outcome
+from areashift.functions.bands import POSITIVE_FROM, outcome
 from areashift.functions.sql import formulas, literal, named
 from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, fit_logistic
 from areashift.ml.examples import Examples, with_model_inputs
@@ -79,22 +79,34 @@ def holdout(
     """
     table = materialize(with_split(table, test_share, recipe.seed))
     model = RiskModel.fit(table.where("split = 'train'"), features, recipe)
-    scored = materialize(model.score(table).select("area_id", "label", "split", "probability"))
-    gates = (f"coalesce({metric}, 0) > {literal(bar)}" for metric, bar in ACCEPT_ABOVE.items())
-    verdict = confusion(scored.where("split = 'test'")).select(
-        *named(**{f"test_{metric}": f"coalesce({metric}, 0)" for metric in ACCEPT_ABOVE}),
-        *named(accepted=" AND ".join(gates)),
+    return with_verdict(materialize(model.score(table).select("area_id", "label", "split", "probability")))
+
+
+def with_verdict(
+    scored: DataFrame, threshold: float = POSITIVE_FROM, gates: Mapping[str, float] = ACCEPT_ABOVE
+) -> DataFrame:
+    """Add each row's ``outcome`` at the threshold, the metrics of the 'test' split, and whether they are accepted."""
+    verdict = confusion(scored.where("split = 'test'"), threshold=threshold).select(
+        *named(**{f"test_{metric}": f"coalesce({metric}, 0)" for metric in gates}),
+        *named(accepted=" AND ".join(f"coalesce({metric}, 0) > {literal(bar)}" for metric, bar in gates.items())),
     )
-    return attach_totals(scored.withColumn("outcome", outcome("probability", "label")), verdict)
+    return attach_totals(scored.withColumn("outcome", outcome("probability", "label", threshold)), verdict)
 
 
-def f1_per_fold(
+def risk_out_of_fold(
     table: DataFrame, features: Sequence[str], folds: int = STABILITY_FOLDS, recipe: Recipe = STANDARD_RECIPE
-) -> list[float]:
-    """The F1 in each fold that has areas, of a whole risk model fitted on the other folds."""
+) -> DataFrame:
+    """In place of its features, each area's ``fold`` and its ``probability`` under a risk model of the other folds."""
 
     def score(rest: DataFrame, unseen: DataFrame) -> DataFrame:
-        return RiskModel.fit(rest, features, recipe).score(unseen).select("label", "fold", "probability")
+        return RiskModel.fit(rest, features, recipe).score(unseen).drop(*features)
 
-    metrics = confusion(out_of_fold(table, score, folds, recipe.seed), by=["fold"])
+    return out_of_fold(table, score, folds, recipe.seed)
+
+
+def f1_per_fold(
+    table: DataFrame, features: Sequence[str], folds: int = STABILITY_FOLDS, recipe: Recipe = STANDARD_RECIPE
+) -> list[float]:
+    """The F1 in each fold that has areas, of a whole risk model fitted on the other folds."""
+    metrics = confusion(risk_out_of_fold(table, features, folds, recipe), by=["fold"])
     return [row.f1 or 0.0 for row in sorted(metrics.select("fold", "f1").collect())]
