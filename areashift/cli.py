@@ -1,4 +1,4 @@
-"""The command line: run the stages, a single query, a load or a stream."""
+"""The command line: run the stages, a single query, a load or a stream, and look after the warehouse."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from areashift.errors import CheckFailed, InputError, StageFailed
 from areashift.jobs import loading
 from areashift.jobs.full_run import STAGES, FullRun
+from areashift.jobs.lineage import INPUTS, Lineage
 from areashift.periods import PERIOD_SETTING, study_calendar
 from areashift.plans.registry import QUERIES
 from areashift.session import build_session, local_session
@@ -51,7 +52,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    settings = {name: value for name in ("cutoff", "late_from", "search") if (value := getattr(options, name))}
+    given = {name: getattr(options, name) for name in ("cutoff", "late_from", "search", "precision", "recall")}
+    settings = {name: value for name, value in given.items() if value is not None}
     if unknown := settings.keys() - inspect.signature(query).parameters.keys():
         raise InputError(f"{options.name} has no setting {', '.join(sorted(unknown))}")
     result = query(spark, options.data, options.warehouse, **settings)
@@ -73,6 +75,27 @@ def _harmonize(spark: SparkSession, options: argparse.Namespace) -> None:
     loading.harmonize_years(Warehouse(spark, options.warehouse)).where("NOT present").show()
 
 
+def _type(spark: SparkSession, options: argparse.Namespace) -> None:
+    loading.store_typed_census(Warehouse(spark, options.warehouse)).where("stored_type != 'string'").show()
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    lineage = Lineage(RawTables(spark, options.data), warehouse, study_calendar(spark))
+    for layer in INPUTS:
+        print(f"{layer}: {lineage.state(layer)}")
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
+        print(folder)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    restored = Warehouse(spark, options.warehouse).history(options.name).restore(options.version)
+    log.info("%s: version %d is the latest again, as number %d", options.name, options.version, restored.number)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     inbox, warehouse = Inbox(options.inbox, poll_interval=options.every), Warehouse(spark, options.warehouse)
     calendar = study_calendar(spark)
@@ -110,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--cutoff", type=date.fromisoformat, help="for gold_as_of: the last day whose data counts")
     query.add_argument("--late-from", type=date.fromisoformat, help="for rebuild_late_years: the first late load day")
     query.add_argument("--search", help="for rankings: a piece of an area's name")
+    query.add_argument("--precision", type=float, help="for choose_threshold: the gate that precision must exceed")
+    query.add_argument("--recall", type=float, help="likewise; for similar_areas, the share of true neighbours to find")
     query.set_defaults(action=_query)
 
     load = commands.add_parser("load", help="load CSV files into the warehouse")
@@ -120,6 +145,22 @@ def _parser() -> argparse.ArgumentParser:
     harmonize = commands.add_parser("harmonize", help="give all loaded census years the same columns")
     harmonize.set_defaults(action=_harmonize)
 
+    typing = commands.add_parser("type", help="store the loaded census years with their numeric columns as numbers")
+    typing.set_defaults(action=_type)
+
+    status = commands.add_parser("status", help="say which stored layers are current, and why others are not")
+    status.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    status.set_defaults(action=_status)
+
+    unused = commands.add_parser("unused", help="list the folders that recent versions do not need")
+    unused.add_argument("--keep", type=int, default=2, help="how many versions of each table count as recent")
+    unused.set_defaults(action=_unused)
+
+    restore = commands.add_parser("restore", help="make an earlier version of a table or model the latest again")
+    restore.add_argument("name")
+    restore.add_argument("version", type=int)
+    restore.set_defaults(action=_restore)
+
     stream = commands.add_parser("stream", help="keep a table current as files arrive")
     stream.add_argument("table", choices=["panel", "venue-counts", "latest-premises"])
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
@@ -127,6 +168,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="poll at this interval, such as '10 minutes'; else stop when done")
     stream.set_defaults(action=_stream)
 
-    for command in (run, load, harmonize, stream):
+    for command in (run, load, harmonize, typing, status, unused, restore, stream):
         command.add_argument("--warehouse", required=True, help="folder for the results")
     return parser

@@ -14,15 +14,18 @@ from areashift.census import deliveries
 from areashift.errors import CheckFailed, InputError
 from areashift.functions.parsing import parse_number
 from areashift.functions.sql import quoted
-from areashift.operators.columns import conform
+from areashift.jobs.lineage import DELIVERED, PERIOD, from_stored
+from areashift.operators import column_types
+from areashift.operators.columns import conform, union_all
 from areashift.periods import STUDY_CALENDAR, Calendar
 from areashift.runtime import collect_bounded, concurrently, map_concurrently, materialize, small_table
 from areashift.sources import files
 from areashift.sources.csv_tables import CsvSource
 from areashift.sources.delimited import describe_files, read_lines
-from areashift.sources.warehouse import Warehouse, replace_partitions
+from areashift.sources.listing import fingerprint, list_files
+from areashift.sources.versions import Provenance
+from areashift.sources.warehouse import Warehouse, year_part
 
-DELIVERED = "delivered_census"
 ADDED_COLUMNS = ["folder", "fecha", "year", "premises_line", "activity_line"]
 MAX_YEAR_COLUMNS = 20_000
 
@@ -46,13 +49,19 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
     spark = warehouse.spark
     if not files.exists(spark, folder):
         raise InputError(f"the census folder {folder} does not exist")
-    lines = read_lines(spark, folder)
+    listing = list_files(spark, folder)
+    lines, inputs = concurrently(
+        spark, lambda: read_lines(spark, folder, listing=listing), lambda: _load_inputs(listing, calendar)
+    )
     months = materialize(deliveries.validate_snapshots(materialize(describe_files(lines)), calendar))
-    _report_months(months, warehouse)
-
     accepted = deliveries.accepted_files(months)
+    columns, _ = concurrently(
+        spark,
+        lambda: collect_bounded(deliveries.loaded_columns(accepted), MAX_YEAR_COLUMNS, "columns"),
+        lambda: _report_months(months, warehouse),
+    )
     years_of = defaultdict(list)
-    for year, header in sorted(collect_bounded(deliveries.loaded_columns(accepted), MAX_YEAR_COLUMNS, "columns")):
+    for year, header in sorted(columns):
         years_of[header].append(year)
     if not years_of:
         raise InputError(f"no month under {folder} has a valid pair of files")
@@ -64,10 +73,22 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
         for index, header in enumerate(names)
     )
     rows = deliveries.join_deliveries(lines, accepted, list(names)).select(*ADDED_COLUMNS, *cells)
-    replace_partitions(rows, warehouse.table_path(DELIVERED), "year", years)
-    stored = warehouse.seal(DELIVERED, spark.read.parquet(warehouse.table_path(DELIVERED), mergeSchema=True).schema)
-    _report_load(stored, years, warehouse)
-    return stored
+    draft = warehouse.history(DELIVERED).draft()
+    written = draft.write(rows, "year")
+    draft.cover(map(year_part, years), rows.schema)
+    kept = [spark.read.parquet(path) for year, path in warehouse.year_folders(DELIVERED).items() if year not in years]
+    provenance = Provenance(inputs) if kept else Provenance.of(inputs)
+    version = draft.commit(provenance, union_all([written, *kept]).schema, draft.written_parts(), keep_others=True)
+    _report_load(written, years, warehouse)
+    return warehouse.read(DELIVERED, version.number)
+
+
+def is_loaded(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> bool:
+    """Whether the last load saw the files that lie under ``folder`` now, and was for this period."""
+    spark, stored = warehouse.spark, warehouse.history(DELIVERED).latest()
+    if not (stored and files.exists(spark, folder)):
+        return False
+    return stored.provenance.inputs == _load_inputs(list_files(spark, folder), calendar)
 
 
 def delivered_rows(warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> DataFrame | None:
@@ -75,12 +96,6 @@ def delivered_rows(warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) ->
     return warehouse.read(DELIVERED).where(calendar.holds("fecha")) if warehouse.has(DELIVERED) else None
 
 
-def delivered_years(warehouse: Warehouse) -> list[int]:
-    """The years for which files were loaded, even if those had no records."""
-    partitions = files.list_names(warehouse.spark, warehouse.table_path(DELIVERED))
-    return [int(name.removeprefix("year=")) for name in partitions if name.startswith("year=")]
-
-
 def storage_names(headers: Sequence[str]) -> dict[str, str]:
     """A column name for each header. Spark ignores case, so a header that would clash gets a checksum."""
     uses = Counter(name.lower() for name in [*headers, *ADDED_COLUMNS])
@@ -98,23 +113,22 @@ def harmonize_years(warehouse: Warehouse) -> DataFrame:
     Returns one row per year and header name: whether that year's files had the column (``present``), its
     ``position`` in code point order, and the year's rows.
     """
-    spark = warehouse.spark
-    table = warehouse.read(DELIVERED)
+    spark, history = warehouse.spark, warehouse.history(DELIVERED)
+    table, folders, draft = history.read(), warehouse.year_folders(DELIVERED), history.draft()
     common = table.selectExpr(*map(quoted, sorted(table.drop("year").columns)))
-    years = delivered_years(warehouse)
 
     def rewrite(year: int) -> tuple[set[str], int]:
-        stored = spark.read.parquet(_year_path(warehouse, year))
-        conformed = conform(stored, dict(common.dtypes)).withColumn("year", F.lit(year))
-        replace_partitions(conformed, warehouse.table_path(DELIVERED), "year", [year])
-        rewritten = spark.read.parquet(_year_path(warehouse, year))
+        stored = spark.read.parquet(folders[year])
+        rewritten = draft.write_part(year_part(year), conform(stored, dict(common.dtypes)))
         if rewritten.dtypes != common.dtypes:
             raise CheckFailed(f"{year} does not have the common columns after it was rewritten")
         own = {field.metadata["header"] for field in stored.schema if year in field.metadata.get("years", ())}
         return own, rewritten.count()
 
-    results = dict(zip(years, map_concurrently(spark, rewrite, years)))
-    warehouse.seal(DELIVERED, StructType([*common.schema, table.schema["year"]]))
+    results = dict(zip(folders, map_concurrently(spark, rewrite, folders)))
+    schema = StructType([*common.schema, table.schema["year"]])
+    # No value changes, so all that was derived from these rows stays current.
+    draft.commit(history.version().provenance, schema, draft.written_parts())
     headers = sorted(set().union(*(own for own, _ in results.values())))
     grid = [
         (year, header, header in own, position, rows)
@@ -124,6 +138,40 @@ def harmonize_years(warehouse: Warehouse) -> DataFrame:
     return small_table(spark, grid, "year int, column_name string, present boolean, position int, year_rows bigint")
 
 
+def store_typed_census(warehouse: Warehouse) -> DataFrame:
+    """Store the delivered rows once more as 'typed_census', each year with its wholly numeric columns as numbers.
+
+    One value that is no number leaves that year's column as text, so types may differ between years; read them from
+    the warehouse's ``year_folders``. Nothing is published if a row or a value was lost. Returns, from the stored
+    files, each year's and header's type, filled and distinct values, and the range and mean of numbers.
+    """
+    spark, provenance = warehouse.spark, from_stored(warehouse, "typed_census", DELIVERED)
+    table, draft = warehouse.read(DELIVERED), warehouse.history("typed_census").draft()
+    headers = {field.name: field.metadata["header"] for field in table.schema if "header" in field.metadata}
+    verdicts = column_types.narrowest_types(table, list(headers), ["year"])
+    verdicts = collect_bounded(verdicts, MAX_YEAR_COLUMNS, "columns")
+
+    def store(year: int) -> list[tuple]:
+        own = [verdict for verdict in verdicts if verdict.year == year]
+        types = {verdict.column_name: verdict.stored_type for verdict in own}
+        typed = column_types.apply_types(table.where(f"year = {year}").drop("year"), types)
+        stored = draft.write_part(year_part(year), typed)
+        figures = {name: found for name, *found in column_types.describe_stored(stored, list(headers)).collect()}
+        if any(figures[verdict.column_name][:2] != [verdict.total_rows, verdict.filled] for verdict in own):
+            raise CheckFailed(f"typing the columns of {year} lost a row or a value")
+        kinds, nothing = dict(stored.dtypes), [0, 0, 0, None, None, None]
+        return [(year, header, kinds[name], *figures.get(name, nothing)) for name, header in headers.items()]
+
+    years = map_concurrently(spark, store, warehouse.year_folders(DELIVERED))
+    draft.commit(provenance, parts=draft.written_parts())
+    return small_table(
+        spark,
+        (row for year in years for row in year),
+        """year int, column_name string, stored_type string, year_rows bigint, filled bigint, distinct_values bigint,
+           minimum double, maximum double, mean double""",
+    )
+
+
 def load_side_tables(folder: str, warehouse: Warehouse, sources: Sequence[CsvSource] = SIDE_SOURCES) -> DataFrame:
     """Load each CSV source under ``folder`` into a table of its name; a missing one is reported and skipped.
 
@@ -169,7 +217,7 @@ def _report_months(validated: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _report_load(stored: DataFrame, years: Sequence[int], warehouse: Warehouse) -> None:
-    months = stored.where(F.col("year").isin(years)).groupBy("year", "fecha").count().collect()
+    months = stored.groupBy("year", "fecha").count().collect()
     warehouse.report(
         "census_load",
         rows_per_year={year: sum(month["count"] for month in months if month.year == year) for year in years},
@@ -178,5 +226,5 @@ def _report_load(stored: DataFrame, years: Sequence[int], warehouse: Warehouse)
     )
 
 
-def _year_path(warehouse: Warehouse, year: int) -> str:
-    return f"{warehouse.table_path(DELIVERED)}/year={year}"
+def _load_inputs(listing: DataFrame, calendar: Calendar) -> dict[str, str]:
+    return {PERIOD: str(calendar), "files": fingerprint(listing.where("endswith(path, '.csv')"))}

@@ -7,10 +7,12 @@ from areashift.areas import history
 from areashift.areas.catalogue import list_areas
 from areashift.areas.prices import match_registry
 from areashift.jobs import modelling
+from areashift.jobs.lineage import Lineage
 from areashift.ml.scaling import fill_features
 from areashift.ml.segmentation import similar_areas
 from areashift.operators.joins import lookup
 from areashift.operators.ordering import ranked_lists
+from areashift.periods import STUDY_CALENDAR, Calendar
 from areashift.reports import attributions, rankings
 from areashift.runtime import concurrently, map_concurrently, materialize
 from areashift.sources.tables import RawTables
@@ -29,13 +31,16 @@ def export_rankings(scored: DataFrame, warehouse: Warehouse, name: str, search:
     return views
 
 
-def publish_area_reports(raw: RawTables, warehouse: Warehouse, search: str) -> DataFrame:
+def publish_area_reports(
+    raw: RawTables, warehouse: Warehouse, search: str, calendar: Calendar = STUDY_CALENDAR
+) -> DataFrame:
     """Store each area's risk, scorecard, main reasons, registered price and comparable areas, all of one model.
 
     Also exports the ranking's views and the priced areas, and reports each view's size, mean and leader.
     """
+    lineage = Lineage(raw, warehouse, calendar)
+    provenance, enriched = lineage.provenance("area_reports"), lineage.read("enriched_gold")
     model = modelling.load_model(warehouse)
-    enriched = warehouse.read("enriched_gold")
     predictions, reasons, prices, neighbours = concurrently(
         raw.spark,
         lambda: materialize(modelling.store_predictions(model, warehouse)),
@@ -59,7 +64,7 @@ def publish_area_reports(raw: RawTables, warehouse: Warehouse, search: str) -> D
 
     stored, views = concurrently(
         raw.spark,
-        lambda: warehouse.write("area_reports", reports),
+        lambda: warehouse.write("area_reports", reports, provenance=provenance),
         lambda: export_rankings(predictions, warehouse, "trained_ranking", search),
     )
     figures = ["view_areas", "view_mean", "view_leader"]

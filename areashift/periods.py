@@ -29,6 +29,9 @@ class Calendar:
         if self.first.day != 1 or self.last.day != 1 or self.last < self.first:
             raise ValueError(f"{self.first} to {self.last} is no run of whole months")
 
+    def __str__(self) -> str:
+        return f"{self.first:%Y%m}-{self.last:%Y%m}"
+
     @classmethod
     def parse(cls, period: str) -> "Calendar":
         """The months of a period written like '202202-202606'."""

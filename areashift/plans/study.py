@@ -11,10 +11,11 @@ from areashift.areas.catalogue import clean_catalogue, list_areas
 from areashift.areas.crosswalk import build_crosswalk, match_area_names, match_spellings, to_areas
 from areashift.areas.prices import clean_prices
 from areashift.census.cleaning import clean_census
-from areashift.census.panel import build_panel, tally_panel
+from areashift.census.panel import build_panel, consolidate, tally_panel
 from areashift.census.snapshots import Census
 from areashift.functions.bands import risk_band
-from areashift.jobs.loading import DELIVERED, delivered_rows
+from areashift.jobs.lineage import DELIVERED, Lineage
+from areashift.jobs.loading import delivered_rows
 from areashift.ml.linear_model import SUPPLIED_MODEL
 from areashift.ml.scaling import fill_features
 from areashift.operators.joins import broadcast_if_small
@@ -26,12 +27,12 @@ from areashift.sources.warehouse import Warehouse
 
 
 def layer(derive: Callable[["Study"], DataFrame]) -> cached_property:
-    """A property that is the warehouse's table of the same name, or is derived if there is none."""
+    """A property that is the warehouse's table of the same name, or is derived unless that is current."""
 
     @wraps(derive)
     def stored_or_derived(study: "Study") -> DataFrame:
         name = derive.__name__
-        return study.warehouse.read(name) if study.warehouse.has(name) else derive(study)
+        return study.warehouse.read(name) if study.lineage.is_current(name) else derive(study)
 
     return cached_property(stored_or_derived)
 
@@ -44,6 +45,7 @@ class Study:
         self.raw = RawTables(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.calendar = study_calendar(spark)
+        self.lineage = Lineage(self.raw, self.warehouse, self.calendar)
 
     def as_of(self, cutoff: date, calendar: Calendar) -> "Study":
         """A study of those months from only what was known on that day. It reuses nothing that is stored."""
@@ -52,13 +54,14 @@ class Study:
         return earlier
 
     def provide(self, *layers: str) -> None:
-        """Store those of these independent layers that the warehouse lacks, for a job that reads them."""
+        """Store those of these independent layers that are absent or out of date, for a job that reads them."""
 
         def store(name: str) -> None:
-            table = getattr(self, name)
-            setattr(self, name, self.warehouse.write(name, table, "year" if "year" in table.columns else None))
+            provenance, table = self.lineage.provenance(name), getattr(self, name)
+            partition = "year" if "year" in table.columns else None
+            setattr(self, name, self.warehouse.write(name, table, partition, provenance))
 
-        map_concurrently(self.spark, store, [name for name in layers if not self.warehouse.has(name)])
+        map_concurrently(self.spark, store, [name for name in layers if not self.lineage.is_current(name)])
 
     @cached_property
     def census(self) -> Census:
@@ -70,6 +73,8 @@ class Study:
 
     @layer
     def panel(self) -> DataFrame:
+        if self.lineage.is_current("clean_census"):
+            return consolidate(self.clean_census)
         return build_panel(self.census, delivered_rows(self.warehouse, self.calendar))
 
     @layer
@@ -101,7 +106,7 @@ class Study:
     @cached_property
     def matched_spellings(self) -> DataFrame:
         """A panel that is derived from the raw tables alone has only their names, so matching need not wait."""
-        only_raw = not (self.warehouse.has("panel") or self.warehouse.has(DELIVERED))
+        only_raw = not any(map(self.warehouse.has, ("panel", "clean_census", DELIVERED)))
         rows = self.raw["premises"] if only_raw else self.panel
         return broadcast_if_small(materialize(match_spellings(rows, self.catalogue)))
 

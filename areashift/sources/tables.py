@@ -11,29 +11,43 @@ from areashift.operators.columns import require_columns
 from areashift.runtime import small_table
 from areashift.sources import files
 from areashift.sources.csv_tables import CsvSource
+from areashift.sources.listing import fingerprint, visible_files
 from areashift.sources.schemas import RAW_SCHEMAS, column_types
+from areashift.sources.versions import History
+
+ABSENT = "absent"
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder with the tables of ``RAW_SCHEMAS``, each as ``<name>.parquet`` or else as ``<name>.csv``."""
+    """A folder with the tables of ``RAW_SCHEMAS``: as ``<name>.parquet``, ``<name>.csv`` or a warehouse's table."""
 
     spark: SparkSession
     folder: str
 
     def __contains__(self, name: str) -> bool:
-        return any(files.exists(self.spark, f"{self.folder}/{name}.{suffix}") for suffix in ("parquet", "csv"))
+        return self._path(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's declared columns; fails if the table or one of them is absent."""
-        path = f"{self.folder}/{name}.parquet"
-        if not files.exists(self.spark, path):
-            self.require([name])
+        path = self._path(name)
+        if path is None:
+            raise InputError(f"{self.folder} lacks the table {name}")
+        if is_csv(path):
             return CsvSource(name).read(self.spark, self.folder)
         declared = list(column_types(RAW_SCHEMAS[name]))
-        table = require_columns(self.spark.read.parquet(path), declared, name)
+        table = require_columns(_read_parquet(self.spark, path), declared, name)
         return table if table.columns == declared else table.select(*declared)
 
+    def stamp(self, name: str) -> str:
+        """A text that changes whenever the table's files do. No row is read."""
+        path = self._path(name)
+        if path is None:
+            return ABSENT
+        if version := History(self.spark, path).latest():
+            return version.provenance.stamp
+        return files.file_stamp(self.spark, path) or fingerprint(visible_files(self.spark, path))
+
     def or_empty(self, name: str) -> DataFrame:
         return self[name] if name in self else small_table(self.spark, [], RAW_SCHEMAS[name])
 
@@ -43,6 +57,10 @@ class RawTables:
         if missing:
             raise InputError(f"{self.folder} lacks the tables {', '.join(missing)}")
 
+    def _path(self, name: str) -> str | None:
+        paths = (f"{self.folder}/{name}{suffix}" for suffix in (".parquet", ".csv", ""))
+        return next((path for path in paths if files.exists(self.spark, path)), None)
+
 
 def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
@@ -55,7 +73,7 @@ def read_table(spark: SparkSession, candidates: Sequence[str], csv_schema: Struc
             continue
         if is_csv(path):
             return spark.read.csv(path, csv_schema, header=True, escape='"', enforceSchema=False, multiLine=True)
-        return spark.read.parquet(path)
+        return _read_parquet(spark, path)
     raise InputError(f"none of these tables exists: {', '.join(candidates)}")
 
 
@@ -79,3 +97,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
         return read_table(df.sparkSession, [path], df.schema)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Plain files, or the latest version of a warehouse's table."""
+    history = History(spark, path)
+    return history.read() if history.numbers() else spark.read.parquet(path)

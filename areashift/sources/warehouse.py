@@ -5,38 +5,28 @@ from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from areashift.errors import InputError
 from areashift.runtime import scratch_folder
 from areashift.sources import files
 from areashift.sources.tables import write_csv
+from areashift.sources.versions import WHOLE, History, Provenance
 
 log = logging.getLogger(__name__)
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str, covering: Iterable[int] = ()) -> None:
-    """Replace the partitions for which ``df`` has rows, and empty the others among ``covering``.
-
-    The files of all further partitions are left alone, and old files stay until the new ones are complete.
-    """
-    spark = df.sparkSession
-    folders = (f"{path}/{partition}={value}" for value in covering)
-    old_files = {folder: files.list_names(spark, folder) for folder in folders}
-    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition)
-    for folder, names in old_files.items():
-        if files.list_names(spark, folder) == names:
-            spark.createDataFrame([], df.drop(partition).schema).limit(0).write.parquet(folder, "overwrite")
+def year_part(year: int) -> str:
+    return f"year={year}"
 
 
 class Warehouse:
     """A folder of results; without ``root``, a new one under ``spark.checkpoint.dir``.
 
-    ``<name>.parquet/``  a table. Its ``_schema.json`` is written last and marks it as complete,
-                         and ``_outdated`` marks it as built from a table that has changed since.
-    ``model/``           the trained model and its feature list.
-    ``exports/``         CSV for people and other tools.
-    ``reports/``         what jobs found: figures as JSON, lists of rows as CSV.
+    ``<name>/``   a table or a model, with all its versions; see ``versions``.
+    ``model/``    lists of features.
+    ``exports/``  CSV for people and other tools.
+    ``reports/``  what jobs found: figures as JSON, lists of rows as CSV.
+
+    The warehouse holds what was written. Whether that still follows from its inputs is for ``jobs.lineage`` to say.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -46,39 +36,43 @@ class Warehouse:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
-    def table_path(self, name: str) -> str:
-        return self.path(f"{name}.parquet")
+    def history(self, name: str) -> History:
+        return History(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self._schema_path(name)) and not files.exists(self.spark, self._mark_path(name))
-
-    def outdate(self, name: str) -> None:
-        """Have a stored table count as absent until it is written anew."""
-        if self.has(name):
-            files.write_json(self.spark, self._mark_path(name), True)
-
-    def read(self, name: str) -> DataFrame:
-        """A stored table. Its files are aligned by column name, and a column that one lacks is null."""
-        if not self.has(name):
-            raise InputError(f"{self.root} holds no complete, current table '{name}'; run the job that writes it")
-        schema = StructType.fromJson(files.read_json(self.spark, self._schema_path(name)))
-        return self.spark.read.schema(schema).parquet(self.table_path(name))
-
-    def write(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        """Replace a whole table and return what is stored."""
-        writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.table_path(name), "overwrite", partition)
-        return self.seal(name, df.schema)
-
-    def replace_partitions(self, name: str, df: DataFrame, partition: str, covering: Iterable[int] = ()) -> DataFrame:
-        """Replace the partitions that ``df`` has rows for or is ``covering``, and return the whole stored table."""
-        replace_partitions(df, self.table_path(name), partition, covering)
-        return self.seal(name, df.schema)
-
-    def seal(self, name: str, schema: StructType) -> DataFrame:
-        """Mark a table whose files have been written as complete, and return it."""
-        files.write_json(self.spark, self._schema_path(name), schema.jsonValue())
-        return self.spark.read.schema(schema).parquet(self.table_path(name))
+        return bool(self.history(name).numbers())
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The latest version of a table, or the one of that number. Later writes do not change the result."""
+        return self.history(name).read(version)
+
+    def write(
+        self, name: str, df: DataFrame, partition: str | None = None, provenance: Provenance | None = None
+    ) -> DataFrame:
+        """Replace a whole table, all at once or not at all, and return what is stored. ``df`` may read the old one."""
+        draft = self.history(name).draft()
+        draft.write(df, partition)
+        parts = draft.written_parts() if partition else [WHOLE]
+        return self.read(name, draft.commit(provenance or Provenance(), df.schema, parts).number)
+
+    def replace_years(
+        self, name: str, df: DataFrame, years: Iterable[int], provenance: Provenance | None = None
+    ) -> DataFrame:
+        """Likewise for those ``years``, even if ``df`` leaves one empty. The files of the others stay as they are."""
+        draft = self.history(name).draft()
+        draft.write(df, "year")
+        parts = [*draft.written_parts(), *map(year_part, years)]
+        return self.read(name, draft.commit(provenance or Provenance(), df.schema, parts, keep_others=True).number)
+
+    def year_folders(self, name: str) -> dict[int, str]:
+        """Where the files of each stored year lie; none if the table is absent."""
+        folders = self.history(name).folders() if self.has(name) else {}
+        return {int(part.partition("=")[2]): folder for part, folder in folders.items()}
+
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """What the last ``keep`` versions of all tables and models do not need. Nothing is ever removed for you."""
+        histories = map(self.history, files.list_names(self.spark, self.root))
+        return [folder for history in histories if history.numbers() for folder in history.unused_folders(keep)]
 
     def export(self, name: str, df: DataFrame) -> None:
         write_csv(df, self.path(f"exports/{name}.csv"))
@@ -96,9 +90,3 @@ class Warehouse:
         path = self.path(f"reports/{name}.csv")
         write_csv(rows, path)
         log.info("%s: listed in %s", name, path)
-
-    def _schema_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/_schema.json"
-
-    def _mark_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/_outdated"

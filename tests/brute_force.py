@@ -93,7 +93,9 @@ class Deliveries:
                     by_id[trade["id_local"]].append((line, trade))
             for premises_line, record in premises.records.items():
                 for activity_line, trade in by_id[record["id_local"]] or [(None, {})]:
-                    yield {RENAMED.get(name, name): value for name, value in (trade | record).items()} | {
+                    cells = {RENAMED.get(name, name): value for name, value in (trade | record).items()}
+                    yield cells | {
+                        "cells": cells,
                         "folder": folder,
                         "fecha": month,
                         "year": int(month[:4]),

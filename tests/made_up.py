@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -54,6 +55,14 @@ def write_raw(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def writable_copy(folder: str, target: Path) -> str:
+    """A copy of the raw tables that keeps their modification times, and so counts as the same input."""
+    target.mkdir()
+    for name in RAW_SCHEMAS:
+        Path(shutil.copy2(Path(folder, f"{name}.parquet"), target)).chmod(0o644)
+    return str(target)
+
+
 def write_files(folder: Path, contents: Mapping[str, bytes]) -> str:
     """Write files, given by relative path, and return the folder."""
     for relative, content in contents.items():

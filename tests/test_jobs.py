@@ -13,8 +13,9 @@ import pytest
 from areashift import cli
 from areashift.areas.income import MEAN_INDICATOR
 from areashift.errors import InputError, StageFailed
-from areashift.jobs import gold, modelling, progress
+from areashift.jobs import gold, modelling
 from areashift.jobs.full_run import STAGES, FullRun
+from areashift.jobs.lineage import MODEL, Lineage
 from areashift.jobs.panel import take_in_late_rows
 from areashift.ml.backtest import backtest, features_as_of
 from areashift.periods import Calendar
@@ -25,11 +26,12 @@ from areashift.sources.tables import RawTables, write_table
 from areashift.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.expected import assert_same_rows, assert_same_table, read_csv
-from tests.made_up import ACTIVITY, PREMISES, QUICK_RECIPE, write_files, write_raw
+from tests.made_up import ACTIVITY, PREMISES, QUICK_RECIPE, writable_copy, write_files, write_raw
 
 
 def data_files(warehouse, table):
-    return sorted(Path(warehouse.table_path(table)).rglob("part-*"))
+    folders = warehouse.history(table).folders().values()
+    return sorted(path for folder in folders for path in Path(folder).glob("part-*"))
 
 
 @pytest.fixture(scope="module")
@@ -186,7 +188,7 @@ def test_diagnostics_follow_from_each_models_scores(spark, sample, warehouse):
 
 
 def test_late_rows_survive_a_new_panel_and_reach_gold(spark, finished, tmp_path):
-    folder = shutil.copytree(finished.raw.folder, str(tmp_path / "raw"), copy_function=shutil.copyfile)
+    folder = writable_copy(finished.raw.folder, tmp_path / "raw")
     copy = Warehouse(spark, shutil.copytree(finished.warehouse.root, str(tmp_path / "copy")))
     late = {"seq": 10**12, "id_local": 10**12, "fecha": "202606", "fx_carga": datetime(2030, 1, 1)}
     for name, row in (("premises", PREMISES), ("activities", ACTIVITY)):
@@ -194,13 +196,25 @@ def test_late_rows_survive_a_new_panel_and_reach_gold(spark, finished, tmp_path)
         write_raw(path, name, [*pq.read_table(path).to_pylist(), row | late])
 
     QUERIES["rebuild_late_years"](spark, folder, copy.root, late_from=date(2030, 1, 1))
-    assert not (copy.has("gold") or copy.has("predictions") or progress.has_model(copy))
+    assert not any(map(Lineage(RawTables(spark, folder), copy).is_current, ["gold", "predictions", MODEL]))
     assert QUERIES["build_panel"](spark, folder, copy.root).count() == finished.warehouse.read("panel").count() + 1
     assert FullRun(RawTables(spark, folder), copy).run(until="gold", resume=True) == ["crosswalk", "gold"]
     before, after = (stored.read("gold").selectExpr("sum(count_end)") for stored in (finished.warehouse, copy))
     assert after.first()[0] == before.first()[0] + 1
 
 
+def test_a_price_refresh_outdates_the_model_until_the_old_prices_are_restored(spark, finished, tmp_path):
+    copy = Warehouse(spark, shutil.copytree(finished.warehouse.root, str(tmp_path / "copy")))
+    run, before = FullRun(finished.raw, copy, recipe=QUICK_RECIPE), copy.history("enriched_gold").latest()
+    QUERIES["refresh_gold_prices"](spark, finished.raw.folder, copy.root)
+    assert run.finished_stages() == STAGES[:-2]
+    assert Lineage(finished.raw, copy).state("predictions").changed_inputs == [MODEL, "enriched_gold"]
+    with pytest.raises(InputError, match="no complete, current model"):
+        modelling.load_model(copy)
+    assert cli.main(["restore", "enriched_gold", str(before.number), "--warehouse", copy.root]) == 0
+    assert run.finished_stages() == STAGES
+
+
 def test_a_year_without_usable_rows_is_cleared_and_an_absent_one_stays(spark, warehouse, tmp_path):
     def clean(*changes):
         write_raw(tmp_path / "premises.parquet", "premises", [PREMISES | {"seq": 1} | change for change in changes])
@@ -248,9 +262,13 @@ def test_a_run_needs_nothing_but_csv_files(spark, warehouse, tmp_path):
         "label_overrides.csv": "pattern,label\nolmo,1",
     }
     folder = write_files(tmp_path / "raw", {name: text.encode() for name, text in made_up.items()})
-    FullRun(RawTables(spark, folder), warehouse, f"{folder}/census").run(until="gold")
+    run = FullRun(RawTables(spark, folder), warehouse, f"{folder}/census")
+    run.run(until="gold")
     found = warehouse.read("gold").select("area_name", "count_end", "population", "income_mean", "zone", "label")
     assert_same_rows(found, [("El Olmo", 2, 10, 31.5, "Sur-Este", 1)])
+    assert run.finished_stages() == STAGES[:5]
+    write_files(tmp_path / "raw", {"census/_late/202301_locales.csv": place.encode()})
+    assert run.finished_stages() == []
 
 
 def test_missing_inputs_are_named_before_anything_runs(spark, warehouse, tmp_path):
@@ -264,7 +282,7 @@ def test_late_rows_rebuild_only_their_years_even_after_a_broken_attempt(spark, o
     assert any(month.rows_after > month.rows_before for month in changes)
     untouched = [path for path in data_files(warehouse, "panel") if path.parent.name == "year=2022"]
     # The damage that a broken attempt might leave is made up for the test.
-    for path in Path(warehouse.table_path("panel"), "year=2024").glob("part-*"):
+    for path in Path(warehouse.year_folders("panel")[2024]).glob("part-*"):
         path.write_bytes(b"cut short")
 
     assert take_in_late_rows(RawTables(spark, odd.folder), warehouse, date(2025, 2, 1)) == [2023, 2024, 2025, 2026]
@@ -278,6 +296,7 @@ def test_rebuilt_years_keep_their_rows_from_files(spark, odd, warehouse, tmp_pat
         "office/202401_actividades.csv": b"id_local;id_epigrafe;desc_epigrafe\n9000;1;BAR\n",
     }
     assert cli.main(["load", "census", "--files", write_files(tmp_path, contents), "--warehouse", warehouse.root]) == 0
+    warehouse.write("panel", odd.warehouse.read("panel"), "year")
     take_in_late_rows(RawTables(spark, odd.folder), warehouse, date(2025, 2, 1))
     from_file = warehouse.read("panel").where("local_id = 9000").select("month", "es_hosteleria")
     assert_same_rows(from_file, [(date(2024, 1, 1), True)])
@@ -299,7 +318,7 @@ def test_enrichment_fails_clearly_without_gold_or_prices(spark, odd, warehouse,
     with pytest.raises(InputError, match="gold is empty"):
         gold.store_enriched_gold(raw, warehouse)
     with pytest.raises(InputError, match="registry_prices"):
-        gold.store_enriched_gold(RawTables(spark, str(tmp_path)), warehouse, [odd.warehouse.table_path("gold")])
+        gold.store_enriched_gold(RawTables(spark, str(tmp_path)), warehouse, [odd.warehouse.path("gold")])
 
 
 def test_refreshing_prices_twice_stores_the_same_table(spark, odd, warehouse):

@@ -1,23 +1,44 @@
 """Parsing and loading delivered files, against Python's own codecs and CSV reader. All files are made up."""
 
+import math
 import re
 from collections import defaultdict
 from datetime import date
+from fractions import Fraction
 
 import pytest
 
 from areashift.errors import InputError
-from areashift.jobs.loading import DELIVERED, harmonize_years, load_census, load_side_tables
+from areashift.jobs.loading import DELIVERED, harmonize_years, load_census, load_side_tables, store_typed_census
 from areashift.periods import Calendar
 from areashift.runtime import stage
+from areashift.sources import files, listing
 from areashift.sources.delimited import account_for_lines, describe_files, number_records, parse_records, read_lines
+from areashift.sources.tables import RawTables
 from tests.brute_force import Deliveries
 from tests.expected import assert_same_rows, read_csv
 from tests.made_up import census_lines, raw_table, write_files
 
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 TRADES = b"id_local;id_epigrafe;desc_epigrafe\n1;5610;BAR\n"
 
 
+def typed_columns(deliveries):
+    """What storing the loaded rows with types gives, per year and column."""
+    rows = list(deliveries.joined())
+    for year, name, _, _, size in deliveries.column_presence():
+        texts = [row["cells"][name] for row in rows if row["year"] == year and row["cells"].get(name) is not None]
+        bare, kind, values = [text.strip() for text in texts], "string", texts
+        if bare and all(re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 for text in bare):
+            kind, values = "bigint", list(map(int, bare))
+        elif bare and all(re.fullmatch(NUMBER, text) and math.isfinite(float(text)) for text in bare):
+            kind, values = "double", list(map(float, bare))
+        spread = [None] * 3
+        if kind != "string":
+            spread = map(float, (min(values), max(values), sum(map(Fraction, values)) / len(values)))
+        yield year, name, kind, size, len(values), len(set(values)), *spread
+
+
 def test_every_line_is_accounted_for(dataset):
     expected = [
         (
@@ -46,7 +67,7 @@ def test_column_types_follow_from_all_values(dataset):
                 values[kind, int(month[:4]), name] += [row[name] for row in file.records.values() if row[name]]
     expected = []
     for key, cells in values.items():
-        numbers = sum(bool(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", cell.strip())) for cell in cells)
+        numbers = sum(bool(re.fullmatch(NUMBER, cell.strip())) for cell in cells)
         inferred = "empty" if not cells else "numeric" if numbers == len(cells) else "string"
         expected.append((*key, len(cells), numbers, inferred))
     assert_same_rows(dataset.run("infer_column_types"), expected)
@@ -79,6 +100,23 @@ def test_folders_with_hidden_names_load_and_no_raw_byte_is_checkpointed(warehous
     assert checkpointed and not any(kind == "binary" for table in checkpointed for _, kind in table.dtypes)
 
 
+@pytest.mark.parametrize("by_arrow", [True, False], ids=["walked by executors", "only Hadoop reaches it"])
+def test_a_listing_finds_all_files_without_a_call_for_each(spark, tmp_path, monkeypatch, by_arrow):
+    folders = ["", "a b/", "_sur/", "a b/.ñ%+/deep/er/", "_d/_e/", "_f=1/", "_g[1]/"]
+    contents = {f"{folder}{number}.csv": b"x" * number for folder in folders for number in range(1, 201)}
+    root, calls = write_files(tmp_path / "in [1]", contents), []
+    client = spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", lambda command, *rest: calls.append(command) or send(command, *rest))
+        if not by_arrow:
+            patch.setattr(files, "address", lambda *_: "unknown://made/up")
+        found = listing.list_files(spark, root, folders_per_task=2)
+    assert sum(command.startswith("c") for command in calls) < len(contents) / 2
+    assert_same_rows(found.select("path", "bytes"), ((path, len(content)) for path, content in contents.items()))
+    assert listing.hidden_folders(found) == ["_d/_e", "_g[1]", "_sur", "a b/.ñ%+"]
+
+
 def test_load_and_harmonize_equal_brute_force(dataset, warehouse, tmp_path):
     deliveries = Deliveries(dataset.folder)
     folder = write_files(tmp_path / "in", {"/".join(key): content for key, content in deliveries.contents.items()})
@@ -93,9 +131,27 @@ def test_load_and_harmonize_equal_brute_force(dataset, warehouse, tmp_path):
 
     for _ in range(2):
         assert_same_rows(harmonize_years(warehouse), deliveries.column_presence())
+    assert_same_rows(store_typed_census(warehouse), typed_columns(deliveries))
     assert_same_rows(warehouse.read(DELIVERED).select(*columns), expected)
 
 
+def test_each_year_gets_the_narrowest_types_that_lose_no_value(spark, warehouse, tmp_path):
+    header = "id_local;padded;point;comma;huge;endless;zero;vast;empty;with.dot\n"
+    rows = f"1;\u00a0007 ;12.0;1,5;{2**63};1e999;0.0;1e308;;1\n{2**63 - 1};+7;3; 2;1;1;-0.0;1.5e308;NA;-1\n"
+    contents = {"o/202301_locales.csv": (header + rows).encode(), "o/202401_locales.csv": b"id_local\nS/N\n1\n"}
+    contents["o/202501_locales.csv"] = b"id_local\n"
+    trades = {name.replace("locales", "actividades"): TRADES for name in contents}
+    load_census(write_files(tmp_path / "in", contents | trades), warehouse)
+    store_typed_census(warehouse)
+    found = {row[:2]: row[2:] for row in store_typed_census(warehouse).collect()}
+    assert found[2023, "padded"] == ("bigint", 2, 2, 1, 7, 7, 7) and found[2023, "zero"] == ("double", 2, 2, 1, 0, 0, 0)
+    assert found[2023, "vast"][-1] == 1.25e308 and found[2023, "empty"] == ("string", 2, 0, 0, None, None, None)
+    assert [found[year, "local_id"][:2] for year in (2023, 2024, 2025)] == [("bigint", 2), ("string", 2), ("string", 0)]
+    stored = spark.read.parquet(warehouse.year_folders("typed_census")[2023])
+    expected = [(1, 12.0, "1,5", 2.0**63, "1e999", 1), (2**63 - 1, 3.0, " 2", 1.0, "1", -1)]
+    assert_same_rows(stored.select("local_id", "point", "comma", "huge", "endless", "`with.dot`"), expected)
+
+
 def test_a_reload_replaces_only_its_own_years(spark, warehouse, tmp_path):
     old = {
         "o/202301_locales.csv": b"id_local;old\n1;x\n",
@@ -109,7 +165,7 @@ def test_a_reload_replaces_only_its_own_years(spark, warehouse, tmp_path):
     assert_same_rows(stored.select("year", "old", "new"), [(2023, "x", None), (2024, None, "y"), (2024, None, "z")])
 
     def layouts():
-        folders = (f"{warehouse.table_path(DELIVERED)}/year={year}" for year in (2023, 2024, 2025))
+        folders = (warehouse.year_folders(DELIVERED)[year] for year in (2023, 2024, 2025))
         return {tuple(spark.read.parquet(folder).columns) for folder in folders}
 
     assert len(layouts()) == 2
@@ -139,5 +195,6 @@ def test_side_tables_load_by_header_name_and_report_what_is_wrong(warehouse, tmp
     assert_same_rows(loaded, [("area_catalogue", 2, 2, 1, 1.5000005), ("income_indicators", 2, 1, 1, None)])
     catalogue = warehouse.read("area_catalogue").select("nombre", "area", "barrio_may")
     assert_same_rows(catalogue, [('Peña; "Alta" ', 1500000.5, None), ("Vega", None, None)])
+    assert RawTables(warehouse.spark, warehouse.root)["income_indicators"].first().total == "1.5"
     assert warehouse.read_report("side_table_load")["missing"] == ["population_register", "district_prices"]
     assert_same_rows(read_csv(warehouse, "reports/unreadable_surfaces.csv"), [("2", "12", "Vega", "n/d")])
