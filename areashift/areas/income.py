@@ -66,6 +66,14 @@ def mean_income(indicators: DataFrame, city: str = CITY_NAME, city_code: str = C
     )
 
 
+def mean_over_years(indicators: DataFrame, years: range) -> DataFrame:
+    """Per ``district_id``, ``past_income``: the plain mean of those years that it has, each by its smallest name."""
+    wanted = f"indicador = {literal(MEAN_INDICATOR)} AND periodo BETWEEN {years[0]} AND {years[-1]}"
+    yearly = mean_income(indicators.where(wanted)).groupBy(*named(district_id=DISTRICT_NUMBER), "periodo")
+    levels = yearly.agg(*named(total="min_by(total, distritos)"))
+    return levels.groupBy("district_id").agg(*named(past_income="avg(total)"))
+
+
 def district_income(income: DataFrame, years: IncomeYears = STUDY_YEARS) -> DataFrame:
     """Pivot cleaned income to one row per ``district_id``, the number in a name like 'Madrid distrito 01'.
 

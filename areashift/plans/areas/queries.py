@@ -9,9 +9,11 @@ from areashift.areas import crosswalk, demography, enrichment, geography, histor
 from areashift.functions.sql import named
 from areashift.jobs import cleaning, gold
 from areashift.operators.columns import require_rows, union_all
+from areashift.operators.joins import attach_totals
 from areashift.periods import Calendar, study_calendar
 from areashift.plans.study import Study
-from areashift.runtime import concurrently, materialize
+from areashift.reports import label_checks
+from areashift.runtime import concurrently, materialize, small_table
 
 CUTOFF = date(2025, 6, 30)
 
@@ -49,7 +51,7 @@ def match_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def build_crosswalk(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the catalogue code of each census area id, found by name or taken from a hand-made pair."""
     study = Study(spark, data_dir, warehouse_dir)
-    return gold.store_crosswalk(study.panel, study.raw, study.warehouse)
+    return gold.store_crosswalk(study.panel, study.raw, study.warehouse, study.calendar)
 
 
 def unmatched_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -175,13 +177,14 @@ def enrich_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """Store gold without degenerate areas, with points, prices, station access and a trend score."""
     study = Study(spark, data_dir, warehouse_dir)
     study.provide("gold")
-    return gold.store_enriched_gold(study.raw, study.warehouse)
+    return gold.store_enriched_gold(study.raw, study.warehouse, calendar=study.calendar)
 
 
 def refresh_gold_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the district prices in stored enriched gold by area prices, and show both."""
     study = Study(spark, data_dir, warehouse_dir)
-    study.provide("enriched_gold")
+    if study.lineage.state("enriched_gold").changed_inputs != ["registry_prices"]:
+        study.provide("enriched_gold")
     refreshed = gold.refresh_stored_prices(study.raw, study.warehouse)
     return refreshed.select("area_id", "area_name", "old_price_m2", "price_m2", "imputed")
 
@@ -244,3 +247,27 @@ def align_sources_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str
         history.known_income(raw["income_indicators"], raw["income_releases"], calendar),
         history.known_prices(history.price_observations(matches, study.areas, raw["registry_price_history"]), calendar),
     )
+
+
+def validate_label(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check the label itself against a year's change in registered prices and the usual signs of gentrification."""
+    study = Study(spark, data_dir, warehouse_dir)
+    raw = study.raw
+
+    def price_changes() -> DataFrame:
+        matches = materialize(prices.match_registry(study.areas, raw["registry_prices"]))
+        observed = history.price_observations(matches, study.areas, raw["registry_price_history"])
+        return history.with_price_change(matches, observed, label_checks.PRICES_A_YEAR_AGO)
+
+    labelled, changes = concurrently(spark, lambda: study.gold, price_changes)
+    residents = history.population_change(raw["population_history"], study.population, study.crosswalk)
+    past_income = income.mean_over_years(raw["income_indicators"], label_checks.PAST_YEARS)
+    influx = residents.where(residents["snapshot"] == history.REGISTER_SNAPSHOT)
+    signs = label_checks.with_signs(labelled, past_income, influx)
+    areas = materialize(signs.join(changes.select("area_id", "price_change"), "area_id", "left"))
+
+    verdict = label_checks.label_verdict(areas)
+    counts = sorted(areas.groupBy("label", "signs").agg(*named(areas="count(*)")).collect())
+    study.warehouse.report("label_validation", **verdict, areas=[row.asDict() for row in counts])
+    schema = "label_correlation double, signs_correlation double, label_valid boolean"
+    return attach_totals(areas, small_table(spark, [verdict.values()], schema))

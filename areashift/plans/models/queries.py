@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areashift.functions.bands import risk_band
 from areashift.functions.sql import identifiers
-from areashift.jobs import modelling, progress, publishing
+from areashift.jobs import modelling, publishing, tuning
+from areashift.jobs.lineage import REBALANCED_MODEL, has_model
 from areashift.ml import classifiers, sampling, segmentation, validation
 from areashift.ml.backtest import backtest
 from areashift.ml.encoding import encode_gold
@@ -17,6 +18,7 @@ from areashift.ml.scaling import Scaler
 from areashift.ml.svm import fit_svm
 from areashift.operators import correlation
 from areashift.operators.columns import numeric_columns
+from areashift.operators.neighbours import RECALL
 from areashift.plans.study import Study
 from areashift.reports.band_profiles import band_profiles
 from areashift.reports.scenarios import score_scenarios
@@ -131,7 +133,7 @@ def publish_area_reports(
     """Store each area's risk, scorecard, reasons, price and comparable areas, and export the model's rankings."""
     study = Study(spark, data_dir, warehouse_dir)
     _provide_model(study)
-    return publishing.publish_area_reports(study.raw, study.warehouse, search)
+    return publishing.publish_area_reports(study.raw, study.warehouse, search, study.calendar)
 
 
 def diagnose_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -146,16 +148,44 @@ def holdout_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return modelling.assess_model(study.model_table, study.feature_names, study.warehouse)
 
 
+def choose_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    precision: float = validation.ACCEPT_ABOVE["precision"],
+    recall: float = validation.ACCEPT_ABOVE["recall"],
+) -> DataFrame:
+    """If precision or recall misses its gate, choose another threshold out of fold; test it on held-out areas."""
+    study, gates = Study(spark, data_dir, warehouse_dir), {"precision": precision, "recall": recall}
+    table, features = study.model_table, study.feature_names
+    return tuning.choose_threshold(table, features, study.warehouse, validation.ACCEPT_ABOVE | gates)
+
+
+def train_rebalanced(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Cross-validate the soft vote as it is, with class weights and with synthetic areas, and save the best."""
+    study = Study(spark, data_dir, warehouse_dir)
+    provenance = study.lineage.provenance(REBALANCED_MODEL)
+    return tuning.train_rebalanced(study.model_table, study.feature_names, study.warehouse, provenance)
+
+
+def reduce_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Select features by an L1 penalty and as the 15 most important, and cross-validate the soft vote on each set."""
+    study = Study(spark, data_dir, warehouse_dir)
+    return tuning.reduce_features(study.model_table, study.feature_names, study.warehouse)
+
+
 def backtest_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train on what was known a year before the last census, and check the flags against that year."""
     study = Study(spark, data_dir, warehouse_dir)
     return backtest(study.raw, study.calendar)
 
 
-def similar_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The five areas most like each area, by Euclidean distance over the z-scores of all features."""
+def similar_areas(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, recall: float = RECALL
+) -> DataFrame:
+    """The five areas most like each area, by Euclidean distance over all z-scores; exact with a recall of 1."""
     study = Study(spark, data_dir, warehouse_dir)
-    return segmentation.similar_areas(study.model_table, study.feature_names)
+    return segmentation.similar_areas(study.model_table, study.feature_names, recall=recall)
 
 
 def segment_areas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -184,7 +214,7 @@ def _train(study: Study) -> DataFrame:
 
 def _provide_model(study: Study) -> None:
     study.provide("enriched_gold")
-    if not progress.has_model(study.warehouse):
+    if not has_model(study.warehouse):
         _train(study)
 
 
