@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from areashift.census.activities import HOSPITALITY, UNKNOWN_CODE, TradeRule
 from areashift.census.snapshots import ACTIVITY_COLUMNS, KEY, PREMISES_COLUMNS, Census
 from areashift.functions.parsing import parse_id, parse_number
-from areashift.functions.sql import formulas, literal, named
+from areashift.functions.sql import formulas, identifiers, literal, named
 from areashift.functions.text import tidy_text
 from areashift.operators.columns import all_filled, conform, drop_unfilled, null_cells, union_all
 from areashift.operators.imputation import most_frequent
 from areashift.operators.joins import crowded_keys, probe, salted_join
 from areashift.operators.ordering import keep_first
-from areashift.runtime import map_concurrently, stage
+from areashift.runtime import concurrently, stage
 
 COORDINATES = ["coordenada_x_local", "coordenada_y_local"]
 REQUIRED = ["local_id", "desc_barrio_local", *COORDINATES]
@@ -141,23 +141,25 @@ def parse_and_flag(rows: DataFrame, rule: TradeRule = HOSPITALITY) -> DataFrame:
 
 def _distinct_join(premises: DataFrame, activities: DataFrame, delivered: DataFrame | None) -> DataFrame:
     """The filled, distinct joined rows. Their halves stand for ``copies`` and ``partners``, whose ``nulls`` add up."""
-    premises = drop_unfilled(fill_sign(premises), KEY).selectExpr("*", "1L AS copies")
-    activities = drop_unfilled(fill_activity(activities), KEY).selectExpr("*", "1L AS copies")
+    premises = _counted(fill_sign(premises), PREMISES_IDENTITY, "premises_seq")
+    activities = _counted(fill_activity(activities), ACTIVITY_IDENTITY, "activity_seq")
     crowded = crowded_keys(probe(premises), probe(activities), KEY)
     if crowded is None:
         premises, activities = premises.repartition(*KEY), activities.repartition(*KEY)
-    thinned = _first_of_equals(premises, PREMISES_IDENTITY, "premises_seq")
-    activities = _first_of_equals(activities, ACTIVITY_IDENTITY, "activity_seq")
-    if crowded is not None:
-        thinned, activities = map_concurrently(premises.sparkSession, stage, [thinned, activities])
-        premises = thinned
-    voters = _postcode_votes(thinned, activities)
+    else:
+        premises, activities = concurrently(
+            premises.sparkSession,
+            lambda: stage(_first_of_equals(premises, PREMISES_IDENTITY, "premises_seq")),
+            lambda: stage(_first_of_equals(activities, ACTIVITY_IDENTITY, "activity_seq")),
+        )
+    voters = _postcode_votes(premises, activities)
     if delivered is not None:
         delivered = _usable_deliveries(delivered)
         voters = union_all([voters, delivered.selectExpr("year", "cod_postal", "1L AS copies")])
     postcodes = usual_postcodes(voters)
 
     premises = _first_of_equals(fill_postcode(premises, postcodes), PREMISES_IDENTITY, "premises_seq")
+    activities = _first_of_equals(activities, ACTIVITY_IDENTITY, "activity_seq")
     activities = activities.withColumnsRenamed({"copies": "partners", "nulls": "partner_nulls"})
     rows = fill_activity(salted_join(premises, activities, KEY, crowded, "left"))
     rows = rows.withColumns(formulas(folder="string(NULL)"))
@@ -167,17 +169,27 @@ def _distinct_join(premises: DataFrame, activities: DataFrame, delivered: DataFr
     return keep_first(both, [*KEY, *PREMISES_IDENTITY, *ACTIVITY_IDENTITY], LOAD_ORDER)
 
 
+def _counted(side: DataFrame, identity: list[str], seq: str) -> DataFrame:
+    return drop_unfilled(side, KEY).selectExpr(*KEY, *identity, seq, "1L AS copies", "nulls")
+
+
 def _first_of_equals(side: DataFrame, identity: list[str], seq: str) -> DataFrame:
-    totals = {seq: f"min({seq})", "copies": f"sum(nvl2({seq} ^ nulls, copies, 0))", "nulls": "sum(nulls)"}
-    return side.groupBy(*KEY, *identity).agg(*named(**totals))
+    """As one struct the many texts are hashed and compared in one piece, which is much faster."""
+    totals = named(**{seq: f"min({seq})"}, copies="sum(copies)", nulls="sum(nulls)")
+    firsts = side.groupBy(*KEY, F.struct(*identity).alias("_equal")).agg(*totals)
+    return firsts.selectExpr("* EXCEPT (_equal)", "_equal.*")
 
 
 def _postcode_votes(premises: DataFrame, activities: DataFrame) -> DataFrame:
-    """The usable joined rows per year and postcode, from both sides' distinct rows and their ``copies``.
+    """The usable joined rows per year and postcode, from both sides' rows and their ``copies``.
 
-    The vote shares each side's shuffle with the join only while both need the same rows and columns. So the copies
-    are counted by their ``seq`` and ``nulls``, and the postcode depends on its count, which keeps filters above.
+    The vote shares each side's shuffle with the join only while both need the same rows and columns. So it makes
+    the copies depend on every column, and the postcode on its count, which keeps filters above.
     """
+    premises, activities = (
+        side.withColumns(formulas(copies=f"if((hash({identifiers(side.columns)}) | 1) != 0, copies, 0)"))
+        for side in (premises, activities)
+    )
     partners = activities.groupBy(*KEY).agg(*named(partners="sum(copies)")).hint("merge")
     votes = premises.join(partners, KEY, "left").groupBy("year", "cod_postal")
     counted = votes.agg(*named(copies=f"sum(if({_USABLE}, copies * coalesce(partners, 1), 0))"))
