@@ -51,7 +51,7 @@ def match_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def build_crosswalk(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the catalogue code of each census area id, found by name or taken from a hand-made pair."""
     study = Study(spark, data_dir, warehouse_dir)
-    return gold.store_crosswalk(study.panel, study.raw, study.warehouse, study.calendar)
+    return gold.store_crosswalk(study.panel, study.raw, study.warehouse, study.calendar, study.spelt_in)
 
 
 def unmatched_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

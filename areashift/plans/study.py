@@ -104,11 +104,14 @@ class Study:
         return materialize(tally_panel(self.panel))
 
     @cached_property
-    def matched_spellings(self) -> DataFrame:
+    def spelt_in(self) -> DataFrame:
         """A panel that is derived from the raw tables alone has only their names, so matching need not wait."""
         only_raw = not any(map(self.warehouse.has, ("panel", "clean_census", DELIVERED)))
-        rows = self.raw["premises"] if only_raw else self.panel
-        return broadcast_if_small(materialize(match_spellings(rows, self.catalogue)))
+        return self.raw["premises"] if only_raw else self.panel
+
+    @cached_property
+    def matched_spellings(self) -> DataFrame:
+        return broadcast_if_small(materialize(match_spellings(self.spelt_in, self.catalogue)))
 
     @layer
     def crosswalk(self) -> DataFrame:
