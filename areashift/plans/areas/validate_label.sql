@@ -10,14 +10,14 @@ WITH means AS (
     QUALIFY row_number() OVER (PARTITION BY district_id, periodo ORDER BY distritos) = 1
 ),
 past AS (SELECT district_id, avg(total) AS past_income FROM means GROUP BY district_id),
-changes AS MATERIALIZED (
-    SELECT area_id, nullif(precio_m2_registradores, 'NaN') AS earlier,
-           if(earlier > 0, 100 * (price_m2 - earlier) / earlier, NULL) AS price_change
+changes AS (
+    SELECT area_id, precio_m2_registradores AS earlier,
+           if(earlier > 0 AND earlier::VARCHAR != 'nan', 100 * (price_m2 - earlier) / earlier, NULL) AS price_change
     FROM match_registry_names JOIN listed_areas USING (area_id)
     JOIN registry_price_history ON barrio_nombre = registry_name AND distrito = district AND snapshot = '2025-07-01'
     QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY seq) = 1
 ),
-areas AS MATERIALIZED (
+areas AS (
     SELECT area_id, label, past_income,
            coalesce(round(past_income, 9) <= 25, false) AS low_income,
            count_start > 0 AND 10 * count_end >= 14 * count_start AS venue_boom,
