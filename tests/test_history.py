@@ -6,13 +6,16 @@ from datetime import date
 import numpy as np
 import pyarrow.parquet as pq
 
+from areashift.areas import history
 from areashift.periods import PERIOD_SETTING, Calendar
 from areashift.plans.registry import QUERIES
 from areashift.plans.statements import Statements
 from areashift.sources.schemas import RAW_SCHEMAS
 from tests import brute_force
 from tests.expected import SqlResults, assert_same_rows, assert_same_table
+from tests.made_up import raw_table
 
+CROSSWALK = "id_barrio_local bigint, cod_bar bigint"
 KNOWN = "known_from <= '2025-06-30'"
 LOADED = "fecha <= '202506' AND (fx_carga IS NULL OR fx_carga < '2025-07-01')"
 PAST_TABLES = {
@@ -109,3 +112,35 @@ def test_pairwise_fits_equal_numpy(dataset):
     no_features = ("label", "latitude", "longitude")
     on_growth = [(fit[0], *fit[2:]) for fit in fits if fit.feature_y == "annual_growth" and fit[0] not in no_features]
     assert_same_rows(dataset.run("bivariate_fits"), on_growth)
+
+
+def residents(spark, *rows):
+    """Snapshots of one census area from their day, the day they became known, an age and a number of people."""
+    place = {"cod_dist_barrio": 101, "cod_dist_seccion": 1, "cod_seccion": 1}
+    place |= dict.fromkeys(["espanolesmujeres", "extranjeroshombres", "extranjerosmujeres"], 0)
+    columns = ["snapshot", "known_from", "cod_edad_int", "espanoleshombres"]
+    return raw_table(spark, "population_history", (place | dict(zip(columns, row)) for row in rows))
+
+
+def test_population_change_skips_undated_rows_and_has_no_growth_from_zero(spark, table):
+    first, second, last = date(2021, 7, 1), date(2022, 7, 1), history.REGISTER_SNAPSHOT
+    earlier = residents(spark, (first, None, "20", 0), (second, None, "20", 100), (None, first, "20", 999))
+    register = residents(spark, (None, None, "20", 100), (None, None, "80", 20)).drop("snapshot", "known_from")
+    changes = history.population_change(earlier, register, table([(101, 11)], CROSSWALK))
+    assert_same_rows(
+        changes.select("snapshot", "population", "mean_age", "population_growth", "young_change_pct", "young_influx"),
+        [(first, 0, 0, None, None, False), (second, 100, 20, None, None, False), (last, 120, 30, 0.05, None, False)],
+    )
+
+
+def test_a_late_older_snapshot_never_replaces_a_newer_one_but_a_revision_does(spark, table):
+    old, new, calendar = date(2022, 7, 1), date(2023, 7, 1), Calendar.parse("202307-202310")
+    _, august, september, october = calendar.months
+    known = [(new, date(2023, 8, 31)), (old, september), (new, october), (new, None)]
+    people = residents(spark, *((*days, "20", size) for days, size in zip(known, [100, 50, 7, 999])))
+    found = history.known_population(people, table([(101, 11)], CROSSWALK), calendar).select("month", "population")
+    assert_same_rows(found, [(august, 100), (september, 100), (october, 107)])
+    lists = ((11, seq, *days, price) for seq, (days, price) in enumerate(zip(known, [3000.0, 2000.0, 3100.0, 9.0])))
+    observed = table(lists, "area_id bigint, seq bigint, snapshot date, known_from date, price_m2 double")
+    found = history.known_prices(observed, calendar).select("month", "price_m2")
+    assert_same_rows(found, [(august, 3000), (september, 3000), (october, 3100)])
