@@ -35,6 +35,7 @@ WITH pieces AS (
     FROM scored LEFT JOIN inner_phrases USING (lang, words)
     WHERE 100 * coalesce(longer, 0) < 80 * a
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM free JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
