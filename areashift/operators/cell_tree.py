@@ -31,6 +31,8 @@ CELL_ROWS = 32_768
 MAX_CHILDREN = 64
 SAMPLE_ROWS = 1000
 CHUNK_ROWS = 32_768
+# A row that descends may enter every child, so those go in smaller chunks.
+DESCENT_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ class CellTree:
         travelling, arrived = queries.withColumn("_cell", F.lit("")), []
         for children in self.children:
             schema = StructType([*travelling.drop("_cell").schema]).add("_cell", "string").add("_final", "boolean")
-            moved = stage(_meet(travelling, children, step, schema))
+            moved = stage(_meet(travelling, children, step, schema, DESCENT_ROWS))
             arrived.append(moved.where("_final").drop("_final"))
             travelling = moved.where("NOT _final").drop("_final")
         return union_all(arrived or [travelling])
@@ -101,7 +103,7 @@ class CellTree:
             return pairs.append_column("_needed", pa.array(needed))
 
         schema = pair_schema(visits.drop(*own), self.targets.drop(*theirs)).add("_needed", "double")
-        return _meet(visits, self.targets, search, schema)
+        return _meet(visits, self.targets, search, schema, CHUNK_ROWS)
 
 
 def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -139,7 +141,7 @@ def _split(targets: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
     sample = top_k(targets, ["_lot"], SAMPLE_ROWS, by=["_cell"], position="_drawn")
     centres = stage(sample.groupBy("_cell").applyInArrow(fit, "_cell string, _child string, vector array<double>"))
     schema = StructType([*targets.drop("_size").schema]).add("_child", "string").add("_reach", "double")
-    housed = stage(_meet(targets.drop("_size"), centres, assign, schema))
+    housed = stage(_meet(targets.drop("_size"), centres, assign, schema, CHUNK_ROWS))
     figures = housed.groupBy("_child").agg(*named(_size="count(*)", _reach="max(_reach)"))
     # An only child holds points that no pivot can tell apart.
     final = f"_size <= {cell_rows} OR count(*) OVER (PARTITION BY _cell) = 1 AS _final"
@@ -148,10 +150,14 @@ def _split(targets: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _meet(
-    rows: DataFrame, residents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    rows: DataFrame,
+    residents: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    chunk_rows: int,
 ) -> DataFrame:
     """What ``work`` makes of each chunk of a ``_cell``'s rows, given all the residents of that cell."""
-    layout = rows.groupBy("_cell").agg(*named(_chunks=f"ceil(count(*) / {CHUNK_ROWS})"))
+    layout = rows.groupBy("_cell").agg(*named(_chunks=f"ceil(count(*) / {chunk_rows})"))
 
     def chunked(side: DataFrame, chunk: str) -> GroupedData:
         # New names keep the two sides apart where they stem from the same table.
