@@ -104,7 +104,7 @@ class History:
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """What the last ``keep`` versions do not need, broken drafts included. They can go while no job is running."""
-        used = {draft for number in self.numbers()[-keep:] for draft in self.version(number).parts.values()}
+        used = {draft for number in self.numbers()[-max(keep, 1) :] for draft in self.version(number).parts.values()}
         drafts = (name for name in files.list_names(self.spark, self.root) if name.startswith(_DRAFT))
         return [f"{self.root}/{name}" for name in drafts if name not in used]
 
