@@ -32,8 +32,10 @@ counted AS (
     SELECT * EXCLUDE (other_signs, price_change), other_signs + young_influx::INT AS signs, price_change FROM areas
 ),
 verdict AS (
-    SELECT covar_pop(label, price_change) / nullif(stddev_pop(label) * stddev_pop(price_change), 0) AS label_correlation,
-           covar_pop(signs, price_change) / nullif(stddev_pop(signs) * stddev_pop(price_change), 0) AS signs_correlation
+    SELECT covar_pop(label, price_change) / nullif(stddev_pop(label) * stddev_pop(price_change), 0)
+               AS label_correlation,
+           covar_pop(signs, price_change) / nullif(stddev_pop(signs) * stddev_pop(price_change), 0)
+               AS signs_correlation
     FROM counted WHERE price_change IS NOT NULL
 )
 SELECT *, coalesce(label_correlation > 0.5, false) AS label_valid FROM counted, verdict
