@@ -5,6 +5,7 @@ Texts are cut into overlapping *stretches* and dealt to *blocks* of a few megaby
 occurs once in the corpus therefore has no copy, and most of a corpus is cleared by counting anchors.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,12 +28,14 @@ class Limits:
     """How much one task holds at a time. No result depends on these.
 
     An anchor with more than ``crowd`` occurrences is *crowded*: its windows are sent on one by one, by their
-    whole content, so that a phrase in a third of all documents does not gather them in one task.
+    whole content, so that a phrase in a third of all documents does not gather them in one task. One level of a
+    merge sort cuts a run into at most ``fan_out`` pieces.
     """
 
     block_bytes: int = 4 << 20
     stretch_windows: int = 1 << 16
     crowd: int = 4096
+    fan_out: int = 256
 
 
 class Anchors(NamedTuple):
@@ -160,9 +163,10 @@ def follow_shared_anchors(
         return emit(key[0].as_py(), texts, anchors.take(found >= 0), crowded)
 
     by_block = deal_evenly(stretches, "block", blocks).groupBy(F.col("block"), F.col("task"))
+    tallies = by_block.applyInArrow(tally, "home long, name long, n long")
     shared = (
-        by_block.applyInArrow(tally, "home long, name long, n long")
-        .selectExpr("home", "name", "sum(n) OVER (PARTITION BY name) AS total")
+        split_frequent(tallies, blocks, limits.crowd)
+        .selectExpr("home", "name", "sum(n) OVER (PARTITION BY name, part) AS total")
         .where("total > 1")
         .selectExpr("home", "name", f"total > {limits.crowd} AS crowded")
     )
@@ -170,6 +174,25 @@ def follow_shared_anchors(
     return stored(by_block.cogroup(sent_home).applyInArrow(select, schema))
 
 
+def split_frequent(tallies: DataFrame, blocks: int, crowd: int) -> DataFrame:
+    """Give each ``home`` block's count ``n`` of a ``name`` a ``part``, whose sum tells as much as the name's total.
+
+    The counts are first summed within salted lots of blocks. A lot that exceeds ``crowd`` by itself needs no answer,
+    so its rows keep their subtotal and scatter, and only one tells the other lots. Neither step gathers much more
+    than ``sqrt(blocks * crowd)`` rows of a name. Up to ``crowd`` blocks are a single lot, and need no first step.
+    """
+    salts = math.ceil(math.sqrt(blocks / crowd))
+    if salts == 1:
+        return tallies.withColumn("part", F.lit(-1))
+    lot = f"OVER (PARTITION BY name, home % {salts})"
+    return tallies.selectExpr("*", f"sum(n) {lot} AS subtotal", f"min(home) {lot} AS speaker").selectExpr(
+        "home",
+        "name",
+        f"if(subtotal > {crowd}, subtotal, n) AS n",
+        f"if(subtotal > {crowd} AND home != speaker, home, -1) AS part",
+    )
+
+
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """Each document's spans as one list ``removed``, which is no longer than the document has windows."""
     return stored(spans.groupBy(*KEY).agg(F.expr("collect_set(struct(start, end)) AS removed")))

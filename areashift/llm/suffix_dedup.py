@@ -3,18 +3,17 @@
 1. Each window of ``min_bytes`` picks the suffix that starts at its minimizer. That suffix stands for all
    windows that pick it: it is cut where they end and carries the bytes by which they ``lead`` it.
 2. Suffixes whose first bytes are unique in the corpus cannot match and stay at home.
-3. Each block sorts its other suffixes into front-coded runs. Regular samples of the runs give splitters.
-4. The runs are cut at the splitters and exchanged. A loser tree merges each range's pieces into its part of
-   the suffix array and of the common-prefix array, from which the repeated windows are read off.
+3. Each block sorts its other suffixes into front-coded runs.
+4. ``run_exchange`` takes the runs to their ranges, level by level. A loser tree merges each range's pieces into
+   its part of the suffix array and of the common-prefix array, from which the repeated windows are read off.
 
 Sampling loses nothing, since equal windows pick equal suffixes, and every match is one of the bytes themselves.
 The sort follows Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +25,13 @@ from pyspark.sql.types import StructType
 
 from areashift.llm import arrays, repeats
 from areashift.llm.repeats import SPAN_SCHEMA, SPANS_TYPE, Anchors, Limits, Stretches
-from areashift.llm.sorted_runs import adjacent_prefixes, front_decode, merge_runs
-from areashift.llm.tables import KEY, KEY_SCHEMA, attach, deal_evenly, parts_for
-from areashift.operators.ordering import number_rows
-from areashift.runtime import small_table
+from areashift.llm.run_exchange import SAMPLES, SUFFIXES, exchange_runs, merge_pieces
+from areashift.llm.sorted_runs import adjacent_prefixes
+from areashift.llm.tables import attach, parts_for
 
 SAMPLES_PER_RANGE = 256
-MAX_RANGES = 1 << 20
 
-_SUFFIXES = f"suffixes array<struct<shared int, tail binary, lead binary, {KEY_SCHEMA}, start long>>"
-_SAMPLES = f"samples array<struct<sample binary, {KEY_SCHEMA}, start long>>"
-_RUN_SCHEMA = f"crowded boolean, {_SAMPLES}, {_SUFFIXES}, settled array<struct<{SPAN_SCHEMA}>>"
+_RUN_SCHEMA = f"crowded boolean, {SAMPLES}, {SUFFIXES}, settled array<struct<{SPAN_SCHEMA}>>"
 _BLOCK_BYTES_PER_SUFFIX = 64
 _SCAN_WINDOWS = 1 << 15
 
@@ -88,8 +83,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, limits: Limits = Limit
 
     stretches, blocks = repeats.deal_stretches(docs, partial(_Bytes, window=min_bytes), limits)
     runs = repeats.follow_shared_anchors(stretches, blocks, find_anchors, sort_block, _RUN_SCHEMA, limits)
-    splitters = _splitters(runs, run_suffixes // sample_step)
-    pieces = deal_evenly(_cut_runs(runs, splitters), "range", len(splitters) + 1)
+    pieces = exchange_runs(runs, run_suffixes // sample_step, limits.fan_out)
     merged = pieces.groupBy("range", "task").applyInArrow(lambda rows: _merge_range(rows, min_bytes), SPAN_SCHEMA)
     return merged.unionByName(runs.select(F.inline("settled")))
 
@@ -136,25 +130,53 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _sorted_runs(
-    texts: _Bytes, anchors: Anchors, crowded: np.ndarray, run_suffixes: int, sampled: slice
-) -> Iterator[pa.Table]:
-    """A block's runs, and the repeats that it can settle alone because it holds an earlier copy itself."""
+class _Sorted(NamedTuple):
+    """Suffixes of one block in sorted order, with their bytes and those that lead them."""
 
-    def settled(copies: Anchors) -> pa.Table:
-        return _one_row(settled=arrays.struct_of(**texts.locate(*texts.cover(copies.first, copies.last))))
+    suffixes: Anchors
+    strings: np.ndarray
+    leads: np.ndarray
 
-    def run(suffixes: Anchors, is_crowded: bool) -> pa.Table:
+    @classmethod
+    def of(cls, texts: _Bytes, suffixes: Anchors) -> "_Sorted":
         strings = texts.content(suffixes.places, suffixes.last + texts.window)
-        order = pc.sort_indices(strings).to_numpy()
-        suffixes, strings = suffixes.take(order), strings.to_numpy(zero_copy_only=False)[order]
+        spelt = pa.record_batch({"string": strings, "lead": texts.content(suffixes.first, suffixes.places)})
+        order = pc.sort_indices(spelt, [(name, "ascending") for name in spelt.column_names]).to_numpy()
+        return cls(suffixes, *(column.to_numpy(zero_copy_only=False) for column in spelt.columns)).take(order)
+
+    def take(self, which: np.ndarray) -> "_Sorted":
+        return _Sorted(self.suffixes.take(which), self.strings[which], self.leads[which])
+
+    def intervals(self) -> np.ndarray:
+        """Numbers the intervals in which the common prefix is the whole suffix and the leads agree as well."""
+        lengths = np.fromiter(map(len, self.strings), np.int32, len(self.strings))
+        opens = adjacent_prefixes(self.strings) < lengths
+        opens[1:] |= self.leads[1:] != self.leads[:-1]
+        return np.cumsum(opens) - 1
+
+
+def _sorted_runs(
+    texts: _Bytes, anchors: Anchors, crowded: np.ndarray, run_suffixes: int, sampled: slice
+) -> list[pa.Table]:
+    """A block's runs. Of crowded suffixes that a sorted run shows to be equal, only the earliest travels on."""
+    rows = []
+
+    def without_copies(suffixes: Anchors) -> _Sorted:
+        ordered = _Sorted.of(texts, suffixes)
+        again = repeats.has_earlier(ordered.intervals(), texts.order(ordered.suffixes.places))
+        copies = ordered.suffixes.take(again)
+        rows.append(_one_row(settled=arrays.struct_of(**texts.locate(*texts.cover(copies.first, copies.last)))))
+        return ordered.take(~again)
+
+    def run(ordered: _Sorted, is_crowded: bool) -> pa.Table:
+        suffixes, strings, leads = ordered
         shared = adjacent_prefixes(strings)
         where = texts.locate(suffixes.places, suffixes.places)
         del where["end"]
         coded = arrays.struct_of(
             shared=shared,
             tail=texts.content(suffixes.places + shared, suffixes.last + texts.window),
-            lead=texts.content(suffixes.first, suffixes.places),
+            lead=pa.array(leads, pa.binary()),
             **where,
         )
         # A splitter must not part suffixes that can hold equal windows.
@@ -165,66 +187,25 @@ def _sorted_runs(
         )
         return _one_row(samples=samples, suffixes=coded).append_column("crowded", [[is_crowded]])
 
-    copies = texts.copies(anchors)
-    yield settled(anchors.take(copies))
-    yield run(anchors.take(~copies & ~crowded), False)
-    frequent = anchors.take(~copies & crowded)
-    for part in arrays.slices(frequent.window_counts(), run_suffixes):
-        windows = frequent.take(part).one_per_window()
-        copies = texts.copies(windows)
-        yield settled(windows.take(copies))
-        yield run(windows.take(~copies), True)
+    usual, frequent = anchors.take(~crowded), anchors.take(crowded)
+    for start in range(0, len(usual.names), run_suffixes):
+        rows.append(run(_Sorted.of(texts, usual.take(slice(start, start + run_suffixes))), False))
+    for start in range(0, len(frequent.names), run_suffixes):
+        distinct = without_copies(frequent.take(slice(start, start + run_suffixes))).suffixes
+        for part in arrays.slices(distinct.window_counts(), run_suffixes):
+            rows.append(run(without_copies(distinct.take(part).one_per_window()), True))
+    return rows
 
 
 def _one_row(**lists: pa.Array) -> pa.Table:
     return pa.table({name: arrays.lists_of(values, [len(values)]) for name, values in lists.items()})
 
 
-def _splitters(runs: DataFrame, samples_per_range: int) -> list[tuple]:
-    """Evenly spaced samples in sorted order, at most ``MAX_RANGES``.
-
-    Crowded suffixes sort after the others, and equal ones by place, so the copies of one may fill many ranges.
-    """
-    samples = runs.select("crowded", F.inline("samples"))
-    step = max(samples_per_range, parts_for(samples.count(), MAX_RANGES))
-    chosen = number_rows(samples, samples.columns).where(f"position % {step} = 0").select(*samples.columns)
-    return sorted({tuple(row) if row.crowded else row[:2] for row in chosen.collect()})
-
-
-def _cut_runs(runs: DataFrame, splitters: list[tuple]) -> DataFrame:
-    """One row per run and ``range``. The pieces stay front-coded; only their first suffix is spelt out."""
-    shared_splitters = runs.sparkSession.sparkContext.broadcast(splitters)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = shared_splitters.value
-        for batch in batches:
-            for crowded, run in zip(batch["crowded"].to_pylist(), batch["suffixes"]):
-                fields = dict(zip(run.values.type.names, run.values.flatten()))
-                shared, tails = fields["shared"].to_numpy().copy(), fields["tail"].to_numpy(zero_copy_only=False)
-                strings = front_decode(shared.tolist(), tails)
-                places = (fields[name].to_numpy().tolist() for name in [*KEY, "start"])
-                targets = np.array([bisect_right(borders, suffix) for suffix in zip(repeat(crowded), strings, *places)])
-                first, last = arrays.run_bounds(targets)
-                for index in first:
-                    shared[index], tails[index] = 0, strings[index]
-                suffixes = arrays.struct_of(**fields | {"shared": shared, "tail": pa.array(tails, pa.binary())})
-                pieces = arrays.lists_of(suffixes, last - first + 1)
-                yield pa.record_batch({"range": targets[first], "suffixes": pieces})
-
-    filled = runs.where("size(suffixes) > 0").select("crowded", "suffixes")
-    # A crowded splitter also closes the range before it, where its earlier copies lie.
-    closing = [(number, [(0, found[1], b"", *found[2:])]) for number, found in enumerate(splitters) if found[0]]
-    schema = f"range long, {_SUFFIXES}"
-    return filled.mapInArrow(cut, schema).union(small_table(runs.sparkSession, closing, schema))
-
-
 def _merge_range(pieces: pa.Table, window: int) -> pa.Table:
     """Merge one range, and give for each suffix the span of those of its windows that occur earlier."""
     runs = pieces["suffixes"].combine_chunks()
     shared, tails, *fields = runs.flatten().flatten()
-    bounds = arrays.offsets_of(runs.value_lengths().to_numpy()).tolist()
-    merged = merge_runs(shared.to_numpy().tolist(), tails.to_numpy(zero_copy_only=False).tolist(), bounds)
-    order, prefixes = map(np.array, merged)
+    order, prefixes = merge_pieces(runs)
     lengths = (shared.to_numpy() + arrays.byte_lengths(tails))[order]
     leads, ids, ties, starts = (field.to_numpy(zero_copy_only=False)[order] for field in fields)
     least, most = _repeated_leads(prefixes, lengths, leads, repeats.corpus_order(ids, ties, starts), window)

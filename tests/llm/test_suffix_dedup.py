@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from areashift.llm import queries, sorted_runs, suffix_dedup
+from areashift.llm import queries, run_exchange, sorted_runs, suffix_dedup
 from areashift.llm.repeats import Limits
 from areashift.llm.suffix_dedup import find_repeated_bytes, remaining_text, remove_repeated_bytes
 from tests.expected import assert_same_rows
@@ -61,6 +61,39 @@ def test_tiny_blocks_ranges_and_crowds_change_nothing(table, min_bytes, crowd):
     assert_same_rows(found.select("doc_id", "removed", "kept"), expected)
 
 
+@pytest.mark.parametrize(
+    ("ranges", "widths"), [(1, [1]), (256, [1]), (257, [17, 1]), (65_536, [256, 1]), (8_000_000, [40_000, 200, 1])]
+)
+def test_levels_are_as_few_as_the_fan_out_allows(ranges, widths):
+    assert run_exchange.zone_widths(ranges, 256) == widths
+
+
+@pytest.mark.parametrize(("min_bytes", "crowd"), [(14, 10_000), (6, 30)])
+def test_a_merge_in_several_levels_changes_nothing_and_keeps_pieces_long(table, monkeypatch, min_bytes, crowd):
+    levels, merge_and_cut = [], run_exchange._merge_and_cut
+
+    def measured(*arguments):
+        pieces = merge_and_cut(*arguments)
+        levels.append(pieces.selectExpr("sum(size(suffixes))", "avg(size(suffixes))").first())
+        return pieces
+
+    monkeypatch.setattr(run_exchange, "_merge_and_cut", measured)
+    docs = babble(min_bytes, 60, ["a", "b", "\x00", "é"], 150)
+    limits = Limits(block_bytes=2000, stretch_windows=40, crowd=crowd, fan_out=5)
+    found = remove_repeated_bytes(table(docs, "doc_id long, text string"), min_bytes, limits)
+    expected = [(doc_id, spans, bytes(kept)) for doc_id, _, spans, kept in without_repeats(docs, bytes_of, min_bytes)]
+    assert_same_rows(found.select("doc_id", "removed", "kept"), expected)
+    suffixes, per_piece = zip(*levels)
+    assert len(levels) >= 2 and len(set(suffixes)) == 1 and min(per_piece) > 4
+
+
+def test_without_a_crowd_every_repeat_comes_out_of_the_merge(table, monkeypatch):
+    docs = table([(1, prose(1, 200)), (2, prose(1, 200))], "doc_id long, text string")
+    assert not suffix_dedup.repeated_spans(docs).isEmpty()
+    monkeypatch.setattr(suffix_dedup, "exchange_runs", lambda *given: run_exchange.exchange_runs(*given).limit(0))
+    assert suffix_dedup.repeated_spans(docs).isEmpty()
+
+
 def test_one_byte_decides_and_cut_characters_go_whole(table):
     passage = prose(1, 40).encode("ascii", "ignore").decode()[:99]
     docs = [(1, f"<{passage}é"), (2, f"[{passage}]"), (3, f"({passage}è!"), (4, passage[:50]), (5, passage[50:] + "é")]
@@ -79,14 +112,14 @@ def test_other_columns_pass_through(clashing, assert_passed_through):
 
 
 def test_copies_in_every_block_are_spread_over_many_ranges(table, monkeypatch):
-    sizes, cut_runs = [], suffix_dedup._cut_runs
+    sizes = []
 
-    def measured(runs, splitters):
-        pieces = cut_runs(runs, splitters)
+    def measured(*arguments):
+        pieces = run_exchange.exchange_runs(*arguments)
         sizes.extend(size for _, size in pieces.groupBy("range").agg(F.expr("sum(size(suffixes))")).collect())
         return pieces
 
-    monkeypatch.setattr(suffix_dedup, "_cut_runs", measured)
+    monkeypatch.setattr(suffix_dedup, "exchange_runs", measured)
     docs = [(doc_id, f"{doc_id:04}{prose(doc_id, 20)} the same words") for doc_id in range(600)]
     found = remove_repeated_bytes(table(docs, "doc_id long, text string"), 15, Limits(block_bytes=640, crowd=20))
     expected = [(doc_id, spans) for doc_id, _, spans, _ in without_repeats(docs, bytes_of, 15)]
