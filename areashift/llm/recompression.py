@@ -4,12 +4,12 @@ A round replaces each run of one symbol by a new symbol, and then each pair of a
 A symbol's name is a hash of its parts and its side is a bit of its name, so all tasks name alike without a
 dictionary, and equal passages get the same symbols but for their edges.
 
-After each round every window takes its longest interior symbol, Spark counts those symbols over the corpus,
-and only windows with a shared one enter the next round. Between rounds a stretch is stored as its words,
-which are smaller than their names. In the end the windows meet by symbol and are compared word by word.
+After each round every window takes its longest interior symbol. From the second on, when few are shared by
+chance, Spark counts those symbols over the corpus, and only windows with a shared one enter the next round, which
+goes on from their symbols. The symbols of the whole corpus would be larger than its words, so the first count
+names them again instead of storing them. In the end the windows meet by symbol and are compared word by word.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -28,27 +28,66 @@ from areashift.llm.tables import KEY, attach, deal_evenly, parts_for, text_bytes
 from areashift.operators.joins import broadcast_if_small, lookup
 from areashift.runtime import materialize
 
+# How a stretch's symbols and anchors are stored between rounds. Places count from the stretch's first word.
+_SYMBOL_RECORD = np.dtype([("name", "<u8"), ("signature", "<u8"), ("places", "<i4", 4)])
+_ANCHOR_RECORD = np.dtype([("name", "<u8"), ("windows", "<i4")])
+_BEYOND_ALL_WORDS = 1 << 30
+_FIRST_COUNTED_ROUND = 2
+
 
 class Symbols(NamedTuple):
-    """Symbols with the words that they stand for, and the wider range of words that decides they exist.
+    """A sequence of symbols with the words that they stand for, and the wider range that decides they exist.
 
-    Any text with the same words from ``context_starts`` to ``context_ends`` has the same symbol there.
+    Any text with the same words from ``context_starts`` to ``context_ends`` has the same symbol there. A signature
+    names a symbol together with the neighbours that were looked at for it, so it is seldom shared by chance.
     """
 
     names: np.ndarray
+    signatures: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     context_starts: np.ndarray
     context_ends: np.ndarray
 
-    def take(self, which: np.ndarray) -> "Symbols":
+    @classmethod
+    def of_words(cls, names: np.ndarray) -> "Symbols":
+        places = np.arange(len(names), dtype=np.int32)
+        return cls(names, names, places, places + 1, places, places + 1)
+
+    def take(self, which: np.ndarray | slice) -> "Symbols":
         return Symbols(*(values[which] for values in self))
 
-    def group(self, first: np.ndarray, last: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray) -> "Symbols":
-        """One symbol per group, named like its first, given the outermost symbols that were looked at for it."""
-        context_starts = np.r_[-1, self.context_starts][seen_from + 1]
-        context_ends = np.r_[self.context_ends, self.ends[-1:] + 1][seen_to]
-        return Symbols(self.names[first], self.starts[first], self.ends[last], context_starts, context_ends)
+    def recompress(self, number: int) -> "Symbols":
+        """The sequence after the round of that number, counted from 1."""
+        return self.name_runs().name_pairs(side_bit=(number - 1) % 64)
+
+    def name_runs(self) -> "Symbols":
+        first, last = arrays.run_bounds(self.names)
+        return self._group(first, last, (last - first).astype(np.uint64), first - 1, last + 1)
+
+    def name_pairs(self, side_bit: int) -> "Symbols":
+        is_left = (self.names >> side_bit & 1).astype(bool)
+        edges = np.flatnonzero(~(np.r_[False, is_left] & np.r_[~is_left, False]))
+        first, last = edges[:-1], edges[1:] - 1
+        # A left symbol looked at the one after it for a partner, and a right symbol at the one before.
+        return self._group(first, last, self.names[last], first - ~is_left[first], last + is_left[last])
+
+    def interior(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each range of words, the range of the symbols whose context it holds. Contexts only move forward."""
+        first = np.searchsorted(self.context_starts, starts)
+        return first, np.maximum(np.searchsorted(self.context_ends, ends, "right"), first)
+
+    def _group(
+        self, first: np.ndarray, last: np.ndarray, rests: np.ndarray, seen_from: np.ndarray, seen_to: np.ndarray
+    ) -> "Symbols":
+        """One symbol per group, named by its first and its rest, given the outermost symbols that were looked at."""
+        names, new = self.names[first], np.flatnonzero(last > first)
+        names[new] = arrays.hash_pairs(names[new], rests[new])
+        seen = np.pad(self.signatures, 1)
+        signatures = arrays.hash_pairs(arrays.hash_pairs(seen[seen_from + 1], names), seen[seen_to + 1])
+        context_starts = np.pad(self.context_starts, (1, 0), constant_values=-1)[seen_from + 1]
+        context_ends = np.pad(self.context_ends, (0, 1), constant_values=_BEYOND_ALL_WORDS)[seen_to]
+        return Symbols(names, signatures, self.starts[first], self.ends[last], context_starts, context_ends)
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20, rounds: int = 3, limits: Limits = Limits()) -> DataFrame:
@@ -72,16 +111,19 @@ def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 3, limits: L
         raise ValueError("a repeat has at least two words, and finding it takes at least one round")
 
     def run_round(stretches: DataFrame, number: int) -> DataFrame:
-        def find_anchors(rows: pa.Table) -> tuple[_Words, Anchors]:
-            texts = _Words(rows, window)
-            return texts, texts.longest_interior_symbols(number)
-
-        emit, column = (_candidates, "symbol") if number == rounds else (_survivors, "block")
-        schema = f"{SPAN_SCHEMA}, text binary, {column} long"
+        def find_anchors(rows: pa.Table) -> tuple[_Level, Anchors]:
+            level = _Level(rows, window, number)
+            return level, level.anchors
+
+        if number == rounds:
+            emit, columns = _candidates, "symbol long"
+        else:
+            emit, columns = partial(_survivors, rounds=rounds), "block long, symbols binary, anchors binary"
+        schema = f"{SPAN_SCHEMA}, text binary, {columns}"
         return repeats.follow_shared_anchors(stretches, blocks, find_anchors, emit, schema, limits)
 
     remaining, blocks = repeats.deal_stretches(docs, partial(_Words, window=window), limits)
-    for number in range(1, rounds + 1):
+    for number in range(min(_FIRST_COUNTED_ROUND, rounds), rounds + 1):
         remaining = run_round(remaining, number)
 
     groups = parts_for(text_bytes(remaining), limits.block_bytes)
@@ -95,37 +137,6 @@ def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 3, limits: L
     return verified.unionByName(remaining.where("text IS NULL").select(*verified.columns))
 
 
-def recompress(word_names: np.ndarray, rounds: int) -> Iterator[Symbols]:
-    """The words, and then the new symbols of each step."""
-    places = np.arange(len(word_names), dtype=np.int32)
-    sequence = Symbols(word_names, places, places + 1, places, places + 1)
-    yield sequence
-    for number in range(rounds):
-        sequence, runs = _name_runs(sequence)
-        yield runs
-        sequence, pairs = _name_pairs(sequence, side_bit=number % 64)
-        yield pairs
-
-
-def _name_runs(sequence: Symbols) -> tuple[Symbols, Symbols]:
-    first, last = arrays.run_bounds(sequence.names)
-    shorter = sequence.group(first, last, first - 1, last + 1)
-    new = np.flatnonzero(last > first)
-    shorter.names[new] = arrays.hash_pairs(shorter.names[new], (last[new] - first[new]).astype(np.uint64))
-    return shorter, shorter.take(new)
-
-
-def _name_pairs(sequence: Symbols, side_bit: int) -> tuple[Symbols, Symbols]:
-    is_left = (sequence.names >> side_bit & 1).astype(bool)
-    edges = np.flatnonzero(~(np.r_[False, is_left] & np.r_[~is_left, False]))
-    first, last = edges[:-1], edges[1:] - 1
-    # A left symbol looked at the one after it for a partner, and a right symbol at the one before.
-    shorter = sequence.group(first, last, first - ~is_left[first], last + is_left[last])
-    new = np.flatnonzero(last > first)
-    shorter.names[new] = arrays.hash_pairs(shorter.names[new], sequence.names[last[new]])
-    return shorter, shorter.take(new)
-
-
 class _Words(Stretches):
     def __init__(self, rows: pa.Table, window: int) -> None:
         self.words = Words(rows["text"].combine_chunks())
@@ -137,31 +148,91 @@ class _Words(Stretches):
     def table(self, starts: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.Table:
         return pa.table(self.locate(starts, ends) | {"text": self.content(starts, ends)} | more)
 
-    def longest_interior_symbols(self, rounds: int) -> Anchors:
-        """For each window, the symbol of most bytes whose context it holds; ties go by name, then by place."""
-        size = len(self.words)
-        symbols = Symbols(*map(np.concatenate, zip(*recompress(self.words.hashes(), rounds))))
+    def with_longest_symbols(self, anchors: Anchors, symbols: Symbols) -> Anchors:
+        """The same windows, each anchored at its longest interior symbol, or as before if it holds none."""
+        windows = arrays.ranges(anchors.first, anchors.window_counts())
+        merits = self._best_merits(symbols)[windows]
+        before = len(symbols.names) + np.repeat(np.arange(len(anchors.names)), anchors.window_counts())
+        picks = np.where(merits > 0, merits.astype(np.uint32), before)
+        first, last = arrays.run_bounds(picks << 32 | windows - np.arange(len(windows)))
+        names = np.concatenate([symbols.signatures, anchors.names])[picks[first]]
+        return Anchors(names, windows[first], windows[first], windows[last])
+
+    def _best_merits(self, symbols: Symbols) -> np.ndarray:
+        """Per window, the bytes, name and index of the greatest symbol whose context it holds; 0 for none."""
         offsets = arrays.offsets_of(arrays.byte_lengths(self.words.values) + 1)
         lengths = np.minimum(offsets[symbols.ends] - offsets[symbols.starts], 255).astype(np.uint64)
         merits = lengths << 56 | symbols.names >> 40 << 32 | np.arange(len(lengths), dtype=np.uint64)
-        inside = (symbols.context_starts >= 0) & (symbols.context_ends <= size)
-        widths = np.where(inside, symbols.context_ends - symbols.context_starts, 0)
+        widths = np.where(symbols.context_starts >= 0, symbols.context_ends - symbols.context_starts, 0)
 
         # The best symbol within some words lies within all but the last, all but the first, or needs them all.
-        best = np.zeros(size + 1, np.uint64)
+        best = np.zeros(len(self.words) + 1, np.uint64)
         for width in range(1, self.window + 1):
             best = np.maximum(best[:-1], best[1:])
             fitting = np.flatnonzero(widths == width)
             np.maximum.at(best, symbols.context_starts[fitting], merits[fitting])
-        first, last = arrays.run_bounds(best)
-        chosen = best[first].astype(np.uint32)
-        return self.clip(Anchors(symbols.names[chosen], symbols.starts[chosen], first, last))
-
-
-def _survivors(block: int, texts: _Words, shared: Anchors, crowded: np.ndarray) -> pa.Table:
-    """The stretches that hold the windows with a shared symbol."""
-    starts, ends = texts.cover(shared.first, shared.last)
-    return texts.table(starts, ends, block=np.full(len(starts), block))
+        return best
+
+
+class _Level(_Words):
+    """Stretches with their ``symbols`` and their windows' ``anchors`` in the round of that ``number``."""
+
+    def __init__(self, rows: pa.Table, window: int, number: int) -> None:
+        super().__init__(rows, window)
+        self.number = number
+        self.symbols, self.anchors = self._from_records(rows) if "symbols" in rows.column_names else self._from_words()
+
+    def _from_words(self) -> tuple[Symbols, Anchors]:
+        names, starts = self.words.hashes(), self.words.window_starts(self.window)
+        symbols, anchors = Symbols.of_words(names), Anchors(names[starts], starts, starts, starts)
+        for number in range(1, self.number + 1):
+            symbols = symbols.recompress(number)
+            anchors = self.with_longest_symbols(anchors, symbols)
+        return symbols, anchors
+
+    def _from_records(self, rows: pa.Table) -> tuple[Symbols, Anchors]:
+        symbols, counts = _unpack(rows["symbols"], _SYMBOL_RECORD)
+        places = symbols["places"].T + np.repeat(self.bounds[:-1], counts)
+        anchors, _ = _unpack(rows["anchors"], _ANCHOR_RECORD)
+        windows, edges = self.words.window_starts(self.window), arrays.offsets_of(anchors["windows"])
+        first, last = windows[edges[:-1]], windows[edges[1:] - 1]
+        return Symbols(symbols["name"], symbols["signature"], *places), Anchors(anchors["name"], first, first, last)
+
+
+def _pack(record: np.dtype, counts: np.ndarray, **fields: np.ndarray) -> pa.BinaryArray:
+    """Records as one binary value per stretch, which has ``counts`` of them."""
+    records, edges = np.empty(counts.sum(), record), arrays.offsets_of(counts) * record.itemsize
+    for name, values in fields.items():
+        records[name] = values
+    return pa.array(arrays.cut_bytes(records.tobytes(), edges[:-1], edges[1:]), pa.binary())
+
+
+def _unpack(values: pa.ChunkedArray, record: np.dtype) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    data, edges = arrays.flat_bytes(values.combine_chunks())
+    records = np.frombuffer(data, record)
+    return {name: records[name].copy() for name in record.names}, np.diff(edges) // record.itemsize
+
+
+def _survivors(block: int, level: _Level, shared: Anchors, crowded: np.ndarray, rounds: int) -> pa.Table:
+    """The stretches that hold the windows with a shared symbol, named for the next round."""
+    starts, ends = level.cover(shared.first, shared.last)
+    first, stop = arrays.merge_spans(*level.symbols.interior(starts, ends))
+    symbols = level.symbols.take(arrays.ranges(first, stop - first)).recompress(level.number + 1)
+    anchors = level.with_longest_symbols(shared, symbols)
+    per_stretch = np.diff(np.searchsorted(anchors.first, starts), append=len(anchors.first))
+
+    # The last round only counts its anchors, and no further level is built on its symbols.
+    first, stop = symbols.interior(starts, ends)
+    counts = stop - first if level.number + 1 < rounds else np.zeros_like(first)
+    names, signatures, *places = symbols.take(arrays.ranges(first, counts))
+    places = (np.array(places) - np.repeat(starts, counts)).T
+    return level.table(
+        starts,
+        ends,
+        block=np.full(len(starts), block),
+        symbols=_pack(_SYMBOL_RECORD, counts, name=names, signature=signatures, places=places),
+        anchors=_pack(_ANCHOR_RECORD, per_stretch, name=anchors.names, windows=anchors.window_counts()),
+    )
 
 
 def _candidates(block: int, texts: _Words, shared: Anchors, crowded: np.ndarray) -> pa.Table:

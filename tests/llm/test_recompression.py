@@ -1,13 +1,14 @@
 """Recompression names equal passages alike, and removes what brute force removes."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from areashift.llm import queries, recompression
+from areashift.llm import queries, recompression, repeats
 from areashift.llm.arrays import scramble
-from areashift.llm.recompression import recompress, remove_repeated_words
+from areashift.llm.recompression import Symbols, remove_repeated_words
 from areashift.llm.repeats import Limits
 from tests.expected import assert_same_rows
 from tests.llm.brute_force import sha256, without_repeats, words_of
@@ -17,11 +18,14 @@ WORDS = st.lists(st.integers(1, 4), max_size=40)
 
 
 def interior_symbols(before, passage, after):
-    names = scramble(np.array([*before, *passage, *after], np.uint64))
+    steps = [Symbols.of_words(scramble(np.array([*before, *passage, *after], np.uint64)))]
+    for side_bit in range(4):
+        steps.append(steps[-1].name_runs())
+        steps.append(steps[-1].name_pairs(side_bit))
     return {
-        (step, int(name), start - len(before), end - len(before))
-        for step, symbols in enumerate(recompress(names, rounds=4))
-        for name, start, end, context_start, context_end in zip(*symbols)
+        (step, (int(name), int(signature)), start - len(before), end - len(before))
+        for step, symbols in enumerate(steps)
+        for name, signature, start, end, context_start, context_end in zip(*symbols)
         if len(before) <= context_start and context_end <= len(before) + len(passage)
     }
 
@@ -37,6 +41,48 @@ def test_runs_and_pairs_build_long_symbols():
     assert (1, 6) in spans and max(end - start for start, end in spans if start > 6) >= 6
 
 
+def anchors_after_rounds(texts, window, rounds, survives):
+    """The anchor of each window that is left, by document and start, if ``survives`` picks the shared anchors."""
+    zeros = np.zeros(len(texts), np.int64)
+    rows = pa.table({"_id": np.arange(len(texts)), "_tie": zeros, "start": zeros, "text": texts})
+    level = recompression._Level(rows, window, 1)
+    for number in range(2, rounds + 1):
+        shared = level.anchors.take(survives(len(level.anchors.names)))
+        level = recompression._Level(recompression._survivors(0, level, shared, None, rounds), window, number)
+    windows = level.anchors.one_per_window()
+    places = level.locate(windows.first, windows.first)
+    return dict(zip(zip(places["_id"].tolist(), places["start"].tolist()), windows.names.tolist()))
+
+
+@pytest.mark.parametrize("window", [3, 9, 20, 40])
+def test_carried_symbols_do_not_depend_on_which_other_windows_were_retired(window):
+    texts = [prose(1, 900), *(text for _, text in babble(window, 20, ["a ", "bb ", "c "], 200))]
+    draw = np.random.default_rng(window)
+    whole = anchors_after_rounds(texts, window, 4, lambda size: np.ones(size, bool))
+    thinned = anchors_after_rounds(texts, window, 4, lambda size: draw.random(size) < 0.7)
+    assert len(whole) == sum(max(len(text.split()) - window + 1, 0) for text in texts)
+    assert 100 < len(thinned) < len(whole) and thinned.items() <= whole.items()
+
+
+def test_each_round_names_one_level_from_the_one_before(monkeypatch):
+    named, recompress = [], Symbols.recompress
+    monkeypatch.setattr(Symbols, "recompress", lambda own, n: named.append((n, len(own.names))) or recompress(own, n))
+    anchors_after_rounds([prose(1, 900)], 20, 4, lambda size: np.ones(size, bool))
+    numbers, sizes = zip(*named)
+    assert numbers == (1, 2, 3, 4) and sizes[0] == 900 and (np.diff(sizes) < 0).all()
+
+
+def test_an_anchor_in_every_block_is_counted_in_many_parts(table):
+    blocks, crowd = 900, 4
+    homes = {1: range(blocks), 2: [5], 3: [5, 6], 4: range(crowd), 5: range(crowd + 1), 6: [*range(0, 90, 15), 1]}
+    tallies = table([(home, name, 1) for name in homes for home in homes[name]], "home long, name long, n long")
+    parted = repeats.split_frequent(tallies, blocks, crowd)
+    found = parted.selectExpr("home", "name", "sum(n) OVER (PARTITION BY name, part) AS total")
+    expected = [(home, name, len(own) > 1, len(own) > crowd) for name, own in homes.items() for home in own]
+    assert_same_rows(found.selectExpr("home", "name", "total > 1", f"total > {crowd}"), expected)
+    assert max(row["count"] for row in parted.groupBy("name", "part").count().collect()) == 15
+
+
 def test_query_equals_brute_force(spark, corpus):
     expected = [
         (doc_id, size, size - len(kept), sha256(" ".join(kept).encode()))
