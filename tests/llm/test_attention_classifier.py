@@ -1,7 +1,9 @@
 """The network's gradients, its accuracy on held-out documents, and where it looks."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from areashift.llm import attention_classifier as network
 from areashift.llm import queries
 from areashift.llm.attention_classifier import AttentionModel, Training, fit_attention_model
 from tests.expected import assert_same_rows
+from tests.llm.brute_force import words_of
 from tests.llm.made_up import odd_documents, prose
 
 QUICK = Training(passage_words=20, steps=300)
@@ -33,6 +36,48 @@ def model(spoilt):
     return fit_attention_model(spoilt, spoilt.where("doc_id < 200"), training=QUICK)
 
 
+def passages_of(text, passage_words):
+    """The features of each passage, from their definitions."""
+    words = words_of(text)
+    triples = Counter(words[start : start + 3] for start in range(len(words) - 2))
+    again = [start for start in range(len(words) - 2) if triples[words[start : start + 3]] > 1]
+    repeated = {start + step for start in again for step in range(3)}
+    passages = [[] for _ in range(max(math.ceil(len(words) / passage_words), 1))]
+    for place in range(len(words)):
+        passages[place * len(passages) // len(words)].append(place)
+    for places in passages:
+        held = Counter("".join(f"{words[place]} " for place in places).encode())
+        length, size = max(len(places), 1), max(held.total(), 1)
+        yield [
+            *(math.sqrt(held[byte] / size) for byte in range(256)),
+            math.log(length),
+            math.log(size / length),
+            len({words[place] for place in places}) / length,
+            sum(place > 0 and words[place] == words[place - 1] for place in places) / length,
+            len(repeated.intersection(places)) / length,
+        ]
+
+
+def score_of(text, model):
+    """The score and the attention, one passage at a time."""
+
+    def layer(name, inputs):
+        return inputs @ model.layers[name] + model.layers[f"{name}_bias"]
+
+    scaled = [(features - model.centre) / model.deviation for features in passages_of(text, model.passage_words)]
+    encoded = [np.tanh(layer("encoder", features)) for features in scaled]
+    gated = [np.tanh(layer("content", code)) / (1 + np.exp(-layer("gate", code))) for code in encoded]
+    weights = np.exp([values @ model.layers["focus"] for values in gated])
+    (logit,) = layer("output", np.average(encoded, axis=0, weights=weights))
+    return 1 / (1 + math.exp(-logit)), weights / weights.sum()
+
+
+def test_scores_and_attention_equal_brute_force(clashing, spoilt, model):
+    for row in model.score(clashing.select("text").union(spoilt.where("doc_id >= 290").select("text"))).collect():
+        score, attention = score_of(row.text, model)
+        assert row.score == pytest.approx(score) and row.attention == pytest.approx(attention)
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     layers = {name: draw.normal(0, 0.3, layer.shape) for name, layer in network.initial_layers(draw, 4, 3).items()}

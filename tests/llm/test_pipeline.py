@@ -48,6 +48,31 @@ def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus.folder).collect() == []
 
 
+def passing_the_rules(docs):
+    measured = ((doc, brute_force.measures(doc[1])) for doc in docs)
+    return [doc for doc, (words, *_, repeated) in measured if words >= max(50, 2 * repeated)]
+
+
+def first_of_near_copies(docs):
+    prints = {doc: brute_force.fingerprint(doc[1]) for doc in sorted(docs, key=lambda doc: (doc[0] is None, doc[0]))}
+    return [next(doc for doc in prints if prints[doc] in group) for group in brute_force.linked_groups(prints.values())]
+
+
+def without_repeated_passages(docs):
+    for (_, text), (doc_id, _, spans, kept) in zip(docs, brute_force.without_repeats(docs, brute_force.bytes_of, 100)):
+        if not spans:
+            yield doc_id, text
+        elif words_of(left := bytes(kept).decode(errors="ignore")):
+            yield doc_id, left
+
+
+KEPT_TEXTS = {
+    "quality_rules": passing_the_rules,
+    "simhash_near_dedup": first_of_near_copies,
+    "suffix_array_dedup": without_repeated_passages,
+}
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_columns(spark, clashing, odd_corpus, assert_passed_through, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, clashing, odd_corpus.folder)
@@ -56,3 +81,10 @@ def test_each_stage_takes_odd_rows_and_columns(spark, clashing, odd_corpus, asse
     else:
         assert result.dtypes == clashing.dtypes
         assert_passed_through(result)
+    if name == "mix_sources":
+        sizes = Counter(source for _, text, _, source, _ in odd_corpus.rows for _ in words_of(text))
+        taken = Counter(row.source for row in result.select("source", "text").collect() for _ in words_of(row.text))
+        assert taken == pytest.approx(brute_force.mix_targets(sizes), abs=0.5)
+    elif name in KEPT_TEXTS:
+        expected = KEPT_TEXTS[name]([row[:2] for row in odd_corpus.rows])
+        assert_same_rows(result.select("doc_id", "text"), list(expected))
