@@ -4,12 +4,15 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from areashift.errors import InputError
+from areashift.errors import CheckFailed, InputError
+
+_SET_ASIDE = re.compile(r"\..+\.[0-9a-f]{32}\.(unfinished|replaced)")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -75,6 +78,32 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write a file or folder to, which is renamed to ``path`` once the block ends without an error.
+
+    What lay there before is renamed to a hidden name that ends in '.replaced', and is never removed. So ``path`` holds
+    a whole result, but for the moment between the two renames. Object stores rename folders file by file; a reader
+    that cannot bear that should read a versioned table.
+    """
+    system, location = _locate(spark, path)
+    hidden = f"{location.getParent().toString().rstrip('/')}/.{location.getName()}.{uuid.uuid4().hex}"
+    yield f"{hidden}.unfinished"
+    new, old = (_locate(spark, f"{hidden}.{state}")[1] for state in ("unfinished", "replaced"))
+    taken = system.exists(location)
+    if taken and not system.rename(location, old):
+        raise CheckFailed(f"{path} cannot be set aside; the new result is in {hidden}.unfinished")
+    if not system.rename(new, location):
+        if taken:
+            system.rename(old, location)
+        raise CheckFailed(f"{path} cannot be replaced; the new result is in {hidden}.unfinished")
+
+
+def set_aside(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier and the unfinished results that ``replacing`` has left in a folder."""
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if _SET_ASIDE.fullmatch(name)]
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small document, replacing the old one."""
     system, location = _locate(spark, path)

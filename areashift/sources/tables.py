@@ -78,24 +78,28 @@ def read_table(spark: SparkSession, candidates: Sequence[str], csv_schema: Struc
 
 
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
-    """Write UTF-8 CSV with a header and standard quoting, keeping padding and replacing the old table."""
-    df.write.csv(
-        path,
-        mode="overwrite",
-        sep=separator,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write UTF-8 CSV with a header and standard quoting, keeping padding. It replaces the old table once complete."""
+    with files.replacing(df.sparkSession, path) as draft:
+        df.write.csv(
+            draft,
+            sep=separator,
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, as CSV or Parquet by its suffix, and return what is stored there."""
+    """Replace the table at ``path``, as CSV or Parquet by its suffix, and return what is stored there.
+
+    ``df`` may read the old table, and a write that fails leaves that in place.
+    """
     if is_csv(path):
         write_csv(df, path)
         return read_table(df.sparkSession, [path], df.schema)
-    df.write.parquet(path, mode="overwrite")
+    with files.replacing(df.sparkSession, path) as draft:
+        df.write.parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

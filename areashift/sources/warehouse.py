@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +71,14 @@ class Warehouse:
         return {int(part.partition("=")[2]): folder for part, folder in folders.items()}
 
     def unused_folders(self, keep: int = 2) -> list[str]:
-        """What the last ``keep`` versions of all tables and models do not need. Nothing is ever removed for you."""
+        """What the last ``keep`` versions of all tables and models do not need, and replaced exports and reports.
+
+        Nothing is ever removed for you.
+        """
         histories = map(self.history, files.list_names(self.spark, self.root))
-        return [folder for history in histories if history.numbers() for folder in history.unused_folders(keep)]
+        unused = [folder for history in histories if history.numbers() for folder in history.unused_folders(keep)]
+        aside = (files.set_aside(self.spark, self.path(name)) for name in ("exports", "reports"))
+        return [*unused, *chain.from_iterable(aside)]
 
     def export(self, name: str, df: DataFrame) -> None:
         write_csv(df, self.path(f"exports/{name}.csv"))
@@ -80,7 +86,8 @@ class Warehouse:
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's figures and keep them."""
         log.info("%s: %s", name, figures)
-        files.write_json(self.spark, self.path(f"reports/{name}.json"), figures)
+        with files.replacing(self.spark, self.path(f"reports/{name}.json")) as draft:
+            files.write_json(self.spark, draft, figures)
 
     def read_report(self, name: str) -> dict[str, Any]:
         return files.read_json(self.spark, self.path(f"reports/{name}.json"))
