@@ -6,7 +6,7 @@ from areashift.functions.sql import literal, named
 from areashift.functions.text import normalize_name
 from areashift.operators.columns import drop_unfilled, union_all
 from areashift.operators.joins import attach_totals, lookup
-from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches, most_similar
+from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches, closest_names, most_similar
 from areashift.runtime import materialize
 
 SPELLING = ["id_barrio_local", "desc_barrio_local"]
@@ -22,6 +22,30 @@ def match_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SI
     )
 
 
+def contested_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """The census ids and spellings that a second catalogue name would match too, and by what ``margin`` it lost."""
+    spellings = materialize(rows.select(*SPELLING).distinct().withColumn("name", normalize_name("desc_barrio_local")))
+    listed = drop_unfilled(catalogue.withColumn("name", normalize_name("nombre")), ["name", "cod_bar"])
+    entries = materialize(listed.groupBy("name").agg(*named(code="max(cod_bar)")))
+    names = materialize(drop_unfilled(spellings, ["name"]).select("name").distinct())
+    match = "struct(code, matched_name, similarity)"
+    contests = (
+        closest_names(names, entries, 2, threshold=threshold)
+        .groupBy("name")
+        .agg(*named(best=f"min_by({match}, position)", rival=f"max_by({match}, position)", matches="count(*)"))
+        .where("matches = 2")
+    )
+    return lookup(spellings, contests, ["name"], how="inner").selectExpr(
+        *SPELLING,
+        "best.code AS cod_bar",
+        "best.matched_name AS matched_name",
+        "best.similarity AS similarity",
+        "rival.code AS rival_code",
+        "rival.matched_name AS rival_name",
+        "best.similarity - rival.similarity AS margin",
+    )
+
+
 def match_area_names(panel: DataFrame, matched_spellings: DataFrame) -> DataFrame:
     """The distinct census area ids and names of the panel, or of its tallies, that ``match_spellings`` matched."""
     pairs = panel.select(*SPELLING).distinct()

@@ -34,10 +34,12 @@ class Budget:
     """How many signatures a listed name may have per overlap, and a sought one per length of its partner.
 
     It never changes the result. More rows buy longer signatures, on which fewer unrelated names meet.
+    Up to ``direct_names`` are sought at the threshold at once; for more, a stricter search first pays off.
     """
 
     listed: int = 60
     sought: int = 500
+    direct_names: int = 5000
 
 
 @dataclass(frozen=True)

@@ -3,23 +3,27 @@
 Similarity is Ratcliff/Obershelp's ``2M / (len(a) + len(b))``, where the ``M`` matched characters form a common
 subsequence. Names that are in the catalogue need no search. For the others, ``name_index`` finds every pair that can
 pass the threshold, and only those are scored.
+
+Unrelated names meet far less often at a strict threshold, and most misspellings are slight. So a large search starts
+strict, and only the names that still lack a match go on to the next looser threshold.
 """
 
 from collections.abc import Sequence
 from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from areashift.functions.sql import formulas, literal, named
 from areashift.operators.columns import drop_unfilled, union_all
 from areashift.operators.name_index import Budget, NameIndex
-from areashift.operators.ordering import keep_first
+from areashift.operators.ordering import keep_first, top_k
 from areashift.runtime import materialize
 
 SIMILARITY_THRESHOLD = 0.75
+STRICTER_THRESHOLDS = (0.9, 0.82)
 
 
 def similarity(names: pd.Series, candidates: pd.Series) -> pd.Series:
@@ -54,11 +58,47 @@ def best_matches(
     known, unknown = distinct.where("code IS NOT NULL"), distinct.where("wanted AND code IS NULL").select(*keys)
 
     equal = known.where("wanted").drop("wanted").withColumns(formulas(matched_name="name", similarity="1D"))
-    pairs = NameIndex.of(known, threshold, budget).candidates(unknown, known.drop("wanted"), within)
-    return equal.unionByName(most_similar(pairs, keys).where(f"similarity > {literal(threshold)}"))
+    searched = closest_names(unknown, known.drop("wanted"), 1, within, threshold, budget)
+    return equal.unionByName(searched.drop("position"))
+
+
+def closest_names(
+    names: DataFrame,
+    catalogue: DataFrame,
+    k: int,
+    within: Sequence[str] = (),
+    threshold: float = SIMILARITY_THRESHOLD,
+    budget: Budget = Budget(),
+) -> DataFrame:
+    """Like ``best_matches``, but up to ``k`` matches per name, each with its ``position`` from 1.
+
+    Both tables should be stored, and have each name once per group. A name with ``k`` matches above a stricter
+    threshold is done, since whatever a looser search adds would rank below them.
+    """
+    keys, found = [*within, "name"], []
+    names = names.select(*keys)
+
+    def search(sought: DataFrame, least: float) -> DataFrame:
+        pairs = _scored(NameIndex.of(catalogue, least, budget).candidates(sought, catalogue, within))
+        return top_k(pairs, _best_first(), k, by=keys).where(f"similarity > {literal(least)}")
+
+    if names.count() > budget.direct_names:
+        for stricter in (value for value in STRICTER_THRESHOLDS if value > threshold):
+            close = materialize(search(names, stricter))
+            done = close.where(f"position = {k}").select(*keys)
+            found.append(close.join(done, keys, "left_semi"))
+            names = materialize(names.join(done, keys, "left_anti"))
+    return union_all([*found, search(names, threshold)])
 
 
 def most_similar(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the pair of ``name`` and ``matched_name`` with the highest ``similarity``, then ``code``."""
-    scored = pairs.withColumn("similarity", F.pandas_udf(similarity, DoubleType())("name", "matched_name"))
-    return keep_first(scored, by, [F.desc("similarity"), F.desc("code"), F.desc("matched_name")])
+    return keep_first(_scored(pairs), by, _best_first())
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("similarity", F.pandas_udf(similarity, DoubleType())("name", "matched_name"))
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("similarity"), F.desc("code"), F.desc("matched_name")]

@@ -6,11 +6,12 @@ import random
 import numpy as np
 import pytest
 
+from areashift.areas.crosswalk import contested_spellings
 from areashift.areas.enrichment import with_station_access
 from areashift.operators import cell_tree, name_index
 from areashift.operators.cell_tree import CellTree
 from areashift.operators.name_index import Budget, NameIndex
-from areashift.operators.name_matching import best_matches
+from areashift.operators.name_matching import best_matches, closest_names
 from areashift.operators.neighbours import approximate_neighbours, nearest_neighbours
 from areashift.operators.pivots import Tile
 from areashift.operators.spatial import count_within, nearest_facility
@@ -81,6 +82,37 @@ def test_best_matches_equal_brute_force_within_blocks(table, monkeypatch, broadc
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_starting_strict_finds_the_same_closest_names_and_leaves_fewer_to_seek(table, monkeypatch, k):
+    sought, meetings = [], NameIndex.meetings
+
+    def counting(index, names, *others):
+        sought.append(names.count())
+        return meetings(index, names, *others)
+
+    monkeypatch.setattr(NameIndex, "meetings", counting)
+    names = [*random_names(5, 150, "AB"), "VWXYZ", "UNLIKE ANY"]
+    entries = [(name, n % 7) for n, name in enumerate([*random_names(6, 300, "AB"), "VWXYQ"])]
+    expected = []
+    for name in names:
+        scored = sorted(((brute_force.similarity(name, b), code, b) for b, code in entries), reverse=True)[:k]
+        expected += [(name, place, *match) for place, match in enumerate(scored, start=1) if match[0] > 0.75]
+    catalogue = table(entries, "name string, code int")
+    found = closest_names(table(zip(names), "name string"), catalogue, k, budget=Budget(direct_names=0))
+    assert_same_rows(found.select("name", "position", "similarity", "code", "matched_name"), expected)
+    assert len(names) == sought[0] > sought[1] > sought[2] > 0
+
+
+def test_a_spelling_is_contested_by_another_name_but_not_by_a_repeated_entry(table):
+    spelt = [(1, "Abcde"), (2, "ABCDF "), (2, "ABCDF "), (3, "VWXYZ"), (4, None), (None, "QQQQQ")]
+    catalogue = [("Abcdf", 11), ("Abcdg", 12), ("Abcde", None), ("Vwxyz", 21), ("VWXYZ", 22), (None, 31)]
+    found = contested_spellings(
+        table(spelt, "id_barrio_local long, desc_barrio_local string"), table(catalogue, "nombre string, cod_bar long")
+    )
+    expected = [(1, "Abcde", 12, "ABCDG", 0.8, 11, "ABCDF", 0.0), (2, "ABCDF ", 11, "ABCDF", 1.0, 12, "ABCDG", 0.2)]
+    assert_same_rows(found, expected)
+
+
 def test_threshold_is_strict_and_long_names_count_in_full(table):
     long_name = "".join(random.Random(5).choices("KLMNOPQRSTUVWXYZ", k=600))
     names = table(zip(["EL PILAR", "WXYZ", "ABCDE", long_name]), "name string")
