@@ -22,19 +22,17 @@ def match_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SI
     )
 
 
-def contested_spellings(rows: DataFrame, catalogue: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """The census ids and spellings that a second catalogue name would match too, and by what ``margin`` it lost."""
+def match_margins(rows: DataFrame, catalogue: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Each matched census id and spelling, its second-best catalogue name, and by what ``margin`` that rival lost.
+
+    Rival and margin are null unless a second name passes the threshold too. Entries with one name count once.
+    """
     spellings = materialize(rows.select(*SPELLING).distinct().withColumn("name", normalize_name("desc_barrio_local")))
     listed = drop_unfilled(catalogue.withColumn("name", normalize_name("nombre")), ["name", "cod_bar"])
     entries = materialize(listed.groupBy("name").agg(*named(code="max(cod_bar)")))
     names = materialize(drop_unfilled(spellings, ["name"]).select("name").distinct())
-    match = "struct(code, matched_name, similarity)"
-    contests = (
-        closest_names(names, entries, 2, threshold=threshold)
-        .groupBy("name")
-        .agg(*named(best=f"min_by({match}, position)", rival=f"max_by({match}, position)", matches="count(*)"))
-        .where("matches = 2")
-    )
+    best, rival = (f"max(if(position = {place}, struct(code, matched_name, similarity), NULL))" for place in (1, 2))
+    contests = closest_names(names, entries, 2, threshold=threshold).groupBy("name").agg(*named(best=best, rival=rival))
     return lookup(spellings, contests, ["name"], how="inner").selectExpr(
         *SPELLING,
         "best.code AS cod_bar",

@@ -9,4 +9,4 @@ JOIN (SELECT name_norm, max(cod_bar) AS cod_bar FROM clean_catalogue GROUP BY na
   ON name_norm = b AND cod_bar IS NOT NULL
 WHERE s.similarity > 0.75
 WINDOW rivals AS (PARTITION BY id_barrio_local, desc_barrio_local ORDER BY s.similarity DESC, cod_bar DESC, b DESC)
-QUALIFY row_number() OVER rivals = 1 AND rival_name IS NOT NULL
+QUALIFY row_number() OVER rivals = 1

@@ -65,10 +65,10 @@ def unmatched_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str
     return crosswalk.unmatched_spellings(tallies, matches, pairs, study.catalogue)
 
 
-def contested_area_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The census spellings that two catalogue names match, with the margin between them, to check by hand."""
+def name_match_margins(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each matched census spelling with any second name that matches too, to show which links to check by hand."""
     study = Study(spark, data_dir, warehouse_dir)
-    return crosswalk.contested_spellings(study.panel, study.catalogue)
+    return crosswalk.match_margins(study.panel, study.catalogue)
 
 
 def mapping_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from areashift.areas.crosswalk import contested_spellings
+from areashift.areas.crosswalk import match_margins
 from areashift.areas.enrichment import with_station_access
 from areashift.operators import cell_tree, name_index
 from areashift.operators.cell_tree import CellTree
@@ -106,11 +106,11 @@ def test_starting_strict_finds_the_same_closest_names_and_leaves_fewer_to_seek(t
 def test_a_spelling_is_contested_by_another_name_but_not_by_a_repeated_entry(table):
     spelt = [(1, "Abcde"), (2, "ABCDF "), (2, "ABCDF "), (3, "VWXYZ"), (4, None), (None, "QQQQQ")]
     catalogue = [("Abcdf", 11), ("Abcdg", 12), ("Abcde", None), ("Vwxyz", 21), ("VWXYZ", 22), (None, 31)]
-    found = contested_spellings(
+    found = match_margins(
         table(spelt, "id_barrio_local long, desc_barrio_local string"), table(catalogue, "nombre string, cod_bar long")
     )
     expected = [(1, "Abcde", 12, "ABCDG", 0.8, 11, "ABCDF", 0.0), (2, "ABCDF ", 11, "ABCDF", 1.0, 12, "ABCDG", 0.2)]
-    assert_same_rows(found, expected)
+    assert_same_rows(found, [*expected, (3, "VWXYZ", 22, "VWXYZ", 1.0, None, None, None)])
 
 
 def test_threshold_is_strict_and_long_names_count_in_full(table):
