@@ -7,6 +7,9 @@ however many bands it shares. Within a neighbourhood, links are confirmed on the
 A large neighbourhood is cut into blocks, each of which also gets its central text. That connects a crowd of near
 copies at linear cost. Only members that this leaves outside the central component then meet the other blocks, so
 no candidate is passed over, no task holds more than two blocks, and each task emits at most one link per text.
+
+Where many stay outside, as the pages of one template do, that would be quadratic. Those crowds are first gathered
+anew by their rarest shingles, which loses no link; see ``shingle_prefixes``.
 """
 
 import hashlib
@@ -21,7 +24,9 @@ from areashift.functions.sql import formulas, named
 from areashift.llm import arrays
 from areashift.llm.components import component_roots
 from areashift.llm.fast_sketch import ShingleSets, fill_bins
+from areashift.llm.shingle_prefixes import prefix_buckets
 from areashift.llm.tables import KEY, attach, keyed, pick, salted_lookup, stored
+from areashift.operators.columns import union_all
 from areashift.operators.joins import lookup
 from areashift.operators.ordering import keep_first
 
@@ -33,7 +38,10 @@ _BINS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class Search:
-    """What links two texts, and how they are found. The size of a block never changes the result."""
+    """What links two texts, and how they are found. The size of a block never changes the result.
+
+    Outsiders that fill up to ``direct_blocks`` meet the rest of their neighbourhood at once; more are gathered anew.
+    """
 
     shingle_words: int = 5
     min_percent: int = 80
@@ -42,6 +50,7 @@ class Search:
     seed: int = 0
     block_bytes: int = 2 << 20
     block_texts: int = 1024
+    direct_blocks: int = 16
 
     def __post_init__(self) -> None:
         sizes = (self.shingle_words, self.bands, self.band_bins, self.block_bytes, self.block_texts)
@@ -109,28 +118,45 @@ def _describe(texts: pa.Array, search: Search) -> pa.StructArray:
 def _connect(docs: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a lesser one."""
     weight = f"least(greatest(bytes / {search.block_bytes}, 1 / {search.block_texts}), 1) AS weight"
-    members = stored(_neighbourhoods(nodes).join(nodes.selectExpr("node", weight).hint("merge"), "node"))
+
+    def gather(buckets: DataFrame) -> DataFrame:
+        return stored(_neighbourhoods(buckets).join(nodes.selectExpr("node", weight).hint("merge"), "node"))
+
+    members = gather(nodes.select("node", F.explode("buckets").alias("bucket")))
     wanted = nodes.select(*KEY, "node").join(members.hint("merge"), "node", "left_semi")
     once = keep_first(keyed(docs, F.col("text").cast("string")), KEY, KEY)
     texts = stored(once.join(wanted.hint("merge"), KEY).select("node", "text"))
 
+    roots, crowds = _link_within_blocks(members, texts, search)
+    if crowds.isEmpty():
+        return roots
+    loose = F.col("outside") > search.direct_blocks
+    links = [roots, _confirm(_tiles_of_outsiders(crowds.where(~loose)), texts, search)]
+    if direct_tiles := _count_tiles(crowds := crowds.where(loose)):
+        alike = texts.join(crowds.hint("merge"), "node", "left_semi")
+        regrouped = gather(stored(prefix_buckets(alike, search.shingle_words, search.min_percent)))
+        more_roots, finer = _link_within_blocks(regrouped, texts, search)
+        remaining = finer if _count_tiles(finer) < direct_tiles else crowds
+        links += [more_roots, _confirm(_tiles_of_outsiders(remaining), texts, search)]
+    return component_roots(union_all(links))
+
+
+def _link_within_blocks(members: DataFrame, texts: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """The roots that each neighbourhood's blocks give on their own, and the members of those with ``_outsiders``."""
     layout = members.groupBy("centre").agg(*named(blocks="ceil(sum(weight))", anchor="max(standing).node"))
     members = stored(salted_lookup(members.drop("standing"), layout, "centre", salt="node"))
     own_blocks = "if(node = anchor, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
     roots = component_roots(_confirm(members.withColumns(formulas(tiles=own_blocks)), texts, search))
-
-    remaining = stored(_tiles_of_outsiders(members.where("blocks > 1"), roots))
-    return roots if remaining.isEmpty() else component_roots(roots.union(_confirm(remaining, texts, search)))
+    return roots, stored(_outsiders(members.where("blocks > 1"), roots))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a bucket, under every ``centre`` that one of its buckets follows.
+def _neighbourhoods(banded: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a ``bucket``, under every ``centre`` that one of its buckets follows.
 
     A node's ``standing`` is the total size of its buckets. A bucket follows the node of the highest standing that
     shares a bucket with one of its own. So two nodes of one bucket always have a centre in common, and chance
     meetings cannot chain into one vast neighbourhood.
     """
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1")
     shared = stored(
         lookup(banded, stored(sizes).hint("merge"), ["bucket"], "inner").selectExpr(
@@ -147,10 +173,10 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return far.selectExpr("highest.node AS centre", "node", "standing").distinct()
 
 
-def _tiles_of_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``tiles`` in which the members outside their anchor's component meet all others of the neighbourhood.
+def _outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """All members of the neighbourhoods in which some lie outside the ``core``, which is the anchor's component.
 
-    The members are dealt anew, the outsiders into the first blocks. A tile is two blocks, one of them of outsiders.
+    Each has its ``root``, and the numbers of blocks that the members ``outside`` and ``inside`` the core fill.
     """
     rooted = stored(_with_roots(members, roots))
     cores = rooted.where("node = anchor").selectExpr("centre", "root AS core")
@@ -160,11 +186,23 @@ def _tiles_of_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
         .groupBy("centre", "core")
         .agg(*named(outside="ceil(sum(if(root = core, 0, weight)))", inside="ceil(sum(if(root = core, weight, 0)))"))
     )
+    return salted_lookup(rooted, layout, "centre", salt="node").where("outside > 0")
+
+
+def _tiles_of_outsiders(crowds: DataFrame) -> DataFrame:
+    """The ``tiles`` in which the ``_outsiders`` meet all others of their neighbourhood.
+
+    The members are dealt anew, the outsiders into the first blocks. A tile is two blocks, one of them of outsiders.
+    """
     block = "if(root = core, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
     others = "array_remove(sequence(0L, outside - 1 + if(root = core, 0, inside)), block)"
     tiles = f"transform({others}, other -> least(block, other) * (outside + inside) + greatest(block, other))"
-    dealt = salted_lookup(rooted, layout, "centre", salt="node").where("outside > 0").withColumns(formulas(block=block))
-    return dealt.selectExpr("centre", "node", f"{tiles} AS tiles")
+    return crowds.withColumns(formulas(block=block)).selectExpr("centre", "node", f"{tiles} AS tiles")
+
+
+def _count_tiles(crowds: DataFrame) -> int:
+    tiles = "outside * inside + outside * (outside - 1) DIV 2"
+    return crowds.where("node = anchor").selectExpr(f"coalesce(sum({tiles}), 0)").first()[0]
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

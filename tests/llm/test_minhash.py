@@ -1,6 +1,8 @@
 """Fast similarity sketches and the groups found with them. All texts are made up for the tests."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,8 +10,9 @@ import pytest
 from areashift.llm import minhash, queries
 from areashift.llm.fast_sketch import fill_bins, similarity, sketch, underestimate_bound
 from areashift.llm.minhash import Search, drop_similar_documents, group_similar_documents
+from areashift.llm.shingle_prefixes import prefix_buckets
 from tests.expected import assert_same_rows
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, shingle_set
 from tests.llm.made_up import odd_documents, prose
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
@@ -26,6 +29,19 @@ def random_hashes(seed, count):
     return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64)
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """Collects how many texts each round of exact checks is sent."""
+    counts, confirm = [], minhash._confirm
+
+    def counting(members, *others):
+        counts.append(members.selectExpr("coalesce(sum(size(tiles)), 0)").first()[0])
+        return confirm(members, *others)
+
+    monkeypatch.setattr(minhash, "_confirm", counting)
+    return counts
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 300, 5000])
 def test_every_bin_fills_and_the_sketch_of_a_union_is_the_least_of_both(size):
     hashes = random_hashes(size, 2 * size)
@@ -57,7 +73,8 @@ def test_query_equals_brute_force(spark, corpus):
     assert_same_rows(queries.similar_document_groups(spark, corpus.folder), jaccard_groups(corpus.rows, 2))
 
 
-def test_a_crowd_around_the_threshold_loses_no_link_in_small_blocks(table):
+@pytest.mark.parametrize("direct_blocks", [16, 1], ids=["met at once", "gathered anew"])
+def test_a_crowd_around_the_threshold_loses_no_link_in_small_blocks(table, direct_blocks):
     draw, texts = random.Random(1), [prose(2, 100)]
     for _ in range(250):
         texts.append(edited(draw.choice(texts[:12]), draw.randrange(3, 9), draw))
@@ -65,25 +82,42 @@ def test_a_crowd_around_the_threshold_loses_no_link_in_small_blocks(table):
     docs = list(enumerate(draw.sample(texts, len(texts))))
     expected = jaccard_groups(docs, 2)
     assert 30 < sum(kept for *_, kept in expected) < 200
-    found = group_similar_documents(table(docs, "doc_id long, text string"), Search(shingle_words=2, block_texts=30))
+    search = Search(shingle_words=2, block_texts=30, direct_blocks=direct_blocks)
+    found = group_similar_documents(table(docs, "doc_id long, text string"), search)
     assert_same_rows(found.select(*RESULT), expected)
 
 
-def test_a_crowd_of_near_copies_is_shipped_about_once(table, monkeypatch):
-    draw, original, shipped = random.Random(2), prose(3, 200), []
-    confirm = minhash._confirm
-
-    def counting(members, *others):
-        shipped.append(members.selectExpr("sum(size(tiles))").first()[0])
-        return confirm(members, *others)
-
-    monkeypatch.setattr(minhash, "_confirm", counting)
+def test_a_crowd_of_near_copies_is_shipped_about_once(table, shipped):
+    draw, original = random.Random(2), prose(3, 200)
     docs = table(enumerate(edited(original, 2, draw) for _ in range(1000)), "doc_id long, text string")
     found = group_similar_documents(docs, Search(shingle_words=2, block_texts=50))
     assert_same_rows(found.groupBy("component_id").count(), [(0, 1000)])
     assert sum(shipped) < 1100
 
 
+def test_the_pages_of_a_template_meet_only_their_own_near_copies(table, shipped):
+    draw, template = random.Random(3), prose(4, 100)
+    pages = [f"{template} {prose(100 + number, 14)}" for number in range(700)]
+    docs = list(enumerate(pages + [edited(page, draw.randrange(1, 9), draw) for page in pages[:100] * 2]))
+    expected = jaccard_groups(docs, 2)
+    assert 700 < sum(kept for *_, kept in expected) < 800
+    found = group_similar_documents(table(docs, "doc_id long, text string"), Search(shingle_words=2, block_texts=30))
+    assert_same_rows(found.select(*RESULT), expected)
+    assert sum(shipped) < 2 * len(docs)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_texts_of_any_sizes_share_a_bucket_of_a_rare_shingle(table, percent):
+    draw, words = random.Random(percent), prose(5, 16).split()
+    texts = [None, "", *(" ".join(draw.choices(words, range(1, 17), k=draw.randrange(1, 30))) for _ in range(400))]
+    sets, buckets = [shingle_set(text, 1) for text in texts], defaultdict(set)
+    for node, bucket in prefix_buckets(table(enumerate(texts), "node long, text string"), 1, percent).collect():
+        buckets[node].add(bucket)
+    pairs = combinations(range(2, len(texts)), 2)
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert similar and all(buckets[a] & buckets[b] for a, b in similar) and not buckets[0] | buckets[1]
+
+
 def test_one_row_of_each_group_stays_and_other_columns_pass_through(clashing, assert_passed_through):
     kept = drop_similar_documents(clashing)
     assert_same_rows(kept.select("doc_id"), {(leader,) for _, _, leader, _ in jaccard_groups(odd_documents(), 5)})
