@@ -1,10 +1,11 @@
-"""The corpus operators on a folder's ``documents`` and ``labels``, with their results as compact digests."""
+"""The corpus operators on a folder's ``documents``, ``labels`` or WARC files, with their results as compact digests."""
 
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areashift.functions.sql import named
 from areashift.llm import (
     attention_classifier,
     collocations,
@@ -13,8 +14,10 @@ from areashift.llm import (
     mixing,
     packing,
     recompression,
+    revisits,
     simhash,
     suffix_dedup,
+    warc,
 )
 from areashift.llm.token_attribution import attribute_tokens, paragraphs
 from areashift.llm.tokenization import OffsetEncoder, WordEncoder, public_vocabulary, read_vocabulary
@@ -60,6 +63,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.selectExpr(*digest, "sequence_id", "offset", "tier", "step_id", "rank")
 
 
+def archived_revisits(spark: SparkSession, warc_dir: str) -> DataFrame:
+    """The ``revisit_digests`` of a folder of WARC files."""
+    return revisit_digests(warc.read_records(spark, warc_dir))
+
+
+def revisit_digests(records: DataFrame) -> DataFrame:
+    """Every not-modified capture with its outcome, merged headers and a digest of its restored payload."""
+    digest = named(payload_bytes="bigint(octet_length(payload))", payload_sha256="sha2(payload, 256)")
+    return revisits.resolve_revisits(warc.parse_records(records)).select("*", *digest).drop("payload")
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures, and whether it is kept given the record of its source."""
     checked = host_rules.check_documents(read_documents(spark, data_dir).select("doc_id", "text", "source"))

@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from areashift.llm.queries import archived_revisits
 from areashift.llm.revisits import resolve_revisits
 from areashift.llm.warc import canonical_url, parse_records, read_records
 from tests.expected import assert_same_rows
+from tests.llm.brute_force import sha256
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 ALL_BYTES = bytes(range(256)) + b"\r\n\r\nWARC/1.1\r\n"
@@ -46,6 +48,14 @@ def test_files_give_back_their_records(spark, tmp_path):
     assert (first.target_uri, first.status, first.payload) == ("http://a.example/é", 200, ALL_BYTES * 5000)
 
 
+def test_a_revisit_is_resolved_from_another_file_of_the_archive(spark, tmp_path):
+    page, tag = "http://a.example/", 'ETag: "1"'
+    (tmp_path / "old.warc.gz").write_bytes(gzip.compress(response("full", page, 1, tag, payload=ALL_BYTES)))
+    (tmp_path / "new.warc").write_bytes(revisit("again", page, 2, tag) + b"\r\n\r\nWARC/1.1\r\ntorn")
+    found = archived_revisits(spark, str(tmp_path)).select("response_id", "payload_bytes", "payload_sha256")
+    assert_same_rows(found, [("full", len(ALL_BYTES), sha256(ALL_BYTES))])
+
+
 def test_spellings_of_one_url_agree(table):
     cases = {
         "<HTTP://user:pass@A.Example:80?b=2&utm_source=x&a=1&#top>": "http://a.example/?a=1&b=2",
