@@ -6,7 +6,7 @@ from areashift.functions.sql import literal, named
 from areashift.functions.text import normalize_name
 from areashift.operators.columns import drop_unfilled, union_all
 from areashift.operators.joins import attach_totals, lookup
-from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches, closest_names, most_similar
+from areashift.operators.name_matching import SIMILARITY_THRESHOLD, best_matches, best_of, closest_names, most_similar
 from areashift.runtime import materialize
 
 SPELLING = ["id_barrio_local", "desc_barrio_local"]
@@ -85,10 +85,11 @@ def unmatched_spellings(
     """The spellings without a match, how their id is mapped nonetheless, and the closest name of their districts."""
     unmatched = tallies.join(matches, SPELLING, "left_anti")
     entries = drop_unfilled(catalogue, ["cod_bar", "nombre"]).select(
-        *named(id_distrito_local="coddis", code="cod_bar"), normalize_name("nombre").alias("matched_name")
+        *named(id_distrito_local="coddis", code="cod_bar"), normalize_name("nombre").alias("name")
     )
     sought = unmatched.withColumn("name", normalize_name("desc_barrio_local"))
-    suggestions = most_similar(sought.join(entries.distinct(), "id_distrito_local"), SPELLING).selectExpr(
+    closest = most_similar(sought, entries, ["id_distrito_local"])
+    suggestions = best_of(lookup(sought, closest, ["id_distrito_local", "name"], "inner"), SPELLING).selectExpr(
         *SPELLING, "code AS suggested_code", "matched_name AS suggested_name", "similarity"
     )
     sums = {name: f"sum({name})" for name in ("panel_rows", "venue_rows")}

@@ -8,11 +8,14 @@ its *prefix*. The two prefixes, each read in the order of its name, therefore sh
 Such a subsequence, with ``M`` and the catalogue name's length, is a *signature*, and names meet by an equi-join
 on those. ``k`` is as large as a budget of rows allows. Vowels, articles and other common filler come last in the
 order and seldom enter a signature. Pairs that meet must also pass a count of their shared characters.
+
+Signatures grow with the sum of the two tables, and meetings with their product. So the budget is fitted to large
+tables: it is raised for as long as samples show that this saves work, and the share of pairs that meet falls.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import count
 
@@ -20,12 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areashift.functions.sql import literal, named, quoted
+from areashift.operators.columns import union_all
 from areashift.operators.joins import crowded_keys, probe, salted_join
+from areashift.runtime import materialize
 
 # So many of the catalogue's most frequent characters are ranked; all others count as equally rare.
 RANKED_CHARACTERS = 1024
 MAX_BROADCAST_BYTES = 64 << 20
 SIGNATURE = ["listed_length", "overlap", "letters"]
+SAMPLE_NAMES = 1000
+# About how many meetings take as long as making and shuffling one signature.
+MEETINGS_PER_SIGNATURE = 20
+_BUDGET_STEP = 3
 _ROW_BYTES = 80
 
 
@@ -34,13 +43,43 @@ class Budget:
     """How many signatures a listed name may have per overlap, and a sought one per length of its partner.
 
     It never changes the result. More rows buy longer signatures, on which fewer unrelated names meet.
-    Up to ``direct_names`` are sought at the threshold at once; for more, a stricter search first pays off.
+    Up to ``direct_names`` are sought at the threshold at once; for more, a stricter search first pays off, and
+    so does fitting the budget.
     """
 
     listed: int = 60
     sought: int = 500
     direct_names: int = 5000
 
+    def times(self, factor: int) -> "Budget":
+        return replace(self, listed=factor * self.listed, sought=factor * self.sought)
+
+
+@dataclass(frozen=True)
+class Sample:
+    """Some ``rows`` of a table of names, each of which stands for ``weight``."""
+
+    rows: DataFrame
+    weight: float
+
+    @classmethod
+    def of(cls, names: DataFrame, seed: int, size: int = SAMPLE_NAMES) -> "Sample":
+        """Tables that are to be compared need different seeds, or equal names would be drawn together."""
+        drawn = names.orderBy(F.xxhash64(F.lit(seed), *names.columns)).limit(size)
+        return cls(materialize(_spread(drawn)), max(names.count() / size, 1))
+
+
+@dataclass(frozen=True)
+class Effort:
+    """The rows of a search: the ``signatures`` of both sides, and their ``meetings``."""
+
+    signatures: float
+    meetings: float
+
+    @property
+    def cost(self) -> float:
+        return self.signatures + self.meetings / MEETINGS_PER_SIGNATURE
+
 
 @dataclass(frozen=True)
 class NameIndex:
@@ -59,6 +98,28 @@ class NameIndex:
         alphabet = "".join(row.letter for row in reversed(ranked))
         return cls(alphabet, Fraction(math.floor(threshold * 1000), 1000), budget)
 
+    def fitted(self, names: Sample, catalogue: Sample, within: Sequence[str] = ()) -> "NameIndex":
+        """The index with the budget, from its own upwards, at which searching the whole tables costs least."""
+        index, effort = self, self.effort(names, catalogue, within)
+        # A step about doubles the signatures, so it can pay only while meetings cost more than those.
+        while effort.cost > 2 * effort.signatures:
+            wider = replace(index, budget=index.budget.times(_BUDGET_STEP))
+            wider_effort = wider.effort(names, catalogue, within)
+            if wider_effort.cost >= effort.cost:
+                break
+            index, effort = wider, wider_effort
+        return index
+
+    def effort(self, names: Sample, catalogue: Sample, within: Sequence[str] = ()) -> Effort:
+        """What the whole tables will take. Each signature is counted on both sides, so no pair is formed."""
+        sides = {"_sought": self.sought(names.rows), "_listed": self.listed(catalogue.rows)}
+        both = union_all(rows.select(*within, *SIGNATURE, F.lit(1).alias(side)) for side, rows in sides.items())
+        counts = both.groupBy(*within, *SIGNATURE).agg(
+            (F.count("_sought") * float(names.weight)).alias("_sought"),
+            (F.count("_listed") * float(catalogue.weight)).alias("_listed"),
+        )
+        return Effort(*counts.selectExpr("nvl(sum(_sought + _listed), 0)", "nvl(sum(_sought * _listed), 0)").first())
+
     def candidates(self, names: DataFrame, catalogue: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Each pair of a ``name`` and a catalogue entry's ``matched_name`` that may be similar enough, once.
 
@@ -79,10 +140,7 @@ class NameIndex:
         Otherwise both are, with salts for the frequent ones.
         """
         keys = [*within, *SIGNATURE]
-        # Size estimates ignore the fan-out into signatures, so they must not decide on the number of tasks.
-        tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sought = self.sought(names.repartition(tasks, "name"))
-        listed = self.listed(catalogue.repartition(tasks, "name"))
+        sought, listed = self.sought(_spread(names)), self.listed(_spread(catalogue))
         if self._most_bytes(names) <= MAX_BROADCAST_BYTES:
             return F.broadcast(sought).join(listed, keys)
         crowded = crowded_keys(self.sought(probe(names)), self.listed(probe(catalogue)), keys)
@@ -133,6 +191,11 @@ class NameIndex:
         return names.selectExpr(f"coalesce(sum({rows} * ({_ROW_BYTES} + octet_length(name))), 0)").first()[0]
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Size estimates ignore the fan-out into signatures, so they must not decide on the number of tasks."""
+    return names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+
+
 def _widest(skips: str, rows: int) -> str:
     """The formula for the largest ``k``, at least 1, of which ``skips + k`` things have at most ``rows`` choices."""
     widths = [rows]

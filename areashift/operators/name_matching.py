@@ -5,11 +5,11 @@ subsequence. Names that are in the catalogue need no search. For the others, ``n
 pass the threshold, and only those are scored.
 
 Unrelated names meet far less often at a strict threshold, and most misspellings are slight. So a large search starts
-strict, and only the names that still lack a match go on to the next looser threshold.
+strict, and only the names that still lack a match go on to the next looser threshold. Each of those searches fits its
+index to the sizes of the two tables.
 """
 
 from collections.abc import Sequence
-from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,8 @@ from pyspark.sql.types import DoubleType
 
 from areashift.functions.sql import formulas, literal, named
 from areashift.operators.columns import drop_unfilled, union_all
-from areashift.operators.name_index import Budget, NameIndex
+from areashift.operators.name_blocks import block_winners, ratio
+from areashift.operators.name_index import Budget, NameIndex, Sample
 from areashift.operators.ordering import keep_first, top_k
 from areashift.runtime import materialize
 
@@ -27,9 +28,7 @@ STRICTER_THRESHOLDS = (0.9, 0.82)
 
 
 def similarity(names: pd.Series, candidates: pd.Series) -> pd.Series:
-    """The Ratcliff/Obershelp ratio. It is not symmetric: the name that is looked up comes first."""
-    ratios = [SequenceMatcher(None, a, b, autojunk=False).ratio() for a, b in zip(names, candidates)]
-    return pd.Series(ratios, dtype="float64")
+    return pd.Series(list(map(ratio, names, candidates)), dtype="float64")
 
 
 def best_matches(
@@ -77,12 +76,16 @@ def closest_names(
     """
     keys, found = [*within, "name"], []
     names = names.select(*keys)
+    many = names.count() > budget.direct_names
 
     def search(sought: DataFrame, least: float) -> DataFrame:
-        pairs = _scored(NameIndex.of(catalogue, least, budget).candidates(sought, catalogue, within))
+        index = NameIndex.of(catalogue, least, budget)
+        if many:
+            index = index.fitted(Sample.of(sought, seed=1), Sample.of(catalogue, seed=2), within)
+        pairs = _scored(index.candidates(sought, catalogue, within))
         return top_k(pairs, _best_first(), k, by=keys).where(f"similarity > {literal(least)}")
 
-    if names.count() > budget.direct_names:
+    if many:
         for stricter in (value for value in STRICTER_THRESHOLDS if value > threshold):
             close = materialize(search(names, stricter))
             done = close.where(f"position = {k}").select(*keys)
@@ -91,9 +94,14 @@ def closest_names(
     return union_all([*found, search(names, threshold)])
 
 
-def most_similar(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the pair of ``name`` and ``matched_name`` with the highest ``similarity``, then ``code``."""
-    return keep_first(_scored(pairs), by, _best_first())
+def most_similar(names: DataFrame, catalogue: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like ``best_matches`` without a threshold: only a name whose group has no entry has no row."""
+    return best_of(block_winners(names, catalogue, within), [*within, "name"])
+
+
+def best_of(matches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the match with the highest ``similarity``, then ``code``, then ``matched_name``."""
+    return keep_first(matches, by, _best_first())
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ import pytest
 
 from areashift.areas.crosswalk import match_margins
 from areashift.areas.enrichment import with_station_access
-from areashift.operators import cell_tree, name_index
+from areashift.operators import cell_tree, name_blocks, name_index
 from areashift.operators.cell_tree import CellTree
-from areashift.operators.name_index import Budget, NameIndex
-from areashift.operators.name_matching import best_matches, closest_names
+from areashift.operators.name_index import Budget, NameIndex, Sample
+from areashift.operators.name_matching import best_matches, best_of, closest_names, most_similar
 from areashift.operators.neighbours import approximate_neighbours, nearest_neighbours
 from areashift.operators.pivots import Tile
 from areashift.operators.spatial import count_within, nearest_facility
@@ -28,6 +28,12 @@ def random_names(seed, count, letters="ABÑ |"):
     return sorted({"".join(draw.choices(letters, k=draw.randrange(13))) for _ in range(count)})
 
 
+def spoken_names(seed, count):
+    """Names of six made-up syllables."""
+    draw, syllables = random.Random(seed), [onset + vowel for onset in "BCDFGJLMNRSTVZ" for vowel in "AEIOU"]
+    return ["".join(draw.choices(syllables, k=6)) for _ in range(count)]
+
+
 @pytest.mark.parametrize(("threshold", "rows"), [(0.75, (1, 1)), (0.75, ()), (0.6, (10, 30)), (0.9, ())])
 def test_candidates_include_every_similar_pair(table, threshold, rows):
     names, entries = random_names(1, 250), random_names(2, 250)
@@ -41,15 +47,26 @@ def test_candidates_include_every_similar_pair(table, threshold, rows):
 
 
 def test_unrelated_names_seldom_meet(table):
-    draw = random.Random(9)
-    syllables = [onset + vowel for onset in "BCDFGJLMNRSTVZ" for vowel in "AEIOU"]
-    spelt = ["".join(draw.choices(syllables, k=6)) for _ in range(400)]
+    spelt = spoken_names(9, 400)
     names, entries = table(zip(spelt[:200]), "name string"), table(zip(spelt[200:]), "name string")
     index = NameIndex.of(entries, 0.75)
     assert index.meetings(names, entries).select("name", "matched_name").distinct().count() < 0.005 * 200 * 200
     assert index.listed(entries).count() < 200 * 300
 
 
+def test_samples_foretell_the_effort_and_larger_tables_get_an_index_on_which_fewer_meet(table):
+    spelt = spoken_names(13, 900)
+    names, entries = table(zip(spelt[:300]), "name string"), table(zip(spelt[300:]), "name string")
+    index, samples = NameIndex.of(entries, 0.75, Budget(10, 30)), (Sample.of(names, 1, 150), Sample.of(entries, 2, 300))
+    effort = index.effort(*samples)
+    assert effort.meetings == pytest.approx(index.meetings(names, entries).count(), rel=0.2)
+    assert effort.signatures == pytest.approx(index.sought(names).count() + index.listed(entries).count(), rel=0.05)
+
+    assert index.fitted(*samples) == index
+    wider = index.fitted(*(Sample(sample.rows, 3000 * sample.weight) for sample in samples))
+    assert wider.effort(*samples).meetings < effort.meetings / 5
+
+
 def test_long_edited_names_and_unlisted_characters_lose_no_pair(table):
     draw = random.Random(10)
 
@@ -103,6 +120,41 @@ def test_starting_strict_finds_the_same_closest_names_and_leaves_fewer_to_seek(t
     assert len(names) == sought[0] > sought[1] > sought[2] > 0
 
 
+def test_the_most_similar_entry_equals_brute_force_in_a_crowded_group_of_many_blocks(table):
+    long_name = "".join(random.Random(5).choices("ABÑ🙂", k=150))
+    names = [(group, name) for group in ("x", "y", "z", None) for name in [*random_names(7, 60), long_name, "Q", None]]
+    listed = [*random_names(8, 150) * 2, long_name[70:], long_name[:75]]
+    entries = [("x", name, n % 5) for n, name in enumerate(listed)]
+    entries += [("y", "AB", 1), ("y", "QQ", None), ("z", None, 1)]
+    expected = []
+    for group, name in names:
+        rivals = [(b, code) for own, b, code in entries if own == group and None not in (name, b, code)]
+        if rivals:
+            score, code, match = max((brute_force.similarity(name, b), code, b) for b, code in rivals)
+            expected.append((group, name, code, match, score))
+    sides = table(names * 2, "block string, name string"), table(entries, "block string, name string, code int")
+    assert_same_rows(most_similar(*sides, ["block"]), expected)
+    winners = name_blocks.block_winners(*sides, ["block"], block_names=20, block_entries=2)
+    assert_same_rows(best_of(winners, ["block", "name"]), expected)
+
+
+def test_without_groups_all_entries_count_and_without_entries_no_name_has_a_row(table):
+    names, schema = table(zip(["ABC", ""]), "name string"), "name string, code long"
+    found = most_similar(names, table([("XC", 1), ("YZ", 2)], schema))
+    assert_same_rows(found, [("ABC", 1, "XC", 0.4), ("", 2, "YZ", 0.0)])
+    assert most_similar(names, table([], schema)).collect() == []
+
+
+def test_bounds_leave_few_entries_to_score_even_for_unrelated_names(monkeypatch):
+    spelt, scored = spoken_names(14, 5020), []
+    monkeypatch.setattr(name_blocks, "ratio", lambda *pair: scored.append(pair) or brute_force.similarity(*pair))
+    found = list(name_blocks.best_entries(spelt[:20], spelt[20:]))
+    assert len(scored) < 0.002 * 20 * 5000
+    for name, best in zip(spelt[:3], found):
+        scores = [brute_force.similarity(name, entry) for entry in spelt[20:]]
+        assert best == (scores.index(max(scores)), max(scores))
+
+
 def test_a_spelling_is_contested_by_another_name_but_not_by_a_repeated_entry(table):
     spelt = [(1, "Abcde"), (2, "ABCDF "), (2, "ABCDF "), (3, "VWXYZ"), (4, None), (None, "QQQQQ")]
     catalogue = [("Abcdf", 11), ("Abcdg", 12), ("Abcde", None), ("Vwxyz", 21), ("VWXYZ", 22), (None, 31)]
