@@ -2,7 +2,8 @@
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from areashift.areas.income import in_city
 from areashift.census import deliveries
 from areashift.errors import CheckFailed, InputError
 from areashift.functions.parsing import parse_number
-from areashift.functions.sql import quoted
+from areashift.functions.sql import literals, quoted
 from areashift.jobs.lineage import DELIVERED, PERIOD, from_stored
 from areashift.operators import column_types
 from areashift.operators.columns import conform, union_all
@@ -22,12 +23,15 @@ from areashift.runtime import collect_bounded, concurrently, map_concurrently, m
 from areashift.sources import files
 from areashift.sources.csv_tables import CsvSource
 from areashift.sources.delimited import describe_files, read_lines
-from areashift.sources.listing import fingerprint, list_files
-from areashift.sources.versions import Provenance
+from areashift.sources.listing import fingerprints, list_files
+from areashift.sources.tables import read_table
+from areashift.sources.versions import Provenance, Version
 from areashift.sources.warehouse import Warehouse, year_part
 
 ADDED_COLUMNS = ["folder", "fecha", "year", "premises_line", "activity_line"]
 MAX_YEAR_COLUMNS = 20_000
+_MONTHS_REPORT = "reports/census_months.csv"
+_IS_CSV = "endswith(path, '.csv')"
 
 # The column that tells the district in each side table.
 DISTRICT_COLUMNS = {
@@ -47,42 +51,41 @@ def load_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CA
     Every stored column remembers its header name and the years whose files had it.
     """
     spark = warehouse.spark
-    if not files.exists(spark, folder):
-        raise InputError(f"the census folder {folder} does not exist")
-    listing = list_files(spark, folder)
+    listing = _list_deliveries(folder, warehouse)
     lines, inputs = concurrently(
         spark, lambda: read_lines(spark, folder, listing=listing), lambda: _load_inputs(listing, calendar)
     )
-    months = materialize(deliveries.validate_snapshots(materialize(describe_files(lines)), calendar))
-    accepted = deliveries.accepted_files(months)
-    columns, _ = concurrently(
-        spark,
-        lambda: collect_bounded(deliveries.loaded_columns(accepted), MAX_YEAR_COLUMNS, "columns"),
-        lambda: _report_months(months, warehouse),
-    )
-    years_of = defaultdict(list)
-    for year, header in sorted(columns):
-        years_of[header].append(year)
-    if not years_of:
+    if not (version := _load_lines(lines, describe_files(lines), inputs, warehouse, calendar)):
         raise InputError(f"no month under {folder} has a valid pair of files")
-    years = sorted(set().union(*years_of.values()))
-
-    names = storage_names(list(years_of))
-    cells = (
-        F.col(f"cell_{index}").alias(names[header], metadata={"header": header, "years": years_of[header]})
-        for index, header in enumerate(names)
-    )
-    rows = deliveries.join_deliveries(lines, accepted, list(names)).select(*ADDED_COLUMNS, *cells)
-    draft = warehouse.history(DELIVERED).draft()
-    written = draft.write(rows, "year")
-    draft.cover(map(year_part, years), rows.schema)
-    kept = [spark.read.parquet(path) for year, path in warehouse.year_folders(DELIVERED).items() if year not in years]
-    provenance = Provenance(inputs) if kept else Provenance.of(inputs)
-    version = draft.commit(provenance, union_all([written, *kept]).schema, draft.written_parts(), keep_others=True)
-    _report_load(written, years, warehouse)
     return warehouse.read(DELIVERED, version.number)
 
 
+def update_census(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> DataFrame:
+    """The rows and verdicts of ``load_census``, at the cost of only the years whose files or months have changed.
+
+    The files of the other years are listed but never opened. If no row can have changed, all that was derived from
+    the stored ones stays current. The report 'census_update' names the years that were read.
+    """
+    spark, history = warehouse.spark, warehouse.history(DELIVERED)
+    stored = history.latest()
+    if not (stored and stored.provenance.inputs and files.exists(spark, warehouse.path(_MONTHS_REPORT))):
+        return load_census(folder, warehouse, calendar)
+    listing = _list_deliveries(folder, warehouse)
+    inputs, recorded, version = _load_inputs(listing, calendar), stored.provenance.inputs, None
+    due = [year for year in calendar.years if inputs[year_part(year)] != recorded.get(year_part(year))]
+    unchanged = [year for year in calendar.years if year not in due]
+    if due:
+        lines = read_lines(spark, folder, "{" + ",".join(map(str, due)) + "}*.csv", listing)
+        # An office that delivered nothing in these years still gets its verdicts.
+        offices = listing.where(_IS_CSV).selectExpr("regexp_extract(path, '(?s)^(.*)/') AS folder").distinct()
+        described = union_all([describe_files(lines), offices])
+        version = _load_lines(lines, described, inputs, warehouse, calendar, unchanged)
+    if not version and inputs != recorded:
+        version = history.append(replace(stored, provenance=Provenance(inputs, stored.provenance.stamp)), stored)
+    warehouse.report("census_update", read_years=due, unchanged_years=unchanged)
+    return warehouse.read(DELIVERED, (version or stored).number)
+
+
 def is_loaded(folder: str, warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) -> bool:
     """Whether the last load saw the files that lie under ``folder`` now, and was for this period."""
     spark, stored = warehouse.spark, warehouse.history(DELIVERED).latest()
@@ -96,15 +99,19 @@ def delivered_rows(warehouse: Warehouse, calendar: Calendar = STUDY_CALENDAR) ->
     return warehouse.read(DELIVERED).where(calendar.holds("fecha")) if warehouse.has(DELIVERED) else None
 
 
-def storage_names(headers: Sequence[str]) -> dict[str, str]:
-    """A column name for each header. Spark ignores case, so a header that would clash gets a checksum."""
-    uses = Counter(name.lower() for name in [*headers, *ADDED_COLUMNS])
+def storage_names(headers: Sequence[str], stored: Mapping[str, str]) -> dict[str, str]:
+    """A column name for each header. Spark ignores case, so a header that would clash gets a checksum.
+
+    A header that other years have ``stored`` keeps the name that it has there.
+    """
+    uses = Counter(header.lower() for header in headers)
+    taken = {name.lower() for name in [*ADDED_COLUMNS, *stored.values()]}
 
     def name_for(header: str) -> str:
-        keeps_name = uses[header.lower()] == 1 or (header.islower() and header not in ADDED_COLUMNS)
+        keeps_name = header.lower() not in taken and (uses[header.lower()] == 1 or header.islower())
         return header if header and keeps_name else f"{header}_{zlib.crc32(header.encode()):08x}"
 
-    return {header: name_for(header) for header in headers}
+    return {header: stored.get(header) or name_for(header) for header in headers}
 
 
 def harmonize_years(warehouse: Warehouse) -> DataFrame:
@@ -205,7 +212,57 @@ def load_side_tables(folder: str, warehouse: Warehouse, sources: Sequence[CsvSou
     )
 
 
-def _report_months(validated: DataFrame, warehouse: Warehouse) -> None:
+def _list_deliveries(folder: str, warehouse: Warehouse) -> DataFrame:
+    if not files.exists(warehouse.spark, folder):
+        raise InputError(f"the census folder {folder} does not exist")
+    return list_files(warehouse.spark, folder)
+
+
+def _load_lines(
+    lines: DataFrame,
+    described: DataFrame,
+    inputs: dict[str, str],
+    warehouse: Warehouse,
+    calendar: Calendar,
+    unread_years: Sequence[int] = (),
+) -> Version | None:
+    """Judge the ``described`` files and publish the years that have a valid month; None if there is none."""
+    spark = warehouse.spark
+    months = materialize(deliveries.validate_snapshots(materialize(described), calendar))
+    accepted = deliveries.accepted_files(months)
+    columns, _ = concurrently(
+        spark,
+        lambda: collect_bounded(deliveries.loaded_columns(accepted), MAX_YEAR_COLUMNS, "columns"),
+        lambda: _report_months(months, warehouse, unread_years),
+    )
+    years_of = defaultdict(list)
+    for year, header in sorted(columns):
+        years_of[header].append(year)
+    if not years_of:
+        return None
+    years = sorted(set().union(*years_of.values()))
+
+    folders = (path for year, path in warehouse.year_folders(DELIVERED).items() if year not in years)
+    kept = {field.name: field for path in folders for field in spark.read.parquet(path).schema}
+    stored = {field.metadata["header"]: name for name, field in kept.items() if "header" in field.metadata}
+    names = storage_names(list(years_of), stored)
+    cells = (
+        F.col(f"cell_{index}").alias(names[header], metadata={"header": header, "years": years_of[header]})
+        for index, header in enumerate(names)
+    )
+    rows = deliveries.join_deliveries(lines, accepted, list(names)).select(*ADDED_COLUMNS, *cells)
+    draft = warehouse.history(DELIVERED).draft()
+    written = draft.write(rows, "year")
+    draft.cover(map(year_part, years), rows.schema)
+    schema = StructType([*written.schema, *(field for name, field in kept.items() if name not in written.columns)])
+    provenance = Provenance(inputs) if kept else Provenance.of(inputs)
+    version = draft.commit(provenance, schema, draft.written_parts(), keep_others=True)
+    _report_load(written, years, warehouse)
+    return version
+
+
+def _report_months(validated: DataFrame, warehouse: Warehouse, unread_years: Sequence[int]) -> None:
+    """The months of ``unread_years`` keep the verdicts that they have."""
     verdicts = validated.selectExpr(
         "folder",
         "fecha",
@@ -213,6 +270,11 @@ def _report_months(validated: DataFrame, warehouse: Warehouse) -> None:
         "status",
         "array_join(offending_columns, ' ') AS offending_columns",
     )
+    if unread_years:
+        earlier = read_table(warehouse.spark, [warehouse.path(_MONTHS_REPORT)], verdicts.schema).fillna("")
+        unread = earlier.where(f"int(left(fecha, 4)) IN ({literals(unread_years)})")
+        standing = unread.join(verdicts, deliveries.DELIVERY, "left_semi")
+        verdicts = verdicts.join(unread, deliveries.DELIVERY, "left_anti").unionByName(standing)
     warehouse.report_rows("census_months", verdicts)
 
 
@@ -227,4 +289,10 @@ def _report_load(stored: DataFrame, years: Sequence[int], warehouse: Warehouse)
 
 
 def _load_inputs(listing: DataFrame, calendar: Calendar) -> dict[str, str]:
-    return {PERIOD: str(calendar), "files": fingerprint(listing.where("endswith(path, '.csv')"))}
+    """The period, and a stamp per year of its months and of their files."""
+    dated = listing.where(_IS_CSV).selectExpr("*", "left(substring_index(path, '/', -1), 6) AS fecha")
+    stamps = fingerprints(dated.where(calendar.holds("fecha")), "left(fecha, 4)")
+    inputs = {PERIOD: str(calendar)}
+    for year, months in Counter(month.year for month in calendar.months).items():
+        inputs[year_part(year)] = f"{months} months, {stamps.get(str(year), 'no files')}"
+    return inputs

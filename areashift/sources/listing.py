@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from areashift.functions.sql import literal
+from areashift.functions.sql import literal, named
 from areashift.operators.columns import union_all
 from areashift.runtime import materialize, small_table
 from areashift.sources import files
@@ -17,6 +17,7 @@ FOLDERS_PER_TASK = 256
 
 # The names that Spark's readers pass over.
 HIDDEN_NAME = r"(?:\.[^/]*|_(?!metadata|common_metadata)[^=/]*|[^/]*\._COPYING_)"
+_FINGERPRINT = "concat_ws(' files, ', string(count(*)), hex(bit_xor(xxhash64(path, bytes, modified))))"
 _ENTRY = pa.schema({"path": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
 
 
@@ -80,8 +81,12 @@ def read_roots(root: str, hidden: Sequence[str]) -> list[str]:
 
 def fingerprint(listing: DataFrame) -> str:
     """A text that changes when a file comes, goes, is renamed or is written again, but not when the root moves."""
-    count, digest = listing.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, bytes, modified)))").first()
-    return f"{count} files, {digest}"
+    return listing.selectExpr(_FINGERPRINT).first()[0]
+
+
+def fingerprints(listing: DataFrame, group: str) -> dict[str, str]:
+    """The same for each value of the formula ``group``, which must have only a few."""
+    return dict(listing.groupBy(*named(group=group)).agg(*named(fingerprint=_FINGERPRINT)).collect())
 
 
 def _is_hidden(folder: str) -> bool:

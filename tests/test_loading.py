@@ -1,6 +1,7 @@
 """Parsing and loading delivered files, against Python's own codecs and CSV reader. All files are made up."""
 
 import math
+import os
 import re
 from collections import defaultdict
 from datetime import date
@@ -9,12 +10,22 @@ from fractions import Fraction
 import pytest
 
 from areashift.errors import InputError
-from areashift.jobs.loading import DELIVERED, harmonize_years, load_census, load_side_tables, store_typed_census
+from areashift.jobs.loading import (
+    DELIVERED,
+    harmonize_years,
+    is_loaded,
+    load_census,
+    load_side_tables,
+    storage_names,
+    store_typed_census,
+    update_census,
+)
 from areashift.periods import Calendar
 from areashift.runtime import stage
 from areashift.sources import files, listing
 from areashift.sources.delimited import account_for_lines, describe_files, number_records, parse_records, read_lines
 from areashift.sources.tables import RawTables
+from areashift.sources.warehouse import Warehouse
 from tests.brute_force import Deliveries
 from tests.expected import assert_same_rows, read_csv
 from tests.made_up import census_lines, raw_table, write_files
@@ -135,6 +146,48 @@ def test_load_and_harmonize_equal_brute_force(dataset, warehouse, tmp_path):
     assert_same_rows(warehouse.read(DELIVERED).select(*columns), expected)
 
 
+def delivery(office, month, premises=b"id_local\n1\n"):
+    return {f"{office}{month}_locales.csv": premises, f"{office}{month}_actividades.csv": TRADES}
+
+
+def test_an_update_opens_only_changed_years_and_equals_a_fresh_load(spark, warehouse, tmp_path):
+    early = delivery("_sur/", 202301, b"id_local;own\n1;a\n") | delivery("", 202302, b"mesas_es\n1\n")
+    folder = write_files(tmp_path / "in", early | delivery("norte/", 202401) | delivery("norte/", 202402))
+    update_census(folder, warehouse)
+    untouched = warehouse.year_folders(DELIVERED)[2023]
+    write_files(tmp_path / "in", delivery("norte/", 202401, b"id_local;new\n1;b\n2;c\n") | delivery("este/", 202501))
+    fresh = Warehouse(spark, str(tmp_path / "fresh"))
+    expected = load_census(folder, fresh)
+
+    # Other bytes of the same size and age would show if this file were read again.
+    old = tmp_path / "in" / "_sur" / "202301_locales.csv"
+    age = old.stat().st_mtime_ns
+    old.write_bytes(b"id_local;own\n9;z\n")
+    os.utime(old, ns=(age, age))
+    assert not is_loaded(folder, warehouse)
+    assert_same_rows(update_census(folder, warehouse).select(*expected.columns), expected.collect())
+    assert warehouse.read_report("census_update")["read_years"] == [2024, 2025]
+    assert is_loaded(folder, warehouse) and warehouse.year_folders(DELIVERED)[2023] == untouched
+    assert_same_rows(*(read_csv(store, "reports/census_months.csv").collect() for store in (warehouse, fresh)))
+    stored = warehouse.read(DELIVERED).schema
+    assert [stored[name].metadata["header"] for name in ("own", "new")] == ["own", "new"]
+
+
+def test_headers_keep_their_stored_names_and_new_ones_clash_with_none():
+    names = storage_names(["rotulo", "ROTULO", "Year", "x", "X"], stored={"ROTULO": "ROTULO"})
+    assert [header for header, name in names.items() if header == name] == ["ROTULO", "x"]
+    assert len({name.lower() for name in names.values()}) == 5
+
+
+def test_an_update_without_a_new_valid_month_outdates_nothing(warehouse, tmp_path):
+    folder, history = write_files(tmp_path / "in", delivery("o/", 202301)), warehouse.history(DELIVERED)
+    rows = load_census(folder, warehouse).collect()
+    assert update_census(folder, warehouse).collect() == rows and history.numbers() == [1]
+    write_files(tmp_path / "in", {"o/202401_locales.csv": b"id_local\n1\n"})
+    assert update_census(folder, warehouse).collect() == rows and is_loaded(folder, warehouse)
+    assert history.version(2).provenance.stamp == history.version(1).provenance.stamp
+
+
 def test_each_year_gets_the_narrowest_types_that_lose_no_value(spark, warehouse, tmp_path):
     header = "id_local;padded;point;comma;huge;endless;zero;vast;empty;with.dot\n"
     rows = f"1;\u00a0007 ;12.0;1,5;{2**63};1e999;0.0;1e308;;1\n{2**63 - 1};+7;3; 2;1;1;-0.0;1.5e308;NA;-1\n"
