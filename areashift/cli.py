@@ -12,6 +12,7 @@ from areashift.errors import CheckFailed, InputError, StageFailed
 from areashift.jobs import loading
 from areashift.jobs.full_run import STAGES, FullRun
 from areashift.jobs.lineage import INPUTS, Lineage
+from areashift.jobs.revisions import Revision
 from areashift.periods import PERIOD_SETTING, study_calendar
 from areashift.plans.registry import QUERIES
 from areashift.session import build_session, local_session
@@ -67,6 +68,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if options.kind == "census":
         loading.load_census(options.files, warehouse, study_calendar(spark))
+    elif options.kind == "census-changes":
+        loading.update_census(options.files, warehouse, study_calendar(spark))
     else:
         loading.load_side_tables(options.files, warehouse).show()
 
@@ -86,6 +89,17 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{layer}: {lineage.state(layer)}")
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    revision = Revision.of(Warehouse(spark, options.warehouse), options.name, options.before, options.after)
+    causes = "unknown" if revision.changed_inputs is None else ", ".join(revision.changed_inputs) or "none"
+    print(f"{options.name}: version {revision.before.number} to {revision.after.number}; changed inputs: {causes}")
+    comparison = revision.compare(options.keys)
+    if options.output:
+        write_table(comparison.cells(), options.output)
+    else:
+        comparison.summary().show(len(comparison.pairs.select("old.*").columns), truncate=40)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
         print(folder)
@@ -138,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(action=_query)
 
     load = commands.add_parser("load", help="load CSV files into the warehouse")
-    load.add_argument("kind", choices=["census", "side-tables"])
+    load.add_argument("kind", choices=["census", "census-changes", "side-tables"])
     load.add_argument("--files", required=True, help="folder of the CSV files")
     load.set_defaults(action=_load)
 
@@ -152,6 +166,14 @@ def _parser() -> argparse.ArgumentParser:
     status.add_argument("--data", required=True, help="folder of the raw Parquet tables")
     status.set_defaults(action=_status)
 
+    diff = commands.add_parser("diff", help="show what changed between two versions of a table, and which inputs did")
+    diff.add_argument("name")
+    diff.add_argument("--before", type=int, help="the earlier version; by default the one before the later")
+    diff.add_argument("--after", type=int, help="the later version; by default the latest")
+    diff.add_argument("--keys", nargs="+", default=(), help="the columns that tell rows apart, if not the layer's own")
+    diff.add_argument("--output", help="where to write every changed cell; else a summary per column is shown")
+    diff.set_defaults(action=_diff)
+
     unused = commands.add_parser("unused", help="list the folders that recent versions do not need")
     unused.add_argument("--keep", type=int, default=2, help="how many versions of each table count as recent")
     unused.set_defaults(action=_unused)
@@ -168,6 +190,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="poll at this interval, such as '10 minutes'; else stop when done")
     stream.set_defaults(action=_stream)
 
-    for command in (run, load, harmonize, typing, status, unused, restore, stream):
+    for command in (run, load, harmonize, typing, status, diff, unused, restore, stream):
         command.add_argument("--warehouse", required=True, help="folder for the results")
     return parser

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areashift.areas import crosswalk, demography, enrichment, geography, history, income, measures, momentum, prices
 from areashift.functions.sql import named
 from areashift.jobs import cleaning, gold
+from areashift.jobs.revisions import Revision
 from areashift.operators.columns import require_rows, union_all
 from areashift.operators.joins import attach_totals
 from areashift.periods import Calendar, study_calendar
@@ -188,13 +189,17 @@ def enrich_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def refresh_gold_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the district prices in stored enriched gold by area prices, and show both."""
-    study = Study(spark, data_dir, warehouse_dir)
-    if study.lineage.state("enriched_gold").changed_inputs != ["registry_prices"]:
-        study.provide("enriched_gold")
-    refreshed = gold.refresh_stored_prices(study.raw, study.warehouse)
+    refreshed = _refresh_prices(Study(spark, data_dir, warehouse_dir))
     return refreshed.select("area_id", "area_name", "old_price_m2", "price_m2", "imputed")
 
 
+def price_refresh_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the prices in stored enriched gold, and list every cell of any column that differs afterwards."""
+    study = Study(spark, data_dir, warehouse_dir)
+    _refresh_prices(study)
+    return Revision.of(study.warehouse, "enriched_gold").compare().cells()
+
+
 def documented_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Real figures for gold's placeholders: venues per head, density, diversity and nearby stations."""
     study = Study(spark, data_dir, warehouse_dir)
@@ -277,3 +282,9 @@ def validate_label(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     study.warehouse.report("label_validation", **verdict, areas=[row.asDict() for row in counts])
     schema = "label_correlation double, signs_correlation double, label_valid boolean"
     return attach_totals(areas, small_table(spark, [verdict.values()], schema))
+
+
+def _refresh_prices(study: Study) -> DataFrame:
+    if study.lineage.state("enriched_gold").changed_inputs != ["registry_prices"]:
+        study.provide("enriched_gold")
+    return gold.refresh_stored_prices(study.raw, study.warehouse)

@@ -11,6 +11,7 @@ from areashift.functions.sql import literal, named
 from areashift.jobs.cleaning import store_clean_census
 from areashift.jobs.loading import delivered_rows
 from areashift.jobs.panel import store_panel, take_in_late_rows
+from areashift.jobs.revisions import Revision
 from areashift.plans.study import Study
 from areashift.runtime import materialize
 
@@ -56,11 +57,7 @@ def rebuild_late_years(
     """
     study = Study(spark, data_dir, warehouse_dir)
     warehouse = study.warehouse
-    if not warehouse.has("panel"):
-        early = f"fx_carga IS NULL OR fx_carga < {literal(late_from)}"
-        census = Census.of(study.raw["premises"].where(early), study.raw["activities"].where(early), study.calendar)
-        warehouse.write("panel", panel.build_panel(census, delivered_rows(warehouse, study.calendar)), "year")
-
+    _provide_early_panel(study, late_from)
     before = materialize(warehouse.read("panel").groupBy("month").agg(*named(rows_before="count(*)")))
     years = take_in_late_rows(study.raw, warehouse, late_from, study.calendar)
     after = warehouse.read("panel").groupBy("month").agg(
@@ -69,6 +66,17 @@ def rebuild_late_years(
     return before.join(after, "month", "right").fillna(0).withColumn("rebuilt", F.year("month").isin(years))
 
 
+def late_row_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, late_from: date = LATE_FROM
+) -> DataFrame:
+    """Take late rows into the stored panel, and list every row and cell that this added or changed."""
+    study = Study(spark, data_dir, warehouse_dir)
+    _provide_early_panel(study, late_from)
+    before = study.warehouse.history("panel").version().number
+    take_in_late_rows(study.raw, study.warehouse, late_from, study.calendar)
+    return Revision.of(study.warehouse, "panel", before).compare().cells()
+
+
 def venue_turnover(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The venues that open and close in each census area from one snapshot to the next."""
     return panel.venue_turnover(Study(spark, data_dir, warehouse_dir).panel)
@@ -88,3 +96,11 @@ def venue_kind_growth(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def monthly_count_jumps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Months in which a district's premises jump by over a fifth, a sign of broken census coverage."""
     return panel.count_jumps(Study(spark, data_dir, warehouse_dir).panel)
+
+
+def _provide_early_panel(study: Study, late_from: date) -> None:
+    warehouse = study.warehouse
+    if not warehouse.has("panel"):
+        early = f"fx_carga IS NULL OR fx_carga < {literal(late_from)}"
+        census = Census.of(study.raw["premises"].where(early), study.raw["activities"].where(early), study.calendar)
+        warehouse.write("panel", panel.build_panel(census, delivered_rows(warehouse, study.calendar)), "year")

@@ -9,7 +9,7 @@ ever changed or removed, so a running reader is never disturbed, and any earlier
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -81,18 +81,19 @@ class History:
         """Where the files of each part lie, for any reader."""
         return {part: f"{self.root}/{draft}/{part}" for part, draft in sorted(self.version(number).parts.items())}
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The table. Its files are aligned by column name, and a column that one lacks is null."""
+    def read(self, number: int | None = None, without: Container[str] = ()) -> DataFrame:
+        """The table ``without`` some parts. Files are aligned by column name, and a column that one lacks is null."""
         version = self.version(number)
         if version.schema is None:
             raise InputError(f"{self.root} is no single table; read its folders one by one")
         schema = StructType.fromJson(version.schema)
+        parts = {part: draft for part, draft in version.parts.items() if part not in without}
 
         def held_by(draft: str) -> DataFrame:
-            folders = (f"{self.root}/{draft}/{part}" for part, holder in version.parts.items() if holder == draft)
+            folders = (f"{self.root}/{draft}/{part}" for part, holder in parts.items() if holder == draft)
             return self.spark.read.schema(schema).option("basePath", f"{self.root}/{draft}").parquet(*folders)
 
-        drafts = sorted(set(version.parts.values()))
+        drafts = sorted(set(parts.values()))
         return union_all(map(held_by, drafts)) if drafts else _no_rows(self.spark, schema)
 
     def draft(self) -> "Draft":
