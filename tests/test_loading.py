@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from areashift import cli
 from areashift.errors import InputError
 from areashift.jobs.loading import (
     DELIVERED,
@@ -184,7 +185,8 @@ def test_an_update_without_a_new_valid_month_outdates_nothing(warehouse, tmp_pat
     rows = load_census(folder, warehouse).collect()
     assert update_census(folder, warehouse).collect() == rows and history.numbers() == [1]
     write_files(tmp_path / "in", {"o/202401_locales.csv": b"id_local\n1\n"})
-    assert update_census(folder, warehouse).collect() == rows and is_loaded(folder, warehouse)
+    assert cli.main(["load", "census-changes", "--files", folder, "--warehouse", warehouse.root]) == 0
+    assert warehouse.read(DELIVERED).collect() == rows and is_loaded(folder, warehouse)
     assert history.version(2).provenance.stamp == history.version(1).provenance.stamp
 
 
