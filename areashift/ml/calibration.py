@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
@@ -26,6 +27,10 @@ class Sigmoid:
     def of(self, score: str) -> Column:
         return F.expr(self.formula(quoted(score)))
 
+    def at(self, scores: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-(self.slope * scores + self.intercept)))
+
 
 def fit_sigmoid(scored: DataFrame, score: str) -> Sigmoid:
     """Platt scaling (1999): the sigmoid with the least log loss against slightly softened labels.

@@ -1,13 +1,13 @@
 """The risk model: the mean of three calibrated soft votes of an SVM, a forest and boosted trees."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
-from areashift.ml.calibration import fit_sigmoid
+from areashift.ml.calibration import Sigmoid, fit_sigmoid
 from areashift.ml.classifiers import STANDARD_RECIPE, Recipe, fit_boosting, fit_forest
 from areashift.ml.examples import Examples, with_model_inputs
 from areashift.ml.sampling import FOLDS, with_folds
@@ -28,10 +28,14 @@ def fit_voters(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> Pipeline
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The scaling, and per fold a Spark ML pipeline of voters fitted without that fold and a sigmoid fitted on it."""
+    """The scaling, and per fold a Spark ML pipeline of voters fitted without that fold and a sigmoid fitted on it.
+
+    ``calibrations`` repeats those sigmoids as numbers, if the members have any.
+    """
 
     scaler: Scaler
     members: list[PipelineModel]
+    calibrations: list[Sigmoid] = field(default_factory=list)
 
     @property
     def features(self) -> list[str]:
@@ -46,15 +50,17 @@ class RiskModel:
         scaler = Scaler.fit(table, features)
         examples = Examples.of(with_folds(table, folds, recipe.seed), scaler)
 
-        def fit_fold(fold: int) -> PipelineModel:
+        def fit_fold(fold: int) -> tuple[PipelineModel, Sigmoid]:
             voters = fit_voters(examples.without_fold(fold), recipe)
             votes = voters.transform(examples.rows.where(f"fold = {fold}")).selectExpr("label", f"{VOTE} AS vote")
-            calibrated = f"SELECT *, {fit_sigmoid(votes, 'vote').formula(VOTE)} AS calibrated FROM __THIS__"
-            return PipelineModel([*voters.stages, SQLTransformer(statement=calibrated)])
+            sigmoid = fit_sigmoid(votes, "vote")
+            calibrated = f"SELECT *, {sigmoid.formula(VOTE)} AS calibrated FROM __THIS__"
+            return PipelineModel([*voters.stages, SQLTransformer(statement=calibrated)]), sigmoid
 
         examples.rows.persist()
         try:
-            return cls(scaler, map_concurrently(table.sparkSession, fit_fold, range(folds)))
+            members, calibrations = zip(*map_concurrently(table.sparkSession, fit_fold, range(folds)))
+            return cls(scaler, list(members), list(calibrations))
         finally:
             examples.rows.unpersist()
 
@@ -79,10 +85,12 @@ class RiskModel:
             self.members[fold].write().overwrite().save(f"{folder}/member_{fold}")
 
         map_concurrently(spark, save_member, range(len(self.members)))
-        files.write_json(spark, f"{folder}/scaling.json", {"members": len(self.members), **asdict(self.scaler)})
+        folds = {"members": len(self.members), "calibrations": list(map(astuple, self.calibrations))}
+        files.write_json(spark, f"{folder}/scaling.json", folds | asdict(self.scaler))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         saved = files.read_json(spark, f"{folder}/scaling.json")
         members = [f"{folder}/member_{fold}" for fold in range(saved.pop("members"))]
-        return cls(Scaler(**saved), map_concurrently(spark, PipelineModel.load, members))
+        calibrations = [Sigmoid(*numbers) for numbers in saved.pop("calibrations", [])]
+        return cls(Scaler(**saved), map_concurrently(spark, PipelineModel.load, members), calibrations)

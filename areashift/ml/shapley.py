@@ -6,21 +6,25 @@ area, so they form a small table. Spark fans the areas out over it, scores, and
 
 For many features the trials are sampled. A *draw* pairs one background area with a random order of the features and
 its reverse (Mitchell et al., 2022). Every area takes a few draws, measures from their spread how many it needs, and
-takes only those (Stein, 1945).
+takes only those (Stein, 1945). The trials of a draw differ by one feature from each to the next, so for the risk model
+they are not fanned out: each task carries the scores of its areas from step to step; see ``walks``.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate, product
 from typing import Literal, NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areashift.functions.sql import formulas, literal, literals, named, quoted
+from areashift.functions.sql import formulas, identifiers, literal, literals, named, quoted
 from areashift.ml.sampling import SEED
+from areashift.ml.walks import WalkScorer
 from areashift.operators.columns import union_all
 from areashift.runtime import materialize, small_table
 
@@ -30,6 +34,8 @@ FIRST_DRAWS = 10
 TOLERANCE = 0.003
 MAX_TRIALS = 100_000
 TRIAL_ROWS_PER_TASK = 2_000_000
+# So many areas walk together; what they carry from step to step fits the processor's cache.
+WALKING_AREAS = 128
 
 
 class Model(Protocol):
@@ -108,7 +114,11 @@ def _sample(
     """Each area's ``contributions``, ``draws`` and ``error``. One that misjudged its need takes all draws at last."""
     random, width = np.random.default_rng(seed), len(model.features)
     turns = _spread_order(levels) * math.ceil(order_pairs / max(len(levels), 1))
-    draws = [_trials([(background[turn], _walks(width, random))], 1) for turn in turns]
+    draws = [(background[turn], random.permutation(width)) for turn in turns]
+    if scorer := WalkScorer.of(model):
+        run = partial(_walk_draws, scorer=scorer, draws=draws)
+    else:
+        run = partial(_run_draws, model=model, draws=[_trials([(values, _walks(order))], 1) for values, order in draws])
     # The error falls with the root of 1 / draws - 1 / all. Aiming a little lower makes a third wave rare.
     total, aim = len(draws), literal(0.85 * tolerance)
     enough = f"int(ceil(1 / (pow({aim} / error, 2) * (1 / draws - 1 / {total}) + 1 / {total})))"
@@ -118,8 +128,8 @@ def _sample(
         unsettled = areas.join(estimates.where(f"error > {literal(tolerance)}").drop("contributions"), "area_id")
         if walked and unsettled.isEmpty():
             break
-        walked.append(materialize(_run_draws(unsettled, model, draws, "draws", f"least({wanted}, {total})")))
-        estimates = materialize(_estimate(union_all(walked), [levels[turn] for turn in turns]))
+        walked.append(materialize(run(unsettled, first="draws", stop=f"least({wanted}, {total})")))
+        estimates = materialize(_estimate(union_all(walked), [levels[turn] for turn in turns], width))
     return estimates
 
 
@@ -130,7 +140,7 @@ def _spread_order(levels: Sequence[float]) -> list[int]:
     return list(dict.fromkeys([*ranked[:1], *ranked[-1:], *(ranked[rank] for rank in halving)]))
 
 
-def _estimate(walked: DataFrame, levels: Sequence[float]) -> DataFrame:
+def _estimate(walked: DataFrame, levels: Sequence[float], width: int) -> DataFrame:
     """Per area, the regression estimate from its draws, whose background scores are among all ``levels``.
 
     A draw's contributions add up to the area's score minus its background's. Reading each feature's line at the mean
@@ -139,8 +149,8 @@ def _estimate(walked: DataFrame, levels: Sequence[float]) -> DataFrame:
     mean = literal(float(np.mean(levels)) if levels else 0.0)
     level = f"CAST(array({literals(levels)}) AS array<double>)[draw] AS level"
     lines = (
-        walked.selectExpr("area_id", level, "posexplode(contributions) AS (slot, gain)")
-        .repartition("area_id")
+        walked.repartition(_tasks(walked, walked.count() * width), "area_id")
+        .selectExpr("area_id", level, "posexplode(contributions) AS (slot, gain)")
         .groupBy("area_id", "slot")
         .agg(
             *named(draws="int(count(*))", gain="avg(gain)", level="avg(level)", gains="var_pop(gain)"),
@@ -187,7 +197,7 @@ def _run_draws(areas: DataFrame, model: Model, draws: Sequence[Trials], first: s
     rows = due.selectExpr("coalesce(sum(_stop - _first), 0)").first()[0]
     mixed = (f"coalesce(stand_ins[{slot}], {name}) AS {name}" for slot, name in enumerate(map(quoted, model.features)))
     hybrids = (
-        due.repartition(max(spark.sparkContext.defaultParallelism, rows // TRIAL_ROWS_PER_TASK), "area_id")
+        due.repartition(_tasks(due, rows), "area_id")
         .selectExpr("*", "explode(sequence(_first, _stop - 1)) AS trial")
         .join(F.broadcast(plan.select("trial", "stand_ins")), "trial")
         .selectExpr("area_id", "trial", *mixed)
@@ -201,6 +211,39 @@ def _run_draws(areas: DataFrame, model: Model, draws: Sequence[Trials], first: s
     )
 
 
+def _walk_draws(
+    areas: DataFrame, scorer: WalkScorer, draws: Sequence[tuple[Sequence[float], np.ndarray]], first: str, stop: str
+) -> DataFrame:
+    """What ``_run_draws`` gives, from each draw's background values and the turn of each feature."""
+    features = scorer.scaler.features
+    values = f"array({identifiers(features)}) AS values"
+    due = areas.selectExpr("area_id", f"{first} AS first", f"{stop} AS stop", values)
+    steps = 2 * len(features) * due.selectExpr("coalesce(sum(stop - first), 0)").first()[0]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        backgrounds = [scorer.prepare(np.array([stand_ins], float)) for stand_ins, _ in draws]
+        blocks = (batch.slice(at, WALKING_AREAS) for batch in batches for at in range(0, len(batch), WALKING_AREAS))
+        for block in blocks:
+            firsts, stops = block["first"].to_numpy(), block["stop"].to_numpy()
+            own = scorer.prepare(block["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1))
+            for draw in range(firsts.min(), stops.max()):
+                gains = sum(
+                    np.diff(scorer.walk(own, backgrounds[draw], turns.argsort()), axis=0)[turns] / 2
+                    for turns in _both_ways(draws[draw][1])
+                )
+                shares = pa.ListArray.from_arrays(range(0, gains.size + 1, len(gains)), gains.T.ravel())
+                columns = {"area_id": block["area_id"], "draw": np.full(len(block), draw, np.int32)}
+                yield pa.record_batch(columns | {"contributions": shares}).filter((firsts <= draw) & (draw < stops))
+
+    schema = due.selectExpr("area_id", "0 AS draw", "values AS contributions").schema.toNullable()
+    alike = due.repartition(_tasks(due, steps), "area_id").sortWithinPartitions("first", "stop", "area_id")
+    return alike.mapInArrow(walk, schema)
+
+
+def _tasks(table: DataFrame, fanned_out_rows: int) -> int:
+    return max(table.sparkSession.sparkContext.defaultParallelism, fanned_out_rows // TRIAL_ROWS_PER_TASK)
+
+
 def _all_subsets(count: int) -> Iterator[Coalition]:
     """Every subset of the features, weighted as in the definition of the Shapley value."""
 
@@ -212,10 +255,13 @@ def _all_subsets(count: int) -> Iterator[Coalition]:
         yield Coalition(own, np.array([share_of_orders(size - 1) if kept else -share_of_orders(size) for kept in own]))
 
 
-def _walks(count: int, random: np.random.Generator) -> Iterator[Coalition]:
-    """The features joining in a random order and in its reverse. A step counts for the last and against the next."""
-    forwards = random.permutation(count)
-    for turns in (forwards, count - 1 - forwards):
-        for joined in range(count + 1):
+def _both_ways(turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return turns, len(turns) - 1 - turns
+
+
+def _walks(forwards: np.ndarray) -> Iterator[Coalition]:
+    """The features joining in their turns and in the reverse. A step counts for the last and against the next."""
+    for turns in _both_ways(forwards):
+        for joined in range(len(turns) + 1):
             gain = (turns == joined - 1).astype(float) - (turns == joined)
             yield Coalition(turns < joined, gain / 2)

@@ -306,3 +306,24 @@ def test_few_distinct_points_get_a_segment_each(table, growths, segments):
         "area_id int, label int, annual_growth double, acceleration double, income_change double, income_mean double",
     )
     assert len({row.segment for row in segment_areas(rows).collect()}) == segments
+
+
+def test_the_risk_model_is_explained_step_by_step_as_if_every_trial_were_scored(spark, ring, ring_model, tmp_path):
+    ring_model.save(spark, str(tmp_path))
+    model = RiskModel.load(spark, str(tmp_path))
+    scored = []
+
+    @dataclass(frozen=True)
+    class Watched(RiskModel):
+        def score(self, table):
+            scored.append(table)
+            return super().score(table)
+
+    def explain(model):
+        found = shapley_values(ring, model, "sampled", background_areas=14, order_pairs=14, tolerance=0.01)
+        return found.toArrow().to_pandas().sort_values(["area_id", "feature"], ignore_index=True)
+
+    walked, fanned_out = explain(Watched(**vars(model))), explain(RiskModel(model.scaler, model.members))
+    assert len(scored) == 1
+    assert walked.draws.nunique() > 1 and walked.draws.equals(fanned_out.draws)
+    assert np.allclose(walked.contribution, fanned_out.contribution, rtol=0, atol=1e-9)
