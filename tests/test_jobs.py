@@ -85,6 +85,13 @@ def test_predictions_are_ranked_banded_and_exported(finished):
     assert read_csv(finished.warehouse, "exports/ranking.csv").count() == len(scored)
 
 
+def test_the_reasons_in_area_reports_need_no_row_per_trial(finished, monkeypatch):
+    monkeypatch.setattr("areashift.ml.shapley._run_draws", lambda *_, **__: pytest.fail("the trials were fanned out"))
+    warehouse = finished.warehouse
+    contributions = modelling.explain_model(modelling.load_model(warehouse), warehouse)
+    assert contributions.count() == 26 * warehouse.read("enriched_gold").count()
+
+
 def test_explanations_add_up_and_are_close_to_a_long_estimate(spark, finished):
     warehouse = finished.warehouse
     model = modelling.load_model(warehouse)
