@@ -42,7 +42,8 @@ def stream_panel(
     def take_in(premises: DataFrame, batch_id: int) -> None:
         rows = first_rows(Census.of(premises, activities.where(_months_of(premises, batch_id, calendar)), calendar))
         dated = rows.withColumn("month", parse_month("fecha"))
-        LIVE_PANEL.merge(warehouse, dated.selectExpr("local_id", "month", *DETAILS, "premises_seq", "fecha"))
+        batch = dated.selectExpr("local_id", "month", *DETAILS, "premises_seq", "fecha")
+        LIVE_PANEL.merge(warehouse, batch, thinned=True)
 
     return LIVE_PANEL.follow(warehouse, inbox, RAW_SCHEMAS["premises"], take_in)
 

@@ -70,14 +70,19 @@ class LiveTable:
             raise InputError(f"{warehouse.root} holds no table '{self.name}'; run the stream that keeps it")
         return self._resolve(warehouse, manifests[-1]["segments"], StructType.fromJson(manifests[-1]["schema"]))
 
-    def merge(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Append a batch's own winners. Then compact the newest segments, if they outweigh the oldest of them."""
+    def merge(self, warehouse: Warehouse, rows: DataFrame, thinned: bool = False) -> None:
+        """Append a batch's own winners. Then compact the newest segments, if they outweigh the oldest of them.
+
+        Rows that are ``thinned`` to one per key already, in tasks of even size, are appended without a shuffle.
+        """
         manifests = self._manifests(warehouse)
-        segments = self._commit(warehouse, manifests[-1]["segments"] if manifests else [], self._winners(rows))
+        batch = rows if thinned else self._balanced(self._winners(rows))
+        segments = self._commit(warehouse, manifests[-1]["segments"] if manifests else [], batch)
         sizes = [segment["bytes"] for segment in segments]
         for first in range(len(segments) - SEGMENTS_PER_COMPACTION + 1):
             if sizes[first] <= sum(sizes[first + 1 :]):
-                self._commit(warehouse, segments[:first], self._resolve(warehouse, segments[first:], rows.schema))
+                compacted = self._resolve(warehouse, segments[first:], rows.schema)
+                self._commit(warehouse, segments[:first], self._balanced(compacted))
                 break
 
     def path(self, warehouse: Warehouse, name: str) -> str:
@@ -86,6 +91,9 @@ class LiveTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys, [F.desc(name) if self.greatest else name for name in self.order])
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition) if self.partition else rows
+
     def _resolve(self, warehouse: Warehouse, segments: list[dict], schema: StructType) -> DataFrame:
         folders = (self.path(warehouse, f"segment-{segment['slot']}") for segment in segments)
         parts = (warehouse.spark.read.schema(schema).parquet(folder) for folder in folders)
@@ -97,8 +105,7 @@ class LiveTable:
         taken = {segment["slot"] for manifest in manifests for segment in manifest["segments"]}
         slot = next(number for number in count() if number not in taken)
         folder = self.path(warehouse, f"segment-{slot}")
-        balanced = rows.hint("rebalance", self.partition) if self.partition else rows
-        balanced.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", self.partition)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", self.partition)
 
         segments = [*kept, {"slot": slot, "bytes": files.size(warehouse.spark, folder)}]
         version = manifests[-1]["version"] + 1 if manifests else 0

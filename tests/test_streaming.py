@@ -12,8 +12,8 @@ from areashift.periods import PERIOD_SETTING
 from areashift.sources import files as storage
 from areashift.sources.tables import RawTables
 from areashift.streaming import census
-from areashift.streaming.upserts import Inbox
-from tests.expected import assert_same_rows, assert_same_table
+from areashift.streaming.upserts import Inbox, LiveTable
+from tests.expected import assert_same_rows, assert_same_table, plan_of
 from tests.made_up import ACTIVITY, PREMISES, write_raw
 
 
@@ -108,3 +108,12 @@ def test_a_stream_follows_the_period_that_it_is_given(spark, inbox, warehouse):
     finally:
         spark.conf.unset(PERIOD_SETTING)
     assert_same_rows(latest(warehouse), [(1, 2, "january")])
+
+
+def test_a_batch_of_the_live_panel_is_shuffled_once_per_side(spark, odd_dir, inbox, warehouse, monkeypatch):
+    commit, plans = LiveTable._commit, []
+    monkeypatch.setattr(LiveTable, "_commit", lambda *given: plans.append(plan_of(given[-1])) or commit(*given))
+    deliver(inbox, "premises", [record(1, "202301", 2, "later"), record(1, "202301", 1, "first")])
+    census.stream_panel(inbox, RawTables(spark, odd_dir)["activities"], warehouse).awaitTermination()
+    assert [plan.split("\n\n")[0].count("Exchange") for plan in plans] == [2]
+    assert_same_rows(census.LIVE_PANEL.read(warehouse).select("local_id", "rotulo"), [(1, "FIRST")])
