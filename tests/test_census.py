@@ -1,5 +1,6 @@
 """Cleaning and the panel on worked cases."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,8 @@ from areashift.census.cleaning import clean_and_account, clean_census, impute_po
 from areashift.census.panel import build_panel, consolidate, tally_panel
 from areashift.census.snapshots import Census
 from areashift.functions.sql import named
-from areashift.operators.profiling import grade_nulls
+from areashift.operators import joins
+from areashift.operators.profiling import FILLED, GARBLED, grade_nulls
 from areashift.plans.study import Study
 from areashift.runtime import materialize
 from tests.expected import assert_same_rows, plan_of
@@ -138,3 +140,31 @@ def test_a_filter_on_the_joined_census_reaches_every_scan(spark, data_root):
     plan = plan_of(Study(spark, f"{data_root}/sf0.001").census.joined().where("fecha = '202301'"))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert len(pushed) >= 2 and all("EqualTo(fecha,202301)" in line for line in pushed)
+
+
+@pytest.fixture
+def town(census, monkeypatch):
+    """2,000 premises in three months, with tasks so small that these need many."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    rows = [{"id_local": n, "fecha": month} for month in ("202301", "202302", "202303") for n in range(2000)]
+    return census(rows, rows)
+
+
+def task_counts(result):
+    """Into how many tasks the plan shuffles, wherever it does not leave that to adaptive execution."""
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(result))]
+
+
+@pytest.mark.parametrize("tests", [FILLED, FILLED | GARBLED], ids=["nulls", "encodings"])
+def test_cells_are_counted_in_as_many_tasks_as_the_rows_need(town, tests):
+    counts = quality.count_joined_cells(town, tests, text_only=True)
+    assert min(task_counts(counts), default=0) > 12
+    assert_same_rows(counts.where("column_name = 'fecha'").select("total_rows", "filled"), [(6000, 6000)])
+
+
+def test_many_premises_without_an_id_are_thinned_apart_and_counted_once(census):
+    rows = census([{"id_local": None}], [{}])
+    many = rows.premises.selectExpr("*", "explode(sequence(1, 30000)) AS n").drop("n")
+    rows = Census(many.unionByName(census([{}], []).premises), rows.activities)
+    assert [part.premises.count() for part in rows.parts()] == [1, 30_000]
+    assert_same_rows(rows.count_joined({"unnamed": "local_id IS NULL"}, {"any": "true"}), [(2023, 30_001, 30_000, 1)])
