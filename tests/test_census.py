@@ -168,3 +168,9 @@ def test_many_premises_without_an_id_are_thinned_apart_and_counted_once(census):
     rows = Census(many.unionByName(census([{}], []).premises), rows.activities)
     assert [part.premises.count() for part in rows.parts()] == [1, 30_000]
     assert_same_rows(rows.count_joined({"unnamed": "local_id IS NULL"}, {"any": "true"}), [(2023, 30_001, 30_000, 1)])
+
+
+def test_nulls_of_a_large_census_are_graded_from_many_small_tasks(town):
+    nulls = grade_nulls(quality.count_joined_cells(town))
+    assert min(task_counts(nulls), default=0) > 12
+    assert_same_rows(nulls.where("column_name = 'rotulo'").select("nulls", "band"), [(6000, ">90")])
