@@ -174,3 +174,9 @@ def test_nulls_of_a_large_census_are_graded_from_many_small_tasks(town):
     nulls = grade_nulls(quality.count_joined_cells(town))
     assert min(task_counts(nulls), default=0) > 12
     assert_same_rows(nulls.where("column_name = 'rotulo'").select("nulls", "band"), [(6000, ">90")])
+
+
+def test_repeats_are_counted_in_as_many_tasks_as_the_rows_need(town):
+    profile = quality.duplicate_profile(town)
+    assert min(task_counts(profile), default=0) > 12
+    assert_same_rows(profile, [(2023, 6000, 0, 0, 4000)])
