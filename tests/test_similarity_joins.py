@@ -16,7 +16,7 @@ from areashift.operators.neighbours import approximate_neighbours, nearest_neigh
 from areashift.operators.pivots import Tile
 from areashift.operators.spatial import count_within, nearest_facility
 from tests import brute_force
-from tests.expected import assert_same_rows
+from tests.expected import assert_same_rows, plan_of
 
 POINTS = "id int, latitude double, longitude double"
 STATIONS = "name string, lat double, lon double"
@@ -279,3 +279,13 @@ def test_minutes_and_band_use_the_unrounded_distance(table):
 def test_no_stations_means_no_access(table):
     access = with_station_access(table([(1, 40.0, -3.0)], POINTS), table([], STATIONS))
     assert_same_rows(access, [(1, 40.0, -3.0, None, None, None, 3)])
+
+
+def test_signatures_are_spelt_out_in_batches_and_merged_by_their_letters(table, monkeypatch):
+    monkeypatch.setattr(name_index, "MAX_BROADCAST_BYTES", 0)
+    names = table([("",), ("AÑAB",)], "name string")
+    index = NameIndex.of(names, 0.6)
+    letters = {row.letters for row in index.listed(names).where("overlap IN (0, 3)").collect()}
+    assert letters == {"", "AÑA", "AÑB", "AAB", "ÑAB"}
+    plan = plan_of(index.meetings(names, names))
+    assert "ArrowEvalPython" in plan and "Left keys [3]: [letters#" in plan
