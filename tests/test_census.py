@@ -180,3 +180,9 @@ def test_repeats_are_counted_in_as_many_tasks_as_the_rows_need(town):
     profile = quality.duplicate_profile(town)
     assert min(task_counts(profile), default=0) > 12
     assert_same_rows(profile, [(2023, 6000, 0, 0, 4000)])
+
+
+def test_values_are_weighted_in_as_many_tasks_as_the_rows_need(town):
+    for weighted in (town.weighted_activities("id_epigrafe"), town.weighted_premises("desc_barrio_local")):
+        assert min(task_counts(weighted), default=0) > 12
+        assert_same_rows(weighted.groupBy("year").sum("copies"), [(2023, 6000)])
