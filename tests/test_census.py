@@ -8,7 +8,7 @@ import pytest
 from areashift.census import quality
 from areashift.census.activities import flag_activities
 from areashift.census.cleaning import clean_and_account, clean_census, impute_postcodes
-from areashift.census.panel import build_panel, consolidate, tally_panel
+from areashift.census.panel import build_panel, by_premises, consolidate, tally_panel
 from areashift.census.snapshots import Census
 from areashift.functions.sql import named
 from areashift.operators import joins
@@ -186,3 +186,15 @@ def test_values_are_weighted_in_as_many_tasks_as_the_rows_need(town):
     for weighted in (town.weighted_activities("id_epigrafe"), town.weighted_premises("desc_barrio_local")):
         assert min(task_counts(weighted), default=0) > 12
         assert_same_rows(weighted.groupBy("year").sum("copies"), [(2023, 6000)])
+
+
+def homes(rows):
+    """The distinct pairs of a premises and a task that holds some of its rows."""
+    return materialize(rows).selectExpr("local_id", "spark_partition_id() AS task").distinct()
+
+
+def test_the_months_of_a_premises_stay_together_in_tasks_of_a_bounded_size(town):
+    cleaned = clean_census(town)
+    assert min(task_counts(cleaned), default=0) > 12
+    assert homes(cleaned).count() == 2000
+    assert homes(consolidate(by_premises(materialize(cleaned.repartition(5))))).count() == 2000
