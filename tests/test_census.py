@@ -198,3 +198,16 @@ def test_the_months_of_a_premises_stay_together_in_tasks_of_a_bounded_size(town)
     assert min(task_counts(cleaned), default=0) > 12
     assert homes(cleaned).count() == 2000
     assert homes(consolidate(by_premises(materialize(cleaned.repartition(5))))).count() == 2000
+
+
+def test_file_rows_join_the_other_months_of_their_premises(town, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    delivered = town.premises.selectExpr(
+        "'a' AS folder",
+        "premises_seq AS premises_line",
+        "bigint(NULL) AS activity_line",
+        "string(local_id) AS local_id",
+        *("fecha", "year", "desc_barrio_local", "coordenada_x_local", "coordenada_y_local"),
+    )
+    cleaned = materialize(clean_census(town, delivered))
+    assert cleaned.count() == 12_000 and homes(cleaned).count() == 2000
