@@ -289,3 +289,19 @@ def test_signatures_are_spelt_out_in_batches_and_merged_by_their_letters(table,
     assert letters == {"", "AÑA", "AÑB", "AAB", "ÑAB"}
     plan = plan_of(index.meetings(names, names))
     assert "ArrowEvalPython" in plan and "Left keys [3]: [letters#" in plan
+
+
+@pytest.mark.parametrize(("k", "direct_names", "indexed"), [(1, 5000, 0), (3, 5000, 0), (1, 100, 1)])
+def test_few_names_find_their_closest_without_an_index_of_the_catalogue(table, monkeypatch, k, direct_names, indexed):
+    searches, meetings = [], NameIndex.meetings
+    monkeypatch.setattr(NameIndex, "meetings", lambda *arguments: searches.append(1) or meetings(*arguments))
+    names = [*random_names(5, 150, "AB"), "VWXYZ", "WXYZ", "UNLIKE ANY"]
+    entries = [(name, n % 7) for n, name in enumerate([*random_names(6, 300, "AB"), "VWXYQ", "WXYQ"])]
+    expected = []
+    for name in names:
+        scored = sorted(((brute_force.similarity(name, b), code, b) for b, code in entries), reverse=True)[:k]
+        expected += [(name, place, *match) for place, match in enumerate(scored, start=1) if match[0] > 0.75]
+    catalogue = table(entries, "name string, code int")
+    found = closest_names(table(zip(names), "name string"), catalogue, k, budget=Budget(direct_names=direct_names))
+    assert_same_rows(found.select("name", "position", "similarity", "code", "matched_name"), expected)
+    assert len(searches) == indexed
