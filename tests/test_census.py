@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from areashift.census import quality
-from areashift.census.activities import flag_activities
+from areashift.census.activities import TradeRule, flag_activities
 from areashift.census.cleaning import clean_and_account, clean_census, impute_postcodes
 from areashift.census.panel import build_panel, by_premises, consolidate, tally_panel
 from areashift.census.snapshots import Census
@@ -200,6 +200,24 @@ def test_the_months_of_a_premises_stay_together_in_tasks_of_a_bounded_size(town)
     assert homes(consolidate(by_premises(materialize(cleaned.repartition(5))))).count() == 2000
 
 
+def test_the_panel_is_built_with_the_months_of_a_premises_together_in_tasks_of_a_bounded_size(town):
+    panel = build_panel(town)
+    assert min(task_counts(panel), default=0) > 12
+    assert panel.count() == 6000 and homes(panel).count() == 2000
+
+
+@pytest.mark.parametrize("copies", [1, 30_000], ids=["plain", "crowded"])
+@pytest.mark.parametrize("rule", [TradeRule(["BAR"], ["5610"]), TradeRule(["CONOCIDO"], []), TradeRule([], ["0"])])
+def test_sides_that_are_parsed_before_they_meet_give_the_panel_of_the_cleaned_rows(census, rule, copies):
+    descriptions = ["bar", "NULO EN ORIGEN", "nulo en origen", None]
+    activities = [{"id_local": n, "desc_epigrafe": text, "id_epigrafe": "1"} for n, text in enumerate(descriptions)]
+    rows = census([{"id_local": n} for n in (0, 1, 2, 3, 4, 2**46, None)], activities)
+    rows = Census(rows.premises.selectExpr("*", f"explode(sequence(1, {copies})) AS n").drop("n"), rows.activities)
+    panel = build_panel(rows, rule=rule)
+    assert bool(task_counts(panel)) == (copies == 1)
+    assert_same_rows(panel, consolidate(clean_census(rows, rule=rule)).collect())
+
+
 def test_file_rows_join_the_other_months_of_their_premises(town, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     delivered = town.premises.selectExpr(
