@@ -229,3 +229,12 @@ def test_file_rows_join_the_other_months_of_their_premises(town, settings):
     )
     cleaned = materialize(clean_census(town, delivered))
     assert cleaned.count() == 12_000 and homes(cleaned).count() == 2000
+
+
+def test_opening_dates_are_counted_before_they_are_parsed(table):
+    texts = ["01/01/2020", "01/01/2020", "202001", "2013-12-31", "2013-12-31", "2021-01-01", "31/02/2020", None, None]
+    panel, plausible = table(zip(texts), "fecha_apertura string"), (date(2014, 1, 1), date(2020, 1, 1))
+    checked = quality.check_opening_dates(panel, plausible)
+    assert_same_rows(checked, [("fecha_apertura", 3, 2, 3, 1)])
+    assert "hashpartitioning(fecha_apertura" in plan_of(checked)
+    assert_same_rows(quality.check_opening_dates(panel.limit(0), plausible), [("fecha_apertura", 0, 0, 0, 0)])
