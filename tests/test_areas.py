@@ -6,7 +6,8 @@ import pytest
 
 from areashift.areas import crosswalk, demography, enrichment, geography, income, labels, momentum, prices
 from areashift.periods import STUDY_CALENDAR
-from tests.expected import assert_same_rows
+from areashift.plans.study import Study
+from tests.expected import assert_same_rows, plan_of
 from tests.made_up import raw_table
 
 FIRST, LAST = STUDY_CALENDAR.first, STUDY_CALENDAR.last
@@ -128,3 +129,10 @@ def test_a_stale_price_gives_way_to_the_median_of_the_areas(spark, table):
 def test_trend_score_skips_nulls(table):
     parts = table([(2.0, 10.0), (None, 10.0), (None, None)], "slope double, income_change double")
     assert_same_rows(enrichment.with_trend_score(parts).select("trend_score"), [(6,), (10,), (None,)])
+
+
+def test_the_blocks_of_gold_share_one_mapping_of_the_tallies_to_areas(spark, odd_dir):
+    study = Study(spark, odd_dir)
+    gathered = crosswalk.gather_by_area(study.panel_tallies, study.crosswalk)
+    assert_same_rows(gathered, study.area_tallies.select(*gathered.columns).collect())
+    assert "desc_barrio_local" not in plan_of(study.features)
