@@ -73,9 +73,10 @@ def known_population(history: DataFrame, crosswalk: DataFrame, calendar: Calenda
     """Per area and month: its latest snapshot with a known row, and the people in the rows known of it."""
     dates = ["snapshot", "known_from"]
     tallies = tally_population(clean_population(drop_unfilled(history, dates)), dates)
-    known = _while_known(to_areas(tallies, crosswalk, "cod_dist_barrio"), calendar)
-    snapshots = known.groupBy("area_id", "month", "snapshot").agg(*named(people="sum(people)"))
-    return _latest(snapshots, "area_id", ["snapshot"], population_snapshot="snapshot", population="people")
+    known = _once_known(to_areas(tallies, crosswalk, "cod_dist_barrio"), calendar)
+    sums = known.withColumns(formulas(people="sum(people) OVER (PARTITION BY area_id, snapshot ORDER BY month)"))
+    values = {"population_snapshot": "snapshot", "population": "people"}
+    return _latest(sums, "area_id", ["snapshot", "month"], calendar, **values)
 
 
 def known_income(indicators: DataFrame, releases: DataFrame, calendar: Calendar) -> DataFrame:
@@ -83,15 +84,15 @@ def known_income(indicators: DataFrame, releases: DataFrame, calendar: Calendar)
     first_releases = releases.groupBy("distritos", "periodo").agg(*named(known_from="min(known_from)"))
     means = mean_income(indicators.where(f"indicador = {literal(MEAN_INDICATOR)}"))
     released = means.join(first_releases, ["distritos", "periodo"]).withColumns(formulas(district_id=DISTRICT_NUMBER))
-    years = _while_known(released, calendar).groupBy("district_id", "month", "periodo")
-    levels = years.agg(*named(total="min_by(total, distritos)"))
-    return _latest(levels, "district_id", ["periodo"], income_year="periodo", income_mean="total")
+    so_far = "min_by(total, distritos) OVER (PARTITION BY district_id, periodo ORDER BY month)"
+    levels = _once_known(released, calendar).withColumns(formulas(total=so_far))
+    return _latest(levels, "district_id", ["periodo", "month"], calendar, income_year="periodo", income_mean="total")
 
 
 def known_prices(observations: DataFrame, calendar: Calendar) -> DataFrame:
     """Per area and month: the latest known snapshot with a price, in its last known revision."""
-    priced = _while_known(drop_unfilled(observations, ["snapshot", "price_m2"]), calendar)
-    return _latest(priced, "area_id", ["snapshot", "seq"], price_snapshot="snapshot", price_m2="price_m2")
+    priced = _once_known(drop_unfilled(observations, ["snapshot", "price_m2"]), calendar)
+    return _latest(priced, "area_id", ["snapshot", "seq"], calendar, price_snapshot="snapshot", price_m2="price_m2")
 
 
 def align_monthly(series: DataFrame, population: DataFrame, income: DataFrame, prices: DataFrame) -> DataFrame:
@@ -101,13 +102,20 @@ def align_monthly(series: DataFrame, population: DataFrame, income: DataFrame, p
     return lookup(months, income, ["district_id", "month"]).drop("district_id").join(prices, key, "left")
 
 
-def _while_known(observations: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each observation once for every ``month`` of the calendar by whose end it was known."""
-    first, last = literal(calendar.first), literal(calendar.last)
-    months = f"sequence(greatest(trunc(known_from, 'month'), {first}), {last}, INTERVAL 1 MONTH)"
-    return observations.where(f"known_from <= last_day({last})").selectExpr("*", f"explode({months}) AS month")
+def _once_known(observations: DataFrame, calendar: Calendar) -> DataFrame:
+    """The observations that became known in time, each with the calendar's first ``month`` by whose end it was."""
+    month = f"greatest(trunc(known_from, 'month'), {literal(calendar.first)})"
+    return observations.where(f"known_from <= last_day({literal(calendar.last)})").withColumns(formulas(month=month))
 
 
-def _latest(known: DataFrame, key: str, order: Sequence[str], **values: str) -> DataFrame:
-    picks = {name: f"max_by({value}, struct({identifiers(order)}))" for name, value in values.items()}
-    return known.groupBy(key, "month").agg(*named(**picks))
+def _latest(known: DataFrame, key: str, order: Sequence[str], calendar: Calendar, **values: str) -> DataFrame:
+    """Per key and month, the ``values`` of the last in ``order`` of all rows known by then.
+
+    The choice is made only in the months that bring news and holds until the next, so no observation is repeated.
+    """
+    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    news = known.groupBy(key, "month").agg(*named(best=f"max(struct({identifiers(order)}, struct({fields}) AS held))"))
+    series = f"OVER (PARTITION BY {key} ORDER BY month)"
+    until = f"coalesce(add_months(lead(month) {series}, -1), {literal(calendar.last)})"
+    spans = news.selectExpr(key, "month", f"max(best) {series} AS best", f"{until} AS until")
+    return spans.selectExpr(key, "explode(sequence(month, until, INTERVAL 1 MONTH)) AS month", "best.held.*")

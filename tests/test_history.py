@@ -12,7 +12,7 @@ from areashift.plans.registry import QUERIES
 from areashift.plans.statements import Statements
 from areashift.sources.schemas import RAW_SCHEMAS
 from tests import brute_force
-from tests.expected import SqlResults, assert_same_rows, assert_same_table
+from tests.expected import SqlResults, assert_same_rows, assert_same_table, plan_of
 from tests.made_up import raw_table
 
 CROSSWALK = "id_barrio_local bigint, cod_bar bigint"
@@ -144,3 +144,21 @@ def test_a_late_older_snapshot_never_replaces_a_newer_one_but_a_revision_does(sp
     observed = table(lists, "area_id bigint, seq bigint, snapshot date, known_from date, price_m2 double")
     found = history.known_prices(observed, calendar).select("month", "price_m2")
     assert_same_rows(found, [(august, 3000), (september, 3000), (october, 3100)])
+
+
+def test_prices_are_chosen_before_they_are_spread_over_the_months(table):
+    quarters, months = [date(2023, month, 1) for month in (1, 4)], [date(2023, month, 1) for month in range(4, 10)]
+    rows = [
+        (7, 1, quarters[0], date(2022, 3, 9), 10.0),
+        (7, 2, quarters[1], date(2023, 6, 30), 20.0),
+        (7, 3, quarters[0], date(2023, 7, 1), 11.0),
+        (7, 4, quarters[1], date(2023, 8, 2), 21.0),
+        (7, 5, quarters[1], date(2023, 10, 1), 22.0),
+        (7, 6, quarters[1], None, 23.0),
+    ]
+    observations = table(rows, "area_id long, seq long, snapshot date, known_from date, price_m2 double")
+    known = history.known_prices(observations, Calendar(months[0], months[-1]))
+    expected = zip(months, [10.0, 10.0, 20.0, 20.0, 21.0, 21.0])
+    assert_same_rows(known, [(7, month, quarters[price > 10], price) for month, price in expected])
+    operators = plan_of(known).split("\n\n")[0]
+    assert operators.index("Generate") < operators.index("Aggregate")
