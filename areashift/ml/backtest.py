@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from areashift.areas import momentum
 from areashift.areas.catalogue import list_areas
-from areashift.areas.crosswalk import build_crosswalk, match_area_names, match_spellings, to_areas
+from areashift.areas.crosswalk import build_crosswalk, gather_by_area, match_area_names, match_spellings, to_areas
 from areashift.areas.enrichment import fill_gaps, with_coordinates, with_station_access, with_trend_score
 from areashift.areas.geography import UNKNOWN_ZONE, with_geography
 from areashift.areas.gold import COLLINEAR, feature_names
@@ -57,7 +57,7 @@ def backtest(raw: RawTables, calendar: Calendar = STUDY_CALENDAR, recipe: Recipe
     crosswalk = materialize(build_crosswalk(matches, raw["manual_crosswalk"]))
 
     def forecast() -> DataFrame:
-        table = features_as_of(raw, areas, to_areas(tallies, crosswalk), known)
+        table = features_as_of(raw, areas, gather_by_area(tallies, crosswalk), known)
         scored = RiskModel.fit(table, feature_names(table), recipe).score(table)
         return scored.select("area_id", "area_name", "probability", "annual_growth")
 

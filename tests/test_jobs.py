@@ -25,7 +25,7 @@ from areashift.sources.schemas import RAW_SCHEMAS, column_types
 from areashift.sources.tables import RawTables, write_table
 from areashift.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.expected import assert_same_rows, assert_same_table, read_csv
+from tests.expected import assert_same_rows, assert_same_table, plan_of, read_csv
 from tests.made_up import ACTIVITY, PREMISES, QUICK_RECIPE, writable_copy, write_files, write_raw
 
 
@@ -377,6 +377,18 @@ def test_the_backtest_forecast_does_not_see_the_future(spark, sample, tmp_path):
     assert (decided.venues_after > decided.venues_before)[decided.gentrified].all()
 
 
+def test_the_backtest_maps_its_tallies_to_areas_once_for_all_features(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def recording(raw, areas, area_tallies, known):
+        plans.append(plan_of(area_tallies))
+        return features_as_of(raw, areas, area_tallies, known)
+
+    monkeypatch.setattr("areashift.ml.backtest.features_as_of", recording)
+    assert not backtest(RawTables(spark, odd_dir), recipe=QUICK_RECIPE).isEmpty()
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_rankings_are_exported_in_order(sample):
     views = sample.run("rank_areas").where("view = 'lowest'").orderBy("position")
     exported = read_csv(sample.warehouse, "exports/ranking_lowest.csv")
