@@ -238,3 +238,16 @@ def test_opening_dates_are_counted_before_they_are_parsed(table):
     assert_same_rows(checked, [("fecha_apertura", 3, 2, 3, 1)])
     assert "hashpartitioning(fecha_apertura" in plan_of(checked)
     assert_same_rows(quality.check_opening_dates(panel.limit(0), plausible), [("fecha_apertura", 0, 0, 0, 0)])
+
+
+def test_the_panel_chooses_its_rows_without_a_window_and_shuffles_no_dates(census):
+    # The first two keys share a slot.
+    keys = [(1, "202301"), (1 + 2**46, "202301"), (-1, "202606"), (2**63 - 1, "202202")]
+    premises = [{"id_local": key, "fecha": fecha, "rotulo": sign} for sign in (None, "B") for key, fecha in keys]
+    panel = build_panel(census(premises, [{"id_local": 5}]))
+    expected = [(key, date(int(fecha[:4]), int(fecha[4:]), 1), int(fecha[:4]), fecha) for key, fecha in keys]
+    assert_same_rows(panel.where("rotulo != 'B'").select("local_id", "month", "year", "fecha_apertura"), expected)
+    plan = plan_of(panel)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert "Window" not in plan and len(shuffled) == 2
+    assert not any(re.search(r"\b(fecha|year)#", columns) for columns in shuffled)

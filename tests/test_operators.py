@@ -239,3 +239,9 @@ def test_pruned_features_repeat_the_earliest_kept_one(dataset):
             assert row[2:] == (True, None, None)
             kept.append(row.feature)
     assert len(kept) < len(verdicts) == 26
+
+
+def test_the_lowest_row_is_kept_whole_with_its_nulls(table):
+    rows = [(1, 5, "b", 2), (1, 4, None, 1), (1, 4, None, 1), (2, 0, "c", 3), (2, None, "d", None), (None, 7, "e", 4)]
+    kept = ordering.keep_lowest(table(rows, "key int, seq bigint, text string, number int"), ["key"], "seq")
+    assert_same_rows(kept, [(1, 4, None, 1), (2, None, "d", None), (None, 7, "e", 4)])
