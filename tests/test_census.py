@@ -8,11 +8,12 @@ import pytest
 from areashift.census import quality
 from areashift.census.activities import TradeRule, flag_activities
 from areashift.census.cleaning import clean_and_account, clean_census, impute_postcodes
-from areashift.census.panel import build_panel, by_premises, consolidate, tally_panel
+from areashift.census.panel import build_panel, by_month, by_premises, consolidate, tally_panel
 from areashift.census.snapshots import Census
 from areashift.functions.sql import named
 from areashift.operators import joins
 from areashift.operators.profiling import FILLED, GARBLED, grade_nulls
+from areashift.periods import Calendar
 from areashift.plans.study import Study
 from areashift.runtime import materialize
 from tests.expected import assert_same_rows, plan_of
@@ -251,3 +252,18 @@ def test_the_panel_chooses_its_rows_without_a_window_and_shuffles_no_dates(censu
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert "Window" not in plan and len(shuffled) == 2
     assert not any(re.search(r"\b(fecha|year)#", columns) for columns in shuffled)
+
+
+def test_a_venue_takes_one_tally_per_era_and_gets_all_its_months_back(table):
+    months = Calendar(date(2015, 1, 1), date(2027, 12, 1)).months
+    stays = {1: months, 2: months[3::7], 3: months[:1]}
+    rows = [(key, month, key != 3) for key, stay in stays.items() for month in stay]
+    panel = table(rows, "local_id bigint, month date, es_hosteleria boolean").select(
+        "*",
+        *named(id_barrio_local="1L", desc_barrio_local="'A'", desc_division="'BARES'"),
+        *named(coordenada_x_local="1D", coordenada_y_local="double(NULL)"),
+    )
+    tallies = tally_panel(panel)
+    totals = tallies.selectExpr("count(*)", "sum(panel_rows)", "sum(x_sum)", "sum(x_count)", "sum(y_count)")
+    assert_same_rows(totals, [(4 + 4 + 1, len(rows), len(rows), len(rows), 0)])
+    assert_same_rows(by_month(tallies).select("month"), list(zip(stays[1] + stays[2])))
