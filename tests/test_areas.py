@@ -1,12 +1,15 @@
 """Area features, labels and prices on cases that were worked out by hand."""
 
+import re
 from datetime import date
 
 import pytest
 
 from areashift.areas import crosswalk, demography, enrichment, geography, income, labels, momentum, prices
+from areashift.census.panel import tally_panel
 from areashift.periods import STUDY_CALENDAR
 from areashift.plans.study import Study
+from areashift.runtime import materialize
 from tests.expected import assert_same_rows, plan_of
 from tests.made_up import raw_table
 
@@ -136,3 +139,18 @@ def test_the_blocks_of_gold_share_one_mapping_of_the_tallies_to_areas(spark, odd
     gathered = crosswalk.gather_by_area(study.panel_tallies, study.crosswalk)
     assert_same_rows(gathered, study.area_tallies.select(*gathered.columns).collect())
     assert "desc_barrio_local" not in plan_of(study.features)
+
+
+def test_venues_reach_their_area_before_their_months_are_unfolded(table, areas):
+    stays = [(1, 1, FIRST), (1, 1, LAST), (2, 1, FIRST), (2, 1, LAST), (3, 1, LAST), (4, 2, FIRST)]
+    panel = table(stays, "local_id bigint, id_barrio_local bigint, month date").selectExpr(
+        "*",
+        "true AS es_hosteleria",
+        *(f"'A' AS {name}" for name in ("desc_barrio_local", "desc_division")),
+        *(f"1D AS {name}" for name in ("coordenada_x_local", "coordenada_y_local")),
+    )
+    tallies = materialize(tally_panel(panel).withColumnRenamed("id_barrio_local", "area_id"))
+    assert_same_rows(momentum.monthly_venue_counts(tallies), [(1, FIRST, 2), (1, LAST, 3), (2, FIRST, 1)])
+    plan = plan_of(momentum.with_momentum(areas(1, 2), tallies))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any("month#" in columns for columns in shuffled)
