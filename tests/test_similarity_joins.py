@@ -305,3 +305,28 @@ def test_few_names_find_their_closest_without_an_index_of_the_catalogue(table, m
     found = closest_names(table(zip(names), "name string"), catalogue, k, budget=Budget(direct_names=direct_names))
     assert_same_rows(found.select("name", "position", "similarity", "code", "matched_name"), expected)
     assert len(searches) == indexed
+
+
+def test_bounds_are_the_same_in_words_of_every_width():
+    def common(name, entry):
+        lengths = [0] * (len(entry) + 1)
+        for letter in name:
+            before = lengths.copy()
+            for place, other in enumerate(entry):
+                lengths[place + 1] = before[place] + 1 if letter == other else max(before[place + 1], lengths[place])
+        return lengths[-1]
+
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("ABÑ", k=size)) for size in (33, 0, 16, 90, 1, 17, 64, 15, 32, 65)]
+    for name, bounds in zip(texts, name_blocks.similarity_bounds(texts, texts), strict=True):
+        most = [min(common(name, entry[:64]) + len(entry[64:]), len(name)) for entry in texts]
+        assert bounds.tolist() == [2 * n / len(name + entry) if name + entry else 1 for n, entry in zip(most, texts)]
+
+
+def test_thousands_of_names_are_sought_without_an_index_of_the_catalogue(table, monkeypatch):
+    searches, meetings = [], NameIndex.meetings
+    monkeypatch.setattr(NameIndex, "meetings", lambda *arguments: searches.append(1) or meetings(*arguments))
+    names = table([("MERCADA",), *((f"{n:05}",) for n in range(9000))], "name string")
+    found = closest_names(names, table([("MERCADO", 1), ("PUERTO", 2)], "name string, code int"), 1)
+    assert_same_rows(found.select("name", "code"), [("MERCADA", 1)])
+    assert not searches
