@@ -13,16 +13,24 @@ from areashift.ml.examples import Examples, with_model_inputs
 from areashift.ml.sampling import FOLDS, with_folds
 from areashift.ml.scaling import Scaler, fill_features
 from areashift.ml.svm import fit_svm
-from areashift.runtime import map_concurrently
+from areashift.runtime import Allowance, map_concurrently
 from areashift.sources import files
 
 VOTE = "(svm + forest + boosting) / 3"
 
+# Spark's learners cache about 3 KB per example between them, and read it hundreds of times.
+CACHED_EXAMPLES_PER_CORE = 100_000
+_CACHE = Allowance()
+
 
 def fit_voters(examples: Examples, recipe: Recipe = STANDARD_RECIPE) -> PipelineModel:
-    """The three classifiers whose probabilities make the ``VOTE``, fitted side by side."""
-    fits = (fit_svm, fit_forest, fit_boosting)
-    svm, forest, boosting = map_concurrently(examples.rows.sparkSession, lambda fit: fit(examples, recipe), fits)
+    """The three classifiers whose probabilities make the ``VOTE``, fitted side by side.
+
+    Concurrent calls take turns where their examples would push each other out of the executors' memory.
+    """
+    spark, fits = examples.rows.sparkSession, (fit_svm, fit_forest, fit_boosting)
+    with _CACHE.share(examples.size, CACHED_EXAMPLES_PER_CORE * spark.sparkContext.defaultParallelism):
+        svm, forest, boosting = map_concurrently(spark, lambda fit: fit(examples, recipe), fits)
     return PipelineModel([svm, *forest.stages, *boosting.stages])
 
 
@@ -45,7 +53,7 @@ class RiskModel:
     def fit(
         cls, table: DataFrame, features: Sequence[str], recipe: Recipe = STANDARD_RECIPE, folds: int = FOLDS
     ) -> "RiskModel":
-        """Learn from a table with ``area_id``, ``label`` and the features. All folds are fitted at once."""
+        """Learn from a table with ``area_id``, ``label`` and the features. Folds are fitted side by side."""
         table = fill_features(table, features).select("area_id", "label", *features)
         scaler = Scaler.fit(table, features)
         examples = Examples.of(with_folds(table, folds, recipe.seed), scaler)

@@ -1,6 +1,7 @@
 """Models against exact solutions where there are any, and against held-out accuracy where there are none."""
 
 import math
+import time
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areashift.errors import InputError
-from areashift.ml import metrics, sampling, validation
+from areashift.ml import metrics, risk_model, sampling, validation
 from areashift.ml.calibration import fit_sigmoid, with_isotonic
 from areashift.ml.classifiers import fit_boosting, fit_forest, fit_logistic
 from areashift.ml.examples import Examples
@@ -327,3 +328,23 @@ def test_the_risk_model_is_explained_step_by_step_as_if_every_trial_were_scored(
     assert len(scored) == 1
     assert walked.draws.nunique() > 1 and walked.draws.equals(fanned_out.draws)
     assert np.allclose(walked.contribution, fanned_out.contribution, rtol=0, atol=1e-9)
+
+
+def test_ensembles_that_overfill_the_cache_take_turns_and_learn_the_same(spark, ring, ring_model, monkeypatch):
+    running, crowds = [], []
+
+    def watched(examples, recipe):
+        running.append(examples)
+        crowds.append(len(running))
+        time.sleep(0.5)
+        model = fit_boosting(examples, recipe)
+        running.pop()
+        return model
+
+    # There is room for one of the three folds' ensembles, which learn from 333 areas each.
+    room = 500 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(risk_model, "CACHED_EXAMPLES_PER_CORE", room, raising=False)
+    monkeypatch.setattr(risk_model, "fit_boosting", watched)
+    model = RiskModel.fit(ring, FEATURES, QUICK_RECIPE)
+    assert crowds == [1, 1, 1]
+    assert_same_rows(model.score(ring), ring_model.score(ring).collect())

@@ -5,7 +5,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from areashift.errors import InputError
-from areashift.runtime import checkpoint_root, concurrently, materialize, scratch_folder
+from areashift.runtime import Allowance, checkpoint_root, concurrently, materialize, scratch_folder
 from areashift.session import supply_checkpoint_folder
 
 
@@ -55,3 +55,11 @@ def test_concurrent_actions_keep_order_job_properties_and_errors(spark):
     assert concurrently(spark, spark.range(3).count, lambda: context.getLocalProperty("owner")) == [3, "caller"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_shares_that_fit_are_held_together_and_a_failed_job_returns_its_own():
+    allowance = Allowance()
+    with pytest.raises(InputError), allowance.share(4, limit=10), allowance.share(6, limit=10):
+        raise InputError("no areas")
+    with allowance.share(11, limit=10):
+        pass
