@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from areashift.census import quality
+from areashift.census import cleaning, quality
 from areashift.census.activities import TradeRule, flag_activities
 from areashift.census.cleaning import clean_and_account, clean_census, impute_postcodes
 from areashift.census.panel import build_panel, by_month, by_premises, consolidate, tally_panel
@@ -267,3 +267,19 @@ def test_a_venue_takes_one_tally_per_era_and_gets_all_its_months_back(table):
     totals = tallies.selectExpr("count(*)", "sum(panel_rows)", "sum(x_sum)", "sum(x_count)", "sum(y_count)")
     assert_same_rows(totals, [(4 + 4 + 1, len(rows), len(rows), len(rows), 0)])
     assert_same_rows(by_month(tallies).select("month"), list(zip(stays[1] + stays[2])))
+
+
+@pytest.mark.parametrize(("glanced", "remembered"), [(1, 1), (100, 3)])
+def test_descriptions_without_a_keyword_are_searched_once_and_flag_as_before(census, monkeypatch, glanced, remembered):
+    # The garbled text is made up for the test.
+    listed = [("farmacia", "1"), ("farmacia", "5610"), ("b\xc3ar", "1"), ("it's ${x}", "1"), (None, "1")]
+    listed += [("x" * 300, "1"), ("x" * 300 + "pub", "1")]
+    activities = [{"id_local": n, "desc_epigrafe": text, "id_epigrafe": code} for n, (text, code) in enumerate(listed)]
+    rows = census([{"id_local": n} for n in range(len(listed))], activities)
+    monkeypatch.setattr(cleaning, "GLANCED_ROWS", glanced)
+    unrelated = cleaning.unrelated_descriptions(rows.activities)
+    assert unrelated == sorted(["farmacia", "it's ${x}", "DESCONOCIDO"][:remembered])
+    panel = build_panel(rows)
+    assert "farmacia" in plan_of(panel)
+    assert_same_rows(panel.where("es_hosteleria").select("local_id"), [(1,), (2,), (6,)])
+    assert_same_rows(panel, consolidate(clean_census(rows)).collect())
