@@ -1,5 +1,6 @@
 """Where checkpoints go, and how concurrent actions behave."""
 
+import pickle
 from unittest.mock import MagicMock
 
 import pytest
@@ -63,3 +64,7 @@ def test_shares_that_fit_are_held_together_and_a_failed_job_returns_its_own():
         raise InputError("no areas")
     with allowance.share(11, limit=10):
         pass
+
+
+def test_an_allowance_can_be_shipped_to_tasks():
+    assert isinstance(pickle.loads(pickle.dumps(Allowance())), Allowance)
