@@ -280,6 +280,6 @@ def test_descriptions_without_a_keyword_are_searched_once_and_flag_as_before(cen
     unrelated = cleaning.unrelated_descriptions(rows.activities)
     assert unrelated == sorted(["farmacia", "it's ${x}", "DESCONOCIDO"][:remembered])
     panel = build_panel(rows)
-    assert "farmacia" in plan_of(panel)
+    assert "farmacia" in panel._jdf.queryExecution().analyzed().toString()
     assert_same_rows(panel.where("es_hosteleria").select("local_id"), [(1,), (2,), (6,)])
     assert_same_rows(panel, consolidate(clean_census(rows)).collect())
