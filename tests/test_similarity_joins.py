@@ -330,3 +330,26 @@ def test_thousands_of_names_are_sought_without_an_index_of_the_catalogue(table,
     found = closest_names(names, table([("MERCADO", 1), ("PUERTO", 2)], "name string, code int"), 1)
     assert_same_rows(found.select("name", "code"), [("MERCADA", 1)])
     assert not searches
+
+
+def test_letters_rule_out_most_entries_before_any_is_bounded(monkeypatch):
+    spelt = spoken_names(15, 3020)
+    names, entries = [name[:-1] + "X" for name in spelt[10:30]], spelt[20:]
+    everything = list(name_blocks.closest_entries(names, entries, 2))
+    monkeypatch.setattr(name_blocks, "similarity_bounds", None)
+    found = list(name_blocks.closest_entries(names, entries, 2, 0.75))
+    assert any(found) and found == [[match for match in best if match[1] > 0.75] for best in everything]
+    assert sum(len(places) for places, _ in name_blocks.sieved_bounds(names, entries, 0.75)) < 0.1 * 20 * 3000
+
+
+@pytest.mark.parametrize("above", [0.7, 0.75, 0.9, 1.0])
+@pytest.mark.parametrize("alphabet", ["AB", "ABÑ \0\U0001f600", "".join(map(chr, range(0x4E00, 0x4F00)))], ids=len)
+def test_letters_rule_out_no_match(alphabet, above):
+    draw = random.Random(4)
+    stems = ["".join(draw.choices(alphabet, k=size)) for size in (0, 1, 4, 8, 12, 20, 64, 70, 300)]
+    texts = [stem[cut:] + draw.choice(alphabet) * cut for stem in stems for cut in (0, 1, 3)]
+    for name, found in zip(texts, name_blocks.closest_entries(texts, texts, 3, above), strict=True):
+        scores = sorted(enumerate(name_blocks.ratio(name, entry) for entry in texts), key=lambda match: -match[1])
+        assert found == [match for match in scores[:3] if match[1] > above]
+    assert list(name_blocks.closest_entries(["A"], [], 1, above)) == [[]]
+    assert list(name_blocks.closest_entries([], [], 1, above)) == []
